@@ -5,10 +5,11 @@ size and of patchy listing, from the coins that left earlier.
 """
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coinstrata.models.linear import linear_score
 from coinstrata.operators.series import coin_days, coin_timeline
 from coinstrata.session import checkpoint
 
@@ -69,8 +70,8 @@ def score_delisting(history: DataFrame) -> DataFrame:
 
     scored = examples.where(is_scored)
     if 0 < dropped < total:
-        scored = LogisticRegression(regParam=1e-3, tol=1e-4).fit(training).transform(scored)
-        risk = vector_to_array("probability")[1]
+        model = LogisticRegression(regParam=1e-3, tol=1e-4).fit(training)
+        risk = 1 / (1 + F.exp(-linear_score(model, "inputs")))
     else:
         risk = F.lit((dropped + 1) / (total + 2))
     return scored.select("coin_id", "snapshot_date", "dropped_out", risk.alias("risk"))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coinstrata.gold.performance import intraday_range_pct
+from coinstrata.models.linear import linear_score
 from coinstrata.operators.series import coin_days, coin_timeline, latest_date, value_on_day
 from coinstrata.session import checkpoint
 
@@ -52,15 +53,15 @@ def forecast_ranges(history: DataFrame, test_days: int = TEST_DAYS) -> DataFrame
     examples = checkpoint(range_examples(history).withColumn("is_test", is_test))
     examples = examples.withColumn("features", array_to_vector("inputs"))
     training = examples.where(~F.col("is_test")).withColumn("label", F.log1p("actual_range_pct"))
-    test = examples.where("is_test")
 
     if training.count() >= MIN_TRAINING_ROWS:
-        predicted = LinearRegression(solver="normal", regParam=1e-4).fit(training).transform(test)
+        model = LinearRegression(solver="normal", regParam=1e-4).fit(training)
+        prediction = linear_score(model, "inputs")
     else:
         averages = [F.col("inputs")[index] for index in range(len(AVERAGED_DAYS) + 1)]
-        predicted = test.withColumn("prediction", sum(averages) / len(averages))
-    log_range = F.greatest(F.lit(0.0), F.least(F.lit(_MAX_LOG_RANGE), "prediction"))
-    return predicted.select(
+        prediction = sum(averages) / len(averages)
+    log_range = F.greatest(F.lit(0.0), F.least(F.lit(_MAX_LOG_RANGE), prediction))
+    return examples.where("is_test").select(
         "coin_id",
         "snapshot_date",
         "previous_range_pct",
