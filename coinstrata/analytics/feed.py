@@ -4,13 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coinstrata.functions.numbers import not_positive, percent_change
-from coinstrata.functions.times import SECONDS_PER_DAY, seconds_between, utc_date
+from coinstrata.functions.times import SECONDS_PER_DAY, add_seconds, seconds_between, utc_date
 from coinstrata.operators.joins import lookup_join
 from coinstrata.operators.ordering import join_as_of
 from coinstrata.operators.series import coin_past
 from coinstrata.silver.rules import staged_rows
 
 STORED = "stored"
+MESSAGE_KEY = ["message_id"]
 QUOTE_COLUMNS = ("message_id", "coin_id", "last_updated", "current_price")
 
 
@@ -32,17 +33,22 @@ def usable_quotes(messages: DataFrame) -> DataFrame:
 
 
 def distinct_quotes(messages: DataFrame) -> DataFrame:
-    """Each usable message once. A redelivery is an exact copy, so equal rows are one message."""
-    return usable_quotes(messages).select(*QUOTE_COLUMNS).distinct()
+    """Each usable message once. A redelivery is an exact copy, so any of its rows will do."""
+    return usable_quotes(messages).select(*QUOTE_COLUMNS).dropDuplicates(MESSAGE_KEY)
 
 
 def against_latest_run(
     messages: DataFrame, bronze: DataFrame, max_age_seconds: int = SECONDS_PER_DAY
 ) -> DataFrame:
-    """Pair each pushed quote with the coin's last extracted price, unless that is too old."""
+    """Pair each pushed quote with the coin's last extracted price, unless that is too old.
+
+    Runs from outside the period that the feed covers are left out before anything is shuffled.
+    """
+    earliest = add_seconds(F.min("last_updated"), -max_age_seconds).alias("first")
+    period = messages.agg(F.struct(earliest, F.max("last_updated").alias("last"))).scalar()
     extracted = (
         staged_rows(bronze)
-        .where(F.isnotnull("extracted_at"))
+        .where(F.col("extracted_at").between(period["first"], period["last"]))
         .groupBy("coin_id", F.col("extracted_at").alias("snapshot_at"))
         .agg(F.max("current_price").alias("snapshot_price"))
     )

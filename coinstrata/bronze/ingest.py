@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from coinstrata.bronze.responses import ACCEPTED, bronze_rows, judge_responses
 from coinstrata.functions.times import iso_text, utc_date
 from coinstrata.operators.joins import lookup_join
-from coinstrata.session import checkpoint
+from coinstrata.session import checkpoint, on_all_cores
 from coinstrata.sources.lake import Lake
 from coinstrata.sources.table import Dates, distinct_dates
 
@@ -48,7 +48,8 @@ def ingest_responses(responses: DataFrame, lake: Lake) -> IngestReport:
     bronze, log = lake.bronze.open(), lake.response_log.open()
     dates = fetch_dates(responses)
     logged = log.read(dates)
-    judged = _saved(judge_responses(responses.join(logged, RESPONSE_KEY, "left_anti")))
+    unseen = on_all_cores(responses).join(logged, RESPONSE_KEY, "left_anti")
+    judged = _saved(judge_responses(unseen))
 
     rows = bronze_rows(judged)
     if bronze.dates() & dates:
@@ -82,7 +83,7 @@ def _without_unlogged(rows: DataFrame, stored: DataFrame, logged: DataFrame) ->
 
 def validate_responses(responses: DataFrame, lake: Lake) -> DataFrame:
     """Judge responses without loading them, and keep the refused ones, whole, in a quarantine."""
-    judged = _saved(judge_responses(responses).drop("records"))
+    judged = _saved(judge_responses(on_all_cores(responses)).drop("records"))
     lake.publish("quarantine/responses", judged.where(_refused()))
     return judged.select("response_id", "verdict", "record_count", "missing_fields")
 

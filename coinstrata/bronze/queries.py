@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coinstrata.bronze import ingest, listing, runs, storage
+from coinstrata.functions.times import days_between
 from coinstrata.sources.inputs import read_input
 from coinstrata.sources.lake import Lake
 
@@ -56,7 +57,7 @@ def bronze_date_range_scan(
     """Store the raw snapshots by date, and read back a range of days without touching the rest."""
     bronze = Lake.scratch(spark).bronze
     storage.store_snapshots(read_input(spark, data_dir, "bronze_markets"), bronze)
-    return bronze.read(storage.days_between(first, last))
+    return bronze.read(days_between(first, last))
 
 
 def bronze_compact_files(

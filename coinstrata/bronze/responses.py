@@ -36,10 +36,10 @@ def _overflows(records: Column) -> Column:
 
 
 def judge_responses(responses: DataFrame) -> DataFrame:
-    """Add each response's ``verdict``, ``record_count``, ``missing_fields``, ``dt`` and ``records``.
+    """Add each response's ``verdict``, ``record_count``, ``missing_fields`` and ``dt``.
 
     A response is one extractor run and is accepted or refused as a whole. The verdict names the
-    first fault found, or is 'ok'.
+    first fault found, or is 'ok'; then ``records`` holds its coins with Bronze's names and types.
     """
     records = F.col("records")
     verdict = (
@@ -57,16 +57,16 @@ def judge_responses(responses: DataFrame) -> DataFrame:
         "dt": utc_date("fetched_at"),
     }
     reported_fields = F.when(F.col("verdict") == "missing_field", F.col("missing_fields"))
+    typed_records = F.when(F.col("verdict") == ACCEPTED, F.transform(records, _typed))
     return (
         responses.withColumn("records", listing_records())
         .withColumns(measures)
         .withColumn("verdict", verdict)
-        .withColumn("missing_fields", reported_fields)
+        .withColumns({"missing_fields": reported_fields, "records": typed_records})
     )
 
 
-def _converted(field: ListingField) -> Column:
-    value = F.col(field.source)
+def _converted(value: Column, field: ListingField) -> Column:
     if field.data_type == LONG:
         return payloads.to_integer(value)
     if field.data_type == DOUBLE:
@@ -75,18 +75,14 @@ def _converted(field: ListingField) -> Column:
     return F.upper(text) if field.column == "symbol" else text
 
 
+def _typed(record: Column) -> Column:
+    return F.struct(
+        *[_converted(record[field.source], field).alias(field.column) for field in LISTING_FIELDS]
+    )
+
+
 def bronze_rows(judged: DataFrame) -> DataFrame:
     """The 22 Bronze columns and ``dt``: one row per coin object of each accepted response."""
+    stamps = {"extracted_at": iso_text("fetched_at"), "snapshot_date": F.col("dt").cast("string")}
     # Stamping before the rows multiply formats each run's instant once.
-    stamped = judged.select(
-        "verdict", "records", "dt", iso_text("fetched_at").alias("extracted_at")
-    )
-    objects = stamped.select(
-        "extracted_at", "dt", F.inline(F.when(F.col("verdict") == ACCEPTED, F.col("records")))
-    )
-    return objects.select(
-        *[_converted(field).alias(field.column) for field in LISTING_FIELDS],
-        "extracted_at",
-        F.col("dt").cast("string").alias("snapshot_date"),
-        "dt",
-    )
+    return judged.withColumns(stamps).select(F.inline("records"), *stamps, "dt")

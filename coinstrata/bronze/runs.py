@@ -98,8 +98,9 @@ class RunFileReport:
     """What loading a folder of run files did."""
 
     location: str
-    rows_added: int
+    accepted_files: int
     refused_files: int
+    rows_added: int
 
 
 def load_run_files(folder: str, lake: Lake) -> RunFileReport:
@@ -125,4 +126,5 @@ def load_run_files(folder: str, lake: Lake) -> RunFileReport:
     )
     new_rows = lookup_join(rows, new_runs, ["file_path", "extracted_at"], "inner")
     rows_added = bronze.append(new_rows.select(*BRONZE_MARKETS.names, "dt"))
-    return RunFileReport(bronze.path, rows_added, refused_files)
+    accepted_files = named.select("file_path").distinct().count()
+    return RunFileReport(bronze.path, accepted_files, refused_files, rows_added)

@@ -1,7 +1,6 @@
 """Keeping the Bronze folder: partitioning rows, declaring it as a table and compacting it."""
 
 import dataclasses
-from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,7 +11,7 @@ from coinstrata.operators.joins import join_by_date
 from coinstrata.session import checkpoint
 from coinstrata.sources.table import Table
 
-TARGET_FILE_BYTES = 256 * 1024 * 1024
+TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 
 def store_snapshots(snapshots: DataFrame, bronze: Table) -> int:
@@ -29,13 +28,6 @@ def declare_table(bronze: Table, name: str) -> Table:
     return dataclasses.replace(bronze, catalog_name=name).open()
 
 
-def days_between(first: date, last: date) -> list[date]:
-    """All dates from ``first`` to ``last``, both included."""
-    if last < first:
-        raise ValueError(f"the date range {first} to {last} is empty")
-    return [first + timedelta(days) for days in range((last - first).days + 1)]
-
-
 def _inventory(table: Table) -> DataFrame:
     """Each partition's files, bytes, rows and a checksum that ignores the order of the rows."""
     columns = table.schema.names

@@ -1,4 +1,4 @@
-"""Every ready-made query by name. Each takes a session and a folder of input tables."""
+"""The ready-made queries and the streaming jobs, by name."""
 
 import inspect
 from collections.abc import Callable
@@ -12,8 +12,10 @@ from coinstrata.models import queries as models
 from coinstrata.plans import queries as plans
 from coinstrata.quality import queries as quality
 from coinstrata.silver import queries as silver
+from coinstrata.streaming import alerts, layers, messages, sessions, windows
 from coinstrata.streaming import queries as streaming
 
+# Each query takes a session and a folder of input tables.
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function
     for module in (bronze, silver, gold, plans, quality, analytics, streaming, models)
@@ -22,3 +24,18 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     and function.__module__ == module.__name__
     and not name.startswith("_")
 }
+
+# The input table that each job streams, and the function that starts it.
+STREAMS = {
+    "ingestion": ("api_responses", layers.start_ingestion),
+    "silver": ("bronze_markets", layers.start_silver_load),
+    "quality-report": ("bronze_markets", layers.start_quality_report),
+    "overview": ("bronze_markets", layers.start_live_overview),
+    "messages": ("push_quotes", messages.start_message_store),
+    "latest-quotes": ("push_quotes", messages.start_latest_quotes),
+    "enriched-quotes": ("push_quotes", messages.start_quote_enrichment),
+    "hourly-candles": ("push_quotes", windows.start_hourly_candles),
+    "rolling-ranges": ("push_quotes", windows.start_rolling_ranges),
+    "price-alerts": ("push_quotes", alerts.start_price_alerts),
+    "feed-sessions": ("push_quotes", sessions.start_feed_sessions),
+}

@@ -76,30 +76,48 @@ def number_of(value: Column) -> Column:
 
 def to_float(value: Column) -> Column:
     """The finite number that a JSON value stands for; otherwise null."""
-    return finite(number_of(value))
+    return evaluate_once(number_of(value), finite)
 
 
-def _exact(value: Column) -> Column:
-    """The number as a decimal, which keeps digits that a double loses; null from 1e20 on."""
-    number = number_of(value)
-    size = F.abs(number)
-    # Sizing by the double first keeps texts such as '1e-999999999' from the decimal parser.
-    written = F.when(size.between(0.1, 1e20), value.cast(TEXT).try_cast(_EXACT))
+def _exact(value: Column, number: Column) -> Column:
+    """The value as a decimal, which keeps digits that its double ``number`` has lost.
+
+    It is null from 1e20 on. Sizing by the double first keeps texts such as '1e-999999999' from
+    the decimal parser.
+    """
+    written = F.when(F.abs(number).between(0.1, 1e20), value.cast(TEXT).try_cast(_EXACT))
     return F.coalesce(written, number.try_cast(_EXACT))
 
 
 def to_integer(value: Column) -> Column:
     """The number that a JSON value stands for, halves going to the even side; otherwise null."""
-    return F.bround(_exact(value)).try_cast("long")
+
+    def nearest(number: Column) -> Column:
+        # The double decides unless it is too large to hold a half, or lies exactly on one.
+        is_clear = (F.abs(number) < 2.0**52) & (F.abs(number - F.rint(number)) < 0.5)
+        return F.when(is_clear, F.rint(number).cast("long")).otherwise(
+            F.bround(_exact(value, number)).try_cast("long")
+        )
+
+    return evaluate_once(number_of(value), nearest)
 
 
 def overflows_integer(value: Column) -> Column:
     """Whether the value is a number that 64 signed bits cannot hold; never null."""
-    near_limit = F.coalesce(F.abs(number_of(value)) > 2.0**62, F.lit(False))
-    return near_limit & to_integer(value).isNull()
+    near_limit = ~_is_integer(value) & (F.abs(number_of(value)) > 2.0**62)
+    return F.coalesce(near_limit, F.lit(False)) & to_integer(value).isNull()
 
 
 def has_fraction(value: Column) -> Column:
     """Whether the value is a number that is not whole; null if it is no number."""
-    number = number_of(value)
-    return (number != F.rint(number)) | F.coalesce(_exact(value) % 1 != 0, F.lit(False))
+
+    def is_broken(number: Column) -> Column:
+        hidden_fraction = F.coalesce(_exact(value, number) % 1 != 0, F.lit(False))
+        return (number != F.rint(number)) | hidden_fraction
+
+    return ~_is_integer(value) & evaluate_once(number_of(value), is_broken)
+
+
+def _is_integer(value: Column) -> Column:
+    """Whether the value was written as a plain 64-bit integer, which needs no closer look."""
+    return F.schema_of_variant(value) == "BIGINT"

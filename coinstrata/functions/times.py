@@ -1,5 +1,7 @@
 """Reading and writing dates and instants. Everything is UTC, whatever the session's time zone."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,6 +24,19 @@ def readable_date(text: ColumnOrName) -> Column:
     return F.when(text.rlike(_DATE), text.try_cast("date"))
 
 
+def date_spellings(day: date) -> list[str]:
+    """Every text that ``readable_date`` reads as this date."""
+    months, days = ({f"{part}", f"{part:02}"} for part in (day.month, day.day))
+    return sorted(f"{day.year:04}-{month}-{number}" for month in months for number in days)
+
+
+def days_between(first: date, last: date) -> list[date]:
+    """All dates from ``first`` to ``last``, both included."""
+    if last < first:
+        raise ValueError(f"the date range {first} to {last} is empty")
+    return [first + timedelta(days) for days in range((last - first).days + 1)]
+
+
 def readable_time(text: ColumnOrName) -> Column:
     """The instant spelled in ISO 8601, UTC unless it names an offset; null for any other text."""
     text = as_column(text)

@@ -1,15 +1,39 @@
 """Small, pre-aggregated tables that a dashboard can load whole."""
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coinstrata.market import CHANGE_HORIZONS, rank_tier
 from coinstrata.operators.groups import top_per_group
+from coinstrata.operators.joins import join_by_date
 
 PERIOD_GRAINS = ("week", "month")
 BOARD_SIZE = 10
 
 
+def _contenders(history: DataFrame, size: int) -> DataFrame:
+    """The rows that can be on one of their day's boards, which spares sorting all the others.
+
+    Deal a day's coins into ``size`` hands. The best coin of the weakest hand is matched by one in
+    every other hand, so no worse coin makes the board. If a hand is empty, all coins contend.
+    """
+    changes = [horizon.column for horizon in CHANGE_HORIZONS]
+    hands = history.groupBy("snapshot_date", F.pmod(F.hash("coin_id"), F.lit(size))).agg(
+        *[F.max(name).alias(f"high_{name}") for name in changes],
+        *[F.min(name).alias(f"low_{name}") for name in changes],
+    )
+    bars = hands.groupBy("snapshot_date").agg(
+        *[F.min(f"high_{name}").alias(f"high_{name}") for name in changes],
+        *[F.max(f"low_{name}").alias(f"low_{name}") for name in changes],
+        *[(F.count(f"low_{name}") < size).alias(f"few_{name}") for name in changes],
+    )
+    contends = [F.expr(f"few_{name} OR {name} >= high_{name} OR {name} <= low_{name}") for name in changes]
+    return join_by_date(history, bars, "snapshot_date").where(reduce(operator.or_, contends))
+
+
 def top_movers(history: DataFrame, size: int = BOARD_SIZE) -> DataFrame:
     """Per day and horizon, the boards of the coins with the highest and lowest reported change."""
     entries = [
@@ -23,7 +47,9 @@ def top_movers(history: DataFrame, size: int = BOARD_SIZE) -> DataFrame:
         for side, sign in (("gainer", -1), ("loser", 1))
     ]
     board = ["snapshot_date", "horizon", "side"]
-    candidates = history.select("snapshot_date", "coin_id", "symbol", F.inline(F.array(*entries)))
+    candidates = _contenders(history, size).select(
+        "snapshot_date", "coin_id", "symbol", F.inline(F.array(*entries))
+    )
     reported = candidates.where(F.isnotnull("change_pct"))
     return top_per_group(reported, board, ["standing", "coin_id"], size).select(
         *board, "position", "coin_id", "symbol", "change_pct"

@@ -68,7 +68,9 @@ def exchange_gold_overview(spark: SparkSession, data_dir: str) -> DataFrame:
         read_input(spark, data_dir, "bronze_exchanges"),
         read_input(spark, data_dir, "market_history"),
     )
-    return Lake.scratch(spark).publish("gold/exchange_overview_daily", daily)
+    table = Lake.scratch(spark).exchange_overview
+    table.replace(daily)
+    return table.read()
 
 
 def coin_exchange_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ independent of a coin's size, so one model serves all coins, new ones included.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coinstrata.functions.numbers import finite, not_positive
@@ -21,6 +21,7 @@ SOUND_QUANTILES = (0.02, 0.98)
 
 # Measures are logarithms, and no band is taken to be narrower than this, about five percent.
 MIN_BAND_WIDTH = 0.05
+BIN_WIDTH = 0.005
 
 # A condition that holds for this share of the history is as likely a fault as not.
 EVEN_ODDS_RATE = 0.01
@@ -65,16 +66,34 @@ def _measures() -> dict[str, Column]:
     }
 
 
-def learn_sound_quotes(history: DataFrame) -> QuoteModel:
-    """Learn all rates and bands in one aggregate. A measure that no row has gets no band."""
-    conditions, measures = _conditions(), _measures()
-    rates = [F.count_if(condition) / (F.count("*") + 1) for condition in conditions.values()]
-    bands = [F.percentile_approx(finite(each), SOUND_QUANTILES, 1000) for each in measures.values()]
-    rates, bands = history.agg(F.array(*rates), F.array(*bands)).first()
-    return QuoteModel(
-        dict(zip(conditions, rates)),
-        {name: tuple(band) for name, band in zip(measures, bands) if band},
+def _learn_rates(history: DataFrame) -> dict[str, float]:
+    rates = [
+        (F.count_if(condition) / (F.count("*") + 1)).alias(name)
+        for name, condition in _conditions().items()
+    ]
+    return history.agg(*rates).first().asDict()
+
+
+def _learn_bands(history: DataFrame) -> dict[str, tuple[float, float]]:
+    """Read each band off a histogram. Logarithms of doubles fill only so many bins."""
+    measures = _measures()
+    histogram = (
+        history.select(F.posexplode(F.array(*measures.values())).alias("index", "value"))
+        .groupBy("index", F.rint(finite("value") / BIN_WIDTH).alias("bin"))
+        .agg(F.count("*").alias("rows"))
+        .where(F.isnotnull("bin"))
     )
+    measure = Window.partitionBy("index")
+    reached = F.sum("rows").over(measure.orderBy("bin")) / F.sum("rows").over(measure)
+    ends = [F.min(F.when(F.col("reached") >= share, F.col("bin"))) for share in SOUND_QUANTILES]
+    bands = histogram.withColumn("reached", reached).groupBy("index").agg(*ends).collect()
+    names = list(measures)
+    return {names[index]: (low * BIN_WIDTH, high * BIN_WIDTH) for index, low, high in bands}
+
+
+def learn_sound_quotes(history: DataFrame) -> QuoteModel:
+    """Learn the rates and bands from all of the history. A measure that no row has gets no band."""
+    return QuoteModel(_learn_rates(history), _learn_bands(history))
 
 
 def _fault_odds(model: QuoteModel) -> dict[str, Column]:

@@ -24,6 +24,10 @@ from coinstrata.operators.joins import lookup_join
 from coinstrata.operators.kmeans import hash_sample, seed_centres
 from coinstrata.session import checkpoint
 
+# Cells per square root of the number of vectors. More cells mean fewer comparisons but more visits
+# to shuffle, and the exact search needs many more visits than the approximate one.
+EXACT_CELL_DENSITY = 1 / 16
+APPROXIMATE_CELL_DENSITY = 1 / 6
 MAX_CELLS = 1_024
 SAMPLE_PER_CELL = 32
 
@@ -40,17 +44,14 @@ VisitRule = Callable[[np.ndarray], np.ndarray]
 Comparison = Callable[[pa.Table, pa.Table], pa.Table]
 
 
-def _learn_cells(vectors: DataFrame, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """Unit centres fitted to a sample, and how many of the sample live in each cell.
-
-    More cells mean fewer comparisons but more visits to shuffle.
-    """
-    cells = min(math.ceil(math.sqrt(count) / 6), MAX_CELLS)
+def _learn_cells(vectors: DataFrame, count: int, density: float) -> tuple[np.ndarray, np.ndarray]:
+    """Unit centres fitted to a sample, and the sample's cosines to them."""
+    cells = min(math.ceil(density * math.sqrt(count)), MAX_CELLS)
     sample = to_matrix(hash_sample(vectors, "id", count, cells * SAMPLE_PER_CELL)["vector"])
     centres = seed_centres(sample, cells)
     norms = np.linalg.norm(centres, axis=1, keepdims=True)
     centres = np.where(norms > 1e-9, centres / np.maximum(norms, 1e-9), sample[0])
-    return centres, np.bincount((sample @ centres.T).argmax(axis=1), minlength=len(centres))
+    return centres, sample @ centres.T
 
 
 def _routed(vectors: DataFrame, centres: np.ndarray, must_visit: VisitRule) -> DataFrame:
@@ -110,15 +111,37 @@ def _cosine_slabs(left: pa.Table, right: pa.Table) -> Iterator[tuple[int, np.nda
         yield start, rows[start : start + step] @ columns
 
 
+def _border_rule(centres: np.ndarray, sample_cosines: np.ndarray, threshold: float) -> VisitRule:
+    """Visits that bring together every two vectors with a cosine of at least ``threshold``.
+
+    If they live in different cells, their distances to the border between those add up to at most
+    the chord between them. So it is enough that both sides cross from within half a chord, or that
+    one side does from within a whole chord. The sample shows which is cheaper at each border.
+    """
+    # A vector's lead in cosine is its distance to the border times that between the two centres.
+    chord = math.sqrt(2 - 2 * threshold) * np.sqrt(np.maximum(2 - 2 * centres @ centres.T, 0))
+
+    def within(reach: np.ndarray, cosines: np.ndarray) -> np.ndarray:
+        lead = cosines.max(axis=1, keepdims=True) - cosines
+        return lead <= reach[cosines.argmax(axis=1)] + 1e-6
+
+    homes = sample_cosines.argmax(axis=1)
+    crossing = np.zeros(chord.shape)
+    np.add.at(crossing, homes, within(chord / 2, sample_cosines) / np.bincount(homes)[homes, None])
+    own, other = np.indices(chord.shape)
+    # Alternating the side that crosses gives every cell about as many visitors.
+    crosses = (own < other) == ((own + other) % 2 == 0)
+    return partial(within, np.where(crossing + crossing.T > 1, chord * crosses, chord / 2))
+
+
 def similarity_links(
     vectors: DataFrame, threshold: float, block_values: int = BLOCK_VALUES
 ) -> DataFrame:
     """Links (``id``, ``other``) that connect exactly what all pairs at ``threshold`` connect.
 
-    If two such vectors live in different cells, the border between those lies between them, so
-    one is within half their angle of it. Visiting every cell whose border is that near therefore
-    misses no pair. Identical vectors are searched once, and each task reduces the pairs that it
-    finds to a spanning forest.
+    No pair is missed. Identical vectors are searched once, and each task reduces the pairs that it
+    finds to a spanning forest. Cells spare the more comparisons the more the vectors cluster; on
+    pure noise the arithmetic, though not the rows, grows with the square of their number.
     """
     count = vectors.count()
     originals = vectors.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
@@ -128,24 +151,19 @@ def similarity_links(
     if not count:
         return copy_links
 
-    centres, _ = _learn_cells(vectors, count)
-    separation = np.sqrt(np.maximum(2 - 2 * centres @ centres.T, 0))
-    half_angle_sine = math.sqrt((1 - threshold) / 2)
-
-    def near_border(cosines: np.ndarray) -> np.ndarray:
-        lead = cosines.max(axis=1, keepdims=True) - cosines
-        return lead <= half_angle_sine * separation[cosines.argmax(axis=1)] + 1e-6
+    centres, sample_cosines = _learn_cells(vectors, count, EXACT_CELL_DENSITY)
 
     def spanning_links(visitors: pa.Table, residents: pa.Table) -> pa.Table:
         ids = pa.chunked_array(residents["id"].chunks + visitors["id"].chunks)
         own = roots = np.arange(len(ids))
         for start, cosines in _cosine_slabs(visitors, residents):
-            visitor, resident = np.nonzero(cosines >= threshold - 1e-12)
+            found = np.flatnonzero(cosines >= threshold - 1e-12)
+            visitor, resident = np.divmod(found, len(residents))
             roots = merge_roots(roots, len(residents) + start + visitor, resident)
         linked = np.flatnonzero(roots != own)
         return pa.table({"id": ids.take(linked), "other": ids.take(roots[linked])})
 
-    routed = _routed(originals, centres, near_border)
+    routed = _routed(originals, centres, _border_rule(centres, sample_cosines, threshold))
     block_rows = max(1, block_values // centres.shape[1])
     links = _compare_in_cells(routed, routed, block_rows, spanning_links, "id string, other string")
     return links.unionByName(copy_links)
@@ -218,7 +236,8 @@ def nearest_neighbours(
     if not count:
         return _leading_matches(vectors.sparkSession.createDataFrame([], _MATCHES), k)
 
-    centres, known_residents = _learn_cells(vectors, count)
+    centres, sample_cosines = _learn_cells(vectors, count, APPROXIMATE_CELL_DENSITY)
+    known_residents = np.bincount(sample_cosines.argmax(axis=1), minlength=len(centres))
     visits = _visits_needed(vectors, count, centres, k, recall, slack)
 
     def nearest_cells(cosines: np.ndarray) -> np.ndarray:

@@ -8,7 +8,7 @@ only handed a lake whose tables fail.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coinstrata.plans.scheduled import run_daily_job
+from coinstrata.plans.scheduled import RunReport, run_daily_job
 from coinstrata.sources.lake import Lake
 from coinstrata.sources.table import Table
 
@@ -56,11 +56,11 @@ def _run_until_stopped(lake: Lake, bronze: DataFrame) -> None:
         raise RuntimeError("the drill could not stop the job")
 
 
-def rehearse_recovery(lake: Lake, bronze: DataFrame) -> None:
+def rehearse_recovery(lake: Lake, bronze: DataFrame) -> RunReport:
     """Stop the job during its Silver write, then before Gold, then let it finish."""
     rows_before = lake.silver.read().count()
     _run_until_stopped(_StopsInSilver(lake.spark, lake.root), bronze)
     if lake.silver.read().count() != rows_before:
         raise RuntimeError(f"readers of {lake.silver.path} see rows of an unfinished write")
     _run_until_stopped(_StopsBeforeGold(lake.spark, lake.root), bronze)
-    run_daily_job(lake, bronze)
+    return run_daily_job(lake, bronze)

@@ -16,8 +16,9 @@ def silver_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exchange_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the quality report of the exchange snapshots, and return it as stored."""
-    report = snapshots.exchange_quality(read_input(spark, data_dir, "bronze_exchanges"))
-    return Lake.scratch(spark).publish("silver/exchange_quality_report", report)
+    report = Lake.scratch(spark).exchange_quality_report
+    report.replace(snapshots.exchange_quality(read_input(spark, data_dir, "bronze_exchanges")))
+    return report.read()
 
 
 def quality_anomaly_watch(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,9 @@ from coinstrata.bronze.responses import LISTING_RECORD, listing_records, success
 from coinstrata.functions import payloads
 from coinstrata.functions.times import utc_date
 from coinstrata.schemas import LISTING_FIELDS, LONG, TEXT
+from coinstrata.session import on_all_cores
+
+OUTCOMES = ("missing", "number", "boolean", "text", "lost")
 
 
 def field_drift(responses: DataFrame) -> DataFrame:
@@ -16,25 +19,26 @@ def field_drift(responses: DataFrame) -> DataFrame:
     A required field that an object lacks counts under the type 'absent'.
     """
     objects = payloads.json_objects(successful_body(), MapType(TEXT, VariantType()), "id")
-    records = responses.select(
+    records = on_all_cores(responses).select(
         utc_date("fetched_at").alias("fetch_date"), F.explode(objects).alias("record")
     )
-    fields = F.array_union(F.map_keys("record"), F.lit(LISTING_RECORD.names))
-    sent_type = payloads.json_type(F.try_element_at("record", F.col("field")))
+    absent = F.array_except(F.lit(LISTING_RECORD.names), F.map_keys("record"))
+    # The absent names come last, where there are no values to pair them with.
+    fields = F.arrays_zip(F.concat(F.map_keys("record"), absent), F.map_values("record"))
+    sent_type = F.coalesce(payloads.json_type(F.col("value")), F.lit("absent"))
     return (
-        records.withColumn("field", F.explode(fields))
-        .groupBy("fetch_date", "field", F.coalesce(sent_type, F.lit("absent")).alias("json_type"))
+        records.select("fetch_date", F.inline(fields).alias("field", "value"))
+        .groupBy("fetch_date", "field", sent_type.alias("json_type"))
         .agg(F.count("*").alias("record_count"))
         .withColumn("is_required", F.col("field").isin(LISTING_RECORD.names))
     )
 
 
-def _outcome(value: Column) -> Column:
+def _outcome(value: Column, sent_type: Column) -> Column:
     """How ingestion reads a value of a numeric field."""
-    sent_type = payloads.json_type(value)
     return (
         F.when(sent_type.isin("number", "boolean"), sent_type)
-        .when(value.isNull() | F.is_variant_null(value), "missing")
+        .when(sent_type.isNull() | (sent_type == "null"), "missing")
         .when(payloads.number_of(value).isNotNull(), "text")
         .otherwise("lost")
     )
@@ -44,19 +48,18 @@ def coercion_audit(responses: DataFrame) -> DataFrame:
     """Per numeric field, count the values by how they are read, and those that lose a fraction."""
     numeric = [field.source for field in LISTING_FIELDS if field.data_type != TEXT]
     integers = [field.source for field in LISTING_FIELDS if field.data_type == LONG]
-    values = responses.select(F.inline(listing_records())).unpivot([], numeric, "field", "value")
     value = F.col("value")
+    loses_fraction = F.col("field").isin(integers) & payloads.has_fraction(value)
     counts = (
-        values.withColumn("outcome", _outcome(value))
+        on_all_cores(responses)
+        .select(F.inline(listing_records()))
+        .unpivot([], numeric, "field", "value")
+        .withColumns({"sent_type": payloads.json_type(value), "loses_fraction": loses_fraction})
+        .withColumn("outcome", _outcome(value, F.col("sent_type")))
         .groupBy("field")
         .agg(
-            *[
-                F.count_if(F.col("outcome") == outcome).alias(f"{outcome}_count")
-                for outcome in ("missing", "number", "boolean", "text", "lost")
-            ],
-            F.count_if(F.col("field").isin(integers) & payloads.has_fraction(value)).alias(
-                "rounded_count"
-            ),
+            *[F.count_if(F.col("outcome") == name).alias(f"{name}_count") for name in OUTCOMES],
+            F.count_if("loses_fraction").alias("rounded_count"),
         )
     )
     every_field = responses.sparkSession.tvf.explode(F.lit(numeric)).toDF("field")

@@ -51,7 +51,7 @@ def refresh_quality_report(bronze: DataFrame, report: Table, dates: Dates | None
     if dates is not None:
         day = F.col("snapshot_date")
         refreshed = F.when(day.isNull(), None in dates).otherwise(day.isin(set(dates) - {None}))
-        rows = rows.where(refreshed).unionByName(report.read().where(~refreshed))
+        rows = rows.where(refreshed).unionByName(report.open().read().where(~refreshed))
     return report.replace(rows)
 
 

@@ -164,6 +164,27 @@ COIN_PERFORMANCE = schema_of(
     volume_to_mcap_ratio=DOUBLE,
 )
 
+EXCHANGE_QUALITY_REPORT = schema_of(
+    snapshot_text=TEXT,
+    snapshot_date=DATE,
+    rows_loaded=LONG,
+    null_volume_count=LONG,
+    no_coins_count=LONG,
+    duplicates_detected=LONG,
+    min_volume=DOUBLE,
+    max_volume=DOUBLE,
+)
+
+EXCHANGE_OVERVIEW = schema_of(
+    snapshot_date=DATE,
+    num_exchanges=LONG,
+    total_volume_btc=DOUBLE,
+    total_volume_usd=DOUBLE,
+    price_date=DATE,
+    top_exchange_id=TEXT,
+    top_share_pct=DOUBLE,
+)
+
 JOB_ATTEMPTS = schema_of(attempt_id=TEXT, recorded_at=TIMESTAMP, outcome=TEXT, detail=TEXT)
 
 LIVE_QUALITY_REPORT = StructType([StructField("snapshot_text", TEXT), *QUALITY_REPORT])

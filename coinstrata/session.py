@@ -59,6 +59,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Deal a scan with few splits to every core, ahead of work that costs far more than reading.
+
+    JSON text compresses so well that one small file can hold minutes of parsing. A scan that
+    already keeps the cluster busy is left as it is.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if rows.rdd.getNumPartitions() > 2 * cores else rows.repartition(cores)
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps at once, so that one's last tasks do not leave the cluster idle.
 

@@ -5,9 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coinstrata.functions.times import days_between
 from coinstrata.session import checkpoint
 from coinstrata.silver.load import staged_rows_by_date
-from coinstrata.silver.rules import MARKETS, Source, winning_rows
+from coinstrata.silver.rules import MARKETS, Source, on_dates, winning_rows
 from coinstrata.sources.merge import replace_groups
 from coinstrata.sources.table import Table, distinct_dates
 
@@ -54,7 +55,5 @@ def backfill_dates(
 
     A day for which Bronze has no valid row keeps what is stored.
     """
-    if last < first:
-        raise ValueError(f"the date range {first} to {last} is empty")
-    in_range = winning_rows(bronze, source).where(F.col("snapshot_date").between(first, last))
-    return silver.open().replace_dates(in_range)
+    in_range = bronze.where(on_dates(days_between(first, last)))
+    return silver.open().replace_dates(winning_rows(in_range, source))

@@ -10,9 +10,16 @@ from pyspark.sql import functions as F
 from coinstrata.functions.times import readable_date, readable_time
 from coinstrata.operators.joins import lookup_join
 from coinstrata.session import checkpoint
-from coinstrata.silver.rules import MARKETS, Source, staged_rows, winning_rows
+from coinstrata.silver.rules import (
+    MARKETS,
+    Source,
+    newest_rows,
+    on_dates,
+    staged_rows,
+    winning_rows,
+)
 from coinstrata.sources.merge import insert_absent
-from coinstrata.sources.table import Table
+from coinstrata.sources.table import Table, distinct_dates
 
 logger = logging.getLogger(__name__)
 
@@ -31,6 +38,22 @@ def staged_rows_by_date(bronze: DataFrame, source: Source = MARKETS) -> dict[dat
     return dict(staged_rows(bronze, source).groupBy("snapshot_date").count().collect())
 
 
+def _dates_to_load(
+    bronze: DataFrame, silver: Table, source: Source, row_counts: dict[date, int]
+) -> set[date]:
+    """The dates of ``row_counts`` on which Silver may lack a key.
+
+    Day after day, most of Bronze has been loaded before. Comparing keys alone then shows which
+    days are complete, and their other columns are neither read nor shuffled.
+    """
+    stored = silver.dates() & set(row_counts)
+    if 2 * sum(row_counts[day] for day in stored) <= sum(row_counts.values()):
+        return set(row_counts)
+    keys = staged_rows(bronze.where(on_dates(stored)), source).select(*source.key).distinct()
+    absent = keys.join(silver.read(stored), source.key, "left_anti")
+    return (set(row_counts) - stored) | distinct_dates(absent, "snapshot_date")
+
+
 def load_new_keys(bronze: DataFrame, silver: Table, source: Source = MARKETS) -> LoadReport:
     """Append the newest valid row of every key that Silver lacks, however old its date.
 
@@ -38,11 +61,13 @@ def load_new_keys(bronze: DataFrame, silver: Table, source: Source = MARKETS) ->
     change. Only the keys of the dates that ``bronze`` holds are read from Silver.
     """
     silver.open()
-    dates = staged_rows_by_date(bronze, source)
-    undated_rows = dates.pop(None, 0)
+    row_counts = staged_rows_by_date(bronze, source)
+    undated_rows = row_counts.pop(None, 0)
     if undated_rows:
         logger.warning("%d rows with an unreadable date stay out of %s", undated_rows, silver.path)
-    rows_added = insert_absent(silver, winning_rows(bronze, source), source.key, dates)
+    dates = _dates_to_load(bronze, silver, source, row_counts)
+    winners = winning_rows(bronze.where(on_dates(dates)), source)
+    rows_added = insert_absent(silver, winners, source.key, dates)
     return LoadReport(silver.path, rows_added, undated_rows)
 
 
@@ -56,6 +81,13 @@ def reprocess_history(bronze: DataFrame, silver: Table, source: Source = MARKETS
     return load_new_keys(bronze, silver, source)
 
 
+def import_history(history: DataFrame, silver: Table, source: Source = MARKETS) -> int:
+    """Add the absent keys of an already typed history, such as one exported from a warehouse."""
+    dates = distinct_dates(history, "snapshot_date")
+    rows = newest_rows(history.where(source.has_content), source)
+    return insert_absent(silver.open(), rows, source.key, dates)
+
+
 def stage_whole_runs(bronze: DataFrame, staging: Table) -> DataFrame:
     """Stage the runs in which every row has a readable date, and return a verdict on each run.
 

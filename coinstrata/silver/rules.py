@@ -3,12 +3,14 @@
 The rules are the same for every source. To add one, describe it with a ``Source``.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coinstrata.functions.times import readable_date, readable_time
+from coinstrata.functions.times import date_spellings, readable_date, readable_time
 from coinstrata.operators.groups import greatest_per_key
 
 
@@ -44,6 +46,11 @@ MARKETS = Source("coin_id", "current_price", "price", ("extracted_at", "last_upd
 EXCHANGES = Source("exchange_id", "trade_volume_24h_btc", "volume")
 
 
+def on_dates(dates: Iterable[date]) -> Column:
+    """Whether a raw row is of one of the dates. Parquet can test this text against statistics."""
+    return F.col("snapshot_date").isin([text for day in dates for text in date_spellings(day)])
+
+
 def staged_rows(bronze: DataFrame, source: Source = MARKETS) -> DataFrame:
     """The rows that have content, with typed times and date; unreadable ones become null."""
     typed = {name: readable_time(name) for name in source.time_columns}

@@ -24,20 +24,33 @@ def input_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
-def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A whole input table."""
-    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(input_path(folder, name))
+def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """The Parquet file or folder at ``path``, read as the input table ``name``."""
+    schema = INPUT_SCHEMAS[name]
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
-def stream_input(
-    spark: SparkSession, folder: str, name: str, files_per_batch: int = FILES_PER_BATCH
+def stream_table(
+    spark: SparkSession, path: str, name: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """An input table as a stream of its present and future files."""
-    reader = spark.readStream.schema(INPUT_SCHEMAS[name])
+    """The present and future files at ``path``, as a stream of the input table ``name``."""
+    schema = INPUT_SCHEMAS[name]
+    parent, separator, last = path.rstrip("/").rpartition("/")
     # A stream refuses the plain path of a single file, but takes a pattern that matches it.
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(
-        input_path(folder, f"{{{name}}}")
-    )
+    pattern = f"{parent}{separator}{{{last}}}"
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    # By default Spark skips a file that is dated a week before the newest one.
+    return reader.option("maxFileAge", "36500d").parquet(pattern, recursiveFileLookup=True)
+
+
+def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A whole input table from a folder of them."""
+    return read_table(spark, input_path(folder, name), name)
+
+
+def stream_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """An input table from a folder of them, as a stream."""
+    return stream_table(spark, input_path(folder, name), name)
 
 
 def lake_with_history(spark: SparkSession, folder: str) -> Lake:

@@ -1,7 +1,7 @@
 """The layout of a lake: every table's place below one root folder."""
 
 from dataclasses import dataclass
-from typing import Self
+from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -33,15 +33,10 @@ class Lake:
         return f"{self.root.rstrip('/')}/{name}"
 
     def table(
-        self,
-        name: str,
-        schema: StructType,
-        partition_by: str | None = None,
-        cluster_by: tuple[str, ...] = (),
-        not_null: tuple[str, ...] = (),
+        self, name: str, schema: StructType, partition_by: str | None = None, **layout: Any
     ) -> Table:
-        """The table called ``name``, whether or not it exists yet."""
-        return Table(self.spark, self.path(name), schema, partition_by, cluster_by, not_null)
+        """The table called ``name``, whether or not it exists yet; see ``Table`` for the layout."""
+        return Table(self.spark, self.path(name), schema, partition_by, **layout)
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the report called ``name`` as a whole, and return it as stored."""
@@ -80,6 +75,16 @@ class Lake:
         """The validated history of exchanges, one row per exchange and day."""
         return self._history("silver/exchanges", schemas.SILVER_EXCHANGES, "exchange_id")
 
+    @property
+    def exchange_quality_report(self) -> Table:
+        """Volume, bad values and duplicates of each raw exchange snapshot."""
+        return self.table("silver/exchange_quality_report", schemas.EXCHANGE_QUALITY_REPORT)
+
+    @property
+    def exchange_overview(self) -> Table:
+        """Trading on all exchanges, one row per day."""
+        return self.table("gold/exchange_overview_daily", schemas.EXCHANGE_OVERVIEW)
+
     @property
     def quality_report(self) -> Table:
         """Volume, bad prices and duplicates of each Bronze snapshot."""
@@ -88,7 +93,7 @@ class Lake:
     @property
     def overview(self) -> Table:
         """The whole market, one row per day."""
-        return self.table("gold/market_overview_daily", schemas.MARKET_OVERVIEW, "snapshot_date")
+        return self._daily("gold/market_overview_daily", schemas.MARKET_OVERVIEW)
 
     @property
     def performance(self) -> Table:
@@ -108,7 +113,7 @@ class Lake:
     @property
     def live_overview(self) -> Table:
         """The market's daily totals over each coin's newest quote."""
-        return self.table("gold/live_overview", schemas.MARKET_TOTALS, "snapshot_date")
+        return self._daily("gold/live_overview", schemas.MARKET_TOTALS)
 
     @property
     def push_quotes(self) -> Table:
@@ -150,6 +155,9 @@ class Lake:
         """Each coin's periods of activity on the push feed, by the date they end on."""
         return self._feed("gold/feed_sessions", schemas.FEED_SESSIONS)
 
+    def _daily(self, name: str, schema: StructType) -> Table:
+        return self.table(name, schema, partition_by="snapshot_date", row_per_date=True)
+
     def _feed(self, name: str, schema: StructType) -> Table:
         return self.table(name, schema, partition_by="dt", cluster_by=("coin_id",))
 
@@ -160,4 +168,5 @@ class Lake:
             partition_by="snapshot_date",
             cluster_by=(id_column,),
             not_null=(id_column, "snapshot_date"),
+            repeats_text=False,
         )

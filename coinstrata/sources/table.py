@@ -1,8 +1,9 @@
 """A Parquet folder with a declared schema, optionally partitioned by a date column.
 
 Tables are plain Hive-style folders that any engine can read. Spark publishes a write's files only
-after all its tasks have succeeded, so lost executors and failed jobs leave no rows behind. Each
-table takes one writer at a time.
+after all its tasks have succeeded, so lost executors and failed jobs leave no rows behind. Should
+the application die amid that last step, repeating the job completes it. Each table takes one
+writer at a time.
 """
 
 import dataclasses
@@ -15,8 +16,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from coinstrata.schemas import schema_differences
-from coinstrata.session import checkpoint
+from coinstrata.schemas import TEXT, schema_differences
 from coinstrata.sources import files
 
 Dates = Collection[date | None]
@@ -25,6 +25,9 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _READY = "_READY"
 _APPLIED = "_APPLIED"
 
+# Dates are hashed into at least this many buckets, which Spark then packs into even tasks.
+_MIN_DATE_BUCKETS = 256
+
 
 def distinct_dates(rows: DataFrame, column: Column | str) -> set[date | None]:
     """The values of a date column; the calendar bounds their number."""
@@ -39,6 +42,8 @@ class Table:
         partition_by: The date column that names the subfolders, if any.
         cluster_by: The sort order inside files, which lets Parquet statistics skip most of them.
         not_null: Columns in which a null fails the whole write.
+        repeats_text: Whether texts recur within a file, so that a dictionary of them pays off.
+        row_per_date: Whether a date holds a single row, so that opening files is all the work.
         catalog_name: The name under which the table is declared and kept current in the catalog.
     """
 
@@ -48,16 +53,14 @@ class Table:
     partition_by: str | None = None
     cluster_by: tuple[str, ...] = ()
     not_null: tuple[str, ...] = ()
+    repeats_text: bool = True
+    row_per_date: bool = False
     catalog_name: str | None = None
 
     def open(self) -> Self:
         """Prepare for writing: create the table if absent and finish any interrupted rewrite."""
         files.make_folder(self.spark, self.path)
-        for name in files.names_in(self.spark, self._rewrites):
-            folder = f"{self._rewrites}/{name}"
-            markers = files.names_in(self.spark, folder)
-            if _READY in markers and _APPLIED not in markers:
-                self._apply_rewrite(folder)
+        self._finish_rewrites()
         self._update_catalog()
         return self
 
@@ -89,10 +92,11 @@ class Table:
 
     def replace(self, rows: DataFrame) -> int:
         """Make ``rows`` the whole content. The old rows stay readable while those are computed."""
+        self._finish_rewrites()
         if self.partition_by:
             return self.replace_dates(rows, self.dates())
-        if files.exists(self.spark, self.path):
-            rows = checkpoint(rows)
+        if files.names_in(self.spark, self.path):
+            return self._rewrite(rows, ())
         return self._write(rows, "overwrite")[0]
 
     def replace_dates(self, rows: DataFrame, dates: Dates = ()) -> int:
@@ -111,12 +115,13 @@ class Table:
         that exist nowhere else. So a full copy is saved first, from which ``open`` can finish.
         """
         at_risk = self.dates() & set(dates)
-        if not at_risk:
-            return self.replace_dates(rows)
+        return self._rewrite(rows, at_risk) if at_risk else self.replace_dates(rows)
+
+    def _rewrite(self, rows: DataFrame, dates: Dates) -> int:
         with files.staging_folder(self.spark, self._rewrites) as folder:
             copy = self._saved_copy(folder)
             copy.append(rows)
-            for day in at_risk:
+            for day in dates:
                 files.make_folder(self.spark, copy._partition_path(day))
             files.make_marker(self.spark, f"{folder}/{_READY}")
             return self._apply_rewrite(folder)
@@ -128,6 +133,13 @@ class Table:
     def _saved_copy(self, folder: str) -> "Table":
         return Table(self.spark, f"{folder}/rows", self.schema, self.partition_by)
 
+    def _finish_rewrites(self) -> None:
+        for name in files.names_in(self.spark, self._rewrites):
+            folder = f"{self._rewrites}/{name}"
+            markers = files.names_in(self.spark, folder)
+            if _READY in markers and _APPLIED not in markers:
+                self._apply_rewrite(folder)
+
     def _apply_rewrite(self, folder: str) -> int:
         copy = self._saved_copy(folder)
         row_count = self.replace_dates(copy.read(), copy.dates())
@@ -138,9 +150,8 @@ class Table:
         return f"{self.path}/{self.partition_by}={day or _NULL_PARTITION}"
 
     def _no_rows(self) -> DataFrame:
-        return self.spark.range(1).select(F.lit(None).cast(self.schema).alias("row")).select(
-            "row.*"
-        ).limit(0)
+        blank = self.spark.range(1).select(F.lit(None).cast(self.schema).alias("row"))
+        return blank.select("row.*").limit(0)
 
     def _checked(self, rows: DataFrame) -> DataFrame:
         """``rows`` in the table's column order, refused if they do not fit its schema."""
@@ -155,6 +166,15 @@ class Table:
             *[guarded(name) if name in self.not_null else name for name in self.schema.names]
         )
 
+    def _divided(self, rows: DataFrame) -> DataFrame:
+        """Gather a small date in one task, and so one file, and split a large one over many."""
+        if not self.partition_by:
+            return rows.hint("rebalance")
+        if self.row_per_date:
+            return rows.repartition(self.spark.sparkContext.defaultParallelism)
+        buckets = max(_MIN_DATE_BUCKETS, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
+        return rows.hint("rebalance", buckets, self.partition_by)
+
     def _sorted(self, rows: DataFrame) -> DataFrame:
         """The rows of each task in the order in which they go into files."""
         order = [name for name in (self.partition_by, *self.cluster_by) if name]
@@ -164,8 +184,7 @@ class Table:
         """Write, and return the number of rows and the dates that they fell in."""
         partitioning = [self.partition_by] if self.partition_by else []
         written = Observation()
-        # Rebalancing gathers a small date in one file and splits a large one over many tasks.
-        arranged = self._checked(rows).hint("rebalance", *partitioning).observe(
+        arranged = self._divided(self._checked(rows)).observe(
             written,
             F.count("*").alias("rows"),
             F.collect_set(F.struct(*partitioning)).alias("partitions"),
@@ -180,6 +199,10 @@ class Table:
         # it from also publishing what a killed application left behind.
         writer.option("mapreduce.job.application.attempt.id", 1 + secrets.randbelow(2**31 - 1))
         writer.option("mapreduce.fileoutputcommitter.algorithm.version", 1)
+        # Prices and amounts hardly ever recur, and trying a dictionary on them slows the write.
+        for field in self.schema:
+            recurs = self.repeats_text and field.dataType == TEXT
+            writer.option(f"parquet.enable.dictionary#{field.name}", recurs)
         writer.parquet(self.path, partitionBy=self.partition_by)
         self._update_catalog()
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from coinstrata.bronze.ingest import ingest_responses
 from coinstrata.functions.numbers import not_positive
@@ -11,7 +12,7 @@ from coinstrata.gold.overview import market_totals
 from coinstrata.schemas import DATE, DOUBLE, LONG, SILVER_MARKETS, TEXT, schema_of
 from coinstrata.session import checkpoint, run_together
 from coinstrata.silver.load import load_new_keys
-from coinstrata.silver.rules import newest_rows, valid_rows
+from coinstrata.silver.rules import MARKETS, newest_rows, valid_rows
 from coinstrata.sources.lake import Lake
 from coinstrata.sources.merge import insert_absent
 from coinstrata.sources.table import distinct_dates
@@ -28,6 +29,12 @@ _BATCH_TALLIES = schema_of(
     new_coins=LONG,
 )
 
+# What the totals read, and the columns before those, which break ties between quotes.
+_LIVE_COLUMNS = SILVER_MARKETS.names[: SILVER_MARKETS.names.index("price_change_pct_24h") + 1]
+_LIVE_QUOTES = StructType(
+    [SILVER_MARKETS[name] for name in (*_LIVE_COLUMNS, *MARKETS.time_columns, "snapshot_date")]
+)
+
 
 def start_ingestion(responses: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
     """Append landed responses to Bronze; refused ones are logged and do not stop the stream."""
@@ -106,11 +113,11 @@ def start_live_overview(
 ) -> StreamingQuery:
     """Keep ``lake.live_overview`` current. Unlike in Silver, a newer quote replaces an older one."""
     job = StreamJob(lake, "live_overview")
-    newest = job.state_table("newest_quotes", SILVER_MARKETS, "snapshot_date")
+    newest = job.state_table("newest_quotes", _LIVE_QUOTES, "snapshot_date")
 
     def apply_batch(batch: DataFrame, _: int) -> None:
         dates = distinct_dates(batch, "snapshot_date")
         newest.rewrite_dates(newest_rows(batch.unionByName(newest.open().read(dates))), dates)
         lake.live_overview.replace_dates(market_totals(newest.read(dates)))
 
-    return job.start(valid_rows(bronze), apply_batch, interval)
+    return job.start(valid_rows(bronze).select(*_LIVE_QUOTES.names), apply_batch, interval)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from coinstrata.analytics import feed
+from coinstrata.analytics.feed import MESSAGE_KEY
 from coinstrata.functions.times import utc_date
 from coinstrata.operators.groups import greatest_per_key
 from coinstrata.session import checkpoint, run_together
@@ -13,8 +14,6 @@ from coinstrata.sources.merge import insert_absent, replace_groups
 from coinstrata.sources.table import distinct_dates
 from coinstrata.streaming.runner import StreamJob
 
-MESSAGE_KEY = ["message_id"]
-
 
 def start_message_store(
     messages: DataFrame, lake: Lake, interval: str | None = None
@@ -26,13 +25,13 @@ def start_message_store(
     """
 
     def apply_batch(batch: DataFrame, _: int) -> None:
-        distinct = checkpoint(batch.distinct())
-        dates = distinct_dates(distinct, "dt")
+        unique = checkpoint(batch.dropDuplicates(MESSAGE_KEY))
+        dates = distinct_dates(unique, "dt")
         usable = F.col("status") == feed.STORED
         run_together(
             batch.sparkSession,
-            lambda: insert_absent(lake.push_quotes, distinct.where(usable), MESSAGE_KEY, dates),
-            lambda: insert_absent(lake.push_quarantine, distinct.where(~usable), MESSAGE_KEY, dates),
+            lambda: insert_absent(lake.push_quotes, unique.where(usable), MESSAGE_KEY, dates),
+            lambda: insert_absent(lake.push_quarantine, unique.where(~usable), MESSAGE_KEY, dates),
         )
 
     routing = {"dt": utc_date("published_at"), "status": feed.message_status()}

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coinstrata.analytics.feed import QUOTE_COLUMNS, usable_quotes
+from coinstrata.analytics.feed import MESSAGE_KEY, QUOTE_COLUMNS, usable_quotes
 from coinstrata.functions.times import utc_date
 from coinstrata.schemas import DATE, DOUBLE, LONG, TEXT, TIMESTAMP, schema_of
 from coinstrata.sources.merge import insert_absent
@@ -34,8 +34,8 @@ class QuoteLog:
     def record(self, batch: DataFrame, batch_id: int) -> Dates:
         """Add the unseen quotes of a batch of ``dated_quotes``, and return the batch's dates."""
         dates = distinct_dates(batch, "dt")
-        quotes = batch.distinct().withColumn("batch_id", F.lit(batch_id).cast(LONG))
-        insert_absent(self._table, quotes, ["message_id"], dates)
+        quotes = batch.withColumn("batch_id", F.lit(batch_id).cast(LONG))
+        insert_absent(self._table, quotes.dropDuplicates(MESSAGE_KEY), MESSAGE_KEY, dates)
         return dates
 
     def read(self, dates: Dates) -> DataFrame:
