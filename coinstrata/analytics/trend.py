@@ -36,10 +36,11 @@ def _indicators(series: pa.Array) -> pa.Array:
 def trend_indicators(history: DataFrame) -> DataFrame:
     """Exponential moving averages and relative strength; each row is a step, whatever the gaps."""
     indicators = F.arrow_udf(_indicators, ", ".join(f"{name} array<double>" for name in INDICATORS))
+    trend = indicators("series.current_price")
     return (
         history.groupBy("coin_id")
         .agg(series_of("current_price").alias("series"))
-        .select("coin_id", "series.snapshot_date", indicators("series.current_price").alias("trend"))
+        .select("coin_id", "series.snapshot_date", trend.alias("trend"))
         .select("coin_id", "snapshot_date", "trend.*")
         .select("coin_id", F.inline(F.arrays_zip("snapshot_date", *INDICATORS)))
     )

@@ -6,7 +6,7 @@ from pyspark.sql.types import VariantType
 
 from coinstrata.functions import payloads
 from coinstrata.functions.times import iso_text, utc_date
-from coinstrata.schemas import DOUBLE, LISTING_FIELDS, LONG, ListingField, schema_of
+from coinstrata.schemas import DOUBLE, LISTING_FIELDS, LONG, TEXT, ListingField, schema_of
 
 ACCEPTED = "ok"
 HTTP_OK = 200
@@ -39,7 +39,7 @@ def judge_responses(responses: DataFrame) -> DataFrame:
     """Add each response's ``verdict``, ``record_count``, ``missing_fields`` and ``dt``.
 
     A response is one extractor run and is accepted or refused as a whole. The verdict names the
-    first fault found, or is 'ok'; then ``records`` holds its coins with Bronze's names and types.
+    first fault found, or is 'ok'; only then does ``records`` hold its coin objects.
     """
     records = F.col("records")
     verdict = (
@@ -57,32 +57,34 @@ def judge_responses(responses: DataFrame) -> DataFrame:
         "dt": utc_date("fetched_at"),
     }
     reported_fields = F.when(F.col("verdict") == "missing_field", F.col("missing_fields"))
-    typed_records = F.when(F.col("verdict") == ACCEPTED, F.transform(records, _typed))
+    accepted_records = F.when(F.col("verdict") == ACCEPTED, records)
     return (
         responses.withColumn("records", listing_records())
         .withColumns(measures)
         .withColumn("verdict", verdict)
-        .withColumns({"missing_fields": reported_fields, "records": typed_records})
+        .withColumns({"missing_fields": reported_fields, "records": accepted_records})
     )
 
 
-def _converted(value: Column, field: ListingField) -> Column:
+def _spelled(field: ListingField) -> Column:
+    value = F.col(field.source)
+    return value.cast(TEXT) if field.data_type == TEXT else payloads.number_text(value)
+
+
+def _converted(field: ListingField) -> Column:
+    text = F.col(field.source)
     if field.data_type == LONG:
-        return payloads.to_integer(value)
+        return payloads.to_integer(text)
     if field.data_type == DOUBLE:
-        return payloads.to_float(value)
-    text = value.cast("string")
+        return payloads.to_float(text)
     return F.upper(text) if field.column == "symbol" else text
 
 
-def _typed(record: Column) -> Column:
-    return F.struct(
-        *[_converted(record[field.source], field).alias(field.column) for field in LISTING_FIELDS]
-    )
-
-
 def bronze_rows(judged: DataFrame) -> DataFrame:
     """The 22 Bronze columns and ``dt``: one row per coin object of each accepted response."""
-    stamps = {"extracted_at": iso_text("fetched_at"), "snapshot_date": F.col("dt").cast("string")}
+    stamps = {"extracted_at": iso_text("fetched_at"), "snapshot_date": F.col("dt").cast(TEXT)}
     # Stamping before the rows multiply formats each run's instant once.
-    return judged.withColumns(stamps).select(F.inline("records"), *stamps, "dt")
+    coins = judged.withColumns(stamps).select(F.inline("records"), *stamps, "dt")
+    return coins.withColumns({field.source: _spelled(field) for field in LISTING_FIELDS}).select(
+        *[_converted(field).alias(field.column) for field in LISTING_FIELDS], *stamps, "dt"
+    )

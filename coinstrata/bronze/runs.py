@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from coinstrata.bronze.storage import store_snapshots
 from coinstrata.functions import run_files
 from coinstrata.functions.times import readable_date, readable_time
 from coinstrata.operators.groups import greatest_per_key
@@ -20,7 +21,7 @@ REPEAT = "repeat"
 
 
 def extractor_runs(bronze: DataFrame) -> DataFrame:
-    """One row per ``extracted_at`` text, with the instant ``run_at`` and the run's ``row_count``."""
+    """One row per ``extracted_at`` text, with the instant ``run_at`` and its ``row_count``."""
     runs = bronze.groupBy("extracted_at").agg(F.count("*").alias("row_count"))
     return runs.select("extracted_at", readable_time("extracted_at").alias("run_at"), "row_count")
 
@@ -41,7 +42,7 @@ def _named(uploads: DataFrame) -> DataFrame:
 
 
 def uploaded_files(uploads: DataFrame) -> DataFrame:
-    """One row per well-named file that was found, with its first request and how many there were."""
+    """One row per well-named file that was found, with its first request and their number."""
     sound = _named(uploads).where(F.isnotnull("size_bytes") & run_files.is_run_file("file_name"))
     first = F.min(F.struct("requested_at", "upload_id"))
     return sound.groupBy("file_name").agg(
@@ -104,27 +105,25 @@ class RunFileReport:
 
 
 def load_run_files(folder: str, lake: Lake) -> RunFileReport:
-    """Append the run files in ``folder`` to Bronze, each under the date in its name.
+    """Append the run files in ``folder`` to Bronze, each run once.
 
-    A run that is stored already adds nothing, and of several files with one name only one is read.
-    Files whose name is malformed or states no real date are listed in a quarantine.
+    A run that is stored already adds nothing, and of several copies of a file only one is read.
+    Files whose name is malformed or states no real instant are listed in a quarantine.
     """
     bronze = lake.bronze.open()
     rows = read_landed_runs(lake.spark, folder)
-    runs = checkpoint(
-        rows.select("file_path", "file_name", "extracted_at")
-        .distinct()
-        .withColumn("dt", readable_date(run_files.date_in_name("file_name")))
-    )
-    badly_named = runs.where(F.isnull("dt")).select("file_path").distinct()
+    run = ["extracted_at", "snapshot_date"]
+    runs = checkpoint(rows.select("file_path", "file_name", *run).distinct())
+    well_named = run_files.instant_in_name("file_name").isNotNull()
+    badly_named = runs.where(~well_named).select("file_path").distinct()
     refused_files = lake.publish("quarantine/run_files", badly_named).count()
 
-    named = runs.where(F.isnotnull("dt"))
-    stored = bronze.read(distinct_dates(named, "dt")).select("dt", "extracted_at").distinct()
-    new_runs = greatest_per_key(named, ["dt", "extracted_at"], ["file_path"]).join(
-        stored, ["dt", "extracted_at"], "left_anti"
+    named = runs.where(well_named).drop("file_name")
+    stored = bronze.read(distinct_dates(named, readable_date("snapshot_date")))
+    new_runs = greatest_per_key(named, run, ["file_path"]).join(
+        stored.select(*run).distinct(), run, "left_anti"
     )
-    new_rows = lookup_join(rows, new_runs, ["file_path", "extracted_at"], "inner")
-    rows_added = bronze.append(new_rows.select(*BRONZE_MARKETS.names, "dt"))
+    new_rows = lookup_join(rows, new_runs, new_runs.columns, "left_semi")
+    rows_added = store_snapshots(new_rows.select(*BRONZE_MARKETS.names), bronze)
     accepted_files = named.select("file_path").distinct().count()
     return RunFileReport(bronze.path, accepted_files, refused_files, rows_added)

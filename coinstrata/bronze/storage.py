@@ -83,7 +83,9 @@ def compact(source: Table, target: Table, target_file_bytes: int = TARGET_FILE_B
     return report.select("partition.dt", *report.columns[1:])
 
 
-def _copy_in_even_files(source: Table, target: Table, inventory: DataFrame, file_bytes: int) -> None:
+def _copy_in_even_files(
+    source: Table, target: Table, inventory: DataFrame, file_bytes: int
+) -> None:
     """Give every output file a task of its own, and deal each date's rows evenly to its files."""
     wanted = F.least(F.ceil(F.col("bytes") / file_bytes), "files")
     layout = inventory.select("dt", wanted.alias("file_count")).withColumn(

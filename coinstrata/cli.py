@@ -79,6 +79,7 @@ def build_parser() -> ArgumentParser:
     add(commands.load_files, _lake, _strict).add_argument("folder", help="folder of run files")
     add(commands.publish, _lake, _strict).add_argument("uploads", help="Parquet table of requests")
     add(commands.daily, _lake, _bronze, _dates)
+    add(commands.catch_up, _lake)
     add(commands.gold, _lake, _dates)
     add(commands.exchanges, _lake).add_argument("snapshots", help="raw exchange snapshots")
     add(commands.import_history, _lake).add_argument("history", help="Parquet table like Silver")
@@ -103,13 +104,17 @@ def build_parser() -> ArgumentParser:
 
     query = add(commands.query)
     query.add_argument("name", choices=QUERIES, metavar="name", help="one of: %(choices)s")
-    query.add_argument("--data", required=True, help="folder of the input tables")
+    query.add_argument("--data", required=True, help="folder of input tables, or root of a lake")
     query.add_argument("--output", required=True, help="new folder for the result")
     return parser
 
 
+def _plain(value: object) -> object:
+    return dataclasses.asdict(value) if dataclasses.is_dataclass(value) else str(value)
+
+
 def _print(report: object) -> None:
-    print(json.dumps(report, default=dataclasses.asdict))
+    print(json.dumps(report, default=_plain))
 
 
 def main(argv: Sequence[str] | None = None) -> int:

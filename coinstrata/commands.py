@@ -13,6 +13,7 @@ from coinstrata.catalog import QUERIES, STREAMS
 from coinstrata.functions.times import days_between
 from coinstrata.gold.tables import Written, refresh_gold
 from coinstrata.plans.acceptance import run_acceptance
+from coinstrata.plans.catch_up import process_new_days
 from coinstrata.plans.drill import rehearse_recovery
 from coinstrata.plans.end_to_end import run_from_responses
 from coinstrata.plans.exchanges import run_exchange_job
@@ -91,6 +92,11 @@ def daily(spark: SparkSession, args: Namespace) -> object:
     return run_daily_job(Lake(spark, args.lake), _bronze(spark, args, args.date), args.date)
 
 
+def catch_up(spark: SparkSession, args: Namespace) -> object:
+    """Run the daily job on just the days that have got new Bronze rows, however old they are."""
+    return process_new_days(Lake(spark, args.lake))
+
+
 def run(spark: SparkSession, args: Namespace) -> object:
     """Take landed listing responses all the way to Gold."""
     report = run_from_responses(_responses(spark, args), Lake(spark, args.lake))

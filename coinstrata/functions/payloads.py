@@ -61,63 +61,57 @@ def json_objects(text: Column, object_type: DataType, key: str) -> Column:
     return evaluate_once(F.from_json(wrapped, wrapper, _STRICT), unwrap)
 
 
+def _variant_kind(value: Column) -> Column:
+    return F.substring(F.schema_of_variant(value), 1, 3)
+
+
 def json_type(value: Column) -> Column:
     """'null', 'boolean', 'number', 'string', 'array' or 'object'; null for an absent value."""
     names = F.create_map(*[F.lit(text) for entry in _JSON_TYPES.items() for text in entry])
-    name = F.try_element_at(names, F.substring(F.schema_of_variant(value), 1, 3))
+    name = F.try_element_at(names, _variant_kind(value))
     return F.when(value.isNotNull(), F.coalesce(name, F.lit("number")))
 
 
-def number_of(value: Column) -> Column:
-    """A JSON number, decimal text or boolean as a double, infinite if too large; otherwise null."""
-    is_text = F.schema_of_variant(value) == "STRING"
-    return F.when(~is_text | value.cast(TEXT).rlike(_DECIMAL_TEXT), value.try_cast("double"))
-
-
-def to_float(value: Column) -> Column:
-    """The finite number that a JSON value stands for; otherwise null."""
-    return evaluate_once(number_of(value), finite)
-
+def number_text(value: Column) -> Column:
+    """The digits of a JSON number, decimal text or boolean (1 or 0); null for any other value.
 
-def _exact(value: Column, number: Column) -> Column:
-    """The value as a decimal, which keeps digits that its double ``number`` has lost.
-
-    It is null from 1e20 on. Sizing by the double first keeps texts such as '1e-999999999' from
-    the decimal parser.
+    Going through text keeps digits that a double would lose, and is faster than casting a variant.
     """
-    written = F.when(F.abs(number).between(0.1, 1e20), value.cast(TEXT).try_cast(_EXACT))
-    return F.coalesce(written, number.try_cast(_EXACT))
-
+    kind, text = _variant_kind(value), value.cast(TEXT)
+    return (
+        F.when(~kind.isin(*_JSON_TYPES), F.to_json(value))
+        .when(kind == "BOO", value.cast("int").cast(TEXT))
+        .when((kind == "STR") & text.rlike(_DECIMAL_TEXT), text)
+    )
 
-def to_integer(value: Column) -> Column:
-    """The number that a JSON value stands for, halves going to the even side; otherwise null."""
 
-    def nearest(number: Column) -> Column:
-        # The double decides unless it is too large to hold a half, or lies exactly on one.
-        is_clear = (F.abs(number) < 2.0**52) & (F.abs(number - F.rint(number)) < 0.5)
-        return F.when(is_clear, F.rint(number).cast("long")).otherwise(
-            F.bround(_exact(value, number)).try_cast("long")
-        )
+def to_float(digits: Column) -> Column:
+    """A ``number_text`` as a double; null if it is too large for one."""
+    return finite(digits.try_cast("double"))
 
-    return evaluate_once(number_of(value), nearest)
 
+def _exact(digits: Column) -> Column:
+    """A ``number_text`` as a decimal; null from 1e20 on.
 
-def overflows_integer(value: Column) -> Column:
-    """Whether the value is a number that 64 signed bits cannot hold; never null."""
-    near_limit = ~_is_integer(value) & (F.abs(number_of(value)) > 2.0**62)
-    return F.coalesce(near_limit, F.lit(False)) & to_integer(value).isNull()
+    Sizing it as a double first keeps texts such as '1e-999999999' from the decimal parser.
+    """
+    size = F.abs(digits.try_cast("double"))
+    return F.when(size < 1e-18, F.lit(0).cast(_EXACT)).when(size < 1e20, digits.try_cast(_EXACT))
 
 
-def has_fraction(value: Column) -> Column:
-    """Whether the value is a number that is not whole; null if it is no number."""
+def to_integer(digits: Column) -> Column:
+    """A ``number_text`` as the nearest integer, the even one for a half; null past 64 bits."""
+    return F.bround(_exact(digits)).try_cast("long")
 
-    def is_broken(number: Column) -> Column:
-        hidden_fraction = F.coalesce(_exact(value, number) % 1 != 0, F.lit(False))
-        return (number != F.rint(number)) | hidden_fraction
 
-    return ~_is_integer(value) & evaluate_once(number_of(value), is_broken)
+def has_fraction(digits: Column) -> Column:
+    """Whether a ``number_text`` is not whole, even by too little for a double to show."""
+    number = digits.try_cast("double")
+    return (number != F.rint(number)) | F.coalesce(_exact(digits) % 1 != 0, F.lit(False))
 
 
-def _is_integer(value: Column) -> Column:
-    """Whether the value was written as a plain 64-bit integer, which needs no closer look."""
-    return F.schema_of_variant(value) == "BIGINT"
+def overflows_integer(value: Column) -> Column:
+    """Whether a JSON value stands for a number that 64 signed bits cannot hold; never null."""
+    digits = number_text(value)
+    is_plain_integer = F.schema_of_variant(value).eqNullSafe("BIGINT")
+    return ~is_plain_integer & digits.isNotNull() & to_integer(digits).isNull()

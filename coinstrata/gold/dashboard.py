@@ -30,7 +30,9 @@ def _contenders(history: DataFrame, size: int) -> DataFrame:
         *[F.max(f"low_{name}").alias(f"low_{name}") for name in changes],
         *[(F.count(f"low_{name}") < size).alias(f"few_{name}") for name in changes],
     )
-    contends = [F.expr(f"few_{name} OR {name} >= high_{name} OR {name} <= low_{name}") for name in changes]
+    contends = [
+        F.expr(f"few_{name} OR {name} >= high_{name} OR {name} <= low_{name}") for name in changes
+    ]
     return join_by_date(history, bars, "snapshot_date").where(reduce(operator.or_, contends))
 
 

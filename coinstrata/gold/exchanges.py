@@ -46,7 +46,7 @@ def exchange_overview(exchanges: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def exchange_coverage(exchanges: DataFrame, history: DataFrame) -> DataFrame:
-    """Per day and traded coin: its exchanges, the trusted ones, and what the history knows of it."""
+    """Per day and traded coin: its exchanges, the trusted ones, and what the history knows."""
     key = ["snapshot_date", "coin_id"]
     listings = valid_rows(exchanges, EXCHANGES).select(
         "snapshot_date", "exchange_id", "trust_score", F.explode("coin_ids").alias("coin_id")

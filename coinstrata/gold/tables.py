@@ -28,7 +28,10 @@ class GoldReport:
 
 
 def refresh_gold(lake: Lake, dates: Dates | None = None) -> GoldReport:
-    """Rebuild both Gold tables; with ``dates``, read and replace those days and no others."""
+    """Rebuild both Gold tables; with ``dates``, read and replace those days and no others.
+
+    No Silver row is shuffled: the overview sends on partial sums, and performance is row by row.
+    """
     silver = lake.silver.read(dates)
 
     def write(table: Table, rows: DataFrame) -> Written:
@@ -39,6 +42,6 @@ def refresh_gold(lake: Lake, dates: Dates | None = None) -> GoldReport:
     overview, performance = run_together(
         lake.spark,
         lambda: write(lake.overview, market_overview(silver)),
-        lambda: write(lake.performance, coin_performance(silver)),
+        lambda: write(lake.performance.keeping_layout(), coin_performance(silver)),
     )
     return GoldReport(overview, performance)

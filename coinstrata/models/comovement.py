@@ -32,11 +32,11 @@ def change_profiles(history: DataFrame) -> DataFrame:
     """
     change = F.col("price_change_pct_24h")
     dates = np.array(sorted(distinct_dates(history, "snapshot_date")), "datetime64[D]").astype(int)
-    reports = F.collect_list(F.struct(F.unix_date("snapshot_date").alias("day"), change.alias("pct")))
+    report = F.struct(F.unix_date("snapshot_date").alias("day"), change.alias("pct"))
     coins = (
         history.where(change.isNotNull())
         .groupBy(F.col("coin_id").alias("id"))
-        .agg(F.count("*").alias("day_count"), reports.alias("reports"))
+        .agg(F.count("*").alias("day_count"), F.collect_list(report).alias("reports"))
         .where((F.col("day_count") >= MIN_REPORTED_DAYS) & F.exists("reports.pct", _is_move))
     )
 
@@ -97,8 +97,8 @@ def _market_factor(profiles: DataFrame) -> list[float]:
     One pass sums the matrix of products. Its size depends on the dates, not on the coins.
     """
     total = vector_to_array(Summarizer.sum(array_to_vector("row")))
-    partial = profiles.select("vector").mapInArrow(_partial_moments, "index long, row array<double>")
-    summed = partial.groupBy("index").agg(total.alias("row")).toArrow().sort_by("index")
+    parts = profiles.select("vector").mapInArrow(_partial_moments, "index long, row array<double>")
+    summed = parts.groupBy("index").agg(total.alias("row")).toArrow().sort_by("index")
     if not len(summed):
         return [0.0]
     moments = to_matrix(summed["row"])

@@ -6,6 +6,7 @@ all values lie. Both tolerate the few faulty rows that the history itself holds,
 independent of a coin's size, so one model serves all coins, new ones included.
 """
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -96,18 +97,21 @@ def learn_sound_quotes(history: DataFrame) -> QuoteModel:
     return QuoteModel(_learn_rates(history), _learn_bands(history))
 
 
-def _fault_odds(model: QuoteModel) -> dict[str, Column]:
-    """The odds of a fault that each signal gives; even for a measure a band's width outside."""
-    odds = {
-        name: F.when(condition, (EVEN_ODDS_RATE / (model.rates[name] + 1e-4)) ** 2)
+def _signals(model: QuoteModel) -> dict[str, Column]:
+    """How strongly each signal points to a fault, where 1 makes a fault as likely as not.
+
+    A measure reaches 1 when it lies the width of its band outside that band.
+    """
+    signals = {
+        name: F.when(condition, math.sqrt(EVEN_ODDS_RATE / (model.rates[name] + 1e-4)))
         for name, condition in _conditions().items()
     }
     for name, measure in _measures().items():
         if name in model.bands:
             low, high = model.bands[name]
             outside = F.abs(measure - (low + high) / 2) - (high - low) / 2
-            odds[name] = F.greatest(outside / max(high - low, MIN_BAND_WIDTH), F.lit(0.0)) ** 4
-    return odds
+            signals[name] = outside / max(high - low, MIN_BAND_WIDTH)
+    return signals
 
 
 def score_quotes(bronze: DataFrame, model: QuoteModel) -> DataFrame:
@@ -122,14 +126,18 @@ def score_quotes(bronze: DataFrame, model: QuoteModel) -> DataFrame:
             "snapshot_date": readable_date("snapshot_date"),
         }
     )
-    odds = _fault_odds(model)
-    weighed = typed.select("raw", F.array(*odds.values()).alias("odds"))
-    strongest = F.array_max("odds")
-    score = 1 - 1 / (1 + F.zeroifnull(strongest))
-    signal = F.get(F.lit(list(odds)), (F.array_position("odds", strongest) - 1).cast("int"))
-    return weighed.select(
-        "raw.*",
-        score.alias("fault_score"),
-        (score >= SUSPECT_SCORE).alias("is_suspect"),
-        F.when(score >= SUSPECT_SCORE, signal).alias("main_signal"),
+    signals = _signals(model)
+    strongest, score = F.col("strongest"), F.col("fault_score")
+    odds = F.greatest(strongest, F.lit(0.0)) ** 4
+    signal = F.get(F.lit(list(signals)), (F.array_position("signals", strongest) - 1).cast("int"))
+    return (
+        typed.select("raw", F.array(*signals.values()).alias("signals"))
+        .withColumn("strongest", F.array_max("signals"))
+        .withColumn("fault_score", 1 - 1 / (1 + odds))
+        .select(
+            "raw.*",
+            score,
+            (score >= SUSPECT_SCORE).alias("is_suspect"),
+            F.when(score >= SUSPECT_SCORE, signal).alias("main_signal"),
+        )
     )

@@ -18,11 +18,12 @@ def segment_coins(history: DataFrame, segments: int = SEGMENTS) -> DataFrame:
         "log_turnover": F.log(F.col("total_volume") / F.col("market_cap")),
         "mean_abs_change": F.abs("price_change_pct_24h"),
     }
+    means = [F.avg(value).alias(name) for name, value in traits.items()]
     coins = (
         capitalised(history)
         .where((F.col("total_volume") > 0) & F.isnotnull("price_change_pct_24h"))
         .groupBy("coin_id")
-        .agg(F.count("*").alias("days"), *[F.avg(value).alias(name) for name, value in traits.items()])
+        .agg(F.count("*").alias("days"), *means)
         .where(F.col("days") >= MIN_TRADED_DAYS)
         .drop("days")
     )

@@ -3,7 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coinstrata.bronze.ingest import ingest_responses
+from coinstrata.bronze.storage import store_snapshots
 from coinstrata.plans.acceptance import run_acceptance
+from coinstrata.plans.catch_up import process_new_days
 from coinstrata.plans.drill import rehearse_recovery
 from coinstrata.plans.end_to_end import run_from_responses
 from coinstrata.plans.scheduled import run_daily_job
@@ -36,6 +39,19 @@ def responses_to_gold_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.performance.read()
 
 
+def catch_up_new_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Process the raw snapshots, ingest the landed responses, and redo only the days they touch.
+
+    Returns the overview, with ``reprocessed`` marking the days of that second run.
+    """
+    lake = Lake.scratch(spark)
+    store_snapshots(read_input(spark, data_dir, "bronze_markets"), lake.bronze)
+    process_new_days(lake)
+    ingest_responses(read_input(spark, data_dir, "api_responses"), lake)
+    days = process_new_days(lake).dates
+    return lake.overview.read().withColumn("reprocessed", F.col("snapshot_date").isin(days))
+
+
 def restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the recovery drill, and show per day that Silver and both Gold tables agree."""
     lake = lake_with_history(spark, data_dir)
@@ -55,6 +71,6 @@ def restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def acceptance_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the daily job twice, and count the violations of each acceptance criterion."""
-    stored_schema = spark.read.parquet(input_path(data_dir, "bronze_markets")).schema
+    stored_schema = spark.read.parquet(input_path(spark, data_dir, "bronze_markets")).schema
     bronze = read_input(spark, data_dir, "bronze_markets")
     return run_acceptance(lake_with_history(spark, data_dir), bronze, stored_schema)

@@ -34,12 +34,12 @@ def field_drift(responses: DataFrame) -> DataFrame:
     )
 
 
-def _outcome(value: Column, sent_type: Column) -> Column:
+def _outcome(sent_type: Column, digits: Column) -> Column:
     """How ingestion reads a value of a numeric field."""
     return (
         F.when(sent_type.isin("number", "boolean"), sent_type)
         .when(sent_type.isNull() | (sent_type == "null"), "missing")
-        .when(payloads.number_of(value).isNotNull(), "text")
+        .when(digits.isNotNull(), "text")
         .otherwise("lost")
     )
 
@@ -48,18 +48,19 @@ def coercion_audit(responses: DataFrame) -> DataFrame:
     """Per numeric field, count the values by how they are read, and those that lose a fraction."""
     numeric = [field.source for field in LISTING_FIELDS if field.data_type != TEXT]
     integers = [field.source for field in LISTING_FIELDS if field.data_type == LONG]
-    value = F.col("value")
-    loses_fraction = F.col("field").isin(integers) & payloads.has_fraction(value)
+    value, digits = F.col("value"), F.col("digits")
+    read_as = {"sent_type": payloads.json_type(value), "digits": payloads.number_text(value)}
+    loses_fraction = F.col("field").isin(integers) & payloads.has_fraction(digits)
     counts = (
         on_all_cores(responses)
         .select(F.inline(listing_records()))
         .unpivot([], numeric, "field", "value")
-        .withColumns({"sent_type": payloads.json_type(value), "loses_fraction": loses_fraction})
-        .withColumn("outcome", _outcome(value, F.col("sent_type")))
+        .withColumns(read_as)
+        .withColumn("outcome", _outcome(F.col("sent_type"), digits))
         .groupBy("field")
         .agg(
             *[F.count_if(F.col("outcome") == name).alias(f"{name}_count") for name in OUTCOMES],
-            F.count_if("loses_fraction").alias("rounded_count"),
+            F.count_if(loses_fraction).alias("rounded_count"),
         )
     )
     every_field = responses.sparkSession.tvf.explode(F.lit(numeric)).toDF("field")

@@ -187,6 +187,8 @@ EXCHANGE_OVERVIEW = schema_of(
 
 JOB_ATTEMPTS = schema_of(attempt_id=TEXT, recorded_at=TIMESTAMP, outcome=TEXT, detail=TEXT)
 
+PROCESSED_DAYS = schema_of(dt=DATE, bronze_rows=LONG)
+
 LIVE_QUALITY_REPORT = StructType([StructField("snapshot_text", TEXT), *QUALITY_REPORT])
 
 STORED_MESSAGES = schema_of(PUSH_QUOTES, dt=DATE, status=TEXT)
@@ -230,6 +232,7 @@ ROLLING_RANGES = schema_of(
     low_24h=DOUBLE,
     last_price=DOUBLE,
     intraday_range_pct=DOUBLE,
+    last_quote=schema_of(last_updated=TIMESTAMP, message_id=LONG, current_price=DOUBLE),
     dt=DATE,
 )
 

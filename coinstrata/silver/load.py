@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coinstrata.functions.times import readable_date, readable_time
-from coinstrata.operators.joins import lookup_join
+from coinstrata.operators.joins import broadcast_if_small
 from coinstrata.session import checkpoint
 from coinstrata.silver.rules import (
     MARKETS,
@@ -18,6 +18,7 @@ from coinstrata.silver.rules import (
     staged_rows,
     winning_rows,
 )
+from coinstrata.sources.lake import Lake
 from coinstrata.sources.merge import insert_absent
 from coinstrata.sources.table import Table, distinct_dates
 
@@ -71,6 +72,12 @@ def load_new_keys(bronze: DataFrame, silver: Table, source: Source = MARKETS) ->
     return LoadReport(silver.path, rows_added, undated_rows)
 
 
+def pending_rows(bronze: DataFrame, history: DataFrame, source: Source = MARKETS) -> DataFrame:
+    """The rows that ``load_new_keys`` would add to ``history``; nothing is written."""
+    absent = winning_rows(bronze, source).join(history, source.key, "left_anti")
+    return absent.select(*history.columns)
+
+
 def reprocess_history(bronze: DataFrame, silver: Table, source: Source = MARKETS) -> LoadReport:
     """Build a new Silver from all of Bronze.
 
@@ -88,10 +95,11 @@ def import_history(history: DataFrame, silver: Table, source: Source = MARKETS)
     return insert_absent(silver.open(), rows, source.key, dates)
 
 
-def stage_whole_runs(bronze: DataFrame, staging: Table) -> DataFrame:
+def stage_whole_runs(bronze: DataFrame, lake: Lake) -> DataFrame:
     """Stage the runs in which every row has a readable date, and return a verdict on each run.
 
     This is stricter than a load, which drops single rows: one undated row refuses its whole run.
+    The verdicts on the refused runs are also kept in a quarantine.
     """
     staged = MARKETS.has_content
     undated = readable_date("snapshot_date").isNull()
@@ -111,6 +119,7 @@ def stage_whole_runs(bronze: DataFrame, staging: Table) -> DataFrame:
             (F.col("null_dates") == 0).alias("accepted"),
         )
     )
-    refused = verdicts.where(~F.col("accepted")).select("extracted_at")
-    staging.replace(staged_rows(lookup_join(bronze, refused, ["extracted_at"], "left_anti")))
+    refused = lake.publish("quarantine/runs", verdicts.where(~F.col("accepted")))
+    stamps = broadcast_if_small(refused.select("extracted_at"), refused.count())
+    lake.staged_runs.replace(staged_rows(bronze.join(stamps, "extracted_at", "left_anti")))
     return verdicts

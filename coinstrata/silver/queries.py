@@ -19,6 +19,13 @@ def silver_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.read()
 
 
+def silver_pending_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Preview the daily load: the rows that it would add to the history, with nothing written."""
+    return load.pending_rows(
+        read_input(spark, data_dir, "bronze_markets"), read_input(spark, data_dir, "market_history")
+    )
+
+
 def silver_reprocess_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild Silver from Bronze alone."""
     silver = Lake.scratch(spark).silver
@@ -58,7 +65,7 @@ def silver_replay_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_not_null_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage only the runs whose rows all have a date, and report on every run."""
     bronze = read_input(spark, data_dir, "bronze_markets")
-    return load.stage_whole_runs(bronze, Lake.scratch(spark).staged_runs)
+    return load.stage_whole_runs(bronze, Lake.scratch(spark))
 
 
 def bronze_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:

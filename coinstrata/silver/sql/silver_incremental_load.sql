@@ -1,4 +1,4 @@
--- The history, plus Bronze's newest row of every key that it lacks.
+-- The history with the rows that were pending.
 SELECT * FROM market_history
 UNION ALL
-SELECT * FROM ${silver_reprocess_history} ANTI JOIN market_history USING (coin_id, snapshot_date)
+SELECT * FROM ${silver_pending_rows}

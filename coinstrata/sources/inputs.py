@@ -1,8 +1,12 @@
-"""Reading the input tables, each ``<folder>/<name>.parquet``, with their declared schemas."""
+"""Reading the input tables, each ``<folder>/<name>.parquet``, with their declared schemas.
+
+The root of a lake serves as such a folder too, for the inputs that a lake holds.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from coinstrata import schemas
+from coinstrata.sources import files
 from coinstrata.sources.lake import Lake
 
 INPUT_SCHEMAS = {
@@ -19,9 +23,17 @@ INPUT_SCHEMAS = {
 FILES_PER_BATCH = 10_000
 
 
-def input_path(folder: str, name: str) -> str:
+def input_path(spark: SparkSession, folder: str, name: str) -> str:
     """Where an input table lies; it may be one file or a folder of files."""
-    return f"{folder}/{name}.parquet"
+    lake = Lake(spark, folder)
+    in_lake = {
+        "bronze_markets": lake.bronze,
+        "market_history": lake.silver,
+        "push_quotes": lake.push_quotes,
+    }
+    if name in in_lake and files.exists(spark, in_lake[name].path):
+        return in_lake[name].path
+    return lake.path(f"{name}.parquet")
 
 
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -45,12 +57,12 @@ def stream_table(
 
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A whole input table from a folder of them."""
-    return read_table(spark, input_path(folder, name), name)
+    return read_table(spark, input_path(spark, folder, name), name)
 
 
 def stream_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """An input table from a folder of them, as a stream."""
-    return stream_table(spark, input_path(folder, name), name)
+    return stream_table(spark, input_path(spark, folder, name), name)
 
 
 def lake_with_history(spark: SparkSession, folder: str) -> Lake:

@@ -105,6 +105,11 @@ class Lake:
         """The start and the outcome of every attempt at the scheduled job."""
         return self.table("operations/attempts", schemas.JOB_ATTEMPTS)
 
+    @property
+    def processed_days(self) -> Table:
+        """How many rows each day of Bronze had when the other layers last caught up with it."""
+        return self.table("operations/processed_days", schemas.PROCESSED_DAYS)
+
     @property
     def live_quality_report(self) -> Table:
         """The quality report as its stream keeps it, with each date's original text."""

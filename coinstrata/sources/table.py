@@ -40,10 +40,11 @@ class Table:
 
     Attributes:
         partition_by: The date column that names the subfolders, if any.
-        cluster_by: The sort order inside files, which lets Parquet statistics skip most of them.
+        cluster_by: The sort order inside files, by which Parquet statistics skip most pages.
         not_null: Columns in which a null fails the whole write.
         repeats_text: Whether texts recur within a file, so that a dictionary of them pays off.
         row_per_date: Whether a date holds a single row, so that opening files is all the work.
+        regroups: Whether a write first shuffles its rows by date; see ``keeping_layout``.
         catalog_name: The name under which the table is declared and kept current in the catalog.
     """
 
@@ -55,6 +56,7 @@ class Table:
     not_null: tuple[str, ...] = ()
     repeats_text: bool = True
     row_per_date: bool = False
+    regroups: bool = True
     catalog_name: str | None = None
 
     def open(self) -> Self:
@@ -64,6 +66,13 @@ class Table:
         self._update_catalog()
         return self
 
+    def keeping_layout(self) -> Self:
+        """The same table, for writing rows that were read from files already divided by date.
+
+        They need no shuffle, and give no more files than the splits that they came from.
+        """
+        return dataclasses.replace(self, regroups=False)
+
     def dates(self) -> set[date | None]:
         """The dates that have a partition, found without listing any of them."""
         prefix = f"{self.partition_by}="
@@ -142,7 +151,7 @@ class Table:
 
     def _apply_rewrite(self, folder: str) -> int:
         copy = self._saved_copy(folder)
-        row_count = self.replace_dates(copy.read(), copy.dates())
+        row_count = self.keeping_layout().replace_dates(copy.read(), copy.dates())
         files.make_marker(self.spark, f"{folder}/{_APPLIED}")
         return row_count
 
@@ -168,6 +177,8 @@ class Table:
 
     def _divided(self, rows: DataFrame) -> DataFrame:
         """Gather a small date in one task, and so one file, and split a large one over many."""
+        if not self.regroups:
+            return rows
         if not self.partition_by:
             return rows.hint("rebalance")
         if self.row_per_date:

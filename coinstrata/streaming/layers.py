@@ -36,7 +36,9 @@ _LIVE_QUOTES = StructType(
 )
 
 
-def start_ingestion(responses: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
+def start_ingestion(
+    responses: DataFrame, lake: Lake, interval: str | None = None
+) -> StreamingQuery:
     """Append landed responses to Bronze; refused ones are logged and do not stop the stream."""
     return StreamJob(lake, "ingestion").start(
         responses, lambda batch, _: ingest_responses(batch, lake), interval
@@ -81,10 +83,9 @@ def start_quality_report(
     tallies = job.state_table("tallies", _BATCH_TALLIES)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        known = seen.read(distinct_dates(batch, readable_date("snapshot_date")))
-        coins = checkpoint(
-            _coin_tallies(batch).join(known.drop("snapshot_date"), ["snapshot_text", "coin_id"], "left")
-        )
+        dates = distinct_dates(batch, readable_date("snapshot_date"))
+        known = seen.read(dates).drop("snapshot_date")
+        coins = checkpoint(_coin_tallies(batch).join(known, ["snapshot_text", "coin_id"], "left"))
         this_batch = F.lit(batch_id).cast(LONG)
         unrecorded = coins.where(F.isnotnull("coin_id") & F.isnull("first_batch"))
         is_new = F.isnotnull("coin_id") & (F.coalesce("first_batch", this_batch) == this_batch)
@@ -111,13 +112,14 @@ def start_quality_report(
 def start_live_overview(
     bronze: DataFrame, lake: Lake, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep ``lake.live_overview`` current. Unlike in Silver, a newer quote replaces an older one."""
+    """Keep ``lake.live_overview`` current. Unlike in Silver, a newer quote replaces an older."""
     job = StreamJob(lake, "live_overview")
     newest = job.state_table("newest_quotes", _LIVE_QUOTES, "snapshot_date")
 
     def apply_batch(batch: DataFrame, _: int) -> None:
-        dates = distinct_dates(batch, "snapshot_date")
-        newest.rewrite_dates(newest_rows(batch.unionByName(newest.open().read(dates))), dates)
+        quotes = valid_rows(batch)
+        dates = distinct_dates(quotes, "snapshot_date")
+        newest.rewrite_dates(newest_rows(quotes.unionByName(newest.open().read(dates))), dates)
         lake.live_overview.replace_dates(market_totals(newest.read(dates)))
 
-    return job.start(valid_rows(bronze).select(*_LIVE_QUOTES.names), apply_batch, interval)
+    return job.start(bronze.select(*_LIVE_QUOTES.names), apply_batch, interval)

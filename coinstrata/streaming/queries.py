@@ -82,7 +82,7 @@ def stream_hourly_candles(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_rolling_24h_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each coin's pushed price range in 24-hour windows that slide by six hours."""
     lake = _drained(windows.start_rolling_ranges, spark, data_dir, "push_quotes")
-    return lake.rolling_ranges.read().drop("dt")
+    return lake.rolling_ranges.read().drop("last_quote", "dt")
 
 
 def stream_price_jump_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,10 @@
 """What all streaming jobs share: their place in the lake, their trigger and their restart rule.
 
-No job sets a watermark, because no data is too late. A job either holds state that is no larger
-than its result, or keeps what it must remember in date-partitioned tables and reads only the dates
-that a batch touches. After a stop Spark replays the unfinished batch, and applying a batch a second
-time changes nothing. A job's checkpoint and its tables belong together: keep or discard them as one.
+No job sets a watermark, because no data is too late. So that Spark's state cannot grow with time, a
+job either holds one row per coin, or keeps what it must remember in date-partitioned tables and
+reads only the dates that a batch touches. After a stop Spark replays the unfinished batch, and
+applying a batch a second time changes nothing. A job's checkpoint and its tables belong together:
+keep or discard them as one.
 """
 
 from collections.abc import Callable
@@ -34,7 +35,7 @@ class StreamJob:
         apply_batch: Callable[[DataFrame, int], object],
         interval: str | None,
     ) -> StreamingQuery:
-        """Run a batch every ``interval``, such as '1 hour'; without one, drain the input and end."""
+        """Run a batch every ``interval``, such as '1 hour'; without one, drain the input."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             stream.writeStream.outputMode("update")

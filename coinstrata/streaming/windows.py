@@ -4,8 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from coinstrata.analytics.feed import usable_quotes
-from coinstrata.functions.times import SECONDS_PER_HOUR, floor_time, utc_date
+from coinstrata.functions.times import (
+    SECONDS_PER_DAY,
+    SECONDS_PER_HOUR,
+    add_seconds,
+    floor_time,
+    utc_date,
+)
 from coinstrata.gold.performance import intraday_range_pct
 from coinstrata.operators.joins import lookup_join
 from coinstrata.session import checkpoint
@@ -15,6 +20,8 @@ from coinstrata.sources.table import distinct_dates
 from coinstrata.streaming.quote_log import QuoteLog, dated_quotes
 from coinstrata.streaming.runner import StreamJob
 
+SLIDE_SECONDS = 6 * SECONDS_PER_HOUR
+
 
 def _priced_in_order() -> Column:
     """A quote as a value whose minimum is the first of a group and whose maximum is the last."""
@@ -24,7 +31,7 @@ def _priced_in_order() -> Column:
 def start_hourly_candles(
     messages: DataFrame, lake: Lake, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep ``lake.hourly_candles`` current, recomputing the coins and hours that a batch touches."""
+    """Keep ``lake.hourly_candles`` current, recomputing the candles that a batch touches."""
     job, table = StreamJob(lake, "hourly_candles"), lake.hourly_candles
     log = QuoteLog(job)
     hour = floor_time("last_updated", SECONDS_PER_HOUR).alias("hour_start")
@@ -32,7 +39,8 @@ def start_hourly_candles(
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         dates = log.record(batch, batch_id)
         touched = batch.select("coin_id", hour).distinct()
-        quotes = lookup_join(log.read(dates).select("*", hour), touched, touched.columns, "left_semi")
+        logged = log.read(dates).select("*", hour)
+        quotes = lookup_join(logged, touched, touched.columns, "left_semi")
         candles = quotes.groupBy("coin_id", "hour_start", "dt").agg(
             F.min(_priced_in_order())["current_price"].alias("open_price"),
             F.max("current_price").alias("high_price"),
@@ -45,38 +53,47 @@ def start_hourly_candles(
     return job.start(dated_quotes(messages), apply_batch, interval)
 
 
-def rolling_ranges(messages: DataFrame) -> DataFrame:
-    """Each coin's high, low and last price in 24-hour windows that start every six hours.
-
-    Extremes are the same however often a quote is delivered, so there is nothing to deduplicate.
-    """
-    windows = usable_quotes(messages).groupBy(
-        "coin_id", F.window("last_updated", "24 hours", "6 hours")
-    )
-    return windows.agg(
+def _window_extremes(quotes: DataFrame) -> DataFrame:
+    """Each coin's high, low and last quote per slide, listed under every window that holds it."""
+    slide = floor_time("last_updated", SLIDE_SECONDS).alias("slide")
+    slides = quotes.groupBy("coin_id", slide).agg(
         F.max("current_price").alias("high_24h"),
         F.min("current_price").alias("low_24h"),
-        F.max(_priced_in_order())["current_price"].alias("last_price"),
-    ).select(
-        "coin_id",
-        F.col("window.start").alias("window_start"),
-        "high_24h",
-        "low_24h",
-        "last_price",
-        intraday_range_pct("last_price").alias("intraday_range_pct"),
-        utc_date("window.start").alias("dt"),
+        F.max(_priced_in_order()).alias("last_quote"),
+    )
+    offsets = F.sequence(F.lit(SLIDE_SECONDS - SECONDS_PER_DAY), F.lit(0), F.lit(SLIDE_SECONDS))
+    return (
+        slides.withColumn("offset", F.explode(offsets))
+        .withColumn("window_start", add_seconds("slide", F.col("offset")))
+        .drop("slide", "offset")
+    )
+
+
+def _merged_ranges(extremes: DataFrame) -> DataFrame:
+    windows = extremes.groupBy("coin_id", "window_start").agg(
+        F.max("high_24h").alias("high_24h"),
+        F.min("low_24h").alias("low_24h"),
+        F.max("last_quote").alias("last_quote"),
+    )
+    return windows.withColumn("last_price", F.col("last_quote.current_price")).withColumns(
+        {"intraday_range_pct": intraday_range_pct("last_price"), "dt": utc_date("window_start")}
     )
 
 
 def start_rolling_ranges(
     messages: DataFrame, lake: Lake, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep ``lake.rolling_ranges`` current. The state is one row per coin and window."""
+    """Keep ``lake.rolling_ranges`` current: 24-hour windows that start every six hours.
+
+    Extremes are the same however often a quote is seen. So a batch is simply merged into the
+    stored windows of its dates, and neither a redelivery nor a replay needs to be recognised.
+    """
     table = lake.rolling_ranges
 
     def apply_batch(batch: DataFrame, _: int) -> None:
-        ranges = checkpoint(batch)
-        windows = ranges.select("coin_id", "window_start")
-        replace_groups(table.open(), windows, ranges, distinct_dates(ranges, "dt"))
+        extremes = checkpoint(_window_extremes(batch))
+        dates = distinct_dates(extremes, utc_date("window_start"))
+        stored = table.open().read(dates).select(*extremes.columns)
+        table.rewrite_dates(_merged_ranges(extremes.unionByName(stored)), dates)
 
-    return StreamJob(lake, "rolling_ranges").start(rolling_ranges(messages), apply_batch, interval)
+    return StreamJob(lake, "rolling_ranges").start(dated_quotes(messages), apply_batch, interval)

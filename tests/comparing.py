@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from coinstrata.definitions import sql_for
-from coinstrata.sources.inputs import INPUT_SCHEMAS, input_path
+from coinstrata.sources.inputs import INPUT_SCHEMAS
 
 
 def run_sql(name: str, data_dir: Path | str) -> pa.Table:
@@ -18,7 +18,7 @@ def run_sql(name: str, data_dir: Path | str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
         for table in INPUT_SCHEMAS:
-            path = Path(input_path(str(data_dir), table))
+            path = Path(data_dir) / f"{table}.parquet"
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
                 connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
