@@ -53,18 +53,21 @@ def ingest_responses(responses: DataFrame, lake: Lake) -> IngestReport:
 
     rows = bronze_rows(judged)
     if bronze.dates() & dates:
-        rows = _without_unlogged(rows, bronze.read(dates), logged)
+        rows = _without_unlogged(rows, responses, bronze.read(dates), logged)
     rows_added = bronze.append(rows)
     response_count = log.append(judged.drop("records"))
     refused_count = judged.where(_refused()).count()
     return IngestReport(bronze.path, response_count - refused_count, refused_count, rows_added)
 
 
-def _without_unlogged(rows: DataFrame, stored: DataFrame, logged: DataFrame) -> DataFrame:
+def _without_unlogged(
+    rows: DataFrame, responses: DataFrame, stored: DataFrame, logged: DataFrame
+) -> DataFrame:
     """Leave out rows that a load stored before it was stopped short of its log entries.
 
     Such a run has more stored rows than the log accounts for. Its stamp alone would not tell,
-    because two responses can be fetched at the same instant.
+    because two responses can be fetched at the same instant. For the same reason, stored rows that
+    the logged ones among ``responses`` explain are not taken for leftovers.
     """
     accounted = logged.where(~_refused()).select(
         iso_text("fetched_at").alias("extracted_at"), (-F.col("record_count")).alias("surplus")
@@ -77,8 +80,15 @@ def _without_unlogged(rows: DataFrame, stored: DataFrame, logged: DataFrame) ->
     )
     if unlogged_runs.isEmpty():
         return rows
-    unlogged = lookup_join(stored, unlogged_runs, ["extracted_at"], "left_semi")
-    return rows.exceptAll(unlogged.select(*rows.columns))
+
+    def in_those_runs(frame: DataFrame) -> DataFrame:
+        matched = lookup_join(frame, unlogged_runs, ["extracted_at"], "left_semi")
+        return matched.select(*frame.columns)
+
+    stamped = responses.withColumn("extracted_at", iso_text("fetched_at"))
+    finished = in_those_runs(stamped).join(logged, RESPONSE_KEY, "left_semi")
+    explained = bronze_rows(_saved(judge_responses(finished)))
+    return rows.exceptAll(in_those_runs(stored).exceptAll(explained))
 
 
 def validate_responses(responses: DataFrame, lake: Lake) -> DataFrame:

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from coinstrata.functions.arrays import to_matrix
@@ -22,6 +22,9 @@ MAX_ITERATIONS = 100
 # Clusters are settled when at most this share of the rows is nearer to another cluster's mean.
 SETTLED_SHARE = 0.01
 
+# Standardised points this close are one point; the mean of equal values can miss them by a hair.
+SAME_POINT = 1e-9
+
 
 def hash_sample(rows: DataFrame, id_column: str, row_count: int, size: int) -> pa.Table:
     """The at most ``size`` rows whose ids hash lowest, out of ``row_count``."""
@@ -79,29 +82,35 @@ def _nearest(centres: np.ndarray) -> Column:
     return F.expr(f"array_min(array({', '.join(candidates)}))")
 
 
+def _lloyd_step(
+    points: DataFrame, centres: np.ndarray, previous: np.ndarray | None
+) -> tuple[np.ndarray, int, Row]:
+    """The clusters' means, the rows that ``previous`` assigned otherwise, and the farthest row."""
+    cluster = F.col("now.cluster")
+    moved = F.lit(True) if previous is None else cluster != _nearest(previous)["cluster"]
+    assigned = points.select("_point", _nearest(centres).alias("now"))
+    clusters = assigned.groupBy(cluster).agg(
+        F.array(*[F.avg(F.get("_point", axis)) for axis in range(centres.shape[1])]),
+        F.count_if(moved),
+        F.max(F.struct("now.distance", "_point")),
+    )
+    _, means, moved_rows, outermost = zip(*sorted(clusters.collect()))
+    return np.array(means), sum(moved_rows), max(outermost)
+
+
 def _settle(points: DataFrame, centres: np.ndarray, k: int, row_count: int) -> np.ndarray:
     """Run Lloyd's iterations over all points; a missing cluster restarts at the farthest one."""
-    previous = centres
-    for iteration in range(MAX_ITERATIONS):
-        assigned = points.select("_point", _nearest(centres).alias("now"))
-        clusters = sorted(
-            assigned.groupBy("now.cluster")
-            .agg(
-                F.array(*[F.avg(F.get("_point", axis)) for axis in range(centres.shape[1])]),
-                F.count_if(F.col("now.cluster") != _nearest(previous)["cluster"]),
-                F.max(F.struct("now.distance", "_point")),
-            )
-            .collect()
-        )
-        _, means, moved, outermost = zip(*clusters)
-        distance, farthest = max(outermost)
-        if len(means) < k and distance > 0:
-            return _settle(points, np.array([*means, farthest]), k, row_count)
-        if len(means) == len(centres) and np.allclose(means, centres, rtol=0, atol=1e-9):
+    previous = None
+    for _ in range(MAX_ITERATIONS):
+        means, moved, (distance, farthest) = _lloyd_step(points, centres, previous)
+        if len(means) < k and distance > SAME_POINT**2:
+            previous, centres = None, np.array([*means, farthest])
+        elif len(means) == len(centres) and np.allclose(means, centres, rtol=0, atol=SAME_POINT):
             return centres
-        if iteration and sum(moved) <= SETTLED_SHARE * row_count:
+        elif moved <= SETTLED_SHARE * row_count:
             return previous
-        previous, centres = centres, np.array(means)
+        else:
+            previous, centres = centres, means
     return centres
 
 

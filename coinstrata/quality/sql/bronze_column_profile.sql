@@ -11,12 +11,12 @@ WITH cells AS (
 )
 SELECT
     column_name,
-    count(*) - count(content) AS null_count,
+    count(is_text) - count(content) AS null_count,
     count(DISTINCT CASE WHEN number = 0 THEN '0' ELSE content END) AS distinct_count,
     min(number) AS min_value,
     max(number) AS max_value,
     avg(number) AS mean_value,
     min(letters) AS min_length,
     max(letters) AS max_length
-FROM cells
+FROM (DESCRIBE bronze_markets) LEFT JOIN cells USING (column_name)
 GROUP BY column_name

@@ -21,6 +21,9 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# On a local disk, listing a table's partitions is faster than starting a job to list them.
+LOCAL_DISK_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "10000"}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
