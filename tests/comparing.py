@@ -8,6 +8,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from coinstrata.definitions import sql_for
 from coinstrata.sources.inputs import INPUT_SCHEMAS
@@ -25,10 +26,11 @@ def run_sql(name: str, data_dir: Path | str) -> pa.Table:
         return pa.table(connection.sql(sql_for(name)))
 
 
-def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Same columns, types and rows in any order; doubles may differ by the order of summation."""
-    left = actual.toArrow()
-    right = expected.toArrow() if isinstance(expected, DataFrame) else expected
+    left, right = (
+        rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected)
+    )
     assert [(field.name, field.type) for field in left.schema] == [
         (field.name, field.type) for field in right.schema
     ]
@@ -64,6 +66,12 @@ def executed_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def largest_task_share(frame: DataFrame) -> float:
+    """The greatest share of the frame's rows that one task of its last stage produces."""
+    tasks = frame.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_numpy()
+    return np.bincount(tasks).max() / len(tasks)
+
+
 @contextmanager
 def settings(spark: SparkSession, changed: Mapping[str, object]) -> Iterator[None]:
     """Change session settings for the length of a block."""

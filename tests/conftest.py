@@ -1,4 +1,4 @@
-"""The session, a fresh lake and the sample tables that the tests share."""
+"""The session, a fresh lake and the folders of input tables that the tests share."""
 
 import os
 from collections.abc import Iterator
@@ -7,22 +7,28 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from coinstrata.session import build_session
+from coinstrata.session import LOCAL_DISK_SETTINGS, build_session
+from coinstrata.sources.inputs import INPUT_SCHEMAS
 from coinstrata.sources.lake import Lake
+from tests.dirty_tables import dirty_tables
+from tests.rows import write_file
+
+pytest.register_assert_rewrite("tests.comparing")
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
+        **LOCAL_DISK_SETTINGS,
         "spark.driver.memory": "6g",
-        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.shuffle.partitions": "4",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC and with a clock change inside the sample data: no result may depend on it.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[4]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
@@ -34,6 +40,24 @@ def lake(spark: SparkSession, tmp_path: Path) -> Lake:
 
 
 @pytest.fixture(scope="session")
-def samples() -> Path:
-    """The folder that holds the sample tables at each scale."""
-    return Path(os.environ["TEST_DATA_DIR"])
+def sample_dir() -> str:
+    """The middle-sized sample tables."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def dirty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Small tables that are full of ties, nulls and repeats."""
+    folder = tmp_path_factory.mktemp("dirty")
+    for name, rows in dirty_tables().items():
+        write_file(folder / f"{name}.parquet", name, rows)
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Tables without a single row."""
+    folder = tmp_path_factory.mktemp("empty")
+    for name in INPUT_SCHEMAS:
+        write_file(folder / f"{name}.parquet", name, [])
+    return str(folder)

@@ -1,5 +1,8 @@
 """Every query that SQL can state gives the same rows as its SQL definition."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from coinstrata.catalog import QUERIES
@@ -7,9 +10,42 @@ from coinstrata.definitions import has_sql
 from tests.comparing import assert_same_rows, run_sql
 
 DEFINED = [name for name in QUERIES if has_sql(name)]
+INPUTS = ["sample_dir", "dirty_dir", "empty_dir"]
+
+
+@pytest.fixture(scope="module")
+def results(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
+    """The selected tests' results. A small query leaves cores idle, so several run at once."""
+
+    def run(name: str, data_dir: str):
+        return QUERIES[name](spark, data_dir).toArrow()
+
+    selected = [test for test in request.session.items if "results" in test.fixturenames]
+    cases = [test.callspec.params for test in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["name"], case["inputs"]): pool.submit(
+            run, case["name"], request.getfixturevalue(case["inputs"])
+        )
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_sample_tables(spark, samples, name):
-    data_dir = samples / "sf0.01"
-    assert_same_rows(QUERIES[name](spark, str(data_dir)), run_sql(name, data_dir))
+@pytest.mark.parametrize("inputs", INPUTS)
+def test_query_matches_its_sql(request, results, inputs, name):
+    expected = run_sql(name, request.getfixturevalue(inputs))
+    assert_same_rows(results[name, inputs].result(), expected)
+
+
+@pytest.mark.parametrize(
+    ("name", "definition"),
+    [
+        ("bronze_compact_files", "bronze_partition_contents"),
+        ("stream_silver_append", "single_batch_silver"),
+    ],
+)
+def test_partly_open_query_matches_the_sql_for_its_fixed_part(spark, dirty_dir, name, definition):
+    expected = run_sql(definition, dirty_dir)
+    assert_same_rows(QUERIES[name](spark, dirty_dir).select(*expected.column_names), expected)
