@@ -13,6 +13,7 @@ from coinstrata.silver.rules import staged_rows
 STORED = "stored"
 MESSAGE_KEY = ["message_id"]
 QUOTE_COLUMNS = ("message_id", "coin_id", "last_updated", "current_price")
+SNAPSHOT_COLUMNS = ("coin_id", "snapshot_date", "symbol", "current_price")
 
 
 def message_status() -> Column:

@@ -10,7 +10,6 @@ from coinstrata.functions import run_files
 from coinstrata.functions.times import readable_date, readable_time
 from coinstrata.operators.groups import greatest_per_key
 from coinstrata.operators.joins import lookup_join
-from coinstrata.schemas import BRONZE_MARKETS
 from coinstrata.session import checkpoint, run_together
 from coinstrata.sources.lake import Lake
 from coinstrata.sources.landing import read_landed_runs
@@ -19,6 +18,8 @@ from coinstrata.sources.table import distinct_dates
 PUBLISHED = "published"
 REPEAT = "repeat"
 
+_RUN = ["extracted_at", "snapshot_date"]
+
 
 def extractor_runs(bronze: DataFrame) -> DataFrame:
     """One row per ``extracted_at`` text, with the instant ``run_at`` and its ``row_count``."""
@@ -104,6 +105,21 @@ class RunFileReport:
     rows_added: int
 
 
+def _unstored_rows(rows: DataFrame, runs: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rows that Bronze lacks of each run's file: all, none, or after a crash only some."""
+    stored_counts = stored.groupBy(*_RUN).agg(F.count("*").alias("stored_rows"))
+    incomplete = checkpoint(
+        greatest_per_key(runs, _RUN, ["row_count"])
+        .join(stored_counts, _RUN, "left")
+        .where(F.col("row_count") > F.zeroifnull("stored_rows"))
+    )
+    wanted = lookup_join(rows, incomplete, [*_RUN, "file_path"], "left_semi").select(stored.columns)
+    if incomplete.where(F.isnotnull("stored_rows")).isEmpty():
+        return wanted
+    present = lookup_join(stored, incomplete, _RUN, "left_semi").select(stored.columns)
+    return wanted.exceptAll(present)
+
+
 def load_run_files(folder: str, lake: Lake) -> RunFileReport:
     """Append the run files in ``folder`` to Bronze, each run once.
 
@@ -112,18 +128,14 @@ def load_run_files(folder: str, lake: Lake) -> RunFileReport:
     """
     bronze = lake.bronze.open()
     rows = read_landed_runs(lake.spark, folder)
-    run = ["extracted_at", "snapshot_date"]
-    runs = checkpoint(rows.select("file_path", "file_name", *run).distinct())
+    runs = rows.groupBy("file_path", "file_name", *_RUN).agg(F.count("*").alias("row_count"))
+    runs = checkpoint(runs)
     well_named = run_files.instant_in_name("file_name").isNotNull()
     badly_named = runs.where(~well_named).select("file_path").distinct()
     refused_files = lake.publish("quarantine/run_files", badly_named).count()
 
-    named = runs.where(well_named).drop("file_name")
-    stored = bronze.read(distinct_dates(named, readable_date("snapshot_date")))
-    new_runs = greatest_per_key(named, run, ["file_path"]).join(
-        stored.select(*run).distinct(), run, "left_anti"
-    )
-    new_rows = lookup_join(rows, new_runs, new_runs.columns, "left_semi")
-    rows_added = store_snapshots(new_rows.select(*BRONZE_MARKETS.names), bronze)
+    named = runs.where(well_named)
+    stored = bronze.read(distinct_dates(named, readable_date("snapshot_date"))).drop("dt")
+    rows_added = store_snapshots(_unstored_rows(rows, named, stored), bronze)
     accepted_files = named.select("file_path").distinct().count()
     return RunFileReport(bronze.path, accepted_files, refused_files, rows_added)

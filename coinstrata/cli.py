@@ -32,6 +32,7 @@ def _day(text: str) -> date:
 
 def _lake(parser: ArgumentParser) -> None:
     parser.add_argument("--lake", required=True, help="root folder or URI of the lake's tables")
+    parser.add_argument("--database", help="keep the lake's tables declared in this database")
 
 
 def _into(parser: ArgumentParser) -> None:
@@ -85,7 +86,7 @@ def build_parser() -> ArgumentParser:
     add(commands.import_history, _lake).add_argument("history", help="Parquet table like Silver")
     add(commands.correct, _lake, _bronze, _dates)
     add(commands.reprocess, _lake, _bronze, _into)
-    add(commands.declare, _lake).add_argument("name", help="name of the table")
+    add(commands.declare, _lake)
     add(commands.check, _lake, _bronze)
     add(commands.drill, _lake, _bronze)
 

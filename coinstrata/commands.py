@@ -34,6 +34,10 @@ class Unsuccessful(Exception):
         self.report = report
 
 
+def _lake(spark: SparkSession, args: Namespace) -> Lake:
+    return Lake(spark, args.lake, args.database)
+
+
 def _responses(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.json_folder:
         return read_landed_responses(spark, args.json_folder)
@@ -45,7 +49,7 @@ def _bronze(spark: SparkSession, args: Namespace, dates: Dates | None = None) ->
     if args.bronze:
         rows = read_table(spark, args.bronze, "bronze_markets")
         return rows if dates is None else rows.where(on_dates(dates))
-    bronze = Lake(spark, args.lake).bronze
+    bronze = _lake(spark, args).bronze
     if not bronze.dates():
         raise ValueError(f"{bronze.path} holds no snapshots")
     return bronze.read(dates).drop("dt")
@@ -67,13 +71,13 @@ def _unless_responses_refused(args: Namespace, report: object, bronze: IngestRep
 
 def ingest(spark: SparkSession, args: Namespace) -> object:
     """Append landed listing responses to Bronze."""
-    report = ingest_responses(_responses(spark, args), Lake(spark, args.lake))
+    report = ingest_responses(_responses(spark, args), _lake(spark, args))
     return _unless_responses_refused(args, report, report)
 
 
 def publish(spark: SparkSession, args: Namespace) -> object:
     """Decide requests to publish run files, and list each published object once."""
-    lake = Lake(spark, args.lake)
+    lake = _lake(spark, args)
     decisions = runs.publish_uploads(read_table(spark, args.uploads, "bronze_uploads"), lake)
     counts = _counts(decisions, "status")
     taken = counts.get(runs.PUBLISHED, 0) + counts.get(runs.REPEAT, 0)
@@ -83,54 +87,54 @@ def publish(spark: SparkSession, args: Namespace) -> object:
 
 def load_files(spark: SparkSession, args: Namespace) -> object:
     """Append the extractor's Parquet run files to Bronze, each once."""
-    report = runs.load_run_files(args.folder, Lake(spark, args.lake))
+    report = runs.load_run_files(args.folder, _lake(spark, args))
     return _unless_refused(args, report, report.accepted_files, report.refused_files)
 
 
 def daily(spark: SparkSession, args: Namespace) -> object:
     """Load Silver, then rebuild the quality report and both Gold tables."""
-    return run_daily_job(Lake(spark, args.lake), _bronze(spark, args, args.date), args.date)
+    return run_daily_job(_lake(spark, args), _bronze(spark, args, args.date), args.date)
 
 
 def catch_up(spark: SparkSession, args: Namespace) -> object:
     """Run the daily job on just the days that have got new Bronze rows, however old they are."""
-    return process_new_days(Lake(spark, args.lake))
+    return process_new_days(_lake(spark, args))
 
 
 def run(spark: SparkSession, args: Namespace) -> object:
     """Take landed listing responses all the way to Gold."""
-    report = run_from_responses(_responses(spark, args), Lake(spark, args.lake))
+    report = run_from_responses(_responses(spark, args), _lake(spark, args))
     return _unless_responses_refused(args, report, report.bronze)
 
 
 def gold(spark: SparkSession, args: Namespace) -> object:
     """Rebuild both Gold tables from Silver, for the given dates or for all."""
-    return refresh_gold(Lake(spark, args.lake), args.date)
+    return refresh_gold(_lake(spark, args), args.date)
 
 
 def exchanges(spark: SparkSession, args: Namespace) -> object:
     """Load the exchange snapshots, then rebuild their quality report and overview."""
     snapshots = read_table(spark, args.snapshots, "bronze_exchanges")
-    return run_exchange_job(Lake(spark, args.lake), snapshots)
+    return run_exchange_job(_lake(spark, args), snapshots)
 
 
 def import_history(spark: SparkSession, args: Namespace) -> object:
     """Add an existing typed history to Silver, leaving stored keys as they are."""
     history = read_table(spark, args.history, "market_history")
-    silver = Lake(spark, args.lake).silver
+    silver = _lake(spark, args).silver
     return Written(silver.path, load.import_history(history, silver))
 
 
 def backfill(spark: SparkSession, args: Namespace) -> object:
     """Replace a range of Silver's days by what Bronze holds for them."""
     bronze = _bronze(spark, args, days_between(args.first, args.last))
-    silver = Lake(spark, args.lake).silver
+    silver = _lake(spark, args).silver
     return Written(silver.path, corrections.backfill_dates(bronze, silver, args.first, args.last))
 
 
 def correct(spark: SparkSession, args: Namespace) -> object:
     """Merge Bronze into Silver, letting later runs replace stored rows."""
-    silver = Lake(spark, args.lake).silver
+    silver = _lake(spark, args).silver
     changes = corrections.merge_corrections(_bronze(spark, args, args.date), silver)
     return {"location": silver.path, **_counts(changes, "action")}
 
@@ -143,20 +147,23 @@ def reprocess(spark: SparkSession, args: Namespace) -> object:
 def compact(spark: SparkSession, args: Namespace) -> object:
     """Copy Bronze into another lake with few files per day, and verify the copy."""
     target = Lake(spark, args.into).bronze
-    days = storage.compact(Lake(spark, args.lake).bronze, target, args.file_megabytes * 2**20)
+    days = storage.compact(_lake(spark, args).bronze, target, args.file_megabytes * 2**20)
     measures = ("row_count", "files_before", "files_after")
     return {"location": target.path, **dict(zip(measures, days.groupBy().sum(*measures).first()))}
 
 
 def declare(spark: SparkSession, args: Namespace) -> object:
-    """Declare Bronze as an external table in the session's catalog, or add its new partitions."""
-    bronze = storage.declare_table(Lake(spark, args.lake).bronze, args.name)
-    return {"location": bronze.path, "table": args.name}
+    """Declare the daily job's tables in a database, or add the partitions that it lacks."""
+    if not args.database:
+        raise ValueError("name the database with --database")
+    lake = _lake(spark, args)
+    tables = (lake.bronze, lake.silver, lake.quality_report, lake.overview, lake.performance)
+    return {table.open().catalog_name: table.path for table in tables}
 
 
 def check(spark: SparkSession, args: Namespace) -> object:
     """Run the daily job twice, then count the violations of each acceptance criterion."""
-    lake = Lake(spark, args.lake)
+    lake = _lake(spark, args)
     stored_schema = spark.read.parquet(args.bronze or lake.bronze.path).drop("dt").schema
     checks = run_acceptance(lake, _bronze(spark, args), stored_schema)
     violations = dict(checks.select("check_name", "violations").collect())
@@ -167,14 +174,14 @@ def check(spark: SparkSession, args: Namespace) -> object:
 
 def drill(spark: SparkSession, args: Namespace) -> object:
     """Stop the daily job twice on purpose, and let it recover."""
-    return rehearse_recovery(Lake(spark, args.lake), _bronze(spark, args))
+    return rehearse_recovery(_lake(spark, args), _bronze(spark, args))
 
 
 def stream(spark: SparkSession, args: Namespace) -> object:
     """Run a streaming job until the waiting files are drained, or on and on at an interval."""
     table, start = STREAMS[args.job]
     source = stream_table(spark, args.source, table, args.files_per_batch)
-    start(source, Lake(spark, args.lake), args.interval).awaitTermination()
+    start(source, _lake(spark, args), args.interval).awaitTermination()
     return {"location": args.lake, "job": args.job}
 
 

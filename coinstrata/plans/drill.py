@@ -59,8 +59,8 @@ def _run_until_stopped(lake: Lake, bronze: DataFrame) -> None:
 def rehearse_recovery(lake: Lake, bronze: DataFrame) -> RunReport:
     """Stop the job during its Silver write, then before Gold, then let it finish."""
     rows_before = lake.silver.read().count()
-    _run_until_stopped(_StopsInSilver(lake.spark, lake.root), bronze)
+    _run_until_stopped(_StopsInSilver(**vars(lake)), bronze)
     if lake.silver.read().count() != rows_before:
         raise RuntimeError(f"readers of {lake.silver.path} see rows of an unfinished write")
-    _run_until_stopped(_StopsBeforeGold(lake.spark, lake.root), bronze)
+    _run_until_stopped(_StopsBeforeGold(**vars(lake)), bronze)
     return run_daily_job(lake, bronze)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from coinstrata.bronze.runs import uploaded_files
 from coinstrata.functions.run_files import instant_in_name
 from coinstrata.functions.times import floor_time, utc_date
-from coinstrata.operators.joins import lookup_join
+from coinstrata.operators.joins import join_by_date, lookup_join
 from coinstrata.silver.rules import MARKETS, valid_rows
 
 
@@ -43,7 +43,7 @@ def _with_first_run(arrivals: DataFrame, transform_runs: DataFrame) -> DataFrame
     first_start = runs.agg(F.min("started_at")).scalar()
     dated = arrivals.withColumn("day", utc_date(F.greatest("arrived_at", first_start)))
     arrived_at = F.col("arrived_at")
-    return dated.join(stretches, "day").where(
+    return join_by_date(dated, stretches, "day").where(
         (arrived_at <= F.col("started_at")) & (F.isnull("since") | (arrived_at > F.col("since")))
     )
 

@@ -14,14 +14,21 @@ from coinstrata.sources.table import Table
 
 @dataclass(frozen=True)
 class Lake:
-    """The Bronze, Silver and Gold tables below ``root``, a path or URI that Spark can write."""
+    """The Bronze, Silver and Gold tables below ``root``, a path or URI that Spark can write.
+
+    With the name of an existing ``database``, every table that a job writes is also kept declared
+    there for SQL users and dashboards: ``gold/coin_performance`` as ``gold_coin_performance``.
+    """
 
     spark: SparkSession
     root: str
+    database: str | None = None
 
     def __post_init__(self) -> None:
         if not self.root or not self.root.strip():
             raise ValueError("a lake needs a destination folder")
+        if self.database and not self.spark.catalog.databaseExists(self.database):
+            raise ValueError(f"the catalog has no database {self.database}")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Self:
@@ -36,6 +43,8 @@ class Lake:
         self, name: str, schema: StructType, partition_by: str | None = None, **layout: Any
     ) -> Table:
         """The table called ``name``, whether or not it exists yet; see ``Table`` for the layout."""
+        if self.database:
+            layout["catalog_name"] = f"{self.database}.{name.replace('/', '_')}"
         return Table(self.spark, self.path(name), schema, partition_by, **layout)
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:

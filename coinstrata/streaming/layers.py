@@ -14,12 +14,11 @@ from coinstrata.session import checkpoint, run_together
 from coinstrata.silver.load import load_new_keys
 from coinstrata.silver.rules import MARKETS, newest_rows, valid_rows
 from coinstrata.sources.lake import Lake
-from coinstrata.sources.merge import insert_absent
 from coinstrata.sources.table import distinct_dates
 from coinstrata.streaming.runner import StreamJob
 
 _SEEN_COINS = schema_of(snapshot_text=TEXT, coin_id=TEXT, first_batch=LONG, snapshot_date=DATE)
-_BATCH_TALLIES = schema_of(
+_TALLIES = schema_of(
     snapshot_text=TEXT,
     batch_id=LONG,
     rows_loaded=LONG,
@@ -52,8 +51,9 @@ def start_silver_load(bronze: DataFrame, lake: Lake, interval: str | None = None
     )
 
 
-def _summed(tallies: DataFrame, *group: str) -> DataFrame:
-    return tallies.groupBy(*group).agg(
+def _summed(tallies: DataFrame) -> DataFrame:
+    return tallies.groupBy("snapshot_text").agg(
+        F.max("batch_id").alias("batch_id"),
         *[F.sum(name).alias(name) for name in ("rows_loaded", "null_price_count", "new_coins")],
         F.min("min_price").alias("min_price"),
         F.max("max_price").alias("max_price"),
@@ -70,17 +70,26 @@ def _coin_tallies(batch: DataFrame) -> DataFrame:
     return coins.withColumn("snapshot_date", readable_date("snapshot_text"))
 
 
+def _as_report(tallies: DataFrame) -> DataFrame:
+    derived = {
+        "snapshot_date": readable_date("snapshot_text"),
+        "duplicates_detected": F.col("rows_loaded") - F.col("new_coins"),
+    }
+    return tallies.withColumns(derived).drop("batch_id", "new_coins")
+
+
 def start_quality_report(
     bronze: DataFrame, lake: Lake, interval: str | None = None
 ) -> StreamingQuery:
     """Keep ``lake.live_quality_report`` equal to the quality report of everything seen so far.
 
     Distinct coins do not add up across batches, but coins seen for the first time do. So the job
-    remembers in which batch each coin first appeared, and the report is a sum of small tallies.
+    remembers in which batch each coin first appeared, and keeps a running tally per snapshot. A
+    tally names the last batch added to it, which keeps a replayed batch from counting twice.
     """
     job = StreamJob(lake, "quality_report")
     seen = job.state_table("seen_coins", _SEEN_COINS, "snapshot_date")
-    tallies = job.state_table("tallies", _BATCH_TALLIES)
+    tallies = job.state_table("tallies", _TALLIES)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         dates = distinct_dates(batch, readable_date("snapshot_date"))
@@ -88,22 +97,18 @@ def start_quality_report(
         coins = checkpoint(_coin_tallies(batch).join(known, ["snapshot_text", "coin_id"], "left"))
         this_batch = F.lit(batch_id).cast(LONG)
         unrecorded = coins.where(F.isnotnull("coin_id") & F.isnull("first_batch"))
+        first_seen = unrecorded.withColumn("first_batch", this_batch).select(*_SEEN_COINS.names)
         is_new = F.isnotnull("coin_id") & (F.coalesce("first_batch", this_batch) == this_batch)
         counted = coins.withColumns({"batch_id": this_batch, "new_coins": is_new.cast(LONG)})
-        key = ["snapshot_text", "batch_id"]
+
+        so_far = tallies.open().read()
+        added = _summed(counted).join(so_far, ["snapshot_text", "batch_id"], "left_anti")
         run_together(
             batch.sparkSession,
-            lambda: seen.append(
-                unrecorded.withColumn("first_batch", this_batch).select(*_SEEN_COINS.names)
-            ),
-            lambda: insert_absent(tallies, _summed(counted, *key), key),
+            lambda: seen.append(first_seen),
+            lambda: tallies.replace(_summed(added.unionByName(so_far))),
         )
-        derived = {
-            "snapshot_date": readable_date("snapshot_text"),
-            "duplicates_detected": F.col("rows_loaded") - F.col("new_coins"),
-        }
-        report = _summed(tallies.read(), "snapshot_text").withColumns(derived).drop("new_coins")
-        lake.live_quality_report.replace(report)
+        lake.live_quality_report.replace(_as_report(tallies.read()))
 
     columns = bronze.select("snapshot_date", "coin_id", "current_price")
     return job.start(columns, apply_batch, interval)

@@ -1,5 +1,8 @@
 """Storing the push feed: every message once, each coin's newest quote, and enriched quotes."""
 
+from datetime import date
+from functools import lru_cache
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -63,22 +66,36 @@ def start_latest_quotes(
     )
 
 
+def _monday_of_week_before(day: date) -> date:
+    return date.fromordinal(max(1, day.toordinal() - day.weekday() - 7))
+
+
 def start_quote_enrichment(
     messages: DataFrame, lake: Lake, interval: str | None = None, history: DataFrame | None = None
 ) -> StreamingQuery:
     """Append each quote once to ``lake.enriched_quotes``, with its change since the last snapshot.
 
-    Snapshots come from ``history`` or, by default, from the lake's Silver as each batch finds it.
+    Snapshots come from ``history`` or, by default, from the lake's Silver. A batch reads only the
+    last week or two before its quotes. All that is older is condensed to one row per coin, anew
+    each week and after a restart, so a change to those old days takes that long to show.
     """
 
+    def snapshots() -> DataFrame:
+        return (lake.silver.read() if history is None else history).select(*feed.SNAPSHOT_COLUMNS)
+
+    @lru_cache(maxsize=4)
+    def last_before(cutoff: date) -> DataFrame:
+        older = snapshots().where(F.col("snapshot_date") < cutoff)
+        return checkpoint(greatest_per_key(older, ["coin_id"], ["snapshot_date"]))
+
     def apply_batch(batch: DataFrame, _: int) -> None:
         quotes = checkpoint(feed.distinct_quotes(batch))
         dates = distinct_dates(quotes, utc_date("last_updated"))
         if not dates:
             return
-        snapshots = lake.silver.read() if history is None else history
-        earlier = snapshots.where(F.col("snapshot_date") < max(dates))
-        enriched = feed.against_daily_snapshot(quotes, earlier)
+        cutoff = _monday_of_week_before(min(dates))
+        recent = snapshots().where(F.col("snapshot_date").between(cutoff, max(dates)))
+        enriched = feed.against_daily_snapshot(quotes, recent.unionByName(last_before(cutoff)))
         insert_absent(lake.enriched_quotes, enriched, MESSAGE_KEY, dates)
 
     return StreamJob(lake, "quote_enrichment").start(

@@ -27,7 +27,7 @@ class StreamJob:
 
     def state_table(self, name: str, schema: StructType, partition_by: str | None = None) -> Table:
         """A table for what the job remembers between batches, beside its checkpoint."""
-        return self.lake.table(f"streams/{self.name}/{name}", schema, partition_by)
+        return Table(self.lake.spark, self._path(name), schema, partition_by)
 
     def start(
         self,
@@ -40,7 +40,10 @@ class StreamJob:
         return (
             stream.writeStream.outputMode("update")
             .foreachBatch(apply_batch)
-            .option("checkpointLocation", self.lake.path(f"streams/{self.name}/checkpoint"))
+            .option("checkpointLocation", self._path("checkpoint"))
             .trigger(**trigger)
             .start()
         )
+
+    def _path(self, name: str) -> str:
+        return self.lake.path(f"streams/{self.name}/{name}")

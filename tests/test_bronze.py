@@ -129,6 +129,14 @@ def test_run_files_are_loaded_once_and_badly_named_ones_not_at_all(spark, lake,
     assert_same_rows(lake.bronze.read().drop("dt"), bronze_of(spark, *rows))
 
 
+def test_a_run_file_that_was_stored_in_part_is_completed(spark, lake, tmp_path):
+    rows = [raw("a"), raw("a"), raw("b")]
+    storage.store_snapshots(bronze_of(spark, rows[0]), lake.bronze)
+    write_file(tmp_path / "landing" / RUN_FILE, "bronze_markets", rows)
+    runs.load_run_files(str(tmp_path / "landing"), lake)
+    assert_same_rows(lake.bronze.read().drop("dt"), bronze_of(spark, *rows))
+
+
 def test_runs_in_one_second_share_a_path(spark):
     stamps = ["2025-03-01T10:00:00.9Z", "2025-03-01T10:00:01Z", "2025-03-01T11:00:00+01:00"]
     stamps += ["unreadable", "unreadable too"]

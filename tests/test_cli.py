@@ -71,16 +71,32 @@ def test_from_run_files_to_an_analysis_of_the_lake(spark, run, lake, tmp_path):
     assert run("daily", "--date", "today")["gold"]["overview"]["rows"] == 0
     assert [name for name, count in run("check", status=1).items() if count] == ["full_listing"]
 
-    copy, name = Lake(spark, str(tmp_path / "copy")), f"bronze_{uuid4().hex}"
+    copy = Lake(spark, str(tmp_path / "copy"))
     assert run("compact", "--into", copy.root)["row_count"] == 2
     assert run("reprocess", "--into", copy.root)["location"] == copy.silver.path
-    assert spark.table(run("declare", name)["table"]).count() == 2
 
     output = str(tmp_path / "ranking")
     assert main(["query", "coin_dominance_ranking", "--data", lake.root, "--output", output]) == 0
     assert rows_of(spark.read.parquet(output), "dominance_pct") == [(50.0,), (50.0,)]
 
 
+def test_declared_tables_follow_the_daily_job(spark, run, file_of):
+    def coins_per_day():
+        return rows_of(spark.sql("SELECT num_coins FROM market.gold_market_overview_daily"))
+
+    run("daily", "--bronze", file_of("bronze_markets", raw("a")))
+    run("declare", status=1)
+    run("declare", "--database", "market", status=1)
+    spark.sql("CREATE DATABASE market")
+    assert "market.silver_coins_markets" in run("declare", "--database", "market")
+    assert coins_per_day() == [(1,)]
+
+    later = file_of("bronze_markets", raw("b"), raw("b", 2))
+    run("daily", "--bronze", later, "--database", "market")
+    assert coins_per_day() == [(1,), (2,)]
+    assert spark.table("market.silver_quality_report").count() == 2
+
+
 def test_repairing_an_imported_history(run, lake, file_of):
     assert run("import-history", file_of("market_history", stored(), stored(on=2)))["rows"] == 2
     rerun = raw(price=9.0, extracted_at="2025-03-01T18:00:00Z")

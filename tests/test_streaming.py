@@ -112,6 +112,16 @@ def test_with_an_interval_a_job_keeps_running(lake):
     assert latest == [("a", 2, None), ("b", 4, 8_000)]
 
 
+def test_a_quote_finds_its_snapshot_however_old_either_is(spark, lake):
+    history = [stored("a", on) for on in (-400, -300, 0, 1)] + [stored("gone", -300)]
+    lake.silver.append(history_of(spark, *history))
+    feed = Feed(lake, "enriched-quotes")
+    feed.deliver(message(1), message(2, coin_id="gone"))
+    feed.run(message(3, last_updated=at(-300)), message(4, last_updated=at(-400)))
+    found = rows_of(lake.enriched_quotes.read(), "message_id", "snapshot_date")
+    assert found == [(1, day(0)), (2, day(-300)), (3, day(-400)), (4, None)]
+
+
 def test_a_late_quote_joins_two_sessions_across_midnight(lake):
     def sessions():
         return rows_of(lake.feed_sessions.read(), "session_start", "last_quote_at", "quote_count")
