@@ -17,6 +17,7 @@ from coinstrata.functions.times import readable_date, readable_time, seconds_bet
 from coinstrata.market import CHANGE_HORIZONS
 from coinstrata.quality.consistency import contradictions
 from coinstrata.schemas import SILVER_MARKETS
+from coinstrata.silver.rules import MARKETS
 
 SOUND_QUANTILES = (0.02, 0.98)
 
@@ -109,8 +110,8 @@ def _signals(model: QuoteModel) -> dict[str, Column]:
     for name, measure in _measures().items():
         if name in model.bands:
             low, high = model.bands[name]
-            outside = F.abs(measure - (low + high) / 2) - (high - low) / 2
-            signals[name] = outside / max(high - low, MIN_BAND_WIDTH)
+            per_width = 1 / max(high - low, MIN_BAND_WIDTH)
+            signals[name] = (F.abs(measure - (low + high) / 2) - (high - low) / 2) * per_width
     return signals
 
 
@@ -119,23 +120,21 @@ def score_quotes(bronze: DataFrame, model: QuoteModel) -> DataFrame:
 
     The score ranks rows; without labelled faults it cannot be a calibrated probability.
     """
-    typed = bronze.select("*", F.struct(*bronze.columns).alias("raw")).withColumns(
-        {
-            "last_updated": readable_time("last_updated"),
-            "extracted_at": readable_time("extracted_at"),
-            "snapshot_date": readable_date("snapshot_date"),
-        }
-    )
+    readings = {name: readable_time(name) for name in MARKETS.time_columns}
+    readings["snapshot_date"] = readable_date("snapshot_date")
+    typed = bronze.withColumn("text", F.struct(*readings)).withColumns(readings)
+    unchanged = [f"text.{name}" if name in readings else name for name in bronze.columns]
+
     signals = _signals(model)
     strongest, score = F.col("strongest"), F.col("fault_score")
     odds = F.greatest(strongest, F.lit(0.0)) ** 4
     signal = F.get(F.lit(list(signals)), (F.array_position("signals", strongest) - 1).cast("int"))
     return (
-        typed.select("raw", F.array(*signals.values()).alias("signals"))
+        typed.withColumn("signals", F.array(*signals.values()))
         .withColumn("strongest", F.array_max("signals"))
         .withColumn("fault_score", 1 - 1 / (1 + odds))
         .select(
-            "raw.*",
+            *unchanged,
             score,
             (score >= SUSPECT_SCORE).alias("is_suspect"),
             F.when(score >= SUSPECT_SCORE, signal).alias("main_signal"),

@@ -11,6 +11,7 @@ from coinstrata.session import checkpoint
 CALM, TRENDING, STRESSED = "calm", "trending", "stressed"
 TURBULENCE_DAYS = 3
 TREND_DAYS = 7
+STEADYING_DAYS = 2
 
 
 def daily_conditions(history: DataFrame) -> DataFrame:
@@ -48,11 +49,20 @@ def _regime_names(days: DataFrame) -> dict[int, str]:
     return dict(zip(ordered, (CALM, TRENDING, STRESSED)))
 
 
+def _steadied() -> Column:
+    """Calm or trending as most of the days around are. Stress counts even if it lasts one day."""
+    regime = F.col("regime")
+    around = date_order().rangeBetween(-STEADYING_DAYS, STEADYING_DAYS)
+    lead = F.count_if(regime == TRENDING).over(around) - F.count_if(regime == CALM).over(around)
+    stays = (regime == STRESSED) | (lead == 0)
+    return F.when(stays, regime).when(lead > 0, TRENDING).otherwise(CALM)
+
+
 def label_regimes(history: DataFrame) -> DataFrame:
     """One row per day: its ``regime``, the ``phase_number`` of that stretch, and its measures.
 
     The three regimes are learned by clustering the days on turbulence and on the size of the
-    week's trend, up or down. They are therefore relative to the history at hand.
+    week's trend, up or down. They describe the history at hand, in hindsight, and are no forecast.
     """
     conditions = daily_conditions(history)
     days = checkpoint(conditions.withColumn("trend_size", F.abs("trend_pct")))
@@ -62,6 +72,7 @@ def label_regimes(history: DataFrame) -> DataFrame:
     switched = ~F.col("regime").eqNullSafe(F.lag("regime").over(date_order()))
     return (
         days.withColumn("regime", regime)
+        .withColumn("regime", _steadied())
         .withColumn("switched", switched)
         .withColumn("phase_number", F.count_if("switched").over(date_order()))
         .select("snapshot_date", "regime", "phase_number", *conditions.columns[1:])

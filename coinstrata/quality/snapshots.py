@@ -7,6 +7,7 @@ from coinstrata.functions.numbers import not_positive
 from coinstrata.functions.times import readable_date, readable_time, seconds_between
 from coinstrata.operators.medians import summarise_with_median
 from coinstrata.operators.series import date_order
+from coinstrata.session import checkpoint
 from coinstrata.silver.rules import EXCHANGES, MARKETS, Source
 from coinstrata.sources.table import Dates, Table
 
@@ -90,7 +91,8 @@ def anomaly_watch(bronze: DataFrame) -> DataFrame:
 def quote_freshness(bronze: DataFrame) -> DataFrame:
     """Per day, how old the source's quotes were at the moment they were extracted."""
     extraction_age = seconds_between(readable_time("last_updated"), readable_time("extracted_at"))
-    ages = dated_rows(bronze).select("snapshot_date", extraction_age.alias("age"))
+    # The median takes two passes, and reading the times costs more than saving the ages.
+    ages = checkpoint(dated_rows(bronze).select("snapshot_date", extraction_age.alias("age")))
     age = F.col("age")
     counts = {
         "row_count": F.count("*"),

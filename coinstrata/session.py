@@ -17,6 +17,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # The JVM does not compile longer methods, so a wide stage runs faster in separate steps.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # A response's body can be 200 KB, and a reader holds a whole batch of them in memory.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
