@@ -8,113 +8,179 @@ from coinstrata.sources.lake import Lake
 
 
 def coin_dominance_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every coin's daily rank, share of the market and cumulative share."""
+    """Every coin's daily rank, share of the market and cumulative share.
+
+    It extends the overview's dominance from two coins to all, with each one's move in a week.
+    """
     return structure.dominance_ranking(read_input(spark, data_dir, "market_history"))
 
 
 def market_concentration_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How strongly each day's market cap is concentrated in a few coins."""
+    """How strongly each day's market cap is concentrated in a few coins.
+
+    One row per day. The more concentrated the market, the less its totals say about most coins.
+    """
     return structure.concentration(read_input(spark, data_dir, "market_history"))
 
 
 def market_breadth_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Advancing and declining coins, and new 30-day highs and lows, per day."""
+    """Advancing and declining coins, and new 30-day highs and lows, per day.
+
+    It tells a broad rally from one that a few large coins carry.
+    """
     return structure.breadth(read_input(spark, data_dir, "market_history"))
 
 
 def market_cap_change_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each day's change in total market cap came from."""
+    """What each day's change in total market cap came from.
+
+    The total also moves when supplies change or coins enter and leave, not only with prices.
+    """
     return structure.cap_change_attribution(read_input(spark, data_dir, "market_history"))
 
 
 def momentum_quintile_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Next-week returns of each day's coins, in fifths by their last month's change."""
+    """Next-week returns of each day's coins, in fifths by their last month's change.
+
+    If past winners keep winning, the fifth quintile earns more than the first.
+    """
     return structure.momentum_returns(read_input(spark, data_dir, "market_history"))
 
 
 def cap_weighted_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A price index of the 250 largest coins, rebalanced at every snapshot."""
+    """A price index of the 250 largest coins, rebalanced at every snapshot.
+
+    Unlike the total market cap, it does not jump when the listing's members change.
+    """
     return indices.price_index(read_input(spark, data_dir, "market_history"))
 
 
 def capped_index_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily market-cap weights with no coin above ten percent."""
+    """Daily market-cap weights with no coin above ten percent.
+
+    One row per coin and day, for a portfolio that the largest coins would otherwise swamp.
+    """
     return indices.capped_weights(read_input(spark, data_dir, "market_history"))
 
 
 def top_listing_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The coins that change rank tier, enter or leave, from one snapshot to the next."""
+    """The coins that change rank tier, enter or leave, from one snapshot to the next.
+
+    One row per day and pair of tiers. It shows how stable the listing is.
+    """
     return listings.tier_turnover(read_input(spark, data_dir, "market_history"))
 
 
 def coin_listing_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The unbroken periods that each coin spent in the listing."""
+    """The unbroken periods that each coin spent in the listing.
+
+    It tells coins that stay from those that drift in and out, and whose series have holes.
+    """
     return listings.listing_spells(read_input(spark, data_dir, "market_history"))
 
 
 def coin_lineage_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ids under which one asset has been listed, through renames and migrations."""
+    """The ids under which one asset has been listed, through renames and migrations.
+
+    One row per id. Without it, a renamed coin looks like a delisting and a newcomer.
+    """
     return listings.lineages(read_input(spark, data_dir, "market_history"))
 
 
 def coin_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current row of every coin that was ever listed."""
+    """The current row of every coin that was ever listed.
+
+    A directory of coins to look up or join to, delisted ones included.
+    """
     return prices.latest_state(read_input(spark, data_dir, "market_history"))
 
 
 def coin_weekly_candles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekly open, high, low and close per coin."""
+    """Weekly open, high, low and close per coin.
+
+    Charts of long periods need a seventh of the rows.
+    """
     return prices.weekly_candles(read_input(spark, data_dir, "market_history"))
 
 
 def coin_rolling_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Moving averages and 30-day volatility per coin and day."""
+    """Moving averages and 30-day volatility per coin and day.
+
+    Windows count calendar days, so a gap does not stretch them.
+    """
     return prices.rolling_metrics(read_input(spark, data_dir, "market_history"))
 
 
 def coin_max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each coin's worst fall from a peak, with its dates."""
+    """Each coin's worst fall from a peak, with its dates.
+
+    It is the most that someone who held the coin could have lost.
+    """
     return prices.max_drawdown(read_input(spark, data_dir, "market_history"))
 
 
 def coin_price_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A daily price series per coin with no day missing."""
+    """A daily price series per coin with no day missing.
+
+    For charts and models that need every day; ``days_stale`` tells filled days from observed ones.
+    """
     return prices.filled_prices(read_input(spark, data_dir, "market_history"))
 
 
 def volume_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days on which a coin traded at least three times its recent average."""
+    """The days on which a coin traded at least three times its recent average.
+
+    Such days point to news, manipulation or faulty data.
+    """
     return prices.unusual_volumes(read_input(spark, data_dir, "market_history"))
 
 
 def supply_dilution_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly supply growth and fully diluted value per coin."""
+    """Monthly supply growth and fully diluted value per coin.
+
+    A cap can grow through new units alone, which dilutes those who hold the coin.
+    """
     return prices.supply_dilution(read_input(spark, data_dir, "market_history"))
 
 
 def coin_ema_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exponential moving averages and relative strength per coin and day."""
+    """Exponential moving averages and relative strength per coin and day.
+
+    Each value depends on the coin's whole earlier history.
+    """
     return trend.trend_indicators(read_input(spark, data_dir, "market_history"))
 
 
 def coin_beta(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How closely each coin's daily returns follow bitcoin's."""
+    """How closely each coin's daily returns follow bitcoin's.
+
+    One row per coin with enough common days. It separates market risk from a coin's own.
+    """
     return correlations.market_beta(read_input(spark, data_dir, "market_history"))
 
 
 def coin_return_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The correlation matrix of daily returns for the latest listing."""
+    """The correlation matrix of daily returns for the latest listing.
+
+    One row per pair of listed coins. It shows which of them spread a portfolio's risk.
+    """
     return correlations.listing_correlations(read_input(spark, data_dir, "market_history"))
 
 
 def coin_identity_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the versioned dimension of symbols and names, and return it as stored."""
+    """Rebuild the versioned dimension of symbols and names, and return it as stored.
+
+    Old reports can then show a coin under the name that it had at the time.
+    """
     versions = listings.identity_versions(read_input(spark, data_dir, "market_history"))
     return Lake.scratch(spark).publish("gold/coin_identity_history", versions)
 
 
 def push_snapshot_asof(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each pushed quote beside the price that batch extraction last saw for its coin."""
+    """Each pushed quote beside the price that batch extraction last saw for its coin.
+
+    One row per quote. A price ratio far from 1 means that the two feeds disagree.
+    """
     return feed.against_latest_run(
         read_input(spark, data_dir, "push_quotes"), read_input(spark, data_dir, "bronze_markets")
     )

@@ -10,7 +10,7 @@ from coinstrata.functions.times import iso_text, utc_date
 from coinstrata.operators.joins import lookup_join
 from coinstrata.session import checkpoint, on_all_cores
 from coinstrata.sources.lake import Lake
-from coinstrata.sources.table import Dates, distinct_dates
+from coinstrata.sources.table import distinct_dates
 
 RESPONSE_KEY = ["response_id", "fetched_at"]
 
@@ -25,11 +25,6 @@ class IngestReport:
     rows_added: int
 
 
-def fetch_dates(responses: DataFrame) -> Dates:
-    """The Bronze partitions that the responses belong to."""
-    return distinct_dates(responses, utc_date("fetched_at"))
-
-
 def _saved(judged: DataFrame) -> DataFrame:
     """Parsing is most of the work, so its result is saved. Only refused responses keep a body."""
     return checkpoint(judged.withColumn("body", F.when(_refused(), F.col("body"))))
@@ -46,7 +41,7 @@ def ingest_responses(responses: DataFrame, lake: Lake) -> IngestReport:
     point. Only the partitions of the responses' own dates are read.
     """
     bronze, log = lake.bronze.open(), lake.response_log.open()
-    dates = fetch_dates(responses)
+    dates = distinct_dates(responses, utc_date("fetched_at"))
     logged = log.read(dates)
     unseen = on_all_cores(responses).join(logged, RESPONSE_KEY, "left_anti")
     judged = _saved(judge_responses(unseen))

@@ -13,35 +13,55 @@ from coinstrata.sources.lake import Lake
 
 
 def ingest_market_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the landed listing responses into Bronze, and return it as stored."""
+    """Load the landed listing responses into Bronze, and return it as stored.
+
+    One row per coin object of every accepted response. Bronze gets fixed columns and types, so that
+    later layers need not know how loosely the source writes its JSON.
+    """
     lake = Lake.scratch(spark)
     ingest.ingest_responses(read_input(spark, data_dir, "api_responses"), lake)
     return lake.bronze.read()
 
 
 def response_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say for every landed response whether ingestion takes it, and if not, why."""
+    """Say for every landed response whether ingestion takes it, and if not, why.
+
+    One row per response. Use it to see why a day is thin; refused bodies go to a quarantine.
+    """
     responses = read_input(spark, data_dir, "api_responses")
     return ingest.validate_responses(responses, Lake.scratch(spark))
 
 
 def publish_bronze_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decide each request to publish a run file, and give it its partition and object path."""
+    """Decide each request to publish a run file, and give it its partition and object path.
+
+    One row per request. Only the first sound request for a name publishes it, so that an extractor
+    can safely send a file again.
+    """
     return runs.publish_uploads(read_input(spark, data_dir, "bronze_uploads"), Lake.scratch(spark))
 
 
 def bronze_run_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the extractor runs with their file paths, marking those that collide."""
+    """List the extractor runs with their file paths, marking those that collide.
+
+    Names keep whole seconds, so of two runs in one second one would overwrite the other.
+    """
     return runs.run_paths(read_input(spark, data_dir, "bronze_markets"))
 
 
 def top_coins_per_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Select each run's listing: its largest coins by market cap."""
+    """Select each run's listing: its largest coins by market cap.
+
+    The order comes from the caps themselves, because the source's ranks can skip or disagree.
+    """
     return listing.top_coins(read_input(spark, data_dir, "bronze_markets"))
 
 
 def bronze_external_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the raw snapshots by date, and read them through a table declared over the folder."""
+    """Store the raw snapshots by date, and read them through a table declared over the folder.
+
+    Every row comes back unchanged, with its partition ``dt``. This is how SQL users reach Bronze.
+    """
     name = f"bronze_markets_{uuid4().hex}"
     bronze = storage.declare_table(Lake.scratch(spark).bronze, name)
     storage.store_snapshots(read_input(spark, data_dir, "bronze_markets"), bronze)
@@ -54,7 +74,10 @@ def bronze_date_range_scan(
     first: date = date(2025, 3, 7),
     last: date = date(2025, 3, 14),
 ) -> DataFrame:
-    """Store the raw snapshots by date, and read back a range of days without touching the rest."""
+    """Store the raw snapshots by date, and read back a range of days without touching the rest.
+
+    The read costs as much as the range, however long the history grows.
+    """
     bronze = Lake.scratch(spark).bronze
     storage.store_snapshots(read_input(spark, data_dir, "bronze_markets"), bronze)
     return bronze.read(days_between(first, last))
@@ -66,7 +89,10 @@ def bronze_compact_files(
     appends: int = 3,
     target_file_bytes: int = storage.TARGET_FILE_BYTES,
 ) -> DataFrame:
-    """Store all raw snapshots in several appends of whole runs, then compact and verify them."""
+    """Store all raw snapshots in several appends of whole runs, then compact and verify them.
+
+    One row per partition. Frequent runs leave many small files, which slow every later scan.
+    """
     snapshots = read_input(spark, data_dir, "bronze_markets")
     bronze = Lake.scratch(spark).bronze
     delivery = F.width_bucket(F.hash("extracted_at"), F.lit(-(2**31)), F.lit(2**31), appends)

@@ -8,7 +8,7 @@ import dataclasses
 import inspect
 import json
 import logging
-from argparse import ArgumentParser, ArgumentTypeError
+from argparse import ArgumentParser, ArgumentTypeError, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
@@ -61,6 +61,11 @@ def _responses(parser: ArgumentParser) -> None:
     source.add_argument("--json-folder", help="folder with one JSON file per response")
 
 
+def _query_list() -> str:
+    summaries = {name: inspect.getdoc(query).splitlines()[0] for name, query in QUERIES.items()}
+    return "queries:\n" + "\n".join(f"  {name}\n    {text}" for name, text in summaries.items())
+
+
 def build_parser() -> ArgumentParser:
     """The parser of all commands. The parsed arguments name their command in ``handler``."""
     parser = ArgumentParser("coinstrata", description=__doc__)
@@ -104,7 +109,8 @@ def build_parser() -> ArgumentParser:
     stream.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
 
     query = add(commands.query)
-    query.add_argument("name", choices=QUERIES, metavar="name", help="one of: %(choices)s")
+    query.epilog, query.formatter_class = _query_list(), RawDescriptionHelpFormatter
+    query.add_argument("name", choices=QUERIES, metavar="name", help="one of the queries below")
     query.add_argument("--data", required=True, help="folder of input tables, or root of a lake")
     query.add_argument("--output", required=True, help="new folder for the result")
     return parser

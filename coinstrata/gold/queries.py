@@ -14,14 +14,22 @@ from coinstrata.sources.lake import Lake
 
 
 def gold_market_overview_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the daily market overview from the history, and return it as stored."""
+    """Rebuild the daily market overview from the history, and return it as stored.
+
+    One row per day with the dashboard's headline figures: totals, the dominance of the two leading
+    coins, the average change, and the top gainer and loser.
+    """
     table = Lake.scratch(spark).overview
     table.replace(overview.market_overview(read_input(spark, data_dir, "market_history")))
     return table.read()
 
 
 def gold_coin_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the per-coin performance table from the history, and return it as stored."""
+    """Rebuild the per-coin performance table from the history, and return it as stored.
+
+    One row per coin and day. The intraday range and the traded share of the cap make coins of any
+    size comparable.
+    """
     table = Lake.scratch(spark).performance
     table.replace(coin_performance(read_input(spark, data_dir, "market_history")))
     return table.read()
@@ -32,7 +40,10 @@ def gold_refresh_day(
     data_dir: str,
     days: Sequence[date] = (date(2025, 3, 3), date(2025, 3, 4)),
 ) -> DataFrame:
-    """Build Gold, load Bronze into Silver, refresh only ``days`` and return the overview."""
+    """Build Gold, load Bronze into Silver, refresh only ``days`` and return the overview.
+
+    The other days keep their rows. A refresh costs one day of Silver instead of all of it.
+    """
     lake = lake_with_history(spark, data_dir)
     refresh_gold(lake)
     load_new_keys(read_input(spark, data_dir, "bronze_markets"), lake.silver)
@@ -42,28 +53,43 @@ def gold_refresh_day(
 
 
 def hourly_market_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The market's totals at every whole hour, from each coin's freshest raw quote."""
+    """The market's totals at every whole hour, from each coin's freshest raw quote.
+
+    It reads Bronze, since Silver keeps only one quote a day. A quote counts for 24 hours at most.
+    """
     return overview.hourly_overview(read_input(spark, data_dir, "bronze_markets"))
 
 
 def top_movers_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's ten best and ten worst coins over 24 hours, 7 days and 30 days."""
+    """Each day's ten best and ten worst coins over 24 hours, 7 days and 30 days.
+
+    One row per place on a board. Coins that report no change do not compete.
+    """
     return dashboard.top_movers(read_input(spark, data_dir, "market_history"))
 
 
 def market_period_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the weekly and monthly market rollup, and return it as stored."""
+    """Rebuild the weekly and monthly market rollup, and return it as stored.
+
+    Long-range charts read these few rows instead of the whole history.
+    """
     rollup = dashboard.period_rollup(read_input(spark, data_dir, "market_history"))
     return Lake.scratch(spark).publish("gold/market_period_rollup", rollup)
 
 
 def dashboard_tier_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Totals for every combination of month, rank tier and direction."""
+    """Totals for every combination of month, rank tier and direction.
+
+    Distinct coins and averages do not add up, so a dashboard needs every subtotal ready-made.
+    """
     return dashboard.tier_cube(read_input(spark, data_dir, "market_history"))
 
 
 def exchange_gold_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the daily overview of exchange trading, and return it as stored."""
+    """Rebuild the daily overview of exchange trading, and return it as stored.
+
+    Exchanges report volume in bitcoin; the coin history turns it into dollars.
+    """
     daily = exchanges.exchange_overview(
         read_input(spark, data_dir, "bronze_exchanges"),
         read_input(spark, data_dir, "market_history"),
@@ -74,7 +100,11 @@ def exchange_gold_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def coin_exchange_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """On how many exchanges each coin trades per day, and whether the history knows it."""
+    """On how many exchanges each coin trades per day, and whether the history knows it.
+
+    It shows coins that depend on few or doubtful exchanges, and traded coins that the listing
+    misses.
+    """
     return exchanges.exchange_coverage(
         read_input(spark, data_dir, "bronze_exchanges"),
         read_input(spark, data_dir, "market_history"),

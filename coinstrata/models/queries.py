@@ -15,46 +15,74 @@ from coinstrata.sources.inputs import read_input
 
 
 def comovement_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of coins whose daily changes move together."""
+    """Groups of coins whose daily changes move together.
+
+    One row per coin. Members of a group, such as wrapped copies, are in effect one investment.
+    """
     return comovement.linked_groups(read_input(spark, data_dir, "market_history"))
 
 
 def similar_coin_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every coin, about the five whose daily changes are most like its own."""
+    """For every coin, about the five whose daily changes are most like its own.
+
+    It finds peers to compare a coin with, without comparing all coins with each other.
+    """
     return comovement.similar_coins(read_input(spark, data_dir, "market_history"))
 
 
 def market_factor_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each coin's movement the strongest common movement explains."""
+    """How much of each coin's movement the strongest common movement explains.
+
+    One row per coin. A low share marks a coin that goes its own way.
+    """
     return comovement.factor_loadings(read_input(spark, data_dir, "market_history"))
 
 
 def coin_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Six segments of coins by size, liquidity and restlessness."""
+    """Six segments of coins by size, liquidity and restlessness.
+
+    One row per coin. Segments are peer groups that rank alone would not give.
+    """
     return segments.segment_coins(read_input(spark, data_dir, "market_history"))
 
 
 def market_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day labelled as part of a calm, trending or stressed market."""
+    """Each day labelled as part of a calm, trending or stressed market.
+
+    It puts other figures in context: what is alarming on a calm day is usual on a stressed one.
+    """
     return regimes.label_regimes(read_input(spark, data_dir, "market_history"))
 
 
 def next_day_range_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecasts of each coin's intraday range, beside the outcome, for the last two weeks."""
+    """Forecasts of each coin's intraday range, beside the outcome, for the last two weeks.
+
+    The model never sees those weeks in training, so the result also measures it.
+    """
     return range_forecast.forecast_ranges(read_input(spark, data_dir, "market_history"))
 
 
 def delisting_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The risk that each coin drops out of the listing, beside whether it did."""
+    """The risk that each coin drops out of the listing, beside whether it did.
+
+    Coins are scored as of two weeks before the history ends, from what was known by then.
+    """
     return delisting.score_delisting(read_input(spark, data_dir, "market_history"))
 
 
 def coin_volatility_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A GARCH(1,1) model of each coin's returns, and its next variance."""
+    """A GARCH(1,1) model of each coin's returns, and its next variance.
+
+    Turbulent days come in clusters, so this reacts sooner than a plain moving volatility.
+    """
     return volatility.fit_volatility(read_input(spark, data_dir, "market_history"))
 
 
 def bad_quote_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every Bronze row for how unlike the history's sound quotes it is."""
+    """Score every Bronze row for how unlike the history's sound quotes it is.
+
+    Fixed rules catch only foreseen faults. The score orders rows for a closer look and names what
+    is odd.
+    """
     model = quote_scores.learn_sound_quotes(read_input(spark, data_dir, "market_history"))
     return quote_scores.score_quotes(read_input(spark, data_dir, "bronze_markets"), model)

@@ -4,8 +4,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from coinstrata.bronze.ingest import IngestReport, fetch_dates, ingest_responses
-from coinstrata.plans.scheduled import RunReport, run_daily_job
+from coinstrata.bronze.ingest import IngestReport, ingest_responses
+from coinstrata.plans.catch_up import process_new_days
+from coinstrata.plans.scheduled import RunReport
 from coinstrata.sources.lake import Lake
 
 
@@ -18,6 +19,6 @@ class FlowReport:
 
 
 def run_from_responses(responses: DataFrame, lake: Lake) -> FlowReport:
-    """Ingest responses, then run the daily job on the stored Bronze of the days they fall on."""
+    """Ingest responses, then run the daily job on the stored Bronze of the days that changed."""
     bronze = ingest_responses(responses, lake)
-    return FlowReport(bronze, run_daily_job(lake, dates=fetch_dates(responses)))
+    return FlowReport(bronze, process_new_days(lake).transform)

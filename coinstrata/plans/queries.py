@@ -21,7 +21,11 @@ def _performance_rows(lake: Lake) -> DataFrame:
 
 
 def scheduled_silver_gold_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the daily job, and return the overview with each day's performance and Bronze rows."""
+    """Run the daily job, and return the overview with each day's performance and Bronze rows.
+
+    The job loads Silver, then rebuilds the quality report and Gold. The two counts show that the
+    stored tables agree.
+    """
     lake = lake_with_history(spark, data_dir)
     run_daily_job(lake, read_input(spark, data_dir, "bronze_markets"))
     by_date = lake.quality_report.read().groupBy("snapshot_date")
@@ -33,7 +37,10 @@ def scheduled_silver_gold_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def responses_to_gold_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take the landed responses through every layer, and return the performance table."""
+    """Take the landed responses through every layer, and return the performance table.
+
+    This is the whole product in one call, starting from an empty lake.
+    """
     lake = Lake.scratch(spark)
     run_from_responses(read_input(spark, data_dir, "api_responses"), lake)
     return lake.performance.read()
@@ -53,7 +60,10 @@ def catch_up_new_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the recovery drill, and show per day that Silver and both Gold tables agree."""
+    """Run the recovery drill, and show per day that Silver and both Gold tables agree.
+
+    The job is stopped twice on purpose, to prove that a plain restart loses and repeats nothing.
+    """
     lake = lake_with_history(spark, data_dir)
     rehearse_recovery(lake, read_input(spark, data_dir, "bronze_markets"))
     history = read_input(spark, data_dir, "market_history")
@@ -70,7 +80,10 @@ def restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def acceptance_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the daily job twice, and count the violations of each acceptance criterion."""
-    stored_schema = spark.read.parquet(input_path(spark, data_dir, "bronze_markets")).schema
+    """Run the daily job twice, and count the violations of each acceptance criterion.
+
+    One row per criterion. Run it before trusting a new deployment.
+    """
+    as_stored = spark.read.parquet(input_path(spark, data_dir, "bronze_markets")).drop("dt")
     bronze = read_input(spark, data_dir, "bronze_markets")
-    return run_acceptance(lake_with_history(spark, data_dir), bronze, stored_schema)
+    return run_acceptance(lake_with_history(spark, data_dir), bronze, as_stored.schema)

@@ -8,103 +8,158 @@ from coinstrata.sources.lake import Lake
 
 
 def silver_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the quality report of the coin snapshots, and return it as stored."""
+    """Rebuild the quality report of the coin snapshots, and return it as stored.
+
+    One row per spelling of a date, over all raw rows: it shows what validation would hide.
+    """
     report = Lake.scratch(spark).quality_report
     snapshots.refresh_quality_report(read_input(spark, data_dir, "bronze_markets"), report)
     return report.read()
 
 
 def exchange_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the quality report of the exchange snapshots, and return it as stored."""
+    """Rebuild the quality report of the exchange snapshots, and return it as stored.
+
+    The same measures as for coins, and the rows that name no coin.
+    """
     report = Lake.scratch(spark).exchange_quality_report
     report.replace(snapshots.exchange_quality(read_input(spark, data_dir, "bronze_exchanges")))
     return report.read()
 
 
 def quality_anomaly_watch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag the days on which loaded rows fell sharply or bad prices rose."""
+    """Flag the days on which loaded rows fell sharply or bad prices rose.
+
+    A broken extractor often still succeeds, with less or worse data. Alert on these flags.
+    """
     return snapshots.anomaly_watch(read_input(spark, data_dir, "bronze_markets"))
 
 
 def quote_freshness_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day, the age of the quotes at extraction, with the stale, future and undated ones."""
+    """Per day, the age of the quotes at extraction, with the stale, future and undated ones.
+
+    A punctual run can still carry prices that the source stopped updating long before.
+    """
     return snapshots.quote_freshness(read_input(spark, data_dir, "bronze_markets"))
 
 
 def response_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields and JSON types that the source sent each day."""
+    """The fields and JSON types that the source sent each day.
+
+    A field that appears, vanishes or changes type is the first sign that the source has changed.
+    """
     return responses.field_drift(read_input(spark, data_dir, "api_responses"))
 
 
 def numeric_coercion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per numeric field, the values that ingestion converts, makes whole or turns into null."""
+    """Per numeric field, the values that ingestion converts, makes whole or turns into null.
+
+    Ingestion is lenient about numbers; this shows how much that leniency loses.
+    """
     return responses.coercion_audit(read_input(spark, data_dir, "api_responses"))
 
 
 def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls, distinct values, range and length of every Bronze column."""
+    """Nulls, distinct values, range and length of every Bronze column.
+
+    One row per column: the first thing to look at in unfamiliar or suspect data.
+    """
     return profile.column_profile(read_input(spark, data_dir, "bronze_markets"))
 
 
 def bronze_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The coins and days quoted more than once, and how far their quotes differ."""
+    """The coins and days quoted more than once, and how far their quotes differ.
+
+    Silver keeps one of these quotes, so this shows how much the choice matters.
+    """
     return profile.duplicate_keys(read_input(spark, data_dir, "bronze_markets"))
 
 
 def bronze_silver_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day, how the keys of Bronze and of the history compare."""
+    """Per day, how the keys of Bronze and of the history compare.
+
+    Pending keys call for a load and outdated ones for a correction. Keys without Bronze rows could
+    not be rebuilt.
+    """
     return reconciliation.bronze_against_silver(
         read_input(spark, data_dir, "bronze_markets"), read_input(spark, data_dir, "market_history")
     )
 
 
 def upload_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find runs that were never sent, files without rows and uploads that came too late."""
+    """Find runs that were never sent, files without rows and uploads that came too late.
+
+    One row per file name. A file sent over half an hour after its run can miss the daily job.
+    """
     return reconciliation.uploads_against_runs(
         read_input(spark, data_dir, "bronze_markets"), read_input(spark, data_dir, "bronze_uploads")
     )
 
 
 def ingestion_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The health of the extractor and the daily job, day by day."""
+    """The health of the extractor and the daily job, day by day.
+
+    Idle days get a row too, since an outage leaves no rows in any other report.
+    """
     return reconciliation.run_calendar(
         read_input(spark, data_dir, "bronze_markets"), read_input(spark, data_dir, "transform_runs")
     )
 
 
 def quote_consistency_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The Silver rows whose fields contradict each other."""
+    """The Silver rows whose fields contradict each other.
+
+    One row per broken rule. Validation looks only at id, price and date, so these get through.
+    """
     return consistency.broken_rules(read_input(spark, data_dir, "market_history"))
 
 
 def reported_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The source's 1, 7 and 30 day changes beside those that the stored prices give."""
+    """The source's 1, 7 and 30 day changes beside those that the stored prices give.
+
+    Gold passes the reported changes on as they are; this tells how far to trust them.
+    """
     return consistency.change_audit(read_input(spark, data_dir, "market_history"))
 
 
 def price_spike_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored prices that lie far from the coin's prices on nearby days."""
+    """The stored prices that lie far from the coin's prices on nearby days.
+
+    A slipped decimal point is a valid price, yet it distorts every return around it.
+    """
     return consistency.price_spikes(read_input(spark, data_dir, "market_history"))
 
 
 def symbol_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ticker symbols that several coins share on a day."""
+    """The ticker symbols that several coins share on a day.
+
+    The overview names its gainer and loser by symbol, which is ambiguous for these.
+    """
     return consistency.shared_symbols(read_input(spark, data_dir, "market_history"))
 
 
 def approx_distinct_coins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a sketch of each day's coins, and estimate distinct coins from the stored sketches."""
+    """Store a sketch of each day's coins, and estimate distinct coins from the stored sketches.
+
+    One row per day. Sketches merge, so weekly and all-time figures need no second look at Bronze.
+    """
     daily = sketches.coin_sketches(read_input(spark, data_dir, "bronze_markets"))
     stored = Lake.scratch(spark).publish("silver/coin_sketches", daily)
     return sketches.distinct_coin_estimates(stored)
 
 
 def approx_change_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate daily percentiles of the 24-hour change."""
+    """Approximate daily percentiles of the 24-hour change.
+
+    They show the spread that the overview's average hides, without sorting any day.
+    """
     return sketches.change_quantiles(read_input(spark, data_dir, "market_history"))
 
 
 def approx_most_polled_coins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The coins that flood Bronze and the push feed, with estimates of their rows."""
+    """The coins that flood Bronze and the push feed, with estimates of their rows.
+
+    It finds runaway pollers and hot keys without counting every coin.
+    """
     names = ("bronze_markets", "push_quotes")
     return sketches.flooding_coins({name: read_input(spark, data_dir, name) for name in names})

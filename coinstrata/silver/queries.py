@@ -13,28 +13,41 @@ from coinstrata.sources.lake import Lake
 
 
 def silver_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add Bronze's unseen coins and days to the history, and return all of Silver."""
+    """Add Bronze's unseen coins and days to the history, and return all of Silver.
+
+    One row per coin and day. Stored rows never change, which makes the load safe to repeat.
+    """
     silver = lake_with_history(spark, data_dir).silver
     load.load_new_keys(read_input(spark, data_dir, "bronze_markets"), silver)
     return silver.read()
 
 
 def silver_pending_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Preview the daily load: the rows that it would add to the history, with nothing written."""
+    """Preview the daily load: the rows that it would add to the history, with nothing written.
+
+    Stored rows are final, so this is the moment to look at a doubtful day.
+    """
     return load.pending_rows(
         read_input(spark, data_dir, "bronze_markets"), read_input(spark, data_dir, "market_history")
     )
 
 
 def silver_reprocess_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild Silver from Bronze alone."""
+    """Rebuild Silver from Bronze alone.
+
+    Needed when the rules change or Silver is lost. Each key gets its newest valid row, which need
+    not be the one that the daily loads happened to take.
+    """
     silver = Lake.scratch(spark).silver
     load.reprocess_history(read_input(spark, data_dir, "bronze_markets"), silver)
     return silver.read()
 
 
 def silver_upsert_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge Bronze into the history, and return all of Silver with what happened to each row."""
+    """Merge Bronze into the history, and return all of Silver with what happened to each row.
+
+    Unlike the daily load, this lets a later re-run put right a stored row.
+    """
     silver = lake_with_history(spark, data_dir).silver
     changes = corrections.merge_corrections(read_input(spark, data_dir, "bronze_markets"), silver)
     action = F.coalesce("action", F.lit(corrections.KEPT)).alias("action")
@@ -47,14 +60,20 @@ def silver_backfill_dates(
     first: date = date(2025, 2, 10),
     last: date = date(2025, 3, 5),
 ) -> DataFrame:
-    """Rebuild a range of the history's days from Bronze, and return all of Silver."""
+    """Rebuild a range of the history's days from Bronze, and return all of Silver.
+
+    Whole days are replaced, so this also removes coins that should never have been loaded.
+    """
     silver = lake_with_history(spark, data_dir).silver
     corrections.backfill_dates(read_input(spark, data_dir, "bronze_markets"), silver, first, last)
     return silver.read()
 
 
 def silver_replay_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace each Silver key to the scheduled run that inserted it and the quote that it took."""
+    """Trace each Silver key to the scheduled run that inserted it and the quote that it took.
+
+    It explains why Silver holds an older quote than Bronze: a file came late, or a run came first.
+    """
     return replay.replay_schedule(
         read_input(spark, data_dir, "bronze_markets"),
         read_input(spark, data_dir, "bronze_uploads"),
@@ -63,13 +82,19 @@ def silver_replay_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_not_null_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage only the runs whose rows all have a date, and report on every run."""
+    """Stage only the runs whose rows all have a date, and report on every run.
+
+    For teams that would rather miss a whole run than store part of it.
+    """
     bronze = read_input(spark, data_dir, "bronze_markets")
     return load.stage_whole_runs(bronze, Lake.scratch(spark))
 
 
 def bronze_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine the rows that validation keeps out of Silver, each with its reason."""
+    """Quarantine the rows that validation keeps out of Silver, each with its reason.
+
+    With the valid rows they add up to all of Bronze, so nothing disappears without a trace.
+    """
     rejected = rejected_rows(read_input(spark, data_dir, "bronze_markets"))
     return Lake.scratch(spark).publish("quarantine/rejected_rows", rejected)
 
@@ -79,7 +104,10 @@ def exchange_silver_load(
     data_dir: str,
     first_load_at: datetime = datetime(2025, 2, 19, 16, tzinfo=UTC),
 ) -> DataFrame:
-    """Load the exchanges extracted before an instant, then all of them, into their own Silver."""
+    """Load the exchanges extracted before an instant, then all of them, into their own Silver.
+
+    One row per exchange and day, by the same rules as for coins: the first load's rows stay.
+    """
     bronze = read_input(spark, data_dir, "bronze_exchanges")
     silver = Lake.scratch(spark).exchange_silver
     for arrived in (bronze.where(readable_time("extracted_at") < first_load_at), bronze):

@@ -11,13 +11,14 @@ def read_landed_responses(spark: SparkSession, folder: str) -> DataFrame:
     """One response per ``*.json`` file, in the shape of the ``api_responses`` table.
 
     A file named ``coins_markets_YYYYMMDDThhmmssZ.json`` was fetched at that instant, any other
-    when it was last written. The path identifies the response, so the folder can be loaded again.
+    when it was last written. Path and size identify the response, so the folder can be loaded
+    again, and a file that was caught half written gets another chance. Empty files are skipped.
     """
     files = spark.read.text(
         folder, wholetext=True, pathGlobFilter="*.json", recursiveFileLookup=True
     )
     return files.select(
-        F.xxhash64("_metadata.file_path").alias("response_id"),
+        F.xxhash64("_metadata.file_path", "_metadata.file_size").alias("response_id"),
         F.coalesce(
             instant_in_name("_metadata.file_name", "json"), "_metadata.file_modification_time"
         ).alias("fetched_at"),

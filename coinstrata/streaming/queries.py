@@ -23,12 +23,18 @@ def _drained(start: StartStream, spark: SparkSession, data_dir: str, table: str)
 
 
 def stream_ingest_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the landed responses into Bronze, and account for them per day."""
+    """Stream the landed responses into Bronze, and account for them per day.
+
+    The rules are those of batch ingestion; a refused response is logged and stops nothing.
+    """
     return ingestion_totals(_drained(layers.start_ingestion, spark, data_dir, "api_responses"))
 
 
 def stream_silver_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream Bronze into the history, and say of each key whether the stream added it."""
+    """Stream Bronze into the history, and say of each key whether the stream added it.
+
+    Silver then follows the arriving files instead of waiting for the daily job.
+    """
     lake = lake_with_history(spark, data_dir)
     bronze = stream_input(spark, data_dir, "bronze_markets")
     layers.start_silver_load(bronze, lake).awaitTermination()
@@ -43,55 +49,82 @@ def stream_silver_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quality report as maintained from a stream of Bronze files."""
+    """The quality report as maintained from a stream of Bronze files.
+
+    A bad snapshot shows while it is still arriving.
+    """
     lake = _drained(layers.start_quality_report, spark, data_dir, "bronze_markets")
     return lake.live_quality_report.read()
 
 
 def stream_gold_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live daily overview, over each coin's newest quote in a stream of Bronze files."""
+    """The live daily overview, over each coin's newest quote in a stream of Bronze files.
+
+    Silver freezes a day at its first load; this view keeps moving through the day.
+    """
     lake = _drained(layers.start_live_overview, spark, data_dir, "bronze_markets")
     return lake.live_overview.read()
 
 
 def stream_push_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every pushed message once, whether it was stored or quarantined."""
+    """Every pushed message once, whether it was stored or quarantined.
+
+    The queue may deliver a message again at any time, and it must not count twice.
+    """
     lake = _drained(messages.start_message_store, spark, data_dir, "push_quotes")
     return lake.push_quotes.read().unionByName(lake.push_quarantine.read())
 
 
 def stream_latest_quote(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each coin's newest pushed quote."""
+    """Each coin's newest pushed quote.
+
+    A price board that a late message cannot turn back.
+    """
     lake = _drained(messages.start_latest_quotes, spark, data_dir, "push_quotes")
     return lake.latest_quotes.read().drop("dt")
 
 
 def stream_change_since_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each pushed quote with its coin's last daily snapshot and the change since then."""
+    """Each pushed quote with its coin's last daily snapshot and the change since then.
+
+    It gives live prices the daily history as their baseline.
+    """
     history = read_input(spark, data_dir, "market_history")
     start = partial(messages.start_quote_enrichment, history=history)
     return _drained(start, spark, data_dir, "push_quotes").enriched_quotes.read().drop("dt")
 
 
 def stream_hourly_candles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly open, high, low and close of each coin's pushed prices."""
+    """Hourly open, high, low and close of each coin's pushed prices.
+
+    Hours follow the time of the quote, so a late quote corrects the candle that it belongs to.
+    """
     lake = _drained(windows.start_hourly_candles, spark, data_dir, "push_quotes")
     return lake.hourly_candles.read().drop("dt")
 
 
 def stream_rolling_24h_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each coin's pushed price range in 24-hour windows that slide by six hours."""
+    """Each coin's pushed price range in 24-hour windows that slide by six hours.
+
+    The live counterpart of the intraday range in the performance table.
+    """
     lake = _drained(windows.start_rolling_ranges, spark, data_dir, "push_quotes")
     return lake.rolling_ranges.read().drop("last_quote", "dt")
 
 
 def stream_price_jump_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pushed quotes that moved over five percent from the one before, within an hour."""
+    """The pushed quotes that moved over five percent from the one before, within an hour.
+
+    A late quote takes its place in the order, so alerts can also be withdrawn.
+    """
     lake = _drained(alerts.start_price_alerts, spark, data_dir, "push_quotes")
     return lake.price_alerts.read().drop("hour_start", "dt")
 
 
 def stream_feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each coin's periods of activity on the push feed."""
+    """Each coin's periods of activity on the push feed.
+
+    The silences between them show when the feed, or trading in the coin, stood still.
+    """
     lake = _drained(sessions.start_feed_sessions, spark, data_dir, "push_quotes")
     return lake.feed_sessions.read().drop("batch_id", "dt")

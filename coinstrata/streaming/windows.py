@@ -12,10 +12,8 @@ from coinstrata.functions.times import (
     utc_date,
 )
 from coinstrata.gold.performance import intraday_range_pct
-from coinstrata.operators.joins import lookup_join
 from coinstrata.session import checkpoint
 from coinstrata.sources.lake import Lake
-from coinstrata.sources.merge import replace_groups
 from coinstrata.sources.table import distinct_dates
 from coinstrata.streaming.quote_log import QuoteLog, dated_quotes
 from coinstrata.streaming.runner import StreamJob
@@ -28,27 +26,28 @@ def _priced_in_order() -> Column:
     return F.struct("last_updated", "message_id", "current_price")
 
 
+def hourly_candles(quotes: DataFrame) -> DataFrame:
+    """Open, high, low and close of distinct quotes, per coin and hour."""
+    hour = floor_time("last_updated", SECONDS_PER_HOUR).alias("hour_start")
+    return quotes.groupBy("coin_id", hour).agg(
+        F.min(_priced_in_order())["current_price"].alias("open_price"),
+        F.max("current_price").alias("high_price"),
+        F.min("current_price").alias("low_price"),
+        F.max(_priced_in_order())["current_price"].alias("close_price"),
+        F.count("*").alias("quote_count"),
+    )
+
+
 def start_hourly_candles(
     messages: DataFrame, lake: Lake, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep ``lake.hourly_candles`` current, recomputing the candles that a batch touches."""
-    job, table = StreamJob(lake, "hourly_candles"), lake.hourly_candles
+    """Keep ``lake.hourly_candles`` current, recomputing the dates that a batch touches."""
+    job = StreamJob(lake, "hourly_candles")
     log = QuoteLog(job)
-    hour = floor_time("last_updated", SECONDS_PER_HOUR).alias("hour_start")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        dates = log.record(batch, batch_id)
-        touched = batch.select("coin_id", hour).distinct()
-        logged = log.read(dates).select("*", hour)
-        quotes = lookup_join(logged, touched, touched.columns, "left_semi")
-        candles = quotes.groupBy("coin_id", "hour_start", "dt").agg(
-            F.min(_priced_in_order())["current_price"].alias("open_price"),
-            F.max("current_price").alias("high_price"),
-            F.min("current_price").alias("low_price"),
-            F.max(_priced_in_order())["current_price"].alias("close_price"),
-            F.count("*").alias("quote_count"),
-        )
-        replace_groups(table.open(), touched, candles, dates)
+        candles = hourly_candles(log.read(log.record(batch, batch_id)))
+        lake.hourly_candles.replace_dates(candles.withColumn("dt", utc_date("hour_start")))
 
     return job.start(dated_quotes(messages), apply_batch, interval)
 

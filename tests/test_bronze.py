@@ -97,6 +97,10 @@ def test_landed_json_files_are_stamped_by_their_names(spark, lake, tmp_path):
     assert ingest_responses(responses, lake) == IngestReport(lake.bronze.path, 0, 0, 0)
     assert_same_rows(lake.bronze.read().drop("dt"), bronze_of(spark, raw()))
 
+    (landed / "cut_off.json").write_text(body)
+    completed = read_landed_responses(spark, str(landed.parent))
+    assert ingest_responses(completed, lake) == IngestReport(lake.bronze.path, 1, 0, 1)
+
 
 def test_a_file_name_is_published_once_across_calls(spark, lake):
     def publish(*requests):

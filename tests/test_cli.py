@@ -1,10 +1,12 @@
 """The command line: what each command prints and the status with which it ends."""
 
 import json
+from pathlib import Path
 from uuid import uuid4
 
 import pytest
 
+from coinstrata.catalog import QUERIES
 from coinstrata.cli import main
 from coinstrata.sources.lake import Lake
 from tests.comparing import rows_of
@@ -45,6 +47,14 @@ def test_wrong_usage_ends_with_status_2(argv):
         main(argv)
 
 
+def test_the_help_and_the_documentation_list_every_query(capsys):
+    with pytest.raises(SystemExit, match="0"):
+        main(["query", "--help"])
+    documentation = Path(__file__).parents[1] / "docs" / "queries.md"
+    for text in (capsys.readouterr().out, documentation.read_text(encoding="utf-8")):
+        assert [name for name in QUERIES if name not in text] == []
+
+
 def test_ingestion_fails_if_all_is_refused_or_on_request(run, lake, file_of):
     def responses(first_id: int, *bodies):
         return file_of("api_responses", *[response(*call) for call in enumerate(bodies, first_id)])
