@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coinstrata.functions.numbers import not_positive, percent_change
-from coinstrata.functions.times import SECONDS_PER_DAY, add_seconds, seconds_between, utc_date
+from coinstrata.functions.times import SECONDS_PER_DAY, add_seconds, partition_date, seconds_between
 from coinstrata.operators.joins import lookup_join
 from coinstrata.operators.ordering import join_as_of
 from coinstrata.operators.series import coin_past
@@ -69,7 +69,7 @@ def against_daily_snapshot(quotes: DataFrame, history: DataFrame) -> DataFrame:
 
     The snapshot is looked up once per coin and day, not once per quote. ``dt`` is the quote's day.
     """
-    dated = quotes.withColumn("dt", utc_date("last_updated"))
+    dated = quotes.withColumn("dt", partition_date("last_updated"))
     wanted = dated.select("coin_id", "dt", F.col("dt").alias("snapshot_date")).distinct()
     snapshot = F.struct("snapshot_date", "symbol", F.col("current_price").alias("snapshot_price"))
     snapshots = history.join(wanted, "coin_id", "left_semi").select(

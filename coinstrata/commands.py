@@ -126,17 +126,19 @@ def import_history(spark: SparkSession, args: Namespace) -> object:
 
 
 def backfill(spark: SparkSession, args: Namespace) -> object:
-    """Replace a range of Silver's days by what Bronze holds for them."""
-    bronze = _bronze(spark, args, days_between(args.first, args.last))
-    silver = _lake(spark, args).silver
-    return Written(silver.path, corrections.backfill_dates(bronze, silver, args.first, args.last))
+    """Replace a range of Silver's days by what Bronze holds for them, and refresh their Gold."""
+    lake, days = _lake(spark, args), days_between(args.first, args.last)
+    bronze = _bronze(spark, args, days)
+    rows = corrections.backfill_dates(bronze, lake.silver, args.first, args.last)
+    return {"silver": Written(lake.silver.path, rows), "gold": refresh_gold(lake, days)}
 
 
 def correct(spark: SparkSession, args: Namespace) -> object:
-    """Merge Bronze into Silver, letting later runs replace stored rows."""
-    silver = _lake(spark, args).silver
-    changes = corrections.merge_corrections(_bronze(spark, args, args.date), silver)
-    return {"location": silver.path, **_counts(changes, "action")}
+    """Merge Bronze into Silver, letting later runs replace stored rows, and refresh Gold."""
+    lake = _lake(spark, args)
+    changes = corrections.merge_corrections(_bronze(spark, args, args.date), lake.silver)
+    silver = {"location": lake.silver.path, **_counts(changes, "action")}
+    return {"silver": silver, "gold": refresh_gold(lake, args.date)}
 
 
 def reprocess(spark: SparkSession, args: Namespace) -> object:

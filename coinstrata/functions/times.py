@@ -1,5 +1,6 @@
 """Reading and writing dates and instants. Everything is UTC, whatever the session's time zone."""
 
+from collections.abc import Iterable
 from datetime import date, timedelta
 
 from pyspark.sql import Column
@@ -37,6 +38,17 @@ def days_between(first: date, last: date) -> list[date]:
     return [first + timedelta(days) for days in range((last - first).days + 1)]
 
 
+def date_literal(day: date) -> Column:
+    """The date as a column. ``lit`` goes through a calendar that mishandles dates before 1583."""
+    return F.lit(day.isoformat()).cast("date")
+
+
+def is_among(day: ColumnOrName, dates: Iterable[date | None]) -> Column:
+    """Whether a date column holds one of the dates, of which None may be one; never null."""
+    text = F.coalesce(as_column(day).cast("string"), F.lit(""))
+    return text.isin([each.isoformat() if each else "" for each in dates])
+
+
 def readable_time(text: ColumnOrName) -> Column:
     """The instant spelled in ISO 8601, UTC unless it names an offset; null for any other text."""
     text = as_column(text)
@@ -51,6 +63,11 @@ def utc_date(instant: ColumnOrName) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
 
 
+def partition_date(instant: ColumnOrName) -> Column:
+    """The UTC date, held within the years 1 to 9999 so that a nonsense time still has a folder."""
+    return F.greatest(date_literal(date.min), F.least(date_literal(date.max), utc_date(instant)))
+
+
 def floor_time(instant: ColumnOrName, seconds: int) -> Column:
     """The start of the UTC period of ``seconds`` that holds the instant."""
     epoch = F.unix_seconds(instant)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from coinstrata.bronze.ingest import ingest_responses
 from coinstrata.bronze.storage import store_snapshots
+from coinstrata.functions.times import is_among
 from coinstrata.plans.acceptance import run_acceptance
 from coinstrata.plans.catch_up import process_new_days
 from coinstrata.plans.drill import rehearse_recovery
@@ -56,7 +57,7 @@ def catch_up_new_days(spark: SparkSession, data_dir: str) -> DataFrame:
     process_new_days(lake)
     ingest_responses(read_input(spark, data_dir, "api_responses"), lake)
     days = process_new_days(lake).dates
-    return lake.overview.read().withColumn("reprocessed", F.col("snapshot_date").isin(days))
+    return lake.overview.read().withColumn("reprocessed", is_among("snapshot_date", days))
 
 
 def restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coinstrata.quality import consistency, profile, reconciliation, responses, sketches, snapshots
+from coinstrata.quality import (
+    consistency,
+    feed,
+    profile,
+    reconciliation,
+    responses,
+    sketches,
+    snapshots,
+)
 from coinstrata.sources.inputs import read_input
 from coinstrata.sources.lake import Lake
 
@@ -27,6 +35,14 @@ def exchange_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.read()
 
 
+def push_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the push feed's messages with the redelivered, unusable and late ones.
+
+    The longest delay tells how long the live tables of a day can still change.
+    """
+    return feed.feed_quality(read_input(spark, data_dir, "push_quotes"))
+
+
 def quality_anomaly_watch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the days on which loaded rows fell sharply or bad prices rose.
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coinstrata.functions.numbers import not_positive
-from coinstrata.functions.times import readable_date, readable_time, seconds_between
+from coinstrata.functions.times import is_among, readable_date, readable_time, seconds_between
 from coinstrata.operators.medians import summarise_with_median
 from coinstrata.operators.series import date_order
 from coinstrata.session import checkpoint
@@ -50,8 +50,7 @@ def refresh_quality_report(bronze: DataFrame, report: Table, dates: Dates | None
     """Replace the stored report. If ``bronze`` holds only ``dates``, the other days' rows stay."""
     rows = market_quality(bronze)
     if dates is not None:
-        day = F.col("snapshot_date")
-        refreshed = F.when(day.isNull(), None in dates).otherwise(day.isin(set(dates) - {None}))
+        refreshed = is_among("snapshot_date", dates)
         rows = rows.where(refreshed).unionByName(report.open().read().where(~refreshed))
     return report.replace(rows)
 

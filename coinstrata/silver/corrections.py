@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coinstrata.functions.times import days_between
+from coinstrata.functions.times import days_between, is_among
 from coinstrata.session import checkpoint
 from coinstrata.silver.load import staged_rows_by_date
 from coinstrata.silver.rules import MARKETS, Source, on_dates, winning_rows
@@ -40,7 +40,7 @@ def merge_corrections(bronze: DataFrame, silver: Table, source: Source = MARKETS
 
     updated = changes.where(F.col("action") == UPDATED).select(*source.key)
     rewritten = distinct_dates(updated, "snapshot_date")
-    on_rewritten_date = F.col("snapshot_date").isin(*rewritten)
+    on_rewritten_date = is_among("snapshot_date", rewritten)
     rows = changes.drop("action")
     if rewritten:
         replace_groups(silver, updated, rows.where(on_rewritten_date), rewritten)

@@ -25,7 +25,7 @@ FILES_PER_BATCH = 10_000
 
 def input_path(spark: SparkSession, folder: str, name: str) -> str:
     """Where an input table lies; it may be one file or a folder of files."""
-    lake = Lake(spark, folder)
+    lake = Lake(spark, str(folder))
     in_lake = {
         "bronze_markets": lake.bronze,
         "market_history": lake.silver,

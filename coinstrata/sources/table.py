@@ -8,7 +8,7 @@ writer at a time.
 
 import dataclasses
 import secrets
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 from datetime import date
 from typing import Self
 
@@ -34,6 +34,10 @@ def distinct_dates(rows: DataFrame, column: Column | str) -> set[date | None]:
     return {row[0] for row in rows.select(column).distinct().collect()}
 
 
+def _dates_named(partitions: Iterable[str]) -> set[date | None]:
+    return {None if text == _NULL_PARTITION else date.fromisoformat(text) for text in partitions}
+
+
 @dataclasses.dataclass(frozen=True)
 class Table:
     """Where a table lies and how it is laid out.
@@ -77,8 +81,7 @@ class Table:
         """The dates that have a partition, found without listing any of them."""
         prefix = f"{self.partition_by}="
         names = files.names_in(self.spark, self.path)
-        values = [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
-        return {None if text == _NULL_PARTITION else date.fromisoformat(text) for text in values}
+        return _dates_named(name.removeprefix(prefix) for name in names if name.startswith(prefix))
 
     def scan(self) -> DataFrame:
         """The whole table as a file scan, which also offers Spark's ``_metadata`` column."""
@@ -193,15 +196,16 @@ class Table:
 
     def _write(self, rows: DataFrame, mode: str) -> tuple[int, set[date | None]]:
         """Write, and return the number of rows and the dates that they fell in."""
-        partitioning = [self.partition_by] if self.partition_by else []
+        day = F.col(self.partition_by) if self.partition_by else F.lit(None)
         written = Observation()
         arranged = self._divided(self._checked(rows)).observe(
             written,
             F.count("*").alias("rows"),
-            F.collect_set(F.struct(*partitioning)).alias("partitions"),
+            # Observed dates would come back through a calendar that shifts some very old ones.
+            F.collect_set(F.coalesce(day.cast(TEXT), F.lit(_NULL_PARTITION))).alias("partitions"),
         )
         self.save(self._sorted(arranged), mode)
-        return written.get["rows"], {day for row in written.get["partitions"] for day in row}
+        return written.get["rows"], _dates_named(written.get["partitions"])
 
     def save(self, arranged: DataFrame, mode: str) -> None:
         """Write rows that the caller has already divided into tasks, one file per task and date."""

@@ -57,10 +57,10 @@ def start_price_alerts(
         log.record(batch, batch_id)
         touched = checkpoint(batch.select("coin_id", hour).distinct())
         needed, affected = _nearby(touched, -1, 1), _nearby(touched, 0, 1)
-        logged = log.read(distinct_dates(needed, times.utc_date("hour_start")))
+        logged = log.read(distinct_dates(needed, times.partition_date("hour_start")))
         quotes = lookup_join(logged.select(*QUOTE_COLUMNS, "dt", hour), needed, key, "left_semi")
         alerts = lookup_join(price_jumps(quotes), affected, key, "left_semi")
-        dates = distinct_dates(affected, times.utc_date("hour_start"))
+        dates = distinct_dates(affected, times.partition_date("hour_start"))
         replace_groups(table.open(), affected, alerts, dates)
 
     return job.start(dated_quotes(messages), apply_batch, interval)

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from coinstrata.analytics import feed
 from coinstrata.analytics.feed import MESSAGE_KEY
-from coinstrata.functions.times import utc_date
+from coinstrata.functions.times import date_literal, partition_date, utc_date
 from coinstrata.operators.groups import greatest_per_key
 from coinstrata.session import checkpoint, run_together
 from coinstrata.sources.lake import Lake
@@ -62,7 +62,7 @@ def start_latest_quotes(
     usable = feed.usable_quotes(messages).drop("published_at")
     newest = greatest_per_key(usable, ["coin_id"], ["last_updated", "message_id"])
     return StreamJob(lake, "latest_quotes").start(
-        newest.withColumn("dt", utc_date("last_updated")), apply_batch, interval
+        newest.withColumn("dt", partition_date("last_updated")), apply_batch, interval
     )
 
 
@@ -85,17 +85,18 @@ def start_quote_enrichment(
 
     @lru_cache(maxsize=4)
     def last_before(cutoff: date) -> DataFrame:
-        older = snapshots().where(F.col("snapshot_date") < cutoff)
+        older = snapshots().where(F.col("snapshot_date") < date_literal(cutoff))
         return checkpoint(greatest_per_key(older, ["coin_id"], ["snapshot_date"]))
 
     def apply_batch(batch: DataFrame, _: int) -> None:
         quotes = checkpoint(feed.distinct_quotes(batch))
-        dates = distinct_dates(quotes, utc_date("last_updated"))
+        dates = distinct_dates(quotes, partition_date("last_updated"))
         if not dates:
             return
         cutoff = _monday_of_week_before(min(dates))
-        recent = snapshots().where(F.col("snapshot_date").between(cutoff, max(dates)))
-        enriched = feed.against_daily_snapshot(quotes, recent.unionByName(last_before(cutoff)))
+        is_recent = F.col("snapshot_date").between(date_literal(cutoff), date_literal(max(dates)))
+        relevant = snapshots().where(is_recent).unionByName(last_before(cutoff))
+        enriched = feed.against_daily_snapshot(quotes, relevant)
         insert_absent(lake.enriched_quotes, enriched, MESSAGE_KEY, dates)
 
     return StreamJob(lake, "quote_enrichment").start(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coinstrata.analytics.feed import MESSAGE_KEY, QUOTE_COLUMNS, usable_quotes
-from coinstrata.functions.times import utc_date
+from coinstrata.functions.times import partition_date
 from coinstrata.schemas import DATE, DOUBLE, LONG, TEXT, TIMESTAMP, schema_of
 from coinstrata.sources.merge import insert_absent
 from coinstrata.sources.table import Dates, distinct_dates
@@ -22,7 +22,8 @@ _LOGGED_QUOTES = schema_of(
 
 def dated_quotes(messages: DataFrame) -> DataFrame:
     """The usable messages, redeliveries included, with the date ``dt`` of their quote."""
-    return usable_quotes(messages).select(*QUOTE_COLUMNS, utc_date("last_updated").alias("dt"))
+    quotes = usable_quotes(messages).select(*QUOTE_COLUMNS)
+    return quotes.withColumn("dt", partition_date("last_updated"))
 
 
 class QuoteLog:

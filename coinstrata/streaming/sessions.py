@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from coinstrata.functions.times import floor_time, seconds_between, utc_date
+from coinstrata.functions.times import floor_time, partition_date, seconds_between
 from coinstrata.sources.lake import Lake
 from coinstrata.sources.merge import replace_groups
 from coinstrata.streaming.quote_log import QuoteLog, dated_quotes
@@ -55,7 +55,7 @@ def _joined(spans: DataFrame, already_merged: Column) -> DataFrame:
             F.min("low_price").alias("low_price"),
             F.max("high_price").alias("high_price"),
             F.max("batch_id").alias("batch_id"),
-            utc_date(F.max("last_quote_at")).alias("dt"),
+            partition_date(F.max("last_quote_at")).alias("dt"),
         )
         .drop("session")
     )

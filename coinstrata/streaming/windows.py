@@ -9,7 +9,7 @@ from coinstrata.functions.times import (
     SECONDS_PER_HOUR,
     add_seconds,
     floor_time,
-    utc_date,
+    partition_date,
 )
 from coinstrata.gold.performance import intraday_range_pct
 from coinstrata.session import checkpoint
@@ -47,7 +47,7 @@ def start_hourly_candles(
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         candles = hourly_candles(log.read(log.record(batch, batch_id)))
-        lake.hourly_candles.replace_dates(candles.withColumn("dt", utc_date("hour_start")))
+        lake.hourly_candles.replace_dates(candles.withColumn("dt", partition_date("hour_start")))
 
     return job.start(dated_quotes(messages), apply_batch, interval)
 
@@ -74,8 +74,10 @@ def _merged_ranges(extremes: DataFrame) -> DataFrame:
         F.min("low_24h").alias("low_24h"),
         F.max("last_quote").alias("last_quote"),
     )
-    return windows.withColumn("last_price", F.col("last_quote.current_price")).withColumns(
-        {"intraday_range_pct": intraday_range_pct("last_price"), "dt": utc_date("window_start")}
+    return (
+        windows.withColumn("last_price", F.col("last_quote.current_price"))
+        .withColumn("intraday_range_pct", intraday_range_pct("last_price"))
+        .withColumn("dt", partition_date("window_start"))
     )
 
 
@@ -91,7 +93,7 @@ def start_rolling_ranges(
 
     def apply_batch(batch: DataFrame, _: int) -> None:
         extremes = checkpoint(_window_extremes(batch))
-        dates = distinct_dates(extremes, utc_date("window_start"))
+        dates = distinct_dates(extremes, partition_date("window_start"))
         stored = table.open().read(dates).select(*extremes.columns)
         table.rewrite_dates(_merged_ranges(extremes.unionByName(stored)), dates)
 

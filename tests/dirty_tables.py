@@ -5,7 +5,7 @@ than the exception. Numbers are sums of powers of two, which both engines add wi
 """
 
 import json
-from datetime import timedelta, timezone
+from datetime import datetime, timedelta, timezone
 from random import Random
 
 from tests.rows import at, coin_object, day, exchange, message, raw, response, stored, upload
@@ -18,6 +18,7 @@ CHANGES = [None, 0.0, 0.5, 0.5, -3.25, -3.25, 100.0, -87.5]
 LABELS = [None, "", " ", "X", " X ", "x", "Y", "É", "é"]
 UNREADABLE_DATES = ["", "2025", "2025-02-30", " 2025-03-01", "2025-03-01T00:00:00Z", "2025-03-01\n"]
 UNREADABLE_TIMES = ["", "?", "2025-03-01", "2025-03-01T25:00:00Z", "2025-03-01T10:00:00.1234567Z"]
+FAR_DATES = ["0001-01-01", "1582-10-10", "1970-01-01", "9999-12-31"]
 SENT_VALUES = [None, 0, 7, 2.5, 3.5, -0.5, 1e15, True, False, "12", " 1e3 ", "+.5", "7d", "NaN", ""]
 BROKEN_BODIES = [None, "", "<html>", "[]", "{}", "[1]", "null", '[{"id": "a"', "[{}] []", "[null]"]
 
@@ -76,6 +77,7 @@ def _bronze(random: Random) -> list[dict]:
         )
         for _ in range(900)
     ]
+    rows += [raw(snapshot_date=text, extracted_at=f"{text}T00:00:00Z") for text in FAR_DATES]
     return rows + random.sample(rows, 100)
 
 
@@ -143,6 +145,8 @@ def _messages(random: Random) -> list[dict]:
         return row | random.choice([{"last_updated": None}, {"market_cap": None}] + [{}] * 10)
 
     rows = [sent(number) for number in range(400)]
+    for number, text in enumerate(FAR_DATES, len(rows)):
+        rows.append(message(number, last_updated=datetime.fromisoformat(f"{text}T00:00:00Z")))
     rows += random.choices(rows, k=80)
     return random.sample(rows, len(rows))
 

@@ -109,11 +109,12 @@ def test_declared_tables_follow_the_daily_job(spark, run, file_of):
 
 def test_repairing_an_imported_history(run, lake, file_of):
     assert run("import-history", file_of("market_history", stored(), stored(on=2)))["rows"] == 2
+    assert run("gold")["overview"]["rows"] == 2
     rerun = raw(price=9.0, extracted_at="2025-03-01T18:00:00Z")
     bronze = ["--bronze", file_of("bronze_markets", rerun, raw("b", 2))]
-    assert run("correct", *bronze, "--date", "2025-03-01")["updated"] == 1
-    assert run("backfill", *bronze, "--first", "2025-03-02", "--last", "2025-03-09")["rows"] == 1
-    run("gold")
+    assert run("correct", *bronze, "--date", "2025-03-01")["silver"]["updated"] == 1
+    report = run("backfill", *bronze, "--first", "2025-03-02", "--last", "2025-03-09")
+    assert report["silver"] == {"location": lake.silver.path, "rows": 1}
     performance = rows_of(lake.performance.read(), "snapshot_date", "coin_id", "current_price")
     assert performance == [(day(1), "a", 9.0), (day(2), "b", 8.0)]
 

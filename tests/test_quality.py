@@ -6,9 +6,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from coinstrata.quality import consistency, profile, sketches, snapshots
+from coinstrata.quality import consistency, feed, profile, sketches, snapshots
 from tests.comparing import rows_of
-from tests.rows import bronze_of, day, history_of, raw, series
+from tests.rows import at, bronze_of, day, history_of, message, raw, series, table_of
 
 
 def test_the_report_has_a_row_per_spelling_and_counts_null_ids_as_duplicates(spark):
@@ -31,6 +31,13 @@ def test_refreshing_some_days_of_the_report_keeps_the_others(spark, lake):
     assert loaded == [(None, 3), (day(1), 1), (day(2), 2)]
 
 
+def test_a_redelivered_message_is_late_or_unusable_only_once(spark):
+    noon = {"published_at": at(1, 12)}
+    rows = [message(1, 660, **noon), *[message(2, 600, **noon), message(3, 0, 0.0, **noon)] * 3]
+    report = feed.feed_quality(table_of(spark, "push_quotes", rows))
+    assert rows_of(report) == [(day(1), 3, 4, 1, 1, 7_200.0)]
+
+
 def test_anomalies_need_a_clear_change(spark):
     days = {1: (80, 1), 2: (40, 2), 5: (19, 5), 6: (400, 11)}
     rows = [
