@@ -62,9 +62,8 @@ def data_files(folder: str) -> dict[str, int]:
 
 def executed_plan(frame: DataFrame) -> str:
     """Run the frame, and describe the physical plan that it ended up with."""
-    plan = frame._jdf.queryExecution().executedPlan()
-    plan.executeCollect()
-    return plan.toString().split("== Initial Plan ==")[0]
+    frame._jdf.collectAsList()
+    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
 def largest_task_share(frame: DataFrame) -> float:
