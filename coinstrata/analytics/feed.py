@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coinstrata.functions.columns import where_known
 from coinstrata.functions.numbers import not_positive, percent_change
 from coinstrata.functions.times import SECONDS_PER_DAY, add_seconds, partition_date, seconds_between
 from coinstrata.operators.joins import lookup_join
@@ -48,7 +49,7 @@ def against_latest_run(
     earliest = add_seconds(F.min("last_updated"), -max_age_seconds).alias("first")
     period = messages.agg(F.struct(earliest, F.max("last_updated").alias("last"))).scalar()
     extracted = (
-        staged_rows(bronze)
+        where_known(staged_rows(bronze), "extracted_at")
         .where(F.col("extracted_at").between(period["first"], period["last"]))
         .groupBy("coin_id", F.col("extracted_at").alias("snapshot_at"))
         .agg(F.max("current_price").alias("snapshot_price"))

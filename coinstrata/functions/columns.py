@@ -1,8 +1,8 @@
-"""Small helpers for composing Column expressions."""
+"""Small helpers for composing and evaluating Column expressions."""
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -16,3 +16,16 @@ def as_column(column: ColumnOrName) -> Column:
 def evaluate_once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with a costly ``value`` computed once, however many branches read it."""
     return F.transform(F.array(value), use)[0]
+
+
+def own_step(value: ColumnOrName) -> Column:
+    """The value, computed in a step that Spark neither merges with the next nor filters below.
+
+    It must be a whole output column, because it is a generator of one row.
+    """
+    return F.explode(F.array(value))
+
+
+def where_known(rows: DataFrame, name: str) -> DataFrame:
+    """The rows in which a costly column is not null; a plain filter would compute it twice."""
+    return rows.withColumn(name, own_step(name)).where(F.isnotnull(name))

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from coinstrata.functions.columns import where_known
 from coinstrata.functions.numbers import safe_percent
 from coinstrata.functions.times import SECONDS_PER_HOUR
 from coinstrata.market import BITCOIN, ETHEREUM
@@ -66,10 +67,8 @@ def hourly_overview(bronze: DataFrame) -> DataFrame:
     """
     last_micro_before = F.timestamp_micros(F.unix_micros("extracted_at") - 1)
     hour = F.floor(F.unix_seconds(last_micro_before) / SECONDS_PER_HOUR) + 1
-    quotes = (
-        staged_rows(bronze)
-        .where(F.isnotnull("extracted_at"))
-        .select("coin_id", hour.alias("first_hour"), "extracted_at", "market_cap", "total_volume")
+    quotes = where_known(staged_rows(bronze), "extracted_at").select(
+        "coin_id", hour.alias("first_hour"), "extracted_at", "market_cap", "total_volume"
     )
     hourly = greatest_per_key(quotes, ["coin_id", "first_hour"], ["extracted_at"])
 

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from coinstrata.functions.columns import own_step
 from coinstrata.functions.numbers import finite, not_positive
 from coinstrata.functions.times import readable_date, readable_time, seconds_between
 from coinstrata.market import CHANGE_HORIZONS
@@ -129,8 +130,9 @@ def score_quotes(bronze: DataFrame, model: QuoteModel) -> DataFrame:
     strongest, score = F.col("strongest"), F.col("fault_score")
     odds = F.greatest(strongest, F.lit(0.0)) ** 4
     signal = F.get(F.lit(list(signals)), (F.array_position("signals", strongest) - 1).cast("int"))
+    # Merged with the score, the signals would make a method too long for the JVM to compile.
     return (
-        typed.withColumn("signals", F.array(*signals.values()))
+        typed.withColumn("signals", own_step(F.array(*signals.values())))
         .withColumn("strongest", F.array_max("signals"))
         .withColumn("fault_score", 1 - 1 / (1 + odds))
         .select(

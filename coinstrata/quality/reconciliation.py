@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from coinstrata.bronze.runs import extractor_runs, uploaded_files
 from coinstrata.functions import times
+from coinstrata.functions.columns import where_known
 from coinstrata.functions.run_files import instant_in_name, run_file_name
 from coinstrata.silver.rules import MARKETS, valid_rows
 
@@ -29,7 +30,7 @@ def bronze_against_silver(bronze: DataFrame, silver: DataFrame) -> DataFrame:
 
 
 def _timed_runs(bronze: DataFrame) -> DataFrame:
-    return extractor_runs(bronze).where(F.isnotnull("run_at"))
+    return where_known(extractor_runs(bronze), "run_at")
 
 
 def uploads_against_runs(bronze: DataFrame, uploads: DataFrame) -> DataFrame:

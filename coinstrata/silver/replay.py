@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coinstrata.bronze.runs import uploaded_files
+from coinstrata.functions.columns import where_known
 from coinstrata.functions.run_files import instant_in_name
 from coinstrata.functions.times import floor_time, utc_date
 from coinstrata.operators.joins import join_by_date, lookup_join
@@ -51,11 +52,8 @@ def _with_first_run(arrivals: DataFrame, transform_runs: DataFrame) -> DataFrame
 def replay_schedule(bronze: DataFrame, uploads: DataFrame, transform_runs: DataFrame) -> DataFrame:
     """Per key: the run that inserted it, the quote that it took, and how many rows are newer."""
     key = MARKETS.key
-    rows = (
-        valid_rows(bronze)
-        .where(F.isnotnull("extracted_at"))
-        .select(*key, "extracted_at", "current_price")
-    )
+    timed = where_known(valid_rows(bronze), "extracted_at")
+    rows = timed.select(*key, "extracted_at", "current_price")
     seen = _with_first_run(_with_arrival(rows, uploads), transform_runs)
     earliness = (-F.unix_micros("started_at")).alias("earliness")
     taken = seen.groupBy(*key).agg(
