@@ -1,5 +1,7 @@
 """From landed listing responses to Bronze rows: parse, judge, convert and stamp."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
@@ -12,6 +14,8 @@ ACCEPTED = "ok"
 HTTP_OK = 200
 
 LISTING_RECORD = schema_of(**{field.source: VariantType() for field in LISTING_FIELDS})
+INTEGER_FIELDS = [field.source for field in LISTING_FIELDS if field.data_type == LONG]
+FLOAT_FIELDS = [field.source for field in LISTING_FIELDS if field.data_type == DOUBLE]
 
 
 def successful_body() -> Column:
@@ -31,7 +35,7 @@ def _missing_fields(records: Column) -> Column:
 
 
 def _overflows(records: Column) -> Column:
-    integers = [records[field.source] for field in LISTING_FIELDS if field.data_type == LONG]
+    integers = [records[name] for name in INTEGER_FIELDS]
     return F.exists(F.concat(*integers), payloads.overflows_integer)
 
 
@@ -66,25 +70,29 @@ def judge_responses(responses: DataFrame) -> DataFrame:
     )
 
 
-def _spelled(field: ListingField) -> Column:
-    value = F.col(field.source)
-    return value.cast(TEXT) if field.data_type == TEXT else payloads.number_text(value)
+def _converted(names: list[str], convert: Callable[[Column], Column]) -> Column:
+    """The fields as one array of numbers, which makes a far smaller plan than one by one."""
+    return F.transform(F.transform(F.array(*names), payloads.number_text), convert)
 
 
-def _converted(field: ListingField) -> Column:
-    text = F.col(field.source)
+def _bronze_column(field: ListingField) -> Column:
     if field.data_type == LONG:
-        return payloads.to_integer(text)
+        return F.col("integers")[INTEGER_FIELDS.index(field.source)]
     if field.data_type == DOUBLE:
-        return payloads.to_float(text)
+        return F.col("floats")[FLOAT_FIELDS.index(field.source)]
+    text = F.col(field.source).cast(TEXT)
     return F.upper(text) if field.column == "symbol" else text
 
 
 def bronze_rows(judged: DataFrame) -> DataFrame:
     """The 22 Bronze columns and ``dt``: one row per coin object of each accepted response."""
     stamps = {"extracted_at": iso_text("fetched_at"), "snapshot_date": F.col("dt").cast(TEXT)}
+    numbers = {
+        "integers": _converted(INTEGER_FIELDS, payloads.to_integer),
+        "floats": _converted(FLOAT_FIELDS, payloads.to_float),
+    }
     # Stamping before the rows multiply formats each run's instant once.
     coins = judged.withColumns(stamps).select(F.inline("records"), *stamps, "dt")
-    return coins.withColumns({field.source: _spelled(field) for field in LISTING_FIELDS}).select(
-        *[_converted(field).alias(field.column) for field in LISTING_FIELDS], *stamps, "dt"
+    return coins.withColumns(numbers).select(
+        *[_bronze_column(field).alias(field.column) for field in LISTING_FIELDS], *stamps, "dt"
     )

@@ -4,10 +4,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, VariantType
 
-from coinstrata.bronze.responses import LISTING_RECORD, listing_records, successful_body
+from coinstrata.bronze.responses import (
+    FLOAT_FIELDS,
+    INTEGER_FIELDS,
+    LISTING_RECORD,
+    listing_records,
+    successful_body,
+)
 from coinstrata.functions import payloads
 from coinstrata.functions.times import utc_date
-from coinstrata.schemas import LISTING_FIELDS, LONG, TEXT
+from coinstrata.schemas import TEXT
 from coinstrata.session import on_all_cores
 
 OUTCOMES = ("missing", "number", "boolean", "text", "lost")
@@ -46,11 +52,10 @@ def _outcome(sent_type: Column, digits: Column) -> Column:
 
 def coercion_audit(responses: DataFrame) -> DataFrame:
     """Per numeric field, count the values by how they are read, and those that lose a fraction."""
-    numeric = [field.source for field in LISTING_FIELDS if field.data_type != TEXT]
-    integers = [field.source for field in LISTING_FIELDS if field.data_type == LONG]
+    numeric = INTEGER_FIELDS + FLOAT_FIELDS
     value, digits = F.col("value"), F.col("digits")
     read_as = {"sent_type": payloads.json_type(value), "digits": payloads.number_text(value)}
-    loses_fraction = F.col("field").isin(integers) & payloads.has_fraction(digits)
+    loses_fraction = F.col("field").isin(INTEGER_FIELDS) & payloads.has_fraction(digits)
     counts = (
         on_all_cores(responses)
         .select(F.inline(listing_records()))

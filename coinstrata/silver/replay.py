@@ -12,7 +12,8 @@ from coinstrata.bronze.runs import uploaded_files
 from coinstrata.functions.columns import where_known
 from coinstrata.functions.run_files import instant_in_name
 from coinstrata.functions.times import floor_time, utc_date
-from coinstrata.operators.joins import join_by_date, lookup_join
+from coinstrata.operators.joins import lookup_join
+from coinstrata.session import checkpoint
 from coinstrata.silver.rules import MARKETS, valid_rows
 
 
@@ -28,41 +29,56 @@ def _with_arrival(rows: DataFrame, uploads: DataFrame) -> DataFrame:
 
 
 def _with_first_run(arrivals: DataFrame, transform_runs: DataFrame) -> DataFrame:
-    """Join the first successful run that starts at or after each arrival; drop rows without one.
+    """Join the first successful run that starts at or after each arrival, if there is one.
 
     Each run answers for the time since the run before it. Listing that stretch day by day turns
     the range condition into an equi-join with a run or two per day.
     """
     runs = transform_runs.where(F.col("outcome") == "succeeded")
-    # The schedule has a few rows per day, whatever the size of the data.
+    # The schedule has a few rows per day whatever the data's size: fine to order and broadcast.
     since = F.lag("started_at").over(Window.orderBy("started_at", "run_id"))
     days = F.sequence(utc_date(F.coalesce("since", "started_at")), utc_date("started_at"))
     stretches = runs.select("run_id", "started_at", since.alias("since")).withColumn(
-        "day", F.explode(days)
+        "covered_day", F.explode(days)
     )
 
     first_start = runs.agg(F.min("started_at")).scalar()
     dated = arrivals.withColumn("day", utc_date(F.greatest("arrived_at", first_start)))
-    arrived_at = F.col("arrived_at")
-    return join_by_date(dated, stretches, "day").where(
-        (arrived_at <= F.col("started_at")) & (F.isnull("since") | (arrived_at > F.col("since")))
+    is_first = (
+        (F.col("day") == F.col("covered_day"))
+        & (F.col("arrived_at") <= F.col("started_at"))
+        & (F.isnull("since") | (F.col("arrived_at") > F.col("since")))
+    )
+    return dated.join(F.broadcast(stretches), is_first, "left")
+
+
+def _bundles(seen: DataFrame) -> DataFrame:
+    """Count the rows of a key that share a second and a first run, and keep their newest quote.
+
+    A key's bundles never overlap in time, so each is wholly newer than another or not at all. And
+    a coin that is polled all day has only about as many of them as the day has seconds.
+    """
+    return seen.groupBy(*MARKETS.key, "run_second", "started_at", "run_id").agg(
+        F.count("*").alias("rows"), F.max(F.struct("extracted_at", "current_price")).alias("quote")
     )
 
 
 def replay_schedule(bronze: DataFrame, uploads: DataFrame, transform_runs: DataFrame) -> DataFrame:
     """Per key: the run that inserted it, the quote that it took, and how many rows are newer."""
     key = MARKETS.key
-    timed = where_known(valid_rows(bronze), "extracted_at")
-    rows = timed.select(*key, "extracted_at", "current_price")
-    seen = _with_first_run(_with_arrival(rows, uploads), transform_runs)
+    rows = where_known(valid_rows(bronze), "extracted_at")
+    bundles = checkpoint(_bundles(_with_first_run(_with_arrival(rows, uploads), transform_runs)))
     earliness = (-F.unix_micros("started_at")).alias("earliness")
-    taken = seen.groupBy(*key).agg(
-        F.max(F.struct(earliness, "run_id", "extracted_at", "current_price")).alias("taken")
+    taken = (
+        bundles.where(F.isnotnull("run_id"))
+        .groupBy(*key)
+        .agg(F.max(F.struct(earliness, "run_id", "quote")).alias("taken"))
     )
-    is_newer = F.col("extracted_at") > F.col("taken.extracted_at")
+    newer_rows = F.when(F.col("quote") > F.col("taken.quote"), F.col("rows")).otherwise(0)
+    # Grouping by the bare key would tie this to the join's partitions and stop them being split.
     return (
-        lookup_join(rows, taken, key, "inner")
+        lookup_join(bundles, taken, key, "inner")
         .groupBy(F.struct(*key).alias("key"), "taken")
-        .agg(F.count_if(is_newer).alias("newer_rows"))
-        .select("key.*", "taken.run_id", "taken.extracted_at", "taken.current_price", "newer_rows")
+        .agg(F.sum(newer_rows).alias("newer_rows"))
+        .select("key.*", "taken.run_id", "taken.quote.*", "newer_rows")
     )

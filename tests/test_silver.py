@@ -142,6 +142,17 @@ def test_a_replay_follows_late_uploads_and_failed_runs(spark):
     ]
 
 
+def test_a_run_that_starts_within_a_second_sees_only_its_first_part(spark):
+    schedule = [{"run_id": 1, "started_at": at(1, 10, seconds=0.5), "outcome": "succeeded"}]
+    rows = [raw(extracted_at=f"2025-03-01T10:00:00.{tenth}Z") for tenth in (1, 5, 6, 9)]
+    replayed = replay_schedule(
+        bronze_of(spark, *rows),
+        table_of(spark, "bronze_uploads", []),
+        table_of(spark, "transform_runs", schedule),
+    )
+    assert rows_of(replayed, "extracted_at", "newer_rows") == [(at(1, 10, seconds=0.5), 2)]
+
+
 def test_a_new_source_needs_only_a_description_and_a_table(spark, lake):
     funds = Source(id_column="fund", measure="assets", measure_label="assets")
     schema = schema_of(fund=TEXT, assets=DOUBLE, extracted_at=TIMESTAMP, snapshot_date=DATE)
