@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -13,7 +14,7 @@ from coinstrata.sources.inputs import read_input
 from coinstrata.sources.lake import Lake
 from coinstrata.sources.merge import insert_absent, replace_groups
 from coinstrata.sources.table import Table
-from tests.comparing import data_files, rows_of, settings
+from tests.comparing import assert_same_rows, data_files, rows_of, settings
 from tests.failures import Stopped, stopped_at_write
 from tests.rows import day, history_of, stored
 
@@ -118,6 +119,19 @@ def test_a_rewrite_that_was_cut_off_is_finished_on_opening(table, frame):
     assert table.open().read().count() == 5
 
 
+@pytest.mark.parametrize("write", [Table.append, Table.replace_dates])
+def test_tasks_that_are_lost_midway_and_retried_count_once(spark, table, write):
+    def lost_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost on purpose")
+
+    values = spark.range(40_000, numPartitions=2).toDF("value")
+    rows = values.select(F.lit("e").alias("id"), "value", F.lit(day(3)).alias("dt"))
+    assert write(table.keeping_layout(), rows.mapInArrow(lost_on_first_attempt, SCHEMA)) == 40_000
+    assert_same_rows(table.read([day(3)]), rows)
+
+
 def test_output_of_a_killed_application_is_never_published(table, frame):
     leftover = f"{table.path}/_temporary/0/task_202503010000_0001_m_000000/dt=2025-03-01"
     frame(("lost", 0, day(1))).drop("dt").write.parquet(leftover)
