@@ -10,18 +10,19 @@ import coinstrata
 cloudpickle.register_pickle_by_value(coinstrata)
 
 
-def _contiguous(lists: pa.Array | pa.ChunkedArray) -> pa.Array:
-    return lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists
+def contiguous(values: pa.Array | pa.ChunkedArray) -> pa.Array:
+    """A column of a table or of a batch as one array."""
+    return values.combine_chunks() if isinstance(values, pa.ChunkedArray) else values
 
 
 def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Lists of one length as the rows of a matrix."""
-    return _contiguous(lists).flatten().to_numpy().reshape(len(lists), -1)
+    return contiguous(lists).flatten().to_numpy().reshape(len(lists), -1)
 
 
 def to_padded(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """Lists of any lengths as zero-padded rows, and the mask of the cells that hold a value."""
-    lists = _contiguous(lists)
+    lists = contiguous(lists)
     lengths, values = lists.value_lengths().to_numpy(), lists.flatten().to_numpy()
     filled = np.arange(lengths.max(initial=0)) < lengths[:, None]
     padded = np.zeros(filled.shape, values.dtype)
