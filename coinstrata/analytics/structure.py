@@ -7,7 +7,7 @@ from coinstrata.functions.numbers import percent_change, widened
 from coinstrata.market import capitalised, largest_first
 from coinstrata.operators.joins import join_by_date
 from coinstrata.operators.medians import summarise_with_median
-from coinstrata.operators.ordering import rank_within_date
+from coinstrata.operators.ordering import rank_within_group
 from coinstrata.operators.series import (
     coin_days,
     coin_timeline,
@@ -22,7 +22,7 @@ RECORD_MIN_ROWS = 10
 
 def _ranked_by_cap(history: DataFrame) -> DataFrame:
     caps = capitalised(history).select("snapshot_date", "coin_id", "market_cap")
-    return rank_within_date(caps, "snapshot_date", largest_first(), widened("market_cap"))
+    return rank_within_group(caps, "snapshot_date", largest_first(), widened("market_cap"))
 
 
 def dominance_ranking(history: DataFrame) -> DataFrame:
@@ -121,7 +121,7 @@ def momentum_returns(history: DataFrame, holding_days: int = 7) -> DataFrame:
         "price_change_pct_30d",
         percent_change("current_price", later_price).alias("forward_pct"),
     ).where(F.isnotnull("price_change_pct_30d"))
-    ranked = rank_within_date(forward, "snapshot_date", ["price_change_pct_30d", "coin_id"])
+    ranked = rank_within_group(forward, "snapshot_date", ["price_change_pct_30d", "coin_id"])
     quintile = F.floor(5 * (F.col("position") - 1) / F.col("row_count")) + 1
     summary = summarise_with_median(
         ranked.withColumn("quintile", quintile.cast("int")),

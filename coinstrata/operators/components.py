@@ -1,24 +1,18 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
-In each step every node merges into whichever of itself and its neighbours has the smallest hash.
-That removes a constant share of the nodes whatever the graph's shape, so even a long chain takes
-only logarithmically many steps, each smaller than the one before.
+In each step every node merges into whichever node within two links has the smallest hash. A star
+or a clique is gone in one step. Any other graph loses a constant share of its nodes, so even a long
+chain takes only logarithmically many steps, each smaller than the one before.
 """
 
 from collections.abc import Mapping
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coinstrata.functions.arrays import merge_roots
 from coinstrata.operators.joins import lookup_join
 from coinstrata.session import checkpoint
 
-# Once this few links are left, one task finishes them faster than further shuffles would.
-SINGLE_TASK_LINKS = 500_000
-
 
 def _simplified(links: DataFrame) -> DataFrame:
     """Each link once, without loops, cut loose from the plan that produced it."""
@@ -29,9 +23,11 @@ def _simplified(links: DataFrame) -> DataFrame:
 
 def _representatives(links: DataFrame, step: int) -> DataFrame:
     """For each linked ``node``, the node ``into`` which it merges in this step."""
-    ends = [F.struct(F.xxhash64(end, F.lit(step)), F.col(end).alias("into")) for end in "ab"]
-    offers = links.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("offer"))
-    return checkpoint(offers.groupBy("node").agg(F.min("offer")["into"].alias("into")))
+    arcs = links.toDF("node", "neighbour").union(links.select("b", "a"))
+    ends = [F.struct(F.xxhash64(end, F.lit(step)), F.col(end).alias("into")) for end in arcs.columns]
+    offers = arcs.groupBy("neighbour").agg(F.min(F.least(*ends)).alias("offer"))
+    heard = lookup_join(arcs, offers, ["neighbour"], "inner")
+    return checkpoint(heard.groupBy("node").agg(F.min("offer")["into"].alias("into")))
 
 
 def _contracted(links: DataFrame, representatives: DataFrame) -> DataFrame:
@@ -41,26 +37,18 @@ def _contracted(links: DataFrame, representatives: DataFrame) -> DataFrame:
     return _simplified(links)
 
 
-def _label_remainder(links: pa.Table) -> pa.Table:
-    ends = pa.chunked_array(links["a"].chunks + links["b"].chunks).combine_chunks()
-    encoded = ends.dictionary_encode()
-    nodes = encoded.dictionary
-    roots = merge_roots(np.arange(len(nodes)), *encoded.indices.to_numpy().reshape(2, -1))
-    return pa.table({"node": nodes, "component": nodes.take(roots)})
-
-
-def connected_components(links: DataFrame, single_task_links: int = SINGLE_TASK_LINKS) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """Label each ``node`` that is linked to another with a ``component``, one of its nodes.
 
-    ``links`` has two text columns, the ends of an undirected link.
+    ``links`` has two columns of one type, the ends of an undirected link.
     """
     links = _simplified(links)
     merges = []
-    while links.count() > single_task_links:
+    while links.count():
         merges.append(_representatives(links, len(merges)))
         links = _contracted(links, merges[-1])
 
-    labels = links.groupBy().applyInArrow(_label_remainder, "node string, component string")
+    labels = (merges.pop() if merges else links).toDF("node", "component")
     for merge in reversed(merges):
         inherited = lookup_join(merge, labels.toDF("into", "component"), ["into"], "left")
         labels = checkpoint(

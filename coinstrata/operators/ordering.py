@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coinstrata.functions.columns import ColumnOrName
-from coinstrata.operators.joins import join_by_date
 from coinstrata.session import checkpoint
 
 _SLICE = "_slice"
@@ -28,38 +27,39 @@ def _sliced(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     return checkpoint(ranged.withColumns(numbers))
 
 
-def rank_within_date(
-    rows: DataFrame, date_column: str, order: Sequence[ColumnOrName], amount: Column | None = None
+def rank_within_group(
+    rows: DataFrame, group: str, order: Sequence[ColumnOrName], amount: Column | None = None
 ) -> DataFrame:
-    """Number each date's rows from 1 by ``order``, which must tell all of them apart.
+    """Number each group's rows from 1 by ``order``, which must tell all of them apart.
 
-    Adds ``position`` and the date's ``row_count``. With an ``amount`` it also adds
-    ``running_total``, up to and including the row, and the date's ``total``.
+    Adds ``position`` and the group's ``row_count``. With an ``amount`` it also adds
+    ``running_total``, up to and including the row, and the group's ``total``. A row per group is
+    broadcast, so their number must have a bound, as that of calendar dates has.
     """
-    sliced = _sliced(rows, [date_column, *order])
-    piece = [date_column, _SLICE]
-    whole_date = Window.partitionBy(date_column)
-    earlier = whole_date.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    sliced = _sliced(rows, [group, *order])
+    piece = [group, _SLICE]
+    whole_group = Window.partitionBy(group)
+    earlier = whole_group.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
 
     pieces = sliced.groupBy(*piece).agg(
         F.min(_SEQUENCE).alias("first"),
         F.count("*").alias("rows"),
         F.sum(F.lit(0) if amount is None else amount).alias("amount"),
     )
-    # One row per date, plus one for each cut.
+    # One row per group, plus one for each cut.
     offsets = pieces.select(
         *piece,
         (F.zeroifnull(F.sum("rows").over(earlier)) + 1 - F.col("first")).alias("_shift"),
         F.zeroifnull(F.sum("amount").over(earlier)).alias("_carried"),
-        F.sum("rows").over(whole_date).alias("row_count"),
-        F.sum("amount").over(whole_date).alias("total"),
+        F.sum("rows").over(whole_group).alias("row_count"),
+        F.sum("amount").over(whole_group).alias("total"),
     )
 
     added = [(F.col(_SEQUENCE) + F.col("_shift")).alias("position"), "row_count"]
     if amount is not None:
         so_far = Window.partitionBy(*piece).orderBy(_SEQUENCE)
         added += [(F.col("_carried") + F.sum(amount).over(so_far)).alias("running_total"), "total"]
-    return join_by_date(sliced, offsets, piece).select(*rows.columns, *added)
+    return sliced.join(F.broadcast(offsets), piece).select(*rows.columns, *added)
 
 
 def with_previous(

@@ -77,7 +77,7 @@ def test_ranks_and_running_totals_carry_across_slices(spark):
     days = [day(1), *[day(2)] * 4, day(3)]
     rows = [(random.choice(days), item, random.randint(1, 9)) for item in range(600)]
     frame = spark.createDataFrame(rows, "day date, item int, amount long")
-    ranked = ordering.rank_within_date(frame, "day", [F.desc("amount"), "item"], F.col("amount"))
+    ranked = ordering.rank_within_group(frame, "day", [F.desc("amount"), "item"], F.col("amount"))
 
     expected = []
     for _, group in groupby(sorted(rows, key=lambda row: (row[0], -row[2])), lambda row: row[0]):
@@ -125,13 +125,14 @@ def test_medians_are_exact_however_coarse_the_sketch(spark, accuracy):
     ]
 
 
-@pytest.mark.parametrize("single_task_links", [0, 40, 10_000])
-def test_components_of_a_long_chain_a_star_and_odd_links(spark, single_task_links):
+def test_components_of_a_long_chain_a_star_and_odd_links(spark):
     links = [(f"chain{step}", f"chain{step + 1}") for step in range(100)]
     links += [("hub", f"spoke{number}") for number in range(60)]
     links += [("", "é"), ("é", ""), ("é", "é")]
     frame = spark.createDataFrame(links, "one string, other string")
-    labels = connected_components(frame, single_task_links).toPandas()
+    found = connected_components(frame)
+    assert "Arrow" not in found._jdf.queryExecution().executedPlan().toString()
+    labels = found.toPandas()
     smallest = labels.groupby("component")["node"].transform("min")
     nodes = {node for link in links for node in link}
     assert dict(zip(labels["node"], smallest)) == brute_force.components_of(nodes, links)
