@@ -1,13 +1,19 @@
 """What the corpus operators share on the Spark side: reading, row identity and stored steps."""
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import partial
+from uuid import uuid4
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coinstrata.llm.text_arrays import in_slices
-from coinstrata.session import new_work_folder
+from coinstrata.session import new_work_folder, shared_folder
+from coinstrata.sources.files import staging_folder
+
+Store = Callable[[DataFrame], DataFrame]
 
 # Spark's defaults suit short rows. A batch of documents would otherwise take tens of megabytes.
 _BATCH_SETTINGS = {
@@ -36,14 +42,14 @@ def row_key() -> Column:
     return F.struct(F.col("doc_id"), F.xxhash64(text_or_empty()).alias("text_hash"))
 
 
-def stored(rows: DataFrame) -> DataFrame:
+def stored(rows: DataFrame, parent: str | None = None) -> DataFrame:
     """Write ``rows`` to the shared folder, where they outlive any executor, and read them back.
 
     Unlike a checkpoint, the table is columnar and is counted without a scan. The shuffles that led
     to it are released at once, so a job of many steps needs the disk of its largest step only.
     """
     spark = rows.sparkSession
-    path = new_work_folder(spark)
+    path = f"{parent}/{uuid4().hex}" if parent else new_work_folder(spark)
     before = spark.conf.get(_RELEASE_SHUFFLES)
     spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
@@ -53,6 +59,13 @@ def stored(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[Store]:
+    """Gives a function like ``stored``, whose tables are removed when the block ends."""
+    with staging_folder(spark, shared_folder(spark)) as folder:
+        yield partial(stored, parent=folder)
+
+
 def over_texts(start: Callable[[], Callable[[pa.Array], pa.Array]], result_type: str) -> Column:
     """A column computed in Python from ``text``, with null read as the empty text.
 

@@ -2,32 +2,120 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coinstrata.llm import exact_dedup, sentence_pieces
-from coinstrata.llm.corpus import read_table
+from coinstrata.llm import (
+    block_search,
+    exact_dedup,
+    line_dedup,
+    near_dedup,
+    packing,
+    quality,
+    sentence_pieces,
+    substring_dedup,
+    toxicity,
+)
+from coinstrata.llm.corpus import read_table, text_or_empty
 
+PIECE_MODEL = "piece_bpe_32k.model"
+PACKING_TOKENIZER = "word_bpe_49k.json"
 
-def _tokenizer_file(name: str, folder: str | None) -> str:
+# For each label: into how many folds the ids fall, and which fold is never learned from.
+HELD_OUT_FOLDS = {"toxic": (5, 0), "quality": (3, 1)}
+
+
+def tokenizer_file(name: str, folder: str | None = None) -> str:
+    """The path of a tokenizer's file in ``folder``, by default that of ``TOKENIZER_DIR``."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def _held_out(label: str) -> Column:
+    folds, fold = HELD_OUT_FOLDS[label]
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
+def training_labels(spark: SparkSession, folder: str, label: str) -> DataFrame:
+    """``doc_id`` and ``label`` from one column of the labels table, without the held-out fold."""
+    labels = read_table(spark, folder, "labels").where(~_held_out(label))
+    return labels.select("doc_id", F.col(label).alias("label"))
+
+
+def _texts(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "documents").select("doc_id", "text")
+
+
 def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's group of identical texts, and whether it is the one that stays."""
-    marked = exact_dedup.mark_exact_copies(read_table(spark, sf_dir, "documents"))
-    return marked.select("doc_id", *exact_dedup.ADDED_COLUMNS)
+    return exact_dedup.mark_exact_copies(_texts(spark, sf_dir)).drop("text")
 
 
 def piece_round_trip(
     spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Each document's number of SentencePiece ids, with digests of them and of their decoding."""
-    model = sentence_pieces.PieceModel.load(_tokenizer_file("piece_bpe_32k.model", tokenizer_dir))
-    encoded = sentence_pieces.encode(read_table(spark, sf_dir, "documents"), model)
+    model = sentence_pieces.PieceModel.load(tokenizer_file(PIECE_MODEL, tokenizer_dir))
+    encoded = sentence_pieces.encode(_texts(spark, sf_dir), model)
     return sentence_pieces.decode(encoded, model).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of each document lies in passages that occur again, with a digest of the rest."""
+    size = F.octet_length(text_or_empty()).cast("long")
+    return substring_dedup.remove_repeats(_texts(spark, sf_dir)).select(
+        "doc_id",
+        size.alias("n_bytes"),
+        (size - F.length("kept_bytes")).alias("n_removed"),
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's toxicity, and whether its label was held out from training."""
+    docs = _texts(spark, sf_dir)
+    model = toxicity.fit_toxicity(docs, training_labels(spark, sf_dir, "toxic"))
+    scored = toxicity.score_toxicity(docs, model)
+    return scored.select("doc_id", _held_out("toxic").alias("held_out"), "score", "predicted")
+
+
+def repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document without its later copies of repeated lines, and the runs that went."""
+    removed = F.aggregate("removed_runs.length", F.lit(0).cast("long"), lambda total, n: total + n)
+    return line_dedup.remove_repeated_lines(_texts(spark, sf_dir)).select(
+        "doc_id",
+        F.size(F.split(text_or_empty(), "\n")).cast("long").alias("n_lines"),
+        removed.alias("n_removed"),
+        *line_dedup.ADDED_COLUMNS,
+    )
+
+
+def packed_pieces(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in the training sequences, with its checksum."""
+    path = tokenizer_file(PACKING_TOKENIZER, tokenizer_dir)
+    pieces = packing.cut_pieces(_texts(spark, sf_dir), path)
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's quality, and whether its label was held out from training."""
+    docs = _texts(spark, sf_dir)
+    forest = quality.fit_quality(docs, training_labels(spark, sf_dir, "quality"))
+    scored = quality.score_quality(docs, forest)
+    return scored.select("doc_id", _held_out("quality").alias("held_out"), "score", "predicted")
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten embeddings with the highest inner product, for each id that is divisible by 100."""
+    vectors = block_search.quantise(read_table(spark, sf_dir, "embeddings"))
+    return block_search.top_k(vectors.where(F.col("vec_id") % 100 == 0), vectors)
+
+
+def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group of near-duplicates, and whether it is the one that stays."""
+    return near_dedup.near_copy_groups(_texts(spark, sf_dir))

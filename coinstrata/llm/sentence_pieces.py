@@ -24,8 +24,10 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from coinstrata.llm.corpus import over_texts
-from coinstrata.llm.text_arrays import WordCache, flat_bytes
+from coinstrata.llm.text_arrays import flat_bytes, ids_by_words
 
+# Together these caches take about 100 MB of a task. They save time and never change a result.
+CACHED_WORDS = 500_000
 CACHED_PAIRS = 200_000
 
 # What a model writes in place of a space.
@@ -68,7 +70,7 @@ class PieceEncoder:
 
     def __init__(self, model: PieceModel) -> None:
         self._model = model
-        self._words = WordCache(lambda words: map(self._packed_ids, words))
+        self._known: dict[bytes, bytes] = {}
         self._compatible = lru_cache(CACHED_PAIRS)(self._survive_merging)
         # Pieces are matched backwards, so that the matches that begin together come out together.
         self._automaton = ahocorasick.Automaton()
@@ -86,7 +88,15 @@ class PieceEncoder:
         data, offsets = flat_bytes(pc.if_else(pc.equal(texts, ""), texts, spaced))
         cuts = np.ones(len(data), bool)
         cuts[1:] = self._separable.take(data[:-1].astype(np.uint16) << 8 | data[1:])
-        return self._words.ids_of(data, cuts, offsets)
+        return ids_by_words(data, cuts, offsets, self._encode_words)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        known = self._known
+        if len(known) > CACHED_WORDS:
+            known.clear()
+        words = words.to_numpy(zero_copy_only=False).tolist()
+        packed = [known.get(word) or known.setdefault(word, self._packed_ids(word)) for word in words]
+        return pa.array(packed, pa.large_binary())
 
     def _survive_merging(self, left: str, right: str) -> bool:
         """Whether merging the characters of two pieces, best score first, gives them back."""

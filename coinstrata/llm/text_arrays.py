@@ -1,6 +1,6 @@
 """Many texts as one byte array, so that tasks find and hash words without a loop over them."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -11,8 +11,6 @@ from coinstrata.functions.arrays import contiguous
 
 # Tasks work on about this much text at a time, which bounds their temporary arrays.
 SLICE_BYTES = 1 << 20
-# A cache of this many words takes about 80 MB.
-CACHED_WORDS = 500_000
 
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
@@ -26,10 +24,16 @@ def flat_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def in_slices(texts: pa.Array) -> Iterator[pa.Array]:
-    """Consecutive slices of about ``SLICE_BYTES``; a text is never divided."""
+def binary_array(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The bytes of ``values`` between each two ``offsets``, without a copy."""
+    buffers = [None, pa.py_buffer(offsets * values.itemsize), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+
+
+def in_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
+    """Consecutive slices of about ``size`` bytes; a text is never divided."""
     _, offsets = flat_bytes(texts)
-    cuts = np.flatnonzero(np.diff(offsets[:-1] // SLICE_BYTES)) + 1
+    cuts = np.flatnonzero(np.diff(offsets[:-1] // size)) + 1
     for start, end in pairwise([0, *cuts, len(texts)]):
         yield texts[start:end]
 
@@ -134,35 +138,18 @@ class Words:
         return np.diff(self.bounds)
 
 
-class WordCache:
-    """Encodes texts as the sum of their words, encoding each distinct word only once.
+def ids_by_words(
+    data: np.ndarray, cuts: np.ndarray, offsets: np.ndarray, encode: Callable[[pa.Array], pa.Array]
+) -> pa.Array:
+    """The token ids of each text, as those of its words, each distinct word being encoded once.
 
-    ``encode`` maps words to their token ids, packed as 32-bit integers. The cache is emptied when
-    it is full, which costs time but never changes a result.
+    ``cuts`` marks the bytes at which a word begins inside a text. ``encode`` maps words to their
+    ids, packed as 32-bit integers.
     """
-
-    def __init__(self, encode: Callable[[list[bytes]], Iterable[bytes]]) -> None:
-        self._encode = encode
-        self._known: dict[bytes, bytes] = {}
-
-    def ids_of(self, data: np.ndarray, cuts: np.ndarray, offsets: np.ndarray) -> pa.Array:
-        """The ids of each text; ``cuts`` marks the bytes at which a word begins inside a text."""
-        cuts = np.append(cuts, True)
-        cuts[offsets] = True
-        edges = np.flatnonzero(cuts)
-        buffers = [None, pa.py_buffer(edges), pa.py_buffer(data)]
-        words = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers)
-        words = words.dictionary_encode()
-        packed = self._packed_ids(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, id_offsets = flat_bytes(pa.array(packed, pa.large_binary()).take(words.indices))
-        text_offsets = id_offsets[np.searchsorted(edges, offsets)] // 4
-        return pa.ListArray.from_arrays(text_offsets, ids.view(np.int32))
-
-    def _packed_ids(self, words: list[bytes]) -> list[bytes]:
-        if len(self._known) > CACHED_WORDS:
-            self._known.clear()
-        packed = list(map(self._known.get, words))
-        unseen = [place for place, ids in enumerate(packed) if ids is None]
-        for place, ids in zip(unseen, self._encode([words[place] for place in unseen])):
-            packed[place] = self._known[words[place]] = ids
-        return packed
+    cuts = np.append(cuts, True)
+    cuts[offsets] = True
+    edges = np.flatnonzero(cuts)
+    words = binary_array(data, edges).dictionary_encode()
+    ids, id_offsets = flat_bytes(encode(words.dictionary).take(words.indices))
+    text_offsets = id_offsets[np.searchsorted(edges, offsets)] // 4
+    return pa.ListArray.from_arrays(text_offsets, ids.view(np.int32))

@@ -48,6 +48,12 @@ def prose(generator: random.Random, count: int) -> str:
     return " ".join(words(generator, count))
 
 
+def rude(generator: random.Random, count: int) -> str:
+    """Such a text with three forms of an invented insult."""
+    mixed = words(generator, count) + [f"zargup{ending}" for ending in words(generator, 3)]
+    return " ".join(generator.sample(mixed, len(mixed)))
+
+
 def tokenizer_file(name: str) -> str:
     """The path of a public tokenizer's file."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
