@@ -100,14 +100,13 @@ class Adam:
     """The Adam optimiser (Kingma and Ba, 2015), which changes ``weights`` in place."""
 
     weights: Weights
-    rate: float
     _steps: int = 0
     _moments: dict[str, tuple[np.ndarray, np.ndarray]] = field(default_factory=dict)
 
-    def step(self, gradients: Weights) -> None:
+    def step(self, gradients: Weights, rate: float) -> None:
         """Move each weight that has a gradient."""
         self._steps += 1
-        rate = self.rate * (1 - 0.999**self._steps) ** 0.5 / (1 - 0.9**self._steps)
+        rate *= (1 - 0.999**self._steps) ** 0.5 / (1 - 0.9**self._steps)
         for name, gradient in gradients.items():
             mean, square = self._moments.get(name, (0, 0))
             mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient**2

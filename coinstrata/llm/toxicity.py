@@ -33,15 +33,17 @@ _SUFFIXES = (3, 5)
 _EMBEDDING_SIZE = 6
 _UNITS = 12
 _FREQUENT_FEATURES = 4_096
-# A feature is telling if its counts are this much likelier, as a logarithm, than by chance.
-_LEAST_SURPRISE = 9.0
+# Between these log-likelihood ratios of its counts against chance, a feature becomes telling.
+_SURPRISE = (6.0, 14.0)
+# The share of harmless texts that is expected to be labelled toxic, and is not learned by heart.
+_FALSE_LABELS = 0.02
 
 _ROUNDS = 4
 _STEPS_PER_ROUND = 80
 _TRAINING_BATCH = 64
 _SCORING_BATCH = 256
-_LEARNING_RATE = 0.01
-_EMBEDDING_RATE = 0.3
+_LEARNING_RATE = 0.02
+_EMBEDDING_RATE = 0.1
 
 
 @dataclass(frozen=True)
@@ -130,59 +132,80 @@ class ToxicityModel:
 
 
 def _feature_evidence(windows: _Windows, labels: np.ndarray) -> pd.Series:
-    """The frequent and the telling features, with how much the latter raise the odds of toxicity."""
+    """The frequent and the telling features, with how much the latter raise the odds of toxicity.
+
+    Whether a feature is telling is judged by texts. Its odds are those of a single word with it.
+    """
     distinct = len(windows.features)
     running = np.arange(len(labels)).repeat(windows.word_counts) * distinct + windows.words
     text, word = np.divmod(pd.unique(running), distinct)
+
+    def by_class(texts: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+        toxic, clean = (np.bincount(features, labels[texts] == label) for label in (1, 0))
+        return toxic, clean, (toxic.sum() + 1) / (len(features) + 2)
+
     tables = []
     for hashes in windows.features.T:
         codes, features = pd.factorize(hashes)
-        owner, feature = np.divmod(pd.unique(text * distinct + codes[word]), distinct)
-        toxic, clean = (np.bincount(feature, labels[owner] == label) for label in (1, 0))
-        usual = (toxic.sum() + 1) / (len(feature) + 2)
+        toxic, clean, usual = by_class(text, codes[word])
+        lift = np.log((toxic / usual + 2) / (clean / (1 - usual) + 2))
+        toxic, clean, usual = by_class(*np.divmod(pd.unique(text * distinct + codes[word]), distinct))
         share = (toxic + 0.1 * usual) / (toxic + clean + 0.1)
         surprise = toxic * np.log(share / usual) + clean * np.log((1 - share) / (1 - usual))
-        lift = np.log((toxic / usual + 2) / (clean / (1 - usual) + 2))
-        evidence = np.maximum(lift, 0) * (surprise > _LEAST_SURPRISE)
+        evidence = np.maximum(lift, 0) * np.interp(surprise, _SURPRISE, (0, 1))
         tables.append(pd.DataFrame({"texts": toxic + clean, "evidence": evidence}, features))
     table = pd.concat(tables).sort_values("texts", ascending=False, kind="stable")
     wanted = (np.arange(len(table)) < _FREQUENT_FEATURES) | (table["evidence"] > 0)
     return table["evidence"][wanted & ~table.index.duplicated()]
 
 
-def train(texts: pa.Array, labels: np.ndarray, seed: int = 0) -> ToxicityModel:
-    """Fit a model to texts that are in memory.
+def _initial_model(
+    windows: _Windows, labels: np.ndarray, random: np.random.Generator
+) -> ToxicityModel:
+    """A model that gives every text the share of toxic labels.
 
     An insult is one word in dozens, so gradients alone would take long to find it. The first
     coordinate of each embedding therefore starts from the feature's counts in the two classes.
     """
-    random, windows = np.random.default_rng(seed), _Windows.of(texts)
     evidence = _feature_evidence(windows, labels)
     embeddings = random.normal(0, 0.01, (len(evidence) + 1, _EMBEDDING_SIZE)).astype(np.float32)
     embeddings[:-1, 0], embeddings[-1] = (evidence / 4) ** 2, 0
     weights = initial_weights(2 * _EMBEDDING_SIZE, _UNITS, random)
-    model = ToxicityModel(evidence.index, embeddings, weights)
-    targets = labels[windows.word_counts > 0].astype(np.float32)
     weights["output"][:] = 0
-    weights["output_bias"][:] = np.log((targets.sum() + 0.5) / ((1 - targets).sum() + 1))
-    if not len(targets):
+    weights["output_bias"][:] = np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 1))
+    return ToxicityModel(evidence.index, embeddings, weights)
+
+
+def _loss_slopes(logits: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """The gradient of the mean log loss, given that some harmless texts are labelled toxic."""
+    chances = sigmoid(logits)
+    truly_toxic = labels * chances / (chances + _FALSE_LABELS * (1 - chances))
+    return (chances - truly_toxic) / len(labels)
+
+
+def train(texts: pa.Array, labels: np.ndarray, seed: int = 0) -> ToxicityModel:
+    """Fit a model to texts that are in memory."""
+    random, windows = np.random.default_rng(seed), _Windows.of(texts)
+    model = _initial_model(windows, labels, random)
+    labels = labels[windows.word_counts > 0].astype(np.float32)
+    if not len(labels):
         return model
 
-    rows, optimiser = model.rows_of(windows), Adam(weights, _LEARNING_RATE)
-    suspicion = np.append(0, embeddings[rows, 0].max(axis=1)[windows.words].cumsum(dtype=float))
-    worst = windows.worst(suspicion[windows.starts + windows.lengths] - suspicion[windows.starts])
-    for step in range(_ROUNDS * _STEPS_PER_ROUND):
+    rows, optimiser = model.rows_of(windows), Adam(model.weights)
+    evidence = np.append(0, model.embeddings[rows, 0].sum(axis=1)[windows.words]).cumsum()
+    worst = windows.worst(evidence[windows.starts + windows.lengths] - evidence[windows.starts])
+    for step, pace in enumerate(np.linspace(1, 0.1, _ROUNDS * _STEPS_PER_ROUND).tolist()):
         if step and step % _STEPS_PER_ROUND == 0:
             worst = windows.worst(model.window_logits(windows))
-        batch = random.integers(len(targets), size=_TRAINING_BATCH)
+        batch = random.integers(len(labels), size=_TRAINING_BATCH)
         words, present = windows.grid(worst[batch])
-        forward = Pass(weights, model.embed(rows[words]).mT, present, training=True)
-        of_weights, of_inputs = forward.gradients((sigmoid(forward.logits) - targets[batch]) / len(batch))
-        optimiser.step(of_weights)
-        of_word, of_grams = np.split(of_inputs.mT, 2, axis=-1)
-        of_rows = np.stack([of_word, *[of_grams] * (rows.shape[1] - 1)], axis=2)
-        known = rows[words] >= 0
-        np.subtract.at(embeddings, rows[words][known], _EMBEDDING_RATE * of_rows[known])
+        used = rows[words]
+        forward = Pass(model.weights, model.embed(used).mT, present, training=True)
+        of_weights, of_inputs = forward.gradients(_loss_slopes(forward.logits, labels[batch]))
+        optimiser.step(of_weights, pace * _LEARNING_RATE)
+        of_word, of_grams = np.split(pace * _EMBEDDING_RATE * of_inputs.mT, 2, axis=-1)
+        changes = np.stack([of_word, *[of_grams] * (rows.shape[1] - 1)], axis=2)
+        np.subtract.at(model.embeddings, used[used >= 0], changes[used >= 0])
     return model
 
 
