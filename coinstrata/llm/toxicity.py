@@ -12,6 +12,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -209,6 +210,21 @@ def train(texts: pa.Array, labels: np.ndarray, seed: int = 0) -> ToxicityModel:
     return model
 
 
+def training_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
+    """Whole labelled texts, drawn at random: of each class at most so many rows and bytes."""
+    usable, size = labelled.usable_labels(docs, labels), F.octet_length("text")
+    clean, toxic = (labelled.draw(usable.where(F.col("label") == n), max_rows) for n in (0, 1))
+    drawn = labelled.with_texts(clean.union(toxic), docs).where(size <= max_bytes)
+    so_far = F.sum(size).over(Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id"))
+    return drawn.withColumn("so_far", so_far).where(F.col("so_far") <= max_bytes).drop("so_far")
+
+
+def _trained(sample: pa.Table) -> pa.Table:
+    sample = sample.sort_by("doc_id")
+    model = train(contiguous(sample["text"]), sample["label"].to_numpy())
+    return pa.table({"model": [cloudpickle.dumps(model)]})
+
+
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
@@ -217,18 +233,15 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from a random sample of the documents that have a ``label`` in ``labels``, 1 = toxic.
 
-    The sample is fitted on the driver. Of each class it holds at most ``max_rows_per_class`` whole
-    texts, and no more than add up to ``max_bytes_per_class``. Labels with a null id, or other than
-    0 and 1, are ignored; of conflicting labels 1 wins. Without labels no text is predicted toxic.
+    Of each class the sample holds at most ``max_rows_per_class`` whole texts, and no more than add
+    up to ``max_bytes_per_class``. A task fits it, so only the model reaches the driver. Labels with
+    a null id, or other than 0 and 1, are ignored; of conflicting labels 1 wins. Without labels no
+    text is predicted toxic.
     """
-    usable = labelled.usable_labels(docs, labels)
-    clean, toxic = (labelled.draw(usable.where(F.col("label") == n), max_rows_per_class) for n in (0, 1))
-    size = F.octet_length("text")
-    drawn = labelled.with_texts(clean.union(toxic), docs).where(size <= max_bytes_per_class)
-    so_far = F.sum(size).over(Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    fitting = drawn.withColumn("so_far", so_far).where(F.col("so_far") <= max_bytes_per_class)
-    table = fitting.toArrow().sort_by("doc_id")
-    return train(contiguous(table["text"]), table["label"].to_numpy())
+    sample = training_sample(docs, labels, max_rows_per_class, max_bytes_per_class)
+    if fitted := sample.groupBy().applyInArrow(_trained, "model binary").collect():
+        return cloudpickle.loads(fitted[0].model)
+    return train(pa.array([], pa.string()), np.zeros(0))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -48,11 +48,11 @@ def test_an_unseen_inflection_is_caught_anywhere_in_a_long_text():
     assert scores[0] < 0.5 and scores[1] == scores[2] == 0 and scores[3:].min() > 0.5
 
 
-def test_the_toxicity_sample_keeps_its_bounds(spark, monkeypatch):
-    monkeypatch.setattr(toxicity, "train", lambda texts, labels: sorted(labels))
+def test_the_toxicity_sample_keeps_its_bounds(spark):
     docs = documents(spark, [(n, "x" * (100 if n % 2 else 10)) for n in range(100)])
     labels = labels_of(spark, [(n, n % 2) for n in range(200)])
-    assert fit_toxicity(docs, labels, 5, 300) == [0] * 5 + [1] * 3
+    sample = toxicity.training_sample(docs, labels, 5, 300).collect()
+    assert sorted(row.label for row in sample) == [0] * 5 + [1] * 3
 
 
 def test_boosting_learns_an_interaction():
