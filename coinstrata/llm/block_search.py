@@ -56,7 +56,7 @@ class BlockIndex:
         waiting, visited = np.argsort(-bounds), 0
         ids, scores = self.ids[0, :0], query[:0]
         while len(waiting):
-            # Blocks are taken in doubling numbers, as one call per block would cost more than it saves.
+            # Blocks go in doubling numbers, as a call per block would cost more than it saves.
             blocks, waiting = np.split(waiting, [visited + 1])
             visited += len(blocks)
             new_ids, new_scores = self.ids[blocks], np.tensordot(self.forward[blocks], query, 1)
@@ -119,7 +119,7 @@ def top_k(
     meets each shard in a task of bounded size. Ties go to the smaller id. Rows with the query's id
     are no candidates; other repeated rows each count. Of queries with one id the greatest vector is
     used. Shorter vectors are padded with zeros, and a score beyond 64 bits is returned as the
-    nearest that fits. With fewer than ``k`` candidates all are returned, so an empty table gives none.
+    nearest that fits. Of fewer than ``k`` candidates all are returned; an empty table gives none.
     """
     queries = queries.groupBy("vec_id").agg(F.max("vector").alias("vector"))
     shards = vectors.count() // vectors_per_shard + 1
@@ -142,7 +142,8 @@ def top_k(
     indexed = candidates.select(all_of(query_blocks), one_of(shards), *columns[2:]).toDF(*columns)
     tiles = asking.groupBy(*tile).cogroup(indexed.groupBy(*tile))
     found = tiles.applyInArrow(
-        lambda asked, shard: _search_shard(asked, shard, k), "query_id long, vec_id long, score long"
+        lambda asked, shard: _search_shard(asked, shard, k),
+        "query_id long, vec_id long, score long",
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)

@@ -45,7 +45,7 @@ def _ranked(rows: DataFrame, distinct: DataFrame, store: Store) -> DataFrame:
 
 
 def _prefix_doubling(lines: DataFrame, depth: int, store: Store) -> list[DataFrame]:
-    """Level ``k`` ranks the suffixes by their first ``2**k`` lines, of which they have ``reach``."""
+    """Level ``k`` ranks suffixes by their first ``2**k`` lines, of which they have ``reach``."""
     repeated = lines.dropna(subset="digest").groupBy("digest").count().where("count > 1")
     levels = [_ranked(lines.withColumn("reach", F.lit(1)), repeated.select("digest"), store)]
     while (width := 2 ** (len(levels) - 1)) < depth:

@@ -95,7 +95,8 @@ def optimise_configurations(
             direction = inverse[:, used] @ entering[used]
             rows = np.flatnonzero(direction > _TOLERANCE)
             leaving = rows[(amounts[rows] / direction[rows]).argmin()]
-            row, amount = inverse[leaving] / direction[leaving], amounts[leaving] / direction[leaving]
+            row = inverse[leaving] / direction[leaving]
+            amount = amounts[leaving] / direction[leaving]
             changed = np.flatnonzero(np.abs(direction) > _TOLERANCE**2)
             inverse[changed] -= np.outer(direction[changed], row)
             amounts -= direction * amount
@@ -120,7 +121,8 @@ def _pack_large(histogram: Mapping[int, int], capacity: int, groups: int) -> Ite
         times = configuration.astype(int)
         count = max(min(int(amount + 1e-6), int((left[times > 0] // times[times > 0]).min())), 0)
         left = left - count * times
-        yield from _substitute([_draw(stocks[size], count) for size in sizes.repeat(times)], capacity)
+        slots = [_draw(stocks[size], count) for size in sizes.repeat(times)]
+        yield from _substitute(slots, capacity)
 
 
 def best_fit(packed: list[Bins], histogram: Mapping[int, int], capacity: int) -> list[Bins]:

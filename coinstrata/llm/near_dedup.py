@@ -66,7 +66,8 @@ class Similarity:
         available = np.repeat(counts, shingles)
         values = np.zeros(len(first), np.uint64)
         for place in range(self.words):
-            values = scramble(values + hashes.take(first + place, mode="clip") * (place < available))
+            word = hashes.take(first + place, mode="clip") * (place < available)
+            values = scramble(values + word)
 
         values = values.view(np.int64)
         ordered = [np.sort(values[start:end]) for start, end in pairwise(offsets_of(shingles))]
@@ -87,13 +88,15 @@ class Similarity:
 def _with_both(pairs: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
     """Add ``column`` of each end as ``of_a`` and ``of_b``. End ``b`` may be hot, so it is last."""
     for end in "ab":
-        pairs = lookup_join(pairs, nodes.select("node", column).toDF(end, f"of_{end}"), [end], "inner")
+        of_end = nodes.select("node", column).toDF(end, f"of_{end}")
+        pairs = lookup_join(pairs, of_end, [end], "inner")
     return pairs
 
 
 def _labelled(rows: DataFrame, labels: DataFrame) -> DataFrame:
     """Add the ``component`` of each row's node; a node without links is its own."""
-    return rows.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    own_or_shared = F.coalesce("component", "node")
+    return rows.join(labels, "node", "left").withColumn("component", own_or_shared)
 
 
 @dataclass(frozen=True)
@@ -155,7 +158,10 @@ class _LinkSearch:
         sets share, each has at least their overlap still ``ahead``.
         """
         postings = sets.select(
-            "node", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("value")
+            "node",
+            "component",
+            F.size("shingles").alias("size"),
+            F.explode("shingles").alias("value"),
         )
         shares = postings.groupBy("value", "component").agg(
             F.count("*").alias("share"), F.min("size").alias("size")
@@ -193,7 +199,7 @@ class _LinkSearch:
         left = outsiders.select("value", one_of(rows), all_of(columns), member)
         right = prefixes.select("value", all_of(rows), one_of(columns), member)
         tile = ["value", "row", "column"]
-        possible = self.rule.reached(F.least("a.ahead", "b.ahead"), F.col("a.size") + F.col("b.size"))
+        possible = self.rule.reached(F.least("a.ahead", "b.ahead"), F.expr("a.size + b.size"))
         return (
             left.toDF(*tile, "a")
             .join(right.toDF(*tile, "b"), tile)
@@ -211,7 +217,7 @@ class _LinkSearch:
         labels = connected_components(self.confirmed(self.central_pairs(postings), suspects, sets))
 
         postings = _labelled(postings, labels)
-        mixed = postings.groupBy("value").agg((F.min("component") < F.max("component")).alias("mixed"))
+        mixed = postings.groupBy("value").agg(F.expr("min(component) < max(component) AS mixed"))
         across = lookup_join(postings, mixed.where("mixed"), ["value"], "left_semi")
         unsettled = _labelled(sets.join(self.overlapping(across), "node", "left_semi"), labels)
         further = self.confirmed(self.remaining_pairs(self.prefixes(unsettled)), suspects, sets)

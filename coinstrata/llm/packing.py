@@ -67,12 +67,15 @@ def cut_pieces(
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     texts = docs.select("doc_id", text_or_empty().alias("text"))
-    return texts.mapInArrow(cut, f"doc_id {id_type}, piece int, start long, length long, ids binary")
+    schema = f"doc_id {id_type}, piece int, start long, length long, ids binary"
+    return texts.mapInArrow(cut, schema)
 
 
 def _slots(plan: list[Bins]) -> Iterator[tuple[int, ...]]:
-    """Rows of ``_SLOTS``: the pieces of a length, from position ``first`` to ``last``, lie ``times``
-    in a row at ``offset`` of each sequence from ``sequence`` on.
+    """Where the pieces go, as rows of ``_SLOTS``.
+
+    The pieces of a length, from position ``first`` to ``last``, lie ``times`` in a row at
+    ``offset`` of each sequence from ``sequence`` on.
     """
     placed, sequence = Counter(), 0
     for bins in plan:

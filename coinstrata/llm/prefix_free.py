@@ -38,7 +38,7 @@ def rolling_hashes(data: np.ndarray) -> np.ndarray:
 def suffix_ranks(keys: np.ndarray, ends: np.ndarray, width: int) -> np.ndarray:
     """Rank all suffixes of several strings by prefix doubling; equal suffixes share a rank.
 
-    ``keys[i]`` orders the first ``width`` symbols of suffix ``i``, which ends at ``ends[i]``. A rank
+    ``keys[i]`` orders the first ``width`` symbols of suffix ``i``, ending at ``ends[i]``. A rank
     is a place in the suffix array. Each step sorts only the suffixes that are still tied.
     """
     ranks = np.empty(len(keys), np.int64)

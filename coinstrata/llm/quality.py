@@ -13,9 +13,7 @@ from coinstrata.llm.text_arrays import Words, run_starts, scramble
 MAX_TRAINING_ROWS = 30_000
 
 
-def _per_text(
-    values: np.ndarray, bounds: np.ndarray, combine: np.ufunc = np.add
-) -> np.ndarray:
+def _per_text(values: np.ndarray, bounds: np.ndarray, combine: np.ufunc = np.add) -> np.ndarray:
     """Combine the values between each two bounds; 0 where there are none."""
     combined = combine.reduceat(np.append(values, False), bounds[:-1], dtype=np.int64)
     return np.where(np.diff(bounds) > 0, combined, 0)
@@ -31,7 +29,8 @@ def _repetition(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.
     text = np.repeat(np.arange(len(counts), dtype=np.uint64), counts)
     first = run_starts(np.sort(text << 40 | hashes >> 24))
     runs = np.flatnonzero(first)
-    commonest = _per_text(np.diff(runs, append=len(first)), np.searchsorted(runs, bounds), np.maximum)
+    sizes = np.diff(runs, append=len(first))
+    commonest = _per_text(sizes, np.searchsorted(runs, bounds), np.maximum)
     return _mean(~first, bounds), commonest / np.maximum(counts, 1)
 
 
@@ -95,7 +94,8 @@ def fit_quality(
     Tasks compute the statistics, and only these reach the driver. Labels with a null id, or other
     than 0 and 1, are ignored; of conflicting labels 1 wins. Without labels every score is one half.
     """
-    sample = labelled.with_texts(labelled.draw(labelled.usable_labels(docs, labels), max_rows), docs)
+    drawn = labelled.draw(labelled.usable_labels(docs, labels), max_rows)
+    sample = labelled.with_texts(drawn, docs)
     figures = over_texts(lambda: _lists, "array<double>").alias("figures")
     table = sample.select("doc_id", "label", figures).toArrow().sort_by("doc_id")
     width = len(statistics(pa.array([""])))

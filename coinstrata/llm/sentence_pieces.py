@@ -95,7 +95,7 @@ class PieceEncoder:
         if len(known) > CACHED_WORDS:
             known.clear()
         words = words.to_numpy(zero_copy_only=False).tolist()
-        packed = [known.get(word) or known.setdefault(word, self._packed_ids(word)) for word in words]
+        packed = [known.get(one) or known.setdefault(one, self._packed_ids(one)) for one in words]
         return pa.array(packed, pa.large_binary())
 
     def _survive_merging(self, left: str, right: str) -> bool:

@@ -75,7 +75,8 @@ class _Windows:
         grams = [first_bytes(eight[first], np.minimum(size, n)) for n in _PREFIXES]
         tails = [np.minimum(size, n) for n in _SUFFIXES]
         grams += [first_bytes(eight[first + size - tail], tail) for tail in tails]
-        features = np.stack([hashes, *(scramble(gram) + kind for kind, gram in enumerate(grams))], 1)
+        gram_hashes = [scramble(gram) + kind for kind, gram in enumerate(grams)]
+        features = np.stack([hashes, *gram_hashes], axis=1)
 
         counts = found.counts()
         last_start = np.maximum(counts - WINDOW_WORDS, 0)
@@ -89,17 +90,19 @@ class _Windows:
         """The words of the chosen windows as (step, window), -1 for padding, and which are real."""
         steps = np.arange(WINDOW_WORDS)[:, None]
         present = steps < self.lengths[chosen]
-        return np.where(present, self.words.take(self.starts[chosen] + steps, mode="clip"), -1), present
+        words = self.words.take(self.starts[chosen] + steps, mode="clip")
+        return np.where(present, words, -1), present
 
     def worst(self, scores: np.ndarray) -> np.ndarray:
         """The window with the highest score, for each text that has words."""
         counts = np.diff(self.bounds)
-        return np.lexsort((scores, np.arange(len(counts)).repeat(counts)))[self.bounds[1:][counts > 0] - 1]
+        ascending = np.lexsort((scores, np.arange(len(counts)).repeat(counts)))
+        return ascending[self.bounds[1:][counts > 0] - 1]
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The known features, their embeddings and the network. The last embedding is for all others."""
+    """The known features, their embeddings and the network. The last embedding is for the rest."""
 
     vocabulary: pd.Index
     embeddings: np.ndarray
@@ -150,7 +153,8 @@ def _feature_evidence(windows: _Windows, labels: np.ndarray) -> pd.Series:
         codes, features = pd.factorize(hashes)
         toxic, clean, usual = by_class(text, codes[word])
         lift = np.log((toxic / usual + 2) / (clean / (1 - usual) + 2))
-        toxic, clean, usual = by_class(*np.divmod(pd.unique(text * distinct + codes[word]), distinct))
+        once_per_text = pd.unique(text * distinct + codes[word])
+        toxic, clean, usual = by_class(*np.divmod(once_per_text, distinct))
         share = (toxic + 0.1 * usual) / (toxic + clean + 0.1)
         surprise = toxic * np.log(share / usual) + clean * np.log((1 - share) / (1 - usual))
         evidence = np.maximum(lift, 0) * np.interp(surprise, _SURPRISE, (0, 1))

@@ -46,7 +46,7 @@ class _Merger:
     def __init__(self, model: dict) -> None:
         vocabulary, suffix = model["vocab"], model["end_of_word_suffix"]
         merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
-        self._pairs = pd.Index([vocabulary[left] << 32 | vocabulary[right] for left, right in merges])
+        self._pairs = pd.Index([vocabulary[one] << 32 | vocabulary[two] for one, two in merges])
         self._merged = np.array([vocabulary[left + right] for left, right in merges], np.int32)
         self._inner, self._final = (
             np.array([vocabulary[symbol + end] for symbol in _byte_symbols()], np.int32)
@@ -84,7 +84,7 @@ class TextTokenizer:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._packed_ids = lru_cache(CACHED_WORDS)(lambda word: array("i", self._ids(word)).tobytes())
+        self._packed_ids = lru_cache(CACHED_WORDS)(lambda word: bytes(array("i", self._ids(word))))
         self._added = [token["content"].encode() for token in settings["added_tokens"]]
         by_words = (
             (settings["normalizer"] or {}).get("normalizers") == _NORMALIZERS

@@ -28,7 +28,8 @@ def test_many_ties_across_shards_and_query_blocks(spark):
 
 def test_clustered_vectors_leave_most_blocks_unread():
     random = np.random.default_rng(1)
-    matrix = random.integers(-500, 500, (20, 16)).repeat(400, 0) + random.integers(-9, 9, (8_000, 16))
+    centres = random.integers(-500, 500, (20, 16))
+    matrix = centres.repeat(400, axis=0) + random.integers(-9, 9, (8_000, 16))
     ids, scores, visited = BlockIndex.build(np.arange(8_000), matrix).search(matrix[0], 0, 10)
     assert scores.tolist() == sorted(matrix[1:] @ matrix[0], reverse=True)[:10]
     assert 0 not in ids and visited < 0.15 * 500
@@ -36,7 +37,7 @@ def test_clustered_vectors_leave_most_blocks_unread():
 
 def test_unusable_repeated_ragged_and_huge_vectors(spark):
     unusable = [None, [None, 1.0], [float("nan"), 1.0], [float("-inf"), 1.0]]
-    rows = [(0, [1.0, -0.0001]), (0, [1.0, -0.0001]), (1, [0.5]), (1, [0.5]), (2, []), (None, [9.0])]
+    rows = [(0, [1.0, -0.0001]), (1, [0.5])] * 2 + [(2, []), (None, [9.0])]
     rows += [(3, [2.0**40, 1 / 1_024, 5.0]), (4, [-1e30, 0.0]), *enumerate(unusable, 5)]
     vectors = vectors_of(spark, rows)
     assert sorted(top_k(vectors.where("vec_id IN (0, 5)"), vectors).collect()) == [

@@ -36,7 +36,7 @@ def test_content_is_escaped_only_as_far_as_it_conflicts(spark):
 )
 def test_hostile_roles_and_texts_survive_the_round_trip(spark, template):
     generator = random.Random(1)
-    bits = [*template.markers, "&", "&#38;", "&#60;", "&#91;", "#60;", "[", "INST]", "</", "\n", "🙂"]
+    bits = [*template.markers, "&#38;", "&#60;", "&#91;", "#60;", "INST]", "</", *"&[\n🙂"]
     roles = ["user", "assistant", "system", "tool", "[/ROLE]", "&#91;"]
     rows = [
         (n // 5, n % 5, generator.choice(roles), "".join(generator.choices(bits, k=n % 7)))

@@ -23,7 +23,7 @@ def labels_of(spark, rows):
 
 def test_backpropagation_equals_finite_differences():
     generator = np.random.default_rng(0)
-    weights = {name: value.astype(float) for name, value in initial_weights(3, 2, generator).items()}
+    weights = {name: w.astype(float) for name, w in initial_weights(3, 2, generator).items()}
     inputs, present = generator.normal(size=(5, 3, 4)), np.arange(5)[:, None] < [5, 1, 3, 5]
     mix = generator.normal(size=4)
     of_weights, of_inputs = Pass(weights, inputs, present, training=True).gradients(mix)
@@ -78,15 +78,19 @@ def test_statistics_belong_to_one_text_each():
 def test_odd_rows_and_labels_get_a_score(spark, fit, score):
     rows = [*enumerate(ODD_TEXTS), (None, "twin"), (None, "twin")]
     docs = with_clashes(documents(spark, [*rows, (4, prose(random.Random(3), 300_000))]))
-    labels = labels_of(spark, [(0, 0), (4, 1), (4, 0), (5, None), (6, 0), (7, 9), (None, 1), (99, 1)])
+    unusable = [(5, None), (7, 9), (None, 1), (99, 1)]
+    labels = labels_of(spark, [(0, 0), (4, 1), (4, 0), (6, 0), *unusable])
     scored = score(docs, fit(docs, labels)).collect()
 
     assert len(scored) == len(rows) + 1 and {row.label for row in scored} == {"extra"}
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in scored)
-    assert scored[0].score == scored[1].score and scored[-3].score == pytest.approx(scored[-2].score)
+    assert scored[0].score == scored[1].score
+    assert scored[-3].score == pytest.approx(scored[-2].score)
 
 
-@pytest.mark.parametrize(("fit", "score", "unlearned"), [(*CLASSIFIERS[0], 0), (*CLASSIFIERS[1], 1)])
+@pytest.mark.parametrize(
+    ("fit", "score", "unlearned"), [(*CLASSIFIERS[0], 0), (*CLASSIFIERS[1], 1)]
+)
 def test_without_labels_no_text_is_rejected(spark, fit, score, unlearned):
     model = fit(documents(spark, []), labels_of(spark, []))
     assert score(documents(spark, []), model).collect() == []

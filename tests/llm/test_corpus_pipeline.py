@@ -19,9 +19,11 @@ def corpus(spark, tmp_path_factory):
     texts |= {304: f"{prose(generator, 90)}:{passage}", 305: passage}
     texts |= {306: prose(generator, 40_000), None: prose(generator, 50)}
     docs = with_clashes(documents(spark, [*texts.items(), (102, texts[102])]))
-    docs.selectExpr("*", "BIGINT(length(text)) n_chars").write.parquet(f"{folder}/documents.parquet")
+    docs = docs.selectExpr("*", "BIGINT(length(text)) AS n_chars")
+    docs.write.parquet(f"{folder}/documents.parquet")
     labels = [(n, int(n < 60)) for n in range(260) if n % 7]
-    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
+    labels = spark.createDataFrame(labels, "doc_id long, toxic int")
+    labels.write.parquet(f"{folder}/labels.parquet")
     return str(folder), texts
 
 
