@@ -36,6 +36,11 @@ def from_padded(padded: np.ndarray, filled: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, pa.array(padded[filled], from_pandas=True))
 
 
+def from_matrix(matrix: np.ndarray) -> pa.Array:
+    """The rows of a matrix as lists."""
+    return from_padded(matrix, np.ones(matrix.shape, bool))
+
+
 def merge_roots(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Join the sets of ``left[i]`` and ``right[i]``; ``roots`` names each item's set."""
     roots = roots.copy()

@@ -4,14 +4,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coinstrata.functions.arrays import from_padded, to_matrix, to_padded
+from coinstrata.functions.arrays import from_matrix, to_padded
 from coinstrata.operators.components import with_components
-from coinstrata.operators.similarity import nearest_neighbours, similarity_links
+from coinstrata.operators.neighbours import nearest_neighbours
+from coinstrata.operators.similarity import principal_axes, similarity_links
 from coinstrata.session import checkpoint
 from coinstrata.sources.table import distinct_dates
 
@@ -49,8 +48,7 @@ def change_profiles(history: DataFrame) -> DataFrame:
             # Scaling by the largest value first keeps the squares from overflowing.
             vectors /= np.abs(vectors).max(axis=1, keepdims=True)
             vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-            unit = from_padded(vectors, np.ones(vectors.shape, bool))
-            yield batch.select(["id", "day_count"]).append_column("vector", unit)
+            yield batch.select(["id", "day_count"]).append_column("vector", from_matrix(vectors))
 
     sparse = coins.select("id", "day_count", "reports.day", "reports.pct")
     return checkpoint(sparse.mapInArrow(densify, "id string, day_count long, vector array<double>"))
@@ -82,34 +80,11 @@ def similar_coins(history: DataFrame, count: int = NEIGHBOURS) -> DataFrame:
     )
 
 
-def _partial_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A task's dates-by-dates matrix of products, with the sum of its vectors as a last row."""
-    matrices = (to_matrix(batch["vector"]) for batch in batches)
-    moments = sum(np.vstack([vectors.T @ vectors, vectors.sum(axis=0)]) for vectors in matrices)
-    if np.ndim(moments):
-        rows = from_padded(moments, np.ones(moments.shape, bool))
-        yield pa.record_batch({"index": np.arange(len(moments)), "row": rows})
-
-
-def _market_factor(profiles: DataFrame) -> list[float]:
-    """The leading singular vector of all profiles, pointing the way that most of them do.
-
-    One pass sums the matrix of products. Its size depends on the dates, not on the coins.
-    """
-    total = vector_to_array(Summarizer.sum(array_to_vector("row")))
-    parts = profiles.select("vector").mapInArrow(_partial_moments, "index long, row array<double>")
-    summed = parts.groupBy("index").agg(total.alias("row")).toArrow().sort_by("index")
-    if not len(summed):
-        return [0.0]
-    moments = to_matrix(summed["row"])
-    factor = np.linalg.eigh(moments[:-1]).eigenvectors[:, -1]
-    return (factor if moments[-1] @ factor >= 0 else -factor).tolist()
-
-
 def factor_loadings(history: DataFrame) -> DataFrame:
     """Each coin's cosine with the market factor, and the share of its movement that explains."""
     profiles = change_profiles(history)
-    products = F.zip_with("vector", F.lit(np.array(_market_factor(profiles))), lambda a, b: a * b)
+    market_factor = principal_axes(profiles)[0][:1].sum(axis=0)
+    products = F.zip_with("vector", F.lit(market_factor), lambda a, b: a * b)
     cosine = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
     loading = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), cosine))
     return profiles.select(

@@ -24,7 +24,8 @@ def _simplified(links: DataFrame) -> DataFrame:
 def _representatives(links: DataFrame, step: int) -> DataFrame:
     """For each linked ``node``, the node ``into`` which it merges in this step."""
     arcs = links.toDF("node", "neighbour").union(links.select("b", "a"))
-    ends = [F.struct(F.xxhash64(end, F.lit(step)), F.col(end).alias("into")) for end in arcs.columns]
+    seed = F.lit(step)
+    ends = [F.struct(F.xxhash64(end, seed), F.col(end).alias("into")) for end in arcs.columns]
     offers = arcs.groupBy("neighbour").agg(F.min(F.least(*ends)).alias("offer"))
     heard = lookup_join(arcs, offers, ["neighbour"], "inner")
     return checkpoint(heard.groupBy("node").agg(F.min("offer")["into"].alias("into")))

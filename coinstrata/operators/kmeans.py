@@ -1,8 +1,9 @@
 """Repeatable k-means.
 
 Spark's own k-means seeds itself per partition, so its clusters change when the same rows are laid
-out differently. Here the seeds come from a sample chosen by hash, and Lloyd's iterations over all
-rows are plain aggregates, which makes the result depend on the rows alone.
+out differently. Here any row can become a seed, by k-means|| (Bahmani and others, 2012) with draws
+that are hashes of its id, and Lloyd's iterations over all rows are plain aggregates. That makes the
+result depend on the rows alone.
 """
 
 from collections.abc import Sequence
@@ -14,10 +15,10 @@ from pyspark.sql import functions as F
 
 from coinstrata.functions.arrays import to_matrix
 
-SEED_SAMPLE_SIZE = 4_096
-SEED_RESTARTS = 8
+SEED_PASSES = 3
+SEED_RESTARTS = 16
 SEED_ITERATIONS = 30
-MAX_ITERATIONS = 100
+MAX_ITERATIONS = 300
 
 # Clusters are settled when at most this share of the rows is nearer to another cluster's mean.
 SETTLED_SHARE = 0.01
@@ -26,33 +27,28 @@ SETTLED_SHARE = 0.01
 SAME_POINT = 1e-9
 
 
-def hash_sample(rows: DataFrame, id_column: str, row_count: int, size: int) -> pa.Table:
-    """The at most ``size`` rows whose ids hash lowest, out of ``row_count``."""
-    hashed = F.xxhash64(id_column)
-    # Leaving about twice the wanted rows keeps the final sort small for any number of partitions.
-    cutoff = (2 * size / max(row_count, 1) - 0.5) * 2.0**64
-    return rows.where(hashed <= cutoff).orderBy(hashed, id_column).limit(size).toArrow()
-
-
-def _spread_seeds(points: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
+def _spread_seeds(
+    points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
+) -> np.ndarray:
     """Up to ``k`` distinct points, each likelier the farther it is from the others (k-means++)."""
-    seeds = [points[random.integers(len(points))]]
-    distances = ((points - seeds[0]) ** 2).sum(axis=1)
-    while len(seeds) < k and distances.sum() > 0:
-        seeds.append(points[random.choice(len(points), p=distances / distances.sum())])
+    seeds, distances, odds = [], np.inf, weights
+    while len(seeds) < k and odds.sum() > 0:
+        seeds.append(points[random.choice(len(points), p=odds / odds.sum())])
         distances = np.minimum(distances, ((points - seeds[-1]) ** 2).sum(axis=1))
+        odds = weights * distances
     return np.array(seeds)
 
 
-def seed_centres(sample: np.ndarray, k: int, restarts: int = 1) -> np.ndarray:
-    """Up to ``k`` centres that fit a small sample: the best of several tries."""
+def fit_centres(points: np.ndarray, weights: np.ndarray, k: int, restarts: int = 1) -> np.ndarray:
+    """Up to ``k`` centres that fit a few weighted points in memory: the best of several tries."""
 
     def fit(seed: int) -> tuple[float, np.ndarray]:
-        centres = _spread_seeds(sample, k, np.random.default_rng(seed))
+        centres = _spread_seeds(points, weights, k, np.random.default_rng(seed))
         for _ in range(SEED_ITERATIONS):
-            nearest = ((centres**2).sum(axis=1) - 2 * sample @ centres.T).argmin(axis=1)
-            cost = ((sample - centres[nearest]) ** 2).sum()
-            means = np.array([sample[nearest == used].mean(axis=0) for used in np.unique(nearest)])
+            nearest = ((centres**2).sum(axis=1) - 2 * points @ centres.T).argmin(axis=1)
+            cost = weights @ ((points - centres[nearest]) ** 2).sum(axis=1)
+            shares = (nearest == np.unique(nearest)[:, None]) * weights
+            means = shares @ points / shares.sum(axis=1, keepdims=True)
             if np.array_equal(means, centres):
                 break
             centres = means
@@ -75,11 +71,35 @@ def _standard_point(rows: DataFrame, features: Sequence[str]) -> tuple[Column, i
 
 def _nearest(centres: np.ndarray) -> Column:
     """The squared ``distance`` and number, ``cluster``, of the centre nearest to ``_point``."""
-    candidates = []
-    for number, centre in enumerate(centres.tolist()):
-        squares = " + ".join(f"pow(_point[{axis}] - {at!r}D, 2)" for axis, at in enumerate(centre))
-        candidates.append(f"struct({squares} AS distance, {number} AS cluster)")
-    return F.expr(f"array_min(array({', '.join(candidates)}))")
+
+    @F.arrow_udf("distance double, cluster int")
+    def nearest(points: pa.Array) -> pa.Array:
+        distances = ((to_matrix(points)[:, None] - centres) ** 2).sum(axis=2)
+        found = [distances.min(axis=1), distances.argmin(axis=1).astype(np.int32)]
+        return pa.StructArray.from_arrays(found, ["distance", "cluster"])
+
+    return nearest("_point")
+
+
+def _seed_centres(points: DataFrame, id_column: str, width: int, k: int) -> np.ndarray:
+    """Centres fitted to candidates, each weighted by the rows that are nearest to it.
+
+    Each pass draws ``2 * k`` candidates, with chances in proportion to their squared distance from
+    those so far. So a single far outlier is drawn, however many rows there are.
+    """
+    candidates = np.zeros((1, width))
+    for number in range(SEED_PASSES):
+        uniform = (F.shiftrightunsigned(F.xxhash64(id_column, F.lit(number)), 12) + 0.5) / 2**52
+        priority = _nearest(candidates)["distance"] / F.log(uniform)
+        drawn = points.select(priority.alias("priority"), "_point").orderBy("priority", "_point")
+        candidates = np.vstack([candidates, *(row["_point"] for row in drawn.take(2 * k))])
+    served = points.groupBy(_nearest(candidates)["cluster"]).agg(F.count("*"), _mean_point(width))
+    _, weights, means = map(np.array, zip(*sorted(served.collect())))
+    return np.array(sorted(fit_centres(means, weights, k, SEED_RESTARTS).tolist()))
+
+
+def _mean_point(width: int) -> Column:
+    return F.array(*[F.avg(F.get("_point", axis)) for axis in range(width)])
 
 
 def _lloyd_step(
@@ -90,7 +110,7 @@ def _lloyd_step(
     moved = F.lit(True) if previous is None else cluster != _nearest(previous)["cluster"]
     assigned = points.select("_point", _nearest(centres).alias("now"))
     clusters = assigned.groupBy(cluster).agg(
-        F.array(*[F.avg(F.get("_point", axis)) for axis in range(centres.shape[1])]),
+        _mean_point(centres.shape[1]),
         F.count_if(moved),
         F.max(F.struct("now.distance", "_point")),
     )
@@ -111,7 +131,7 @@ def _settle(points: DataFrame, centres: np.ndarray, k: int, row_count: int) -> n
             return previous
         else:
             previous, centres = centres, means
-    return centres
+    raise RuntimeError(f"the clusters have not settled after {MAX_ITERATIONS} iterations")
 
 
 def assign_clusters(rows: DataFrame, id_column: str, features: Sequence[str], k: int) -> DataFrame:
@@ -123,7 +143,5 @@ def assign_clusters(rows: DataFrame, id_column: str, features: Sequence[str], k:
     if not row_count:
         return rows.withColumn("cluster", F.lit(0))
     points = rows.withColumn("_point", point)
-    sample = hash_sample(points.select(id_column, "_point"), id_column, row_count, SEED_SAMPLE_SIZE)
-    seeds = seed_centres(to_matrix(sample["_point"]), k, SEED_RESTARTS)
-    centres = _settle(points, np.array(sorted(seeds.tolist())), k, row_count)
+    centres = _settle(points, _seed_centres(points, id_column, len(features), k), k, row_count)
     return points.select(*rows.columns, _nearest(centres)["cluster"].alias("cluster"))

@@ -1,253 +1,160 @@
-"""Finding similar unit vectors without forming their pairs as rows.
+"""Finding all unit vectors that are at least so similar, without forming their pairs as rows.
 
-The sphere is divided into cells around learned centres. Every vector lives in the cell of its
-nearest centre and visits a few other cells. A task multiplies one block of a cell's visitors with
-one block of its residents, so a crowded cell becomes many tasks of bounded size, and each task
-emits no more than a few rows per vector.
+Two exact bounds spare nearly all cosines. Vectors whose angles to the principal axis differ by more
+than the threshold's angle cannot be similar, so they are sorted by that angle and only a band of
+pairs is looked at, each pair once. Inside the band, the leading principal coordinates and the
+length of the remainder bound a cosine from above at a fraction of its cost.
 
 Inputs have the columns ``id`` (text, unique) and ``vector`` (doubles, one length, norm 1).
 """
 
 import math
-from collections.abc import Callable, Iterator
-from functools import partial
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark import Accumulator
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coinstrata.functions.arrays import from_padded, merge_roots, to_matrix
-from coinstrata.operators.groups import top_per_group
+from coinstrata.functions.arrays import from_matrix, merge_roots, to_matrix
 from coinstrata.operators.joins import lookup_join
-from coinstrata.operators.kmeans import hash_sample, seed_centres
+from coinstrata.operators.ordering import rank_within_group
 from coinstrata.session import checkpoint
 
-# Cells per square root of the number of vectors. More cells mean fewer comparisons but more visits
-# to shuffle, and the exact search needs many more visits than the approximate one.
-EXACT_CELL_DENSITY = 1 / 16
-APPROXIMATE_CELL_DENSITY = 1 / 6
-MAX_CELLS = 1_024
-SAMPLE_PER_CELL = 32
-
-# The numbers in one block of vectors (16 MB), and in one slab of their products (32 MB).
+# The numbers in one block of vectors (16 MB), and in one slab of their products.
 BLOCK_VALUES = 2_000_000
 SLAB_VALUES = 4_000_000
+MIN_BLOCKS = 4
 
-# The search is tuned on this many vectors, against this many of their true neighbours each.
-TUNING_QUERIES = 400
-TUNING_NEIGHBOURS = 50
+# The leading coordinates leave the remainder this share of the threshold to contribute.
+REMAINDER_SHARE = 1 / 3
 
-# Given each vector's cosines to the centres, marks the cells that it must visit.
-VisitRule = Callable[[np.ndarray], np.ndarray]
-Comparison = Callable[[pa.Table, pa.Table], pa.Table]
+_PAIRS_PER_STEP = 8_192
+# More than the rounding errors of an angle, or of a bound in single precision.
+_SLACK = 1e-4
 
 
-def _learn_cells(vectors: DataFrame, count: int, density: float) -> tuple[np.ndarray, np.ndarray]:
-    """Unit centres fitted to a sample, and the sample's cosines to them."""
-    cells = min(math.ceil(density * math.sqrt(count)), MAX_CELLS)
-    sample = to_matrix(hash_sample(vectors, "id", count, cells * SAMPLE_PER_CELL)["vector"])
-    centres = seed_centres(sample, cells)
-    norms = np.linalg.norm(centres, axis=1, keepdims=True)
-    centres = np.where(norms > 1e-9, centres / np.maximum(norms, 1e-9), sample[0])
-    return centres, sample @ centres.T
+def _partial_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task's matrix of products of components, with the sum of its vectors as a last row."""
+    matrices = (to_matrix(batch["vector"]) for batch in batches)
+    moments = sum(np.vstack([vectors.T @ vectors, vectors.sum(axis=0)]) for vectors in matrices)
+    if np.ndim(moments):
+        yield pa.record_batch({"index": np.arange(len(moments)), "row": from_matrix(moments)})
 
 
-def _routed(vectors: DataFrame, centres: np.ndarray, must_visit: VisitRule) -> DataFrame:
-    """Add each vector's ``home`` cell and the cells that it ``visits``, its own among them."""
+def principal_axes(vectors: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The right singular vectors as rows, strongest first, and the share that each explains.
 
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            cosines = to_matrix(batch["vector"]) @ centres.T
-            cells = np.broadcast_to(np.arange(len(centres), dtype=np.int32), cosines.shape)
-            home = pa.array(cosines.argmax(axis=1), pa.int32())
-            visits = from_padded(cells, must_visit(cosines))
-            yield batch.append_column("home", home).append_column("visits", visits)
+    An axis points the way that the sum of the vectors does. One pass sums the matrix of products,
+    whose size depends on the vectors' length, not on their number. Without rows there is no axis.
+    """
+    total = vector_to_array(Summarizer.sum(array_to_vector("row")))
+    parts = vectors.select("vector").mapInArrow(_partial_moments, "index long, row array<double>")
+    summed = parts.groupBy("index").agg(total.alias("row")).toArrow().sort_by("index")
+    if not len(summed):
+        return np.zeros((0, 1)), np.zeros(0)
+    moments = to_matrix(summed["row"])
+    strengths, axes = np.linalg.eigh(moments[:-1])
+    axes *= np.where(moments[-1] @ axes >= 0, 1, -1)
+    return axes.T[::-1], strengths[::-1] / strengths.sum()
+
+
+@dataclass(frozen=True)
+class _TileSearch:
+    """Finds the links between two blocks, or inside one, and reduces them to a spanning forest."""
+
+    threshold: float
+    leading_axes: np.ndarray
+    cosines: Accumulator | None
+
+    @property
+    def reach(self) -> float:
+        """By how much the angles of two similar vectors to any axis can differ."""
+        return math.acos(self.threshold) + _SLACK
+
+    def _candidates(self, tile: pa.Table, vectors: np.ndarray) -> Iterator[np.ndarray]:
+        """The pairs of rows that neither bound rules out, in steps of bounded size."""
+        leading = vectors @ self.leading_axes.T
+        remainder = np.sqrt(np.maximum(1 - (leading**2).sum(axis=1, keepdims=True), 0))
+        outline = np.hstack([leading, remainder]).astype(np.float32)
+        angles, blocks = tile["angle"].to_numpy(), tile["block"].to_numpy()
+        rows, first_column = (blocks == blocks[0]).sum(), (blocks != blocks[-1]).sum()
+        height = max(1, SLAB_VALUES // len(tile))
+        for top in range(0, rows, height):
+            bottom, left = min(top + height, rows), max(top, first_column)
+            right = np.searchsorted(angles, angles[bottom - 1] + self.reach, "right")
+            bounds = outline[top:bottom] @ outline[left:right].T
+            found = np.flatnonzero(bounds >= self.threshold - _SLACK)
+            for start in range(0, len(found), _PAIRS_PER_STEP):
+                row, column = np.divmod(found[start : start + _PAIRS_PER_STEP], right - left)
+                pairs = np.stack([top + row, left + column])
+                yield pairs[:, pairs[0] < pairs[1]]
+
+    def links(self, tile: pa.Table) -> pa.Table:
+        """Pairs that are connected already are skipped, so a tight crowd costs few cosines too."""
+        tile = tile.sort_by([("block", "ascending"), ("angle", "ascending")])
+        vectors = to_matrix(tile["vector"])
+        own = roots = np.arange(len(tile))
+        for pairs in self._candidates(tile, vectors):
+            pairs = pairs[:, roots[pairs[0]] != roots[pairs[1]]]
+            if self.cosines:
+                self.cosines.add(pairs.shape[1])
+            similar = np.vecdot(*vectors[pairs]) >= self.threshold - 1e-12
+            roots = merge_roots(roots, *pairs[:, similar])
+        linked = np.flatnonzero(roots != own)
+        return pa.table({"id": tile["id"].take(linked), "other": tile["id"].take(roots[linked])})
 
-    schema = "id string, vector array<double>, home int, visits array<int>"
-    return checkpoint(vectors.select("id", "vector").mapInArrow(route, schema))
 
+def _in_blocks(vectors: DataFrame, axis: np.ndarray, block_rows: int) -> DataFrame:
+    """Add each vector's ``angle`` to the axis, and its ``block`` in the order of those angles."""
 
-def _compare_in_cells(
-    visitors: DataFrame, residents: DataFrame, block_rows: int, compare: Comparison, schema: str
-) -> DataFrame:
-    """Call ``compare`` so that each visitor of a cell meets each of its residents exactly once."""
-    visitors = visitors.select("id", "vector", F.explode("visits").alias("cell"))
-    residents = residents.select("id", "vector", F.col("home").alias("cell"))
-    both = visitors.withColumn("visiting", F.lit(True)).unionByName(
-        residents.withColumn("visiting", F.lit(False))
-    )
-    visiting = F.col("visiting")
-    # At most MAX_CELLS rows.
-    grids = both.groupBy("cell").agg(
-        F.ceil(F.count_if(visiting) / block_rows).alias("rows"),
-        F.ceil(F.count_if(~visiting) / block_rows).alias("columns"),
-    )
-    own_blocks = F.when(visiting, F.col("rows")).otherwise(F.col("columns"))
-    other_blocks = F.col("rows") + F.col("columns") - own_blocks
-    own, other = F.pmod(F.hash("id"), own_blocks), F.col("other")
-    tiled = (
-        both.join(F.broadcast(grids.where(F.col("rows") * F.col("columns") > 0)), "cell")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), other_blocks - 1)))
-        .select(
-            *both.columns,
-            F.when(visiting, own).otherwise(other).alias("row"),
-            F.when(visiting, other).otherwise(own).alias("column"),
-        )
-    )
-
-    def compare_tile(tile: pa.Table) -> pa.Table:
-        return compare(tile.filter(tile["visiting"]), tile.filter(pc.invert(tile["visiting"])))
-
-    return tiled.groupBy("cell", "row", "column").applyInArrow(compare_tile, schema)
-
-
-def _cosine_slabs(left: pa.Table, right: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
-    """The cosines of ``left``'s rows to all of ``right``, a slab at a time, with its first row."""
-    rows, columns = to_matrix(left["vector"]), to_matrix(right["vector"]).T
-    step = max(1, SLAB_VALUES // len(right))
-    for start in range(0, len(left), step):
-        yield start, rows[start : start + step] @ columns
-
-
-def _border_rule(centres: np.ndarray, sample_cosines: np.ndarray, threshold: float) -> VisitRule:
-    """Visits that bring together every two vectors with a cosine of at least ``threshold``.
-
-    If they live in different cells, their distances to the border between those add up to at most
-    the chord between them. So it is enough that both sides cross from within half a chord, or that
-    one side does from within a whole chord. The sample shows which is cheaper at each border.
-    """
-    # A vector's lead in cosine is its distance to the border times that between the two centres.
-    chord = math.sqrt(2 - 2 * threshold) * np.sqrt(np.maximum(2 - 2 * centres @ centres.T, 0))
+    @F.arrow_udf("double")
+    def angle(lists: pa.Array) -> pa.Array:
+        return pa.array(np.arccos(np.clip(to_matrix(lists) @ axis, -1, 1)))
+
+    angled = vectors.select("id", "vector", angle("vector").alias("angle"), F.lit(0).alias("all"))
+    blocks = F.greatest(F.ceil(F.col("row_count") / block_rows), F.lit(MIN_BLOCKS))
+    block = F.floor((F.col("position") - 1) / F.ceil(F.col("row_count") / blocks))
+    ranked = rank_within_group(angled, "all", ["angle", "id"])
+    return ranked.select("id", "vector", "angle", block.cast("int").alias("block"))
 
-    def within(reach: np.ndarray, cosines: np.ndarray) -> np.ndarray:
-        lead = cosines.max(axis=1, keepdims=True) - cosines
-        return lead <= reach[cosines.argmax(axis=1)] + 1e-6
 
-    homes = sample_cosines.argmax(axis=1)
-    crossing = np.zeros(chord.shape)
-    np.add.at(crossing, homes, within(chord / 2, sample_cosines) / np.bincount(homes)[homes, None])
-    own, other = np.indices(chord.shape)
-    # Alternating the side that crosses gives every cell about as many visitors.
-    crosses = (own < other) == ((own + other) % 2 == 0)
-    return partial(within, np.where(crossing + crossing.T > 1, chord * crosses, chord / 2))
+def _in_tiles(blocked: DataFrame, reach: float) -> DataFrame:
+    """Each row once for every ``tile``, a pair of blocks whose angles come within ``reach``."""
+    spans = blocked.groupBy("block").agg(F.min("angle"), F.max("angle"))
+    _, lows, highs = np.array(sorted(spans.collect())).T
+    first = F.get(F.lit(np.searchsorted(highs + reach, lows)), "block")
+    last = F.get(F.lit(np.searchsorted(lows, highs + reach, "right") - 1), "block")
+    partnered = blocked.withColumn("partner", F.explode(F.sequence(first, last)))
+    return partnered.withColumn("tile", F.sort_array(F.array("block", "partner")))
 
 
 def similarity_links(
-    vectors: DataFrame, threshold: float, block_values: int = BLOCK_VALUES
+    vectors: DataFrame,
+    threshold: float,
+    block_values: int = BLOCK_VALUES,
+    cosines: Accumulator | None = None,
 ) -> DataFrame:
     """Links (``id``, ``other``) that connect exactly what all pairs at ``threshold`` connect.
 
-    No pair is missed. Identical vectors are searched once, and each task reduces the pairs that it
-    finds to a spanning forest. Cells spare the more comparisons the more the vectors cluster; on
-    pure noise the arithmetic, though not the rows, grows with the square of their number.
+    No pair is missed, and identical vectors are searched once. ``cosines`` counts the cosines that
+    are computed. The cheap bounds, and the tiles, still grow with the square of the vectors.
     """
-    count = vectors.count()
     originals = vectors.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     originals = checkpoint(originals)
     copied = originals.where(F.col("copies") > 1).select("vector", F.col("id").alias("other"))
     copy_links = lookup_join(vectors, copied, ["vector"], "inner").select("id", "other")
-    if not count:
+    axes, shares = principal_axes(originals)
+    if not len(axes):
         return copy_links
 
-    centres, sample_cosines = _learn_cells(vectors, count, EXACT_CELL_DENSITY)
-
-    def spanning_links(visitors: pa.Table, residents: pa.Table) -> pa.Table:
-        ids = pa.chunked_array(residents["id"].chunks + visitors["id"].chunks)
-        own = roots = np.arange(len(ids))
-        for start, cosines in _cosine_slabs(visitors, residents):
-            found = np.flatnonzero(cosines >= threshold - 1e-12)
-            visitor, resident = np.divmod(found, len(residents))
-            roots = merge_roots(roots, len(residents) + start + visitor, resident)
-        linked = np.flatnonzero(roots != own)
-        return pa.table({"id": ids.take(linked), "other": ids.take(roots[linked])})
-
-    routed = _routed(originals, centres, _border_rule(centres, sample_cosines, threshold))
-    block_rows = max(1, block_values // centres.shape[1])
-    links = _compare_in_cells(routed, routed, block_rows, spanning_links, "id string, other string")
-    return links.unionByName(copy_links)
-
-
-_MATCHES = "id string, other string, similarity double"
-
-
-def _best_matches(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
-    """Each query's ``k + 1`` most similar candidates, one of which may be the query itself."""
-    kept = min(k + 1, len(candidates))
-    found = []
-    for start, cosines in _cosine_slabs(queries, candidates):
-        best = np.argpartition(cosines, -kept, axis=1)[:, -kept:].ravel()
-        query = np.repeat(np.arange(len(cosines)), kept)
-        matches = {
-            "id": queries["id"].take(start + query),
-            "other": candidates["id"].take(best),
-            "similarity": np.clip(cosines[query, best], -1, 1),
-        }
-        found.append(pa.table(matches))
-    return pa.concat_tables(found)
-
-
-def _leading_matches(matches: DataFrame, k: int) -> DataFrame:
-    others = matches.where(F.col("id") != F.col("other"))
-    return top_per_group(others, ["id"], [F.desc("similarity"), "other"], k)
-
-
-def _cell_ranks(cosines: np.ndarray) -> np.ndarray:
-    """For each vector and cell, how many cells are nearer to the vector."""
-    return np.argsort(np.argsort(-cosines, axis=1, kind="stable"), axis=1)
-
-
-def _visits_needed(
-    vectors: DataFrame, count: int, centres: np.ndarray, k: int, recall: float, slack: float
-) -> int:
-    """How many of its nearest cells a vector must visit, measured by exact search for a sample."""
-    queries = hash_sample(vectors, "id", count, TUNING_QUERIES)
-    ranks = _cell_ranks(to_matrix(queries["vector"]) @ centres.T)
-    pool = max(k, TUNING_NEIGHBOURS)
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            matches = _best_matches(queries, pa.table(batch), pool)
-            homes = (to_matrix(batch["vector"]) @ centres.T).argmax(axis=1)
-            query = pc.index_in(matches["id"], queries["id"]).to_numpy()
-            other = pc.index_in(matches["other"], batch["id"]).to_numpy()
-            visits = pa.array(ranks[query, homes[other]] + 1)
-            yield from matches.append_column("visits", visits).to_batches()
-
-    exact = _leading_matches(vectors.mapInArrow(search, f"{_MATCHES}, visits long"), pool)
-    kth = F.min(F.when(F.col("position") <= k, F.col("similarity"))).over(Window.partitionBy("id"))
-    good = exact.withColumn("kth", kth).where(F.col("similarity") >= F.col("kth") - slack)
-    cheapest = top_per_group(good, ["id"], ["visits"], k)
-    return cheapest.agg(F.percentile_approx("visits", recall)).first()[0] or 1
-
-
-def nearest_neighbours(
-    vectors: DataFrame, k: int, recall: float, slack: float, block_values: int = BLOCK_VALUES
-) -> DataFrame:
-    """Approximately each vector's ``k`` most similar others, with their exact ``similarity``.
-
-    Vectors visit as many of their nearest cells as it takes for the share ``recall`` of a sample's
-    matches to come within ``slack`` of the true k-th best, and always enough to meet ``k`` others.
-    Returns ``id``, ``other``, ``similarity`` and ``position``.
-    """
-    vectors = vectors.select("id", "vector")
-    count = vectors.count()
-    if not count:
-        return _leading_matches(vectors.sparkSession.createDataFrame([], _MATCHES), k)
-
-    centres, sample_cosines = _learn_cells(vectors, count, APPROXIMATE_CELL_DENSITY)
-    known_residents = np.bincount(sample_cosines.argmax(axis=1), minlength=len(centres))
-    visits = _visits_needed(vectors, count, centres, k, recall, slack)
-
-    def nearest_cells(cosines: np.ndarray) -> np.ndarray:
-        met = known_residents[np.argsort(-cosines, axis=1, kind="stable")].cumsum(axis=1)
-        enough = (met <= k).sum(axis=1, keepdims=True) + 1
-        return _cell_ranks(cosines) < np.maximum(visits, enough)
-
-    routed = _routed(vectors, centres, nearest_cells)
-    # Of many identical vectors, k + 1 are enough for anyone's neighbours.
-    residents = top_per_group(routed, ["vector", "home"], ["id"], k + 1)
-    block_rows = max(1, block_values // centres.shape[1])
-    compare = partial(_best_matches, k=k)
-    return _leading_matches(_compare_in_cells(routed, residents, block_rows, compare, _MATCHES), k)
+    leading = 1 + np.searchsorted(shares.cumsum(), 1 - REMAINDER_SHARE * threshold)
+    search = _TileSearch(threshold, axes[:leading], cosines)
+    blocked = _in_blocks(originals, axes[0], max(1, block_values // len(axes)))
+    tiled = _in_tiles(blocked, search.reach)
+    links = tiled.groupBy("tile").applyInArrow(lambda tile: search.links(tile), copy_links.schema)
+    return links.union(copy_links)

@@ -6,14 +6,17 @@ from random import Random
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from coinstrata.operators import joins, ordering, similarity
+from coinstrata.functions.arrays import from_matrix
+from coinstrata.operators import joins, kmeans, ordering, similarity
 from coinstrata.operators.components import connected_components
 from coinstrata.operators.groups import greatest_per_key, top_per_group
 from coinstrata.operators.kmeans import assign_clusters
 from coinstrata.operators.medians import summarise_with_median
+from coinstrata.operators.neighbours import nearest_neighbours
 from tests import brute_force
 from tests.comparing import executed_plan, largest_task_share, rows_of, settings
 from tests.rows import day
@@ -150,12 +153,29 @@ def test_clusters_do_not_depend_on_the_layout_of_the_rows(spark):
     assert {row[-1] for row in first} == set(range(5))
 
 
-def test_rare_points_outside_the_seed_sample_get_clusters_of_their_own(spark):
+def test_rare_points_get_clusters_of_their_own(spark):
     rows = spark.range(40_000).withColumn("x", F.greatest(F.col("id"), F.lit(39_996.0)))
     assigned = rows_of(assign_clusters(rows, "id", ["x"], 6).select("x", "cluster").distinct())
     assert len(assigned) == len({cluster for _, cluster in assigned}) == 4
 
 
+def test_one_outlier_among_many_rows_gets_its_own_cluster(spark):
+    points = pd.DataFrame(np.random.default_rng(6).normal(size=(70_000, 3)), columns=[*"xyz"])
+    points.loc[12_345, "z"] = 5e4
+    frame = spark.createDataFrame(pa.table(points.reset_index()))
+    found = assign_clusters(frame, "index", [*"xyz"], 6).toArrow().to_pandas().set_index("index")
+    cluster = found.pop("cluster")
+    standard = (found - found.mean()) / found.std()
+    assert (cluster == cluster[12_345]).sum() == 1
+    assert ((standard - standard.groupby(cluster).transform("mean")) ** 2).mean(axis=None) < 0.25
+
+
+def test_clusters_that_do_not_settle_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "MAX_ITERATIONS", 1)
+    with pytest.raises(RuntimeError, match="not settled"):
+        assign_clusters(spark.range(999).selectExpr("id", "id * id AS x"), "id", ["x"], 4)
+
+
 @pytest.fixture(scope="module")
 def vectors() -> pd.DataFrame:
     """Scattered directions, a tight crowd that holds a third of all, and many exact copies."""
@@ -178,14 +198,30 @@ def test_similarity_links_miss_no_pair_and_stay_few(spark, vectors):
     assert len(links) < 10 * len(vectors)
 
 
-def test_nearest_neighbours_are_nearly_the_true_ones(spark, vectors):
+def test_a_large_market_needs_cosines_for_under_a_thousandth_of_its_pairs(spark):
+    random, count = np.random.default_rng(7), 80_000
+    market, sectors = random.normal(size=120), random.normal(size=(12, 120))
+    points = random.uniform(0, 1.2, (count, 1)) * market + 0.6 * random.choice(sectors, count)
+    points += random.normal(size=points.shape)
+    points[:500] = points[500:1_000] + random.normal(scale=0.3, size=(500, 120))
+    units = from_matrix(points / np.linalg.norm(points, axis=1, keepdims=True))
+    frame = spark.createDataFrame(pa.table({"id": np.arange(count).astype(str), "vector": units}))
+
+    cosines = spark.sparkContext.accumulator(0)
+    links = similarity.similarity_links(frame, 0.85, cosines=cosines).collect()
+    assert {tuple(sorted(map(int, link))) for link in links} == {(n, n + 500) for n in range(500)}
+    assert 500 <= cosines.value < count**2 / 2 / 1_000
+
+
+@pytest.mark.parametrize("max_fan_out", [64, 6])
+def test_nearest_neighbours_are_nearly_the_true_ones(spark, vectors, max_fan_out):
     frame = frame_of(spark, vectors)
-    matches = similarity.nearest_neighbours(frame, 5, 0.97, 0.02, block_values=1_800).toPandas()
+    matches = nearest_neighbours(frame, 5, 0.97, 0.02, 1_800, max_fan_out).toPandas()
     assert len(matches) == 5 * len(vectors)
     assert brute_force.share_of_good_matches(vectors, matches, 0.02) >= 0.93
 
 
 def test_with_few_vectors_all_others_are_neighbours(spark, vectors):
-    matches = similarity.nearest_neighbours(frame_of(spark, vectors[:3]), 5, 0.97, 0.02).toPandas()
+    matches = nearest_neighbours(frame_of(spark, vectors[:3]), 5, 0.97, 0.02).toPandas()
     assert len(matches) == 6
     assert brute_force.share_of_good_matches(vectors[:3], matches, 1e-9) == 1
