@@ -4,6 +4,8 @@ A linear model on logarithms blends the coin's range over several horizons. Fitt
 aims at the median of a skewed quantity, which is what keeps the absolute error low.
 """
 
+import logging
+
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -14,9 +16,10 @@ from coinstrata.models.linear import linear_score
 from coinstrata.operators.series import coin_days, coin_timeline, latest_date, value_on_day
 from coinstrata.session import checkpoint
 
+logger = logging.getLogger(__name__)
+
 TEST_DAYS = 14
 AVERAGED_DAYS = (3, 7, 21)
-MIN_TRAINING_ROWS = 100
 
 # Keeps the exponential of a forecast within what a double holds.
 _MAX_LOG_RANGE = 700.0
@@ -47,19 +50,22 @@ def range_examples(history: DataFrame) -> DataFrame:
 def forecast_ranges(history: DataFrame, test_days: int = TEST_DAYS) -> DataFrame:
     """Train on all but the last ``test_days`` days, and forecast each of those one day ahead.
 
-    With too little to train on, the forecast is the plain average of the coin's horizons.
+    The model learns corrections to the plain average of the coin's horizons, and the fewer its
+    training rows, the more they are held towards 0. Without any row they are 0, which is logged.
     """
     is_test = F.col("snapshot_date") > F.date_sub(latest_date(history), test_days)
     examples = checkpoint(range_examples(history).withColumn("is_test", is_test))
-    examples = examples.withColumn("features", array_to_vector("inputs"))
-    training = examples.where(~F.col("is_test")).withColumn("label", F.log1p("actual_range_pct"))
-
-    if training.count() >= MIN_TRAINING_ROWS:
-        model = LinearRegression(solver="normal", regParam=1e-4).fit(training)
-        prediction = linear_score(model, "inputs")
+    averages = [F.col("inputs")[index] for index in range(len(AVERAGED_DAYS) + 1)]
+    prediction = sum(averages) / len(averages)
+    training = examples.where(~F.col("is_test")).select(
+        array_to_vector("inputs").alias("features"),
+        (F.log1p("actual_range_pct") - prediction).alias("label"),
+    )
+    if row_count := training.count():
+        model = LinearRegression(solver="normal", regParam=1e-4 + 1 / row_count).fit(training)
+        prediction += linear_score(model, "inputs")
     else:
-        averages = [F.col("inputs")[index] for index in range(len(AVERAGED_DAYS) + 1)]
-        prediction = sum(averages) / len(averages)
+        logger.warning("no day before the test period to learn ranges from")
     log_range = F.greatest(F.lit(0.0), F.least(F.lit(_MAX_LOG_RANGE), prediction))
     return examples.where("is_test").select(
         "coin_id",

@@ -1,6 +1,6 @@
 """Market regimes: phases in which the market as a whole is calm, trending or stressed."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from coinstrata.gold.performance import intraday_range_pct
@@ -13,6 +13,9 @@ TURBULENCE_DAYS = 3
 TREND_DAYS = 7
 STEADYING_DAYS = 2
 
+# Stressed days are this many times as turbulent as the quietest cluster.
+STRESS_RATIO = 1.3
+
 
 def daily_conditions(history: DataFrame) -> DataFrame:
     """Reduce each day's coins to robust measures of the market, and smooth them over recent days.
@@ -41,12 +44,20 @@ def daily_conditions(history: DataFrame) -> DataFrame:
 
 
 def _regime_names(days: DataFrame) -> dict[int, str]:
-    """Name the clusters: the most turbulent is stressed, and of the rest the stillest is calm."""
-    clusters = days.groupBy("cluster").agg(F.avg("turbulence_pct"), F.avg("trend_size")).collect()
-    by_turbulence = sorted(clusters, key=lambda cluster: cluster[1])
-    by_trend = sorted(by_turbulence[:2], key=lambda cluster: cluster[2])
-    ordered = [cluster[0] for cluster in by_trend + by_turbulence[2:]]
-    return dict(zip(ordered, (CALM, TRENDING, STRESSED)))
+    """Name the clusters. Even plain noise gets divided, so each is calm unless it stands out.
+
+    In a trend, a week moves the whole market further than a day spreads its coins apart.
+    """
+    measures = ("turbulence_pct", "trend_size", "dispersion_pct")
+    typical = [F.zeroifnull(F.median(name)).alias(name) for name in measures]
+    clusters = days.groupBy("cluster").agg(*typical).collect()
+
+    def name(cluster: Row) -> str:
+        if cluster.turbulence_pct > STRESS_RATIO * min(each.turbulence_pct for each in clusters):
+            return STRESSED
+        return TRENDING if cluster.trend_size > cluster.dispersion_pct else CALM
+
+    return {cluster.cluster: name(cluster) for cluster in clusters}
 
 
 def _steadied() -> Column:
@@ -62,7 +73,8 @@ def label_regimes(history: DataFrame) -> DataFrame:
     """One row per day: its ``regime``, the ``phase_number`` of that stretch, and its measures.
 
     The three regimes are learned by clustering the days on turbulence and on the size of the
-    week's trend, up or down. They describe the history at hand, in hindsight, and are no forecast.
+    week's trend, up or down; a history need not have all three. They describe the history at hand,
+    in hindsight, and are no forecast.
     """
     conditions = daily_conditions(history)
     days = checkpoint(conditions.withColumn("trend_size", F.abs("trend_pct")))

@@ -181,6 +181,27 @@ def test_regimes_follow_planted_phases_despite_a_faulty_quote(spark):
     assert np.mean([found == regime for (_, found), regime in zip(days, planted)]) >= 0.9
 
 
+def test_a_calm_history_has_no_other_phase(spark):
+    changes = np.random.default_rng(3).normal(size=(120, 60))
+    rows = [stored(f"c{n}", on, price_change_pct_24h=x) for (on, n), x in np.ndenumerate(changes)]
+    phases = label_regimes(history_of(spark, *rows)).select("regime", "phase_number").distinct()
+    assert rows_of(phases) == [("calm", 1)]
+
+
+def test_a_single_training_row_already_moves_the_forecast(spark):
+    def forecast(second_high):
+        rows = [stored(on=1), stored(on=2, high_24h=second_high), stored("b", 29), stored("b", 30)]
+        return forecast_ranges(history_of(spark, *rows)).first().predicted_range_pct
+
+    assert forecast(10.0) == pytest.approx(50) and forecast(14.0) == pytest.approx(100)
+
+
+def test_delisting_risk_ranks_the_leavers_of_the_largest_sample(spark, sample_dir):
+    history = read_input(spark, str(Path(sample_dir).with_name("sf0.1")), "market_history")
+    risks = score_delisting(history).toPandas()
+    assert brute_force.area_under_roc(risks["risk"], risks["dropped_out"]) >= 0.85
+
+
 def test_planted_faults_score_high_and_sound_quotes_low(spark):
     sound = [stored(f"coin{number}", price=float(number)) for number in range(1, 200)]
     model = quote_scores.learn_sound_quotes(history_of(spark, *sound, stored(current_price=80.0)))
