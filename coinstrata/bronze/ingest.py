@@ -1,16 +1,21 @@
 """Appending listing responses to Bronze exactly once."""
 
+from collections import Counter
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from coinstrata.bronze.responses import ACCEPTED, bronze_rows, judge_responses
-from coinstrata.functions.times import iso_text, utc_date
-from coinstrata.operators.joins import lookup_join
+from coinstrata.bronze.responses import ACCEPTED, LISTING_RECORD, bronze_rows, judge_responses
+from coinstrata.functions.times import utc_date
+from coinstrata.operators.joins import broadcast_if_small
+from coinstrata.schemas import RESPONSE_LOG, schema_of
 from coinstrata.session import checkpoint, on_all_cores
 from coinstrata.sources.lake import Lake
-from coinstrata.sources.table import distinct_dates
+from coinstrata.sources.landing import TIME_IS_GUESSED
+from coinstrata.sources.merge import load_exactly_once, quarantine
+from coinstrata.sources.table import Table, distinct_dates
 
 RESPONSE_KEY = ["response_id", "fetched_at"]
 
@@ -25,71 +30,51 @@ class IngestReport:
     rows_added: int
 
 
-def _saved(judged: DataFrame) -> DataFrame:
-    """Parsing is most of the work, so its result is saved. Only refused responses keep a body."""
-    return checkpoint(judged.withColumn("body", F.when(_refused(), F.col("body"))))
-
-
 def _refused() -> Column:
     return F.col("verdict") != ACCEPTED
 
 
+def _judged(responses: DataFrame) -> DataFrame:
+    """The responses with their verdicts and records. Only refused ones keep their body."""
+    judged = judge_responses(on_all_cores(responses.drop(TIME_IS_GUESSED)))
+    return judged.withColumn("body", F.when(_refused(), F.col("body")))
+
+
+def _unseen(responses: DataFrame, log: Table) -> DataFrame:
+    """The responses that are not in the log, found from the keys so that bodies stay in place."""
+    if not log.dates():
+        return responses
+    key = F.struct(*RESPONSE_KEY)
+    logged = log.read(distinct_dates(responses, utc_date("fetched_at")))
+    new = responses.select(key.alias("new")).subtract(logged.select(key))
+    if TIME_IS_GUESSED in responses.columns and not responses.where(TIME_IS_GUESSED).isEmpty():
+        new = new.join(log.read(), F.col("new.response_id") == F.col("response_id"), "left_anti")
+    new = checkpoint(new)
+    return responses.join(broadcast_if_small(new, new.count()), key == F.col("new"), "left_semi")
+
+
 def ingest_responses(responses: DataFrame, lake: Lake) -> IngestReport:
     """Append the rows of new, acceptable responses to Bronze, and log a verdict for every new one.
 
-    The log is written last and decides what is new, so a load can be repeated or restarted at any
-    point. Only the partitions of the responses' own dates are read.
-    """
-    bronze, log = lake.bronze.open(), lake.response_log.open()
-    dates = distinct_dates(responses, utc_date("fetched_at"))
-    logged = log.read(dates)
-    unseen = on_all_cores(responses).join(logged, RESPONSE_KEY, "left_anti")
-    judged = _saved(judge_responses(unseen))
-
-    rows = bronze_rows(judged)
-    if bronze.dates() & dates:
-        rows = _without_unlogged(rows, responses, bronze.read(dates), logged)
-    rows_added = bronze.append(rows)
-    response_count = log.append(judged.drop("records"))
-    refused_count = judged.where(_refused()).count()
-    return IngestReport(bronze.path, response_count - refused_count, refused_count, rows_added)
-
-
-def _without_unlogged(
-    rows: DataFrame, responses: DataFrame, stored: DataFrame, logged: DataFrame
-) -> DataFrame:
-    """Leave out rows that a load stored before it was stopped short of its log entries.
-
-    Such a run has more stored rows than the log accounts for. Its stamp alone would not tell,
-    because two responses can be fetched at the same instant. For the same reason, stored rows that
-    the logged ones among ``responses`` explain are not taken for leftovers.
+    The log decides what is new, and only its partitions of the responses' own dates are read. A
+    load can be repeated, or restarted after a stop at any point.
     """
-    accounted = logged.where(~_refused()).select(
-        iso_text("fetched_at").alias("extracted_at"), (-F.col("record_count")).alias("surplus")
-    )
-    balance = stored.select("extracted_at", F.lit(1).alias("surplus")).unionByName(accounted)
-    unlogged_runs = (
-        balance.groupBy("extracted_at")
-        .agg(F.sum("surplus").alias("surplus"))
-        .where(F.col("surplus") > 0)
-    )
-    if unlogged_runs.isEmpty():
-        return rows
+    bronze, log, verdicts = lake.bronze.open(), lake.response_log.open(), Counter()
 
-    def in_those_runs(frame: DataFrame) -> DataFrame:
-        matched = lookup_join(frame, unlogged_runs, ["extracted_at"], "left_semi")
-        return matched.select(*frame.columns)
+    def appends(judged: DataFrame) -> list[tuple[Table, DataFrame]]:
+        verdicts.update(dict(judged.groupBy("verdict").count().collect()))
+        return [(bronze, bronze_rows(judged)), (log, judged.drop("records"))]
 
-    stamped = responses.withColumn("extracted_at", iso_text("fetched_at"))
-    finished = in_those_runs(stamped).join(logged, RESPONSE_KEY, "left_semi")
-    explained = bronze_rows(_saved(judge_responses(finished)))
-    return rows.exceptAll(in_those_runs(stored).exceptAll(explained))
+    schema = schema_of(RESPONSE_LOG, records=ArrayType(LISTING_RECORD))
+    rows_added = load_exactly_once(log, schema, lambda: _judged(_unseen(responses, log)), appends)
+    accepted = verdicts[ACCEPTED]
+    return IngestReport(bronze.path, accepted, verdicts.total() - accepted, rows_added[bronze.path])
 
 
 def validate_responses(responses: DataFrame, lake: Lake) -> DataFrame:
-    """Judge responses without loading them, and keep the refused ones, whole, in a quarantine."""
-    judged = _saved(judge_responses(on_all_cores(responses)).drop("records"))
-    lake.publish("quarantine/responses", judged.where(_refused()))
+    """Judge responses without loading them, and add the refused ones, whole, to a quarantine."""
+    judged = checkpoint(_judged(responses).drop("records"))
+    quarantine(lake.response_quarantine, judged.where(_refused()), [*RESPONSE_KEY, "verdict"])
     return judged.select("response_id", "verdict", "record_count", "missing_fields")
 
 

@@ -6,8 +6,9 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coinstrata.bronze import ingest, listing, runs, storage
+from coinstrata.bronze import file_loads, ingest, listing, runs, storage
 from coinstrata.functions.times import days_between
+from coinstrata.market import LISTING_SIZE
 from coinstrata.sources.inputs import read_input
 from coinstrata.sources.lake import Lake
 
@@ -41,6 +42,16 @@ def publish_bronze_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.publish_uploads(read_input(spark, data_dir, "bronze_uploads"), Lake.scratch(spark))
 
 
+def load_run_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the landed Parquet run files into Bronze, each run once, and return it as stored.
+
+    Copies are skipped. Broken files, and different files of one name, go to a quarantine.
+    """
+    lake = Lake.scratch(spark)
+    file_loads.load_run_files(read_input(spark, data_dir, "landing_files"), lake)
+    return lake.bronze.read()
+
+
 def bronze_run_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the extractor runs with their file paths, marking those that collide.
 
@@ -49,12 +60,14 @@ def bronze_run_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.run_paths(read_input(spark, data_dir, "bronze_markets"))
 
 
-def top_coins_per_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_coins_per_run(
+    spark: SparkSession, data_dir: str, listing_size: int = LISTING_SIZE
+) -> DataFrame:
     """Select each run's listing: its largest coins by market cap.
 
     The order comes from the caps themselves, because the source's ranks can skip or disagree.
     """
-    return listing.top_coins(read_input(spark, data_dir, "bronze_markets"))
+    return listing.top_coins(read_input(spark, data_dir, "bronze_markets"), listing_size)
 
 
 def bronze_external_table(spark: SparkSession, data_dir: str) -> DataFrame:

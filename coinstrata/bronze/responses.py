@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
 
 from coinstrata.functions import payloads
+from coinstrata.functions.columns import evaluate_once
 from coinstrata.functions.times import iso_text, utc_date
 from coinstrata.schemas import DOUBLE, LISTING_FIELDS, LONG, TEXT, ListingField, schema_of
 
@@ -23,9 +24,9 @@ def successful_body() -> Column:
     return F.when(F.col("http_status") == HTTP_OK, F.col("body"))
 
 
-def listing_records() -> Column:
-    """The coin objects of a successful call; null unless its body is an array of objects."""
-    return payloads.json_objects(successful_body(), LISTING_RECORD, "id")
+def listing_records(body: Column) -> Column:
+    """The coin objects of a body; null unless it is an array of objects."""
+    return evaluate_once(body, lambda text: payloads.json_objects(text, LISTING_RECORD, "id"))
 
 
 def _missing_fields(records: Column) -> Column:
@@ -62,8 +63,9 @@ def judge_responses(responses: DataFrame) -> DataFrame:
     }
     reported_fields = F.when(F.col("verdict") == "missing_field", F.col("missing_fields"))
     accepted_records = F.when(F.col("verdict") == ACCEPTED, records)
+    body = payloads.with_numbers_quoted(successful_body(), INTEGER_FIELDS)
     return (
-        responses.withColumn("records", listing_records())
+        responses.withColumn("records", listing_records(body))
         .withColumns(measures)
         .withColumn("verdict", verdict)
         .withColumns({"missing_fields": reported_fields, "records": accepted_records})

@@ -1,25 +1,17 @@
-"""Extractor runs as files: their paths, requests to publish them, and loading them into Bronze."""
-
-from dataclasses import dataclass
+"""Extractor runs as files: their paths, and the requests to publish them."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from coinstrata.bronze.storage import store_snapshots
 from coinstrata.functions import run_files
-from coinstrata.functions.times import readable_date, readable_time
-from coinstrata.operators.groups import greatest_per_key
-from coinstrata.operators.joins import lookup_join
+from coinstrata.functions.times import readable_time
 from coinstrata.session import checkpoint, run_together
 from coinstrata.sources.lake import Lake
-from coinstrata.sources.landing import read_landed_runs
-from coinstrata.sources.table import distinct_dates
+from coinstrata.sources.merge import insert_absent, quarantine
 
 PUBLISHED = "published"
 REPEAT = "repeat"
 
-_RUN = ["extracted_at", "snapshot_date"]
-
 
 def extractor_runs(bronze: DataFrame) -> DataFrame:
     """One row per ``extracted_at`` text, with the instant ``run_at`` and its ``row_count``."""
@@ -61,7 +53,7 @@ def publish_uploads(uploads: DataFrame, lake: Lake) -> DataFrame:
     named file go to a quarantine.
     """
     listing = lake.published_objects.open()
-    listed = listing.read()
+    listed = listing.read(unfinished=True)
     publishers = (
         uploaded_files(uploads)
         .join(listed.select("file_name", "upload_id"), "file_name", "left")
@@ -87,55 +79,10 @@ def publish_uploads(uploads: DataFrame, lake: Lake) -> DataFrame:
         .withColumn("object_path", F.when(found, run_files.object_path("file_name")))
     )
     refused = decisions.where(F.isnull("object_path")).select(*uploads.columns, "status")
+    new_objects = decisions.where("is_new").select(*listing.schema.names)
     run_together(
         lake.spark,
-        lambda: listing.append(decisions.where("is_new").select(*listing.schema.names)),
-        lambda: lake.publish("quarantine/uploads", refused),
+        lambda: insert_absent(listing, new_objects, ["file_name"]),
+        lambda: quarantine(lake.upload_quarantine, refused, uploads.columns),
     )
     return decisions.select("upload_id", "file_name", "status", "dt", "object_path")
-
-
-@dataclass(frozen=True)
-class RunFileReport:
-    """What loading a folder of run files did."""
-
-    location: str
-    accepted_files: int
-    refused_files: int
-    rows_added: int
-
-
-def _unstored_rows(rows: DataFrame, runs: DataFrame, stored: DataFrame) -> DataFrame:
-    """The rows that Bronze lacks of each run's file: all, none, or after a crash only some."""
-    stored_counts = stored.groupBy(*_RUN).agg(F.count("*").alias("stored_rows"))
-    incomplete = checkpoint(
-        greatest_per_key(runs, _RUN, ["row_count"])
-        .join(stored_counts, _RUN, "left")
-        .where(F.col("row_count") > F.zeroifnull("stored_rows"))
-    )
-    wanted = lookup_join(rows, incomplete, [*_RUN, "file_path"], "left_semi").select(stored.columns)
-    if incomplete.where(F.isnotnull("stored_rows")).isEmpty():
-        return wanted
-    present = lookup_join(stored, incomplete, _RUN, "left_semi").select(stored.columns)
-    return wanted.exceptAll(present)
-
-
-def load_run_files(folder: str, lake: Lake) -> RunFileReport:
-    """Append the run files in ``folder`` to Bronze, each run once.
-
-    A run that is stored already adds nothing, and of several copies of a file only one is read.
-    Files whose name is malformed or states no real instant are listed in a quarantine.
-    """
-    bronze = lake.bronze.open()
-    rows = read_landed_runs(lake.spark, folder)
-    runs = rows.groupBy("file_path", "file_name", *_RUN).agg(F.count("*").alias("row_count"))
-    runs = checkpoint(runs)
-    well_named = run_files.instant_in_name("file_name").isNotNull()
-    badly_named = runs.where(~well_named).select("file_path").distinct()
-    refused_files = lake.publish("quarantine/run_files", badly_named).count()
-
-    named = runs.where(well_named)
-    stored = bronze.read(distinct_dates(named, readable_date("snapshot_date"))).drop("dt")
-    rows_added = store_snapshots(_unstored_rows(rows, named, stored), bronze)
-    accepted_files = named.select("file_path").distinct().count()
-    return RunFileReport(bronze.path, accepted_files, refused_files, rows_added)

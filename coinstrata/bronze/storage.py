@@ -5,10 +5,9 @@ import dataclasses
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from coinstrata.functions.numbers import widened
 from coinstrata.functions.times import readable_date
 from coinstrata.operators.joins import join_by_date
-from coinstrata.session import checkpoint
+from coinstrata.sources.inventory import inventory, verified_inventory
 from coinstrata.sources.table import Table
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
@@ -28,24 +27,6 @@ def declare_table(bronze: Table, name: str) -> Table:
     return dataclasses.replace(bronze, catalog_name=name).open()
 
 
-def _inventory(table: Table) -> DataFrame:
-    """Each partition's files, bytes, rows and a checksum that ignores the order of the rows."""
-    columns = table.schema.names
-    # The hash skips nulls, so which columns are null is hashed too.
-    row_hash = F.xxhash64(*columns, *[F.isnull(name) for name in columns])
-    per_file = (
-        table.scan()
-        .groupBy("dt", "_metadata.file_path", "_metadata.file_size")
-        .agg(F.count("*").alias("rows"), F.sum(widened(row_hash)).alias("checksum"))
-    )
-    return per_file.groupBy("dt").agg(
-        F.count("*").alias("files"),
-        F.sum("file_size").alias("bytes"),
-        F.sum("rows").alias("rows"),
-        F.sum("checksum").alias("checksum"),
-    )
-
-
 def _keyed(per_date: DataFrame) -> DataFrame:
     """Wrap ``dt`` in a struct, so that the null partition joins like any other."""
     return per_date.withColumn("partition", F.struct("dt")).drop("dt")
@@ -62,14 +43,9 @@ def compact(source: Table, target: Table, target_file_bytes: int = TARGET_FILE_B
     if target.open().dates():
         raise ValueError(f"{target.path} already holds data")
 
-    before = checkpoint(_inventory(source))
+    before = inventory(source)
     _copy_in_even_files(source, target, before, target_file_bytes)
-    after = checkpoint(_inventory(target))
-
-    content = ["dt", "rows", "checksum"]
-    unmatched = before.unionByName(after).groupBy(*content).count().where(F.col("count") != 2)
-    if not unmatched.isEmpty():
-        raise RuntimeError(f"{target.path} does not hold the same rows as {source.path}")
+    after = verified_inventory(target.open(), before)
 
     measured = target.read().groupBy("dt").agg(
         F.count("*").alias("row_count"),
@@ -77,18 +53,16 @@ def compact(source: Table, target: Table, target_file_bytes: int = TARGET_FILE_B
         F.count_distinct("coin_id").alias("coin_count"),
     )
     report = _keyed(measured)
-    for name, inventory in (("files_before", before), ("files_after", after)):
-        file_counts = _keyed(inventory.select("dt", F.col("files").alias(name)))
+    for name, contents in (("files_before", before), ("files_after", after)):
+        file_counts = _keyed(contents.select("dt", F.col("files").alias(name)))
         report = join_by_date(report, file_counts, "partition")
     return report.select("partition.dt", *report.columns[1:])
 
 
-def _copy_in_even_files(
-    source: Table, target: Table, inventory: DataFrame, file_bytes: int
-) -> None:
+def _copy_in_even_files(source: Table, target: Table, contents: DataFrame, file_bytes: int) -> None:
     """Give every output file a task of its own, and deal each date's rows evenly to its files."""
     wanted = F.least(F.ceil(F.col("bytes") / file_bytes), "files")
-    layout = inventory.select("dt", wanted.alias("file_count")).withColumn(
+    layout = contents.select("dt", wanted.alias("file_count")).withColumn(
         "first_task", F.sum("file_count").over(Window.orderBy("dt")) - F.col("file_count")
     )
     task_count = layout.agg(F.sum("file_count")).first()[0]

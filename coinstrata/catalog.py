@@ -25,6 +25,18 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     and not name.startswith("_")
 }
 
+
+def _query_options() -> dict[str, dict[str, object]]:
+    options = {}
+    for name, query in QUERIES.items():
+        for parameter in list(inspect.signature(query).parameters.values())[2:]:
+            options.setdefault(parameter.name, {})[name] = parameter.default
+    return options
+
+
+# The further parameters of queries, each with its default in every query that takes it.
+QUERY_OPTIONS = _query_options()
+
 # The input table that each job streams, and the function that starts it.
 STREAMS = {
     "ingestion": ("api_responses", layers.start_ingestion),

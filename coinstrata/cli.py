@@ -16,8 +16,9 @@ from pyspark.sql import SparkSession
 
 from coinstrata import commands
 from coinstrata.bronze.storage import TARGET_FILE_BYTES
-from coinstrata.catalog import QUERIES, STREAMS
+from coinstrata.catalog import QUERIES, QUERY_OPTIONS, STREAMS
 from coinstrata.session import build_session
+from coinstrata.silver.clustering import ROWS_PER_FILE
 from coinstrata.sources.inputs import FILES_PER_BATCH
 
 logger = logging.getLogger("coinstrata")
@@ -30,6 +31,11 @@ def _day(text: str) -> date:
         raise ArgumentTypeError(f"{text!r} is neither YYYY-MM-DD nor 'today'") from None
 
 
+def _instant(text: str) -> datetime:
+    instant = datetime.fromisoformat(text)
+    return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
+
+
 def _lake(parser: ArgumentParser) -> None:
     parser.add_argument("--lake", required=True, help="root folder or URI of the lake's tables")
     parser.add_argument("--database", help="keep the lake's tables declared in this database")
@@ -61,6 +67,20 @@ def _responses(parser: ArgumentParser) -> None:
     source.add_argument("--json-folder", help="folder with one JSON file per response")
 
 
+def _query_options(parser: ArgumentParser) -> None:
+    """An option for each parameter that some query has, of the type of its default."""
+    for name, defaults in QUERY_OPTIONS.items():
+        example = next(iter(defaults.values()))
+        repeatable = isinstance(example, tuple)
+        kind = type(example[0] if repeatable else example)
+        parser.add_argument(
+            f"--{name.replace('_', '-')}",
+            type={date: _day, datetime: _instant}.get(kind, kind),
+            action="append" if repeatable else "store",
+            help=f"for {', '.join(defaults)}" + ("; repeatable" if repeatable else ""),
+        )
+
+
 def _query_list() -> str:
     summaries = {name: inspect.getdoc(query).splitlines()[0] for name, query in QUERIES.items()}
     return "queries:\n" + "\n".join(f"  {name}\n    {text}" for name, text in summaries.items())
@@ -90,7 +110,7 @@ def build_parser() -> ArgumentParser:
     add(commands.exchanges, _lake).add_argument("snapshots", help="raw exchange snapshots")
     add(commands.import_history, _lake).add_argument("history", help="Parquet table like Silver")
     add(commands.correct, _lake, _bronze, _dates)
-    add(commands.reprocess, _lake, _bronze, _into)
+    add(commands.release, _lake)
     add(commands.declare, _lake)
     add(commands.check, _lake, _bronze)
     add(commands.drill, _lake, _bronze)
@@ -99,6 +119,15 @@ def build_parser() -> ArgumentParser:
     backfill.add_argument("--first", type=_day, required=True, help="first day to replace")
     backfill.add_argument("--last", type=_day, required=True, help="last day to replace")
 
+    reprocess = add(commands.reprocess, _lake, _bronze, _into)
+    reprocess.add_argument("--archive", help="read the lake's Bronze together with this archive")
+
+    archive = add(commands.archive, _lake, _into)
+    archive.add_argument("--before", type=_day, required=True, help="first day that stays live")
+
+    cluster = add(commands.cluster, _lake, _into)
+    cluster.add_argument("--rows-per-file", type=int, default=ROWS_PER_FILE)
+
     compact = add(commands.compact, _lake, _into)
     compact.add_argument("--file-megabytes", type=int, default=TARGET_FILE_BYTES // 2**20)
 
@@ -108,7 +137,7 @@ def build_parser() -> ArgumentParser:
     stream.add_argument("--interval", help="time between batches, such as '1 hour'")
     stream.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
 
-    query = add(commands.query)
+    query = add(commands.query, _query_options)
     query.epilog, query.formatter_class = _query_list(), RawDescriptionHelpFormatter
     query.add_argument("name", choices=QUERIES, metavar="name", help="one of the queries below")
     query.add_argument("--data", required=True, help="folder of input tables, or root of a lake")

@@ -7,10 +7,12 @@ from argparse import Namespace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coinstrata.bronze import runs, storage
+from coinstrata.bronze import file_loads, runs, storage
+from coinstrata.bronze.archive import all_raw_rows, archive_old_days
 from coinstrata.bronze.ingest import IngestReport, ingest_responses
-from coinstrata.catalog import QUERIES, STREAMS
+from coinstrata.catalog import QUERIES, QUERY_OPTIONS, STREAMS
 from coinstrata.functions.times import days_between
+from coinstrata.gold.releases import publish_release
 from coinstrata.gold.tables import Written, refresh_gold
 from coinstrata.plans.acceptance import run_acceptance
 from coinstrata.plans.catch_up import process_new_days
@@ -18,12 +20,12 @@ from coinstrata.plans.drill import rehearse_recovery
 from coinstrata.plans.end_to_end import run_from_responses
 from coinstrata.plans.exchanges import run_exchange_job
 from coinstrata.plans.scheduled import run_daily_job
-from coinstrata.silver import corrections, load
+from coinstrata.silver import clustering, corrections, load
 from coinstrata.silver.rules import on_dates
 from coinstrata.sources.inputs import read_table, stream_table
 from coinstrata.sources.lake import Lake
-from coinstrata.sources.landing import read_landed_responses
-from coinstrata.sources.table import Dates
+from coinstrata.sources.landing import read_landed_files, read_landed_responses
+from coinstrata.sources.table import Dates, distinct_dates
 
 
 class Unsuccessful(Exception):
@@ -87,8 +89,9 @@ def publish(spark: SparkSession, args: Namespace) -> object:
 
 def load_files(spark: SparkSession, args: Namespace) -> object:
     """Append the extractor's Parquet run files to Bronze, each once."""
-    report = runs.load_run_files(args.folder, _lake(spark, args))
-    return _unless_refused(args, report, report.accepted_files, report.refused_files)
+    report = file_loads.load_run_files(read_landed_files(spark, args.folder), _lake(spark, args))
+    taken = report.loaded_files + report.copied_files
+    return _unless_refused(args, report, taken, report.refused_files + report.conflicting_files)
 
 
 def daily(spark: SparkSession, args: Namespace) -> object:
@@ -112,6 +115,11 @@ def gold(spark: SparkSession, args: Namespace) -> object:
     return refresh_gold(_lake(spark, args), args.date)
 
 
+def release(spark: SparkSession, args: Namespace) -> object:
+    """Publish both Gold tables as a new release, which readers see whole or not at all."""
+    return publish_release(_lake(spark, args))
+
+
 def exchanges(spark: SparkSession, args: Namespace) -> object:
     """Load the exchange snapshots, then rebuild their quality report and overview."""
     snapshots = read_table(spark, args.snapshots, "bronze_exchanges")
@@ -138,12 +146,32 @@ def correct(spark: SparkSession, args: Namespace) -> object:
     lake = _lake(spark, args)
     changes = corrections.merge_corrections(_bronze(spark, args, args.date), lake.silver)
     silver = {"location": lake.silver.path, **_counts(changes, "action")}
-    return {"silver": silver, "gold": refresh_gold(lake, args.date)}
+    days = args.date or distinct_dates(changes, "snapshot_date")
+    return {"silver": silver, "gold": refresh_gold(lake, days)}
 
 
 def reprocess(spark: SparkSession, args: Namespace) -> object:
     """Build a new Silver, in another lake, from all of Bronze."""
-    return load.reprocess_history(_bronze(spark, args), Lake(spark, args.into).silver)
+    if args.archive:
+        bronze = all_raw_rows(_lake(spark, args), Lake(spark, args.archive)).drop("dt")
+    else:
+        bronze = _bronze(spark, args)
+    return load.reprocess_history(bronze, Lake(spark, args.into).silver)
+
+
+def archive(spark: SparkSession, args: Namespace) -> object:
+    """Move the Bronze days before a cutoff to another lake, once Silver has all their keys."""
+    target = Lake(spark, args.into)
+    days = archive_old_days(_lake(spark, args), target, args.before)
+    return {"location": target.bronze.path, **days}
+
+
+def cluster(spark: SparkSession, args: Namespace) -> object:
+    """Copy Silver into another lake with separate id ranges in each day's files."""
+    target = Lake(spark, args.into).silver
+    days = clustering.cluster_by_coin(_lake(spark, args).silver, target, args.rows_per_file)
+    rows, files = days.groupBy().sum("rows", "files").first()
+    return {"location": target.path, "rows": rows, "files": files}
 
 
 def compact(spark: SparkSession, args: Namespace) -> object:
@@ -189,5 +217,8 @@ def stream(spark: SparkSession, args: Namespace) -> object:
 
 def query(spark: SparkSession, args: Namespace) -> object:
     """Run a ready-made query on a folder of input tables, and write its result as Parquet."""
-    QUERIES[args.name](spark, args.data).write.mode("errorifexists").parquet(args.output)
+    options = {name: vars(args)[name] for name in QUERY_OPTIONS if vars(args)[name] is not None}
+    if foreign := [name for name in options if args.name not in QUERY_OPTIONS[name]]:
+        raise ValueError(f"{args.name} has no option {', '.join(foreign)}")
+    QUERIES[args.name](spark, args.data, **options).write.mode("errorifexists").parquet(args.output)
     return Written(args.output, spark.read.parquet(args.output).count())

@@ -4,6 +4,8 @@ Values whose type the source does not keep to are read as variants, which tell `
 ``"true"`` and a JSON null from an absent key.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
@@ -61,6 +63,16 @@ def json_objects(text: Column, object_type: DataType, key: str) -> Column:
     return evaluate_once(F.from_json(wrapped, wrapper, _STRICT), unwrap)
 
 
+def with_numbers_quoted(text: Column, keys: Sequence[str]) -> Column:
+    """JSON text in which those keys' numbers are strings if they have a fraction or an exponent.
+
+    The parser would read such a number as a double, and so lose digits.
+    """
+    key = rf'"(?:{"|".join(keys)})"[ \t\r\n]*:[ \t\r\n]*'
+    number = r"-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d+)?(?:[eE][+-]?\d+)?"
+    return F.regexp_replace(text, f"({key})({number})", '$1"$2"')
+
+
 def _variant_kind(value: Column) -> Column:
     return F.substring(F.schema_of_variant(value), 1, 3)
 
@@ -99,15 +111,36 @@ def _exact(digits: Column) -> Column:
     return F.when(size < 1e-18, F.lit(0).cast(_EXACT)).when(size < 1e20, digits.try_cast(_EXACT))
 
 
+def _significant(digits: Column) -> Column:
+    """The digits without sign, point, exponent and outer zeros."""
+    return F.btrim(F.regexp_replace(digits, r"[eE].*|\D", ""), F.lit("0"))
+
+
 def to_integer(digits: Column) -> Column:
     """A ``number_text`` as the nearest integer, the even one for a half; null past 64 bits."""
-    return F.bround(_exact(digits)).try_cast("long")
+
+    def rounded(exact: Column) -> Column:
+        # What looks like a half may lie beside one by less than the decimal's last place.
+        sent, read = _significant(digits), _significant(exact.cast(TEXT))
+        beside_half = (F.abs(exact % 1) == 0.5) & (sent != read)
+        nearer = F.when((sent > read) == (exact > 0), F.ceil(exact)).otherwise(F.floor(exact))
+        return F.when(beside_half, nearer).otherwise(F.bround(exact)).try_cast("long")
+
+    is_short_integer = digits.rlike(r"\A-?\d{1,18}\z")
+    return F.when(is_short_integer, digits.try_cast("long")).otherwise(
+        evaluate_once(_exact(digits), rounded)
+    )
 
 
 def has_fraction(digits: Column) -> Column:
     """Whether a ``number_text`` is not whole, even by too little for a double to show."""
     number = digits.try_cast("double")
-    return (number != F.rint(number)) | F.coalesce(_exact(digits) % 1 != 0, F.lit(False))
+
+    def shows_fraction(exact: Column) -> Column:
+        return (exact % 1 != 0) | (_significant(digits) != _significant(exact.cast(TEXT)))
+
+    beyond_double = F.coalesce(evaluate_once(_exact(digits), shows_fraction), F.lit(False))
+    return (number != F.rint(number)) | beyond_double
 
 
 def overflows_integer(value: Column) -> Column:

@@ -22,24 +22,26 @@ def _dominance(cap: Column, total_cap: Column) -> Column:
     return safe_percent(F.zeroifnull(cap), total_cap)
 
 
-def _totals() -> list[Column]:
+def _totals(btc_id: str, eth_id: str) -> list[Column]:
     total_cap = F.sum("market_cap")
     return [
         total_cap.alias("total_market_cap"),
         F.sum("total_volume").alias("total_volume_24h"),
         F.count("*").alias("num_coins"),
-        _dominance(_cap_of(BITCOIN), total_cap).alias("btc_dominance_pct"),
-        _dominance(_cap_of(ETHEREUM), total_cap).alias("eth_dominance_pct"),
+        _dominance(_cap_of(btc_id), total_cap).alias("btc_dominance_pct"),
+        _dominance(_cap_of(eth_id), total_cap).alias("eth_dominance_pct"),
         F.avg("price_change_pct_24h").alias("avg_price_change_24h"),
     ]
 
 
-def market_totals(silver: DataFrame) -> DataFrame:
+def market_totals(silver: DataFrame, btc_id: str = BITCOIN, eth_id: str = ETHEREUM) -> DataFrame:
     """Per day: total cap and volume, coins, the two leaders' dominance and the average change."""
-    return silver.groupBy("snapshot_date").agg(*_totals())
+    return silver.groupBy("snapshot_date").agg(*_totals(btc_id, eth_id))
 
 
-def market_overview(silver: DataFrame, ignore_nulls: bool = False) -> DataFrame:
+def market_overview(
+    silver: DataFrame, ignore_nulls: bool = False, btc_id: str = BITCOIN, eth_id: str = ETHEREUM
+) -> DataFrame:
     """The market totals with each day's top gainer and loser; ties go to the smaller id.
 
     An unreported change ranks lowest, so such a coin is the top loser. With ``ignore_nulls`` only
@@ -54,7 +56,9 @@ def market_overview(silver: DataFrame, ignore_nulls: bool = False) -> DataFrame:
         return [first["symbol"].alias(f"{name}_symbol"), first["change"].alias(f"{name}_pct_24h")]
 
     return silver.groupBy("snapshot_date").agg(
-        *_totals(), *mover("top_gainer", change.isNull(), -change), *mover("top_loser", change)
+        *_totals(btc_id, eth_id),
+        *mover("top_gainer", change.isNull(), -change),
+        *mover("top_loser", change),
     )
 
 

@@ -8,19 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 from coinstrata.gold import dashboard, exchanges, overview
 from coinstrata.gold.performance import coin_performance
 from coinstrata.gold.tables import refresh_gold
+from coinstrata.market import BITCOIN, ETHEREUM
 from coinstrata.silver.load import load_new_keys
 from coinstrata.sources.inputs import lake_with_history, read_input
 from coinstrata.sources.lake import Lake
 
 
-def gold_market_overview_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_market_overview_daily(
+    spark: SparkSession, data_dir: str, btc_id: str = BITCOIN, eth_id: str = ETHEREUM
+) -> DataFrame:
     """Rebuild the daily market overview from the history, and return it as stored.
 
     One row per day with the dashboard's headline figures: totals, the dominance of the two leading
     coins, the average change, and the top gainer and loser.
     """
-    table = Lake.scratch(spark).overview
-    table.replace(overview.market_overview(read_input(spark, data_dir, "market_history")))
+    table, history = Lake.scratch(spark).overview, read_input(spark, data_dir, "market_history")
+    table.replace(overview.market_overview(history, btc_id=btc_id, eth_id=eth_id))
     return table.read()
 
 

@@ -28,11 +28,15 @@ class GoldReport:
 
 
 def refresh_gold(lake: Lake, dates: Dates | None = None) -> GoldReport:
-    """Rebuild both Gold tables; with ``dates``, read and replace those days and no others.
+    """Rebuild both Gold tables; with ``dates``, read and replace those days and no others."""
+    return write_gold(lake.silver.read(dates), lake, dates)
+
+
+def write_gold(silver: DataFrame, lake: Lake, dates: Dates | None = None) -> GoldReport:
+    """Replace the lake's Gold tables, or those ``dates`` of them, by what stored ``silver`` gives.
 
     No Silver row is shuffled: the overview sends on partial sums, and performance is row by row.
     """
-    silver = lake.silver.read(dates)
 
     def write(table: Table, rows: DataFrame) -> Written:
         return Written(

@@ -3,12 +3,8 @@
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import functions as F
-
 from coinstrata.plans.scheduled import RunReport, run_daily_job
-from coinstrata.session import checkpoint
 from coinstrata.sources.lake import Lake
-from coinstrata.sources.table import distinct_dates
 
 
 @dataclass(frozen=True)
@@ -22,13 +18,16 @@ class CatchUpReport:
 def process_new_days(lake: Lake) -> CatchUpReport:
     """Run the daily job on exactly the days that got Bronze rows since its last success.
 
-    Bronze is only appended to, so such a day, however old, is one whose row count has changed.
-    Counting reads no column. The counts are taken first and stored last, which leaves a day
-    pending if the job fails or if rows arrive while it runs.
+    Every append announces its days, however old, so no Bronze file is listed or opened to find
+    them. Files that other writers put in place show in the time of their day's folder. Both are
+    read first and settled last, which leaves a day pending if the job fails or if rows arrive
+    while it runs.
     """
-    processed = lake.processed_days.open()
-    sizes = checkpoint(lake.bronze.read().groupBy("dt").agg(F.count("*").alias("bronze_rows")))
-    dates = distinct_dates(sizes.subtract(processed.read()), "dt")
+    bronze, processed = lake.bronze.open(), lake.processed_days.open()
+    records, dates = bronze.appended_dates()
+    folder_times = bronze.folder_times().items()
+    dates |= {day for day, _ in folder_times - set(processed.read().collect())}
     transform = run_daily_job(lake, dates=dates)
-    processed.replace(sizes)
+    processed.replace(lake.spark.createDataFrame(list(folder_times), processed.schema))
+    bronze.appends.mark_processed(records)
     return CatchUpReport(sorted(dates, key=str), transform)

@@ -1,13 +1,16 @@
-"""A recovery drill: stop the daily job at its two worst moments and restart it.
+"""Recovery drills: stop a job at its worst moments, and restart it.
 
 Whether a stopped write stays invisible depends on the file system and its output committer, so the
 drill is worth running once wherever the job is deployed. The job itself knows nothing of it; it is
 only handed a lake whose tables fail.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coinstrata.gold.releases import publish_release
 from coinstrata.plans.scheduled import RunReport, run_daily_job
 from coinstrata.sources.lake import Lake
 from coinstrata.sources.table import Table
@@ -30,6 +33,20 @@ class _StopsBeforeWriting(Table):
         raise RuntimeError(_STOP)
 
 
+class _StopsHalfStored(Table):
+    """Every other row is in place when the write stops."""
+
+    def save(self, arranged: DataFrame, mode: str) -> None:
+        super().save(arranged.where(F.monotonically_increasing_id() % 2 == 1), mode)
+        raise RuntimeError(_STOP)
+
+
+class _StopsInPerformance(Lake):
+    @property
+    def performance(self) -> Table:
+        return _StopsHalfStored(**vars(super().performance))
+
+
 class _StopsInSilver(Lake):
     @property
     def silver(self) -> Table:
@@ -46,9 +63,9 @@ class _StopsBeforeGold(Lake):
         return _StopsBeforeWriting(**vars(super().performance))
 
 
-def _run_until_stopped(lake: Lake, bronze: DataFrame) -> None:
+def _run_until_stopped(job: Callable[..., object], *arguments: object) -> None:
     try:
-        run_daily_job(lake, bronze)
+        job(*arguments)
     except Exception as error:
         if _STOP not in str(error):
             raise
@@ -59,8 +76,13 @@ def _run_until_stopped(lake: Lake, bronze: DataFrame) -> None:
 def rehearse_recovery(lake: Lake, bronze: DataFrame) -> RunReport:
     """Stop the job during its Silver write, then before Gold, then let it finish."""
     rows_before = lake.silver.read().count()
-    _run_until_stopped(_StopsInSilver(**vars(lake)), bronze)
+    _run_until_stopped(run_daily_job, _StopsInSilver(**vars(lake)), bronze)
     if lake.silver.read().count() != rows_before:
         raise RuntimeError(f"readers of {lake.silver.path} see rows of an unfinished write")
-    _run_until_stopped(_StopsBeforeGold(**vars(lake)), bronze)
+    _run_until_stopped(run_daily_job, _StopsBeforeGold(**vars(lake)), bronze)
     return run_daily_job(lake, bronze)
+
+
+def interrupt_release(lake: Lake) -> None:
+    """Stop a release of Gold when its overview and half of its performance rows are stored."""
+    _run_until_stopped(publish_release, _StopsInPerformance(**vars(lake)))

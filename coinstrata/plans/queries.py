@@ -1,16 +1,22 @@
 """The multi-step jobs, run on a folder of input tables. Each writes to a new scratch lake."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coinstrata.bronze.archive import archive_old_days, archive_status
 from coinstrata.bronze.ingest import ingest_responses
 from coinstrata.bronze.storage import store_snapshots
 from coinstrata.functions.times import is_among
+from coinstrata.gold.releases import open_release, publish_release
 from coinstrata.plans.acceptance import run_acceptance
 from coinstrata.plans.catch_up import process_new_days
-from coinstrata.plans.drill import rehearse_recovery
+from coinstrata.plans.drill import interrupt_release, rehearse_recovery
 from coinstrata.plans.end_to_end import run_from_responses
 from coinstrata.plans.scheduled import run_daily_job
+from coinstrata.session import checkpoint
+from coinstrata.silver.load import load_new_keys
 from coinstrata.silver.rules import MARKETS
 from coinstrata.sources.inputs import input_path, lake_with_history, read_input
 from coinstrata.sources.lake import Lake
@@ -80,6 +86,50 @@ def restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _as_seen(reader: str, release: Lake) -> DataFrame:
+    overview = release.overview.read().select("snapshot_date", "num_coins", "total_market_cap")
+    by_date = release.performance.read().groupBy("snapshot_date")
+    performance = by_date.agg(
+        F.count("*").alias("performance_rows"), F.sum("market_cap").alias("performance_market_cap")
+    )
+    both = overview.join(performance, "snapshot_date", "full")
+    return checkpoint(both.select(F.lit(reader).alias("reader"), "*"))
+
+
+def gold_atomic_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stop a release of Gold halfway, restart it, and show per day what three readers see.
+
+    One reads after the stop, one opens then but reads after the restart, and one opens afterwards.
+    The first two see the old pair of tables and the third the new one; nobody sees a mix.
+    """
+    lake = lake_with_history(spark, data_dir)
+    publish_release(lake)
+    load_new_keys(read_input(spark, data_dir, "bronze_markets"), lake.silver)
+    interrupt_release(lake)
+    after_stop, opened_early = _as_seen("after_stop", open_release(lake)), open_release(lake)
+    publish_release(lake)
+    across = _as_seen("across_publish", opened_early)
+    return after_stop.union(across).union(_as_seen("after_publish", open_release(lake)))
+
+
+def bronze_archive_old_days(
+    spark: SparkSession,
+    data_dir: str,
+    loaded_from: date = date(2025, 3, 1),
+    cutoff: date = date(2025, 3, 15),
+) -> DataFrame:
+    """Load Silver from recent Bronze, archive the days before the cutoff, and say where each lies.
+
+    A day is held in live Bronze for as long as Silver lacks any of its keys.
+    """
+    lake, archive = lake_with_history(spark, data_dir), Lake.scratch(spark)
+    store_snapshots(read_input(spark, data_dir, "bronze_markets"), lake.bronze)
+    recent = [day for day in lake.bronze.dates() if day and day >= loaded_from]
+    load_new_keys(lake.bronze.read(recent).drop("dt"), lake.silver)
+    archive_old_days(lake, archive, cutoff)
+    return archive_status(lake, archive, cutoff)
+
+
 def acceptance_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the daily job twice, and count the violations of each acceptance criterion.
 

@@ -58,7 +58,7 @@ def coercion_audit(responses: DataFrame) -> DataFrame:
     loses_fraction = F.col("field").isin(INTEGER_FIELDS) & payloads.has_fraction(digits)
     counts = (
         on_all_cores(responses)
-        .select(F.inline(listing_records()))
+        .select(F.inline(listing_records(successful_body())))
         .unpivot([], numeric, "field", "value")
         .withColumns(read_as)
         .withColumn("outcome", _outcome(F.col("sent_type"), digits))

@@ -4,6 +4,7 @@ from typing import NamedTuple
 
 from pyspark.sql.types import (
     ArrayType,
+    BinaryType,
     DataType,
     DateType,
     DoubleType,
@@ -106,6 +107,20 @@ BRONZE_UPLOADS = schema_of(upload_id=LONG, local_path=TEXT, size_bytes=LONG, req
 
 PUBLISHED_OBJECTS = schema_of(BRONZE_UPLOADS, file_name=TEXT, dt=TEXT, object_path=TEXT)
 
+LANDING_FILES = schema_of(file_id=LONG, path=TEXT, landed_at=TIMESTAMP, content=BinaryType())
+
+RUN_FILE_LOG = schema_of(
+    LANDING_FILES[:-1],
+    file_name=TEXT,
+    sha256=TEXT,
+    status=TEXT,
+    reason=TEXT,
+    row_count=LONG,
+    dt=DATE,
+)
+
+REFUSED_RUN_FILES = schema_of(RUN_FILE_LOG, content=BinaryType())
+
 TRANSFORM_RUNS = schema_of(
     run_id=LONG, started_at=TIMESTAMP, finished_at=TIMESTAMP, started_by=TEXT, outcome=TEXT
 )
@@ -187,7 +202,7 @@ EXCHANGE_OVERVIEW = schema_of(
 
 JOB_ATTEMPTS = schema_of(attempt_id=TEXT, recorded_at=TIMESTAMP, outcome=TEXT, detail=TEXT)
 
-PROCESSED_DAYS = schema_of(dt=DATE, bronze_rows=LONG)
+PROCESSED_DAYS = schema_of(dt=DATE, folder_time=LONG)
 
 LIVE_QUALITY_REPORT = StructType([StructField("snapshot_text", TEXT), *QUALITY_REPORT])
 
@@ -223,6 +238,7 @@ HOURLY_CANDLES = schema_of(
     close_price=DOUBLE,
     quote_count=LONG,
     dt=DATE,
+    hour=LONG,
 )
 
 ROLLING_RANGES = schema_of(

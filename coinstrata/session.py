@@ -26,7 +26,7 @@ SESSION_SETTINGS = {
 }
 
 # On a local disk, listing a table's partitions is faster than starting a job to list them.
-LOCAL_DISK_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "10000"}
+_LOCAL_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "10000"}
 
 
 def build_session(
@@ -36,7 +36,21 @@ def build_session(
     builder = SparkSession.builder.appName("coinstrata")
     if master is not None:
         builder = builder.master(master)
-    return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+    if _is_local(spark):
+        set_defaults(spark, _LOCAL_SETTINGS)
+    return spark
+
+
+def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Apply those of ``settings`` that the session has not chosen itself."""
+    for name, value in settings.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -47,7 +61,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not _is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="coinstrata-")
     if context.getCheckpointDir() is None:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coinstrata.functions.times import readable_time
-from coinstrata.silver import corrections, load, replay
+from coinstrata.silver import clustering, corrections, load, replay
 from coinstrata.silver.rules import EXCHANGES, MARKETS, rejected_rows
 from coinstrata.sources.inputs import lake_with_history, read_input
 from coinstrata.sources.lake import Lake
@@ -22,6 +22,21 @@ def silver_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.read()
 
 
+def silver_cluster_by_coin(spark: SparkSession, data_dir: str, rows_per_file: int = 0) -> DataFrame:
+    """Rewrite Silver with separate id ranges in each day's files, and give each row's file.
+
+    A search for one coin then opens one file per day. Unless told, a file holds a quarter of the
+    largest day.
+    """
+    silver, clustered = lake_with_history(spark, data_dir).silver, Lake.scratch(spark).silver
+    if not rows_per_file:
+        sizes = silver.read().groupBy("snapshot_date").count()
+        rows_per_file = sizes.agg(F.ceil(F.max("count") / 4)).first()[0] or 1
+    clustering.cluster_by_coin(silver, clustered, rows_per_file)
+    rows = clustering.with_file_numbers(clustered)
+    return rows.select(*MARKETS.key, "current_price", "market_cap", "file_no")
+
+
 def silver_pending_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview the daily load: the rows that it would add to the history, with nothing written.
 

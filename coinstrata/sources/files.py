@@ -27,6 +27,28 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def modified_at(spark: SparkSession, path: str) -> int:
+    """When a file was last written, in milliseconds since 1970."""
+    file_system, location = _locate(spark, path)
+    return file_system.getFileStatus(location).getModificationTime()
+
+
+def modification_times(spark: SparkSession, folder: str) -> dict[str, int]:
+    """``modified_at`` for each name directly inside an existing folder, from one listing."""
+    file_system, location = _locate(spark, folder)
+    entries = file_system.listStatus(location)
+    return {entry.getPath().getName(): entry.getModificationTime() for entry in entries}
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder an unused path on the same file system."""
+    file_system, location = _locate(spark, source)
+    _, destination = _locate(spark, target)
+    file_system.mkdirs(destination.getParent())
+    if file_system.exists(destination) or not file_system.rename(location, destination):
+        raise OSError(f"cannot move {source} to {target}")
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents unless they exist."""
     file_system, location = _locate(spark, path)

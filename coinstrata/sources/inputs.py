@@ -14,6 +14,7 @@ INPUT_SCHEMAS = {
     "bronze_exchanges": schemas.BRONZE_EXCHANGES,
     "bronze_markets": schemas.BRONZE_MARKETS,
     "bronze_uploads": schemas.BRONZE_UPLOADS,
+    "landing_files": schemas.LANDING_FILES,
     "market_history": schemas.SILVER_MARKETS,
     "push_quotes": schemas.PUSH_QUOTES,
     "transform_runs": schemas.TRANSFORM_RUNS,

@@ -57,13 +57,34 @@ class Lake:
     def bronze(self) -> Table:
         """Raw snapshots, one row per coin and run; only ever appended to."""
         schema = schemas.schema_of(schemas.BRONZE_MARKETS, dt=schemas.DATE)
-        return self.table(f"bronze/{DATASET}", schema, "dt")
+        return self.table(f"bronze/{DATASET}", schema, "dt", announces_dates=True)
 
     @property
     def response_log(self) -> Table:
         """The verdict on every ingested response; refused ones keep their body."""
         return self.table("bronze/response_log", schemas.RESPONSE_LOG, "dt")
 
+    @property
+    def response_quarantine(self) -> Table:
+        """The responses that a validation refused, each once, with their bodies."""
+        return self.table("quarantine/responses", schemas.RESPONSE_LOG, "dt")
+
+    @property
+    def run_file_log(self) -> Table:
+        """What became of every landed run file."""
+        return self.table("bronze/run_file_log", schemas.RUN_FILE_LOG)
+
+    @property
+    def run_file_quarantine(self) -> Table:
+        """The refused and the conflicting run files, each once, with their bytes."""
+        return self.table("quarantine/run_files", schemas.REFUSED_RUN_FILES)
+
+    @property
+    def upload_quarantine(self) -> Table:
+        """The refused requests to publish a run file, each once."""
+        schema = schemas.schema_of(schemas.BRONZE_UPLOADS, status=schemas.TEXT)
+        return self.table("quarantine/uploads", schema)
+
     @property
     def published_objects(self) -> Table:
         """The run files that have been published, each once."""
@@ -72,7 +93,7 @@ class Lake:
     @property
     def staged_runs(self) -> Table:
         """The typed rows of the runs that passed the not-null gate, before deduplication."""
-        return self._history("silver/staged_runs", schemas.SILVER_MARKETS, "coin_id")
+        return self._history("silver/staged_runs", schemas.SILVER_MARKETS, "coin_id", unique=False)
 
     @property
     def silver(self) -> Table:
@@ -116,7 +137,7 @@ class Lake:
 
     @property
     def processed_days(self) -> Table:
-        """How many rows each day of Bronze had when the other layers last caught up with it."""
+        """The time of each Bronze day's folder when the other layers last caught up with it."""
         return self.table("operations/processed_days", schemas.PROCESSED_DAYS)
 
     @property
@@ -152,7 +173,7 @@ class Lake:
     @property
     def hourly_candles(self) -> Table:
         """Open, high, low and close of the pushed prices, per coin and hour."""
-        return self._feed("gold/hourly_candles", schemas.HOURLY_CANDLES)
+        return self._feed("gold/hourly_candles", schemas.HOURLY_CANDLES, subpartition_by="hour")
 
     @property
     def rolling_ranges(self) -> Table:
@@ -172,15 +193,16 @@ class Lake:
     def _daily(self, name: str, schema: StructType) -> Table:
         return self.table(name, schema, partition_by="snapshot_date", row_per_date=True)
 
-    def _feed(self, name: str, schema: StructType) -> Table:
-        return self.table(name, schema, partition_by="dt", cluster_by=("coin_id",))
+    def _feed(self, name: str, schema: StructType, **layout: Any) -> Table:
+        return self.table(name, schema, partition_by="dt", cluster_by=("coin_id",), **layout)
 
-    def _history(self, name: str, schema: StructType, id_column: str) -> Table:
+    def _history(self, name: str, schema: StructType, id_column: str, unique: bool = True) -> Table:
         return self.table(
             name,
             schema,
             partition_by="snapshot_date",
             cluster_by=(id_column,),
+            unique_per_date=unique,
             not_null=(id_column, "snapshot_date"),
             repeats_text=False,
         )

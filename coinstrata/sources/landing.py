@@ -1,35 +1,56 @@
 """Files that an extractor has left in a landing folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coinstrata.functions.run_files import instant_in_name
-from coinstrata.schemas import BRONZE_MARKETS
+from coinstrata.functions.run_files import base_name, instant_in_name
+from coinstrata.sources import files
 
+# Marks a response whose ``fetched_at`` is only the time of its file, which a copy does not keep.
+TIME_IS_GUESSED = "time_is_guessed"
 
-def read_landed_responses(spark: SparkSession, folder: str) -> DataFrame:
-    """One response per ``*.json`` file, in the shape of the ``api_responses`` table.
 
-    A file named ``coins_markets_YYYYMMDDThhmmssZ.json`` was fetched at that instant, any other
-    when it was last written. Path and size identify the response, so the folder can be loaded
-    again, and a file that was caught half written gets another chance. Empty files are skipped.
-    """
-    files = spark.read.text(
-        folder, wholetext=True, pathGlobFilter="*.json", recursiveFileLookup=True
+def _comparable(uri: str) -> Column:
+    return F.regexp_replace(uri, r"\A(\w+):/+", "$1:/").alias("uri")
+
+
+def _empty_files(scan: DataFrame) -> DataFrame:
+    """The files that Spark has listed for ``scan`` but does not read, as they have no bytes."""
+    spark = scan.sparkSession
+    listed = spark.createDataFrame([(uri,) for uri in scan.inputFiles()], "listed string")
+    unread = listed.select("listed", _comparable("listed")).join(
+        scan.select(_comparable("_metadata.file_path")), "uri", "left_anti"
     )
-    return files.select(
-        F.xxhash64("_metadata.file_path", "_metadata.file_size").alias("response_id"),
-        F.coalesce(
-            instant_in_name("_metadata.file_name", "json"), "_metadata.file_modification_time"
-        ).alias("fetched_at"),
-        F.lit(200).alias("http_status"),
-        F.col("value").alias("body"),
+    paths = [unquote(row.listed) for row in unread.collect()]
+    empty = [(path, files.modified_at(spark, path)) for path in paths]
+    return spark.createDataFrame(empty, "path string, millis long").select(
+        "path", F.timestamp_millis("millis"), F.lit(b"")
     )
 
 
-def read_landed_runs(spark: SparkSession, folder: str) -> DataFrame:
-    """The Bronze rows of every ``*.parquet`` file, with ``file_path`` and ``file_name``."""
-    rows = spark.read.schema(BRONZE_MARKETS).parquet(
-        folder, pathGlobFilter="*.parquet", recursiveFileLookup=True
+def read_landed_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    """One row per file, empty ones too, in the shape of the ``landing_files`` table."""
+    scan = spark.read.load(folder, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
+    filled = scan.select("path", F.col("modificationTime").alias("landed_at"), "content")
+    return filled.union(_empty_files(scan)).select(F.xxhash64("path").alias("file_id"), "*")
+
+
+def read_landed_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """The responses in the ``*.json`` files, with the columns of the ``api_responses`` table.
+
+    A file named ``coins_markets_YYYYMMDDThhmmssZ.json`` was fetched at that instant, any other
+    when it was last written. Name and bytes identify the response, so a copy in any folder is the
+    same response, while a file that was caught half written gets another chance.
+    """
+    landed = read_landed_files(spark, folder, "*.json")
+    distinct = landed.groupBy(base_name("path").alias("name"), "content")
+    stated = instant_in_name("name", "json")
+    return distinct.agg(F.min("landed_at").alias("landed_at")).select(
+        F.xxhash64("name", "content").alias("response_id"),
+        F.coalesce(stated, "landed_at").alias("fetched_at"),
+        F.lit(200).alias("http_status"),
+        F.col("content").cast("string").alias("body"),
+        stated.isNull().alias(TIME_IS_GUESSED),
     )
-    return rows.select(*BRONZE_MARKETS.names, "_metadata.file_path", "_metadata.file_name")

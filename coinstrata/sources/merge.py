@@ -4,19 +4,72 @@ Each takes the ``dates`` that the change concerns and reads no other partition,
 the size of the change and not that of the table.
 """
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Callable, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from coinstrata.operators.joins import lookup_join
-from coinstrata.sources.table import Dates, Table
+from coinstrata.sources.journal import WriteAhead
+from coinstrata.sources.table import Dates, Table, distinct_dates
+
+
+def _append_rest(table: Table, absent: DataFrame) -> int:
+    """Append, under the id of a stopped append if there is one, and so show its rows as well."""
+    return table.append(absent, *table.appends.unfinished()[:1])
 
 
 def insert_absent(
-    table: Table, rows: DataFrame, key: Sequence[str], dates: Dates | None = None
+    table: Table,
+    rows: DataFrame,
+    key: Sequence[str],
+    dates: Dates | None = None,
+    within: Column | None = None,
 ) -> int:
-    """Append those of ``rows``, unique by ``key``, that are not stored; return their number."""
-    return table.append(rows.join(table.read(dates).select(*key), list(key), "left_anti"))
+    """Append those of ``rows``, unique by ``key``, that are not stored; return their number.
+
+    ``within`` narrows down further where on those dates the keys can be.
+    """
+    stored = table.read(dates, unfinished=True)
+    keys = (stored if within is None else stored.where(within)).select(*key)
+    return _append_rest(table, rows.join(keys, list(key), "left_anti"))
+
+
+def quarantine(table: Table, rows: DataFrame, key: Sequence[str]) -> int:
+    """Like ``insert_absent``, for refused rows, whose ``key`` may be repeated or hold nulls."""
+    dates = distinct_dates(rows, table.partition_by) if table.partition_by else None
+    stored = table.read(dates, unfinished=True).select(F.struct(*key).alias("stored"))
+    absent = rows.join(stored, F.struct(*key) == F.col("stored"), "left_anti")
+    return _append_rest(table, absent.dropDuplicates(list(key)))
+
+
+def load_exactly_once(
+    log: Table,
+    schema: StructType,
+    decide: Callable[[], DataFrame],
+    appends: Callable[[DataFrame], list[tuple[Table, DataFrame]]],
+) -> Counter[str]:
+    """Append to several tables so that a stop at any point neither loses nor repeats a row.
+
+    The rows that ``decide`` gives, of ``schema``, are first saved beside the ``log``. ``appends``
+    says what each table gets of them. A stopped load is completed from its saved rows before the
+    next one is decided, even if its input is gone. Returns the rows added, by table path.
+    """
+
+    def apply(append: Callable[[Table, DataFrame, str], int], folder: str) -> Counter[str]:
+        saved = log.spark.read.schema(schema).parquet(f"{folder}/rows")
+        load_id = folder.rpartition("/")[2]
+        return Counter({table.path: append(table, rows, load_id) for table, rows in appends(saved)})
+
+    loads = WriteAhead(log.spark, f"{log.path}.loads")
+    resumed = loads.recover(partial(apply, Table.resume_append))
+    added = loads.run(
+        lambda folder: decide().write.parquet(f"{folder}/rows"), partial(apply, Table.append)
+    )
+    return sum(resumed, added)
 
 
 def replace_groups(table: Table, groups: DataFrame, rows: DataFrame, dates: Dates) -> None:

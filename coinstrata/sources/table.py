@@ -1,9 +1,9 @@
 """A Parquet folder with a declared schema, optionally partitioned by a date column.
 
 Tables are plain Hive-style folders that any engine can read. Spark publishes a write's files only
-after all its tasks have succeeded, so lost executors and failed jobs leave no rows behind. Should
-the application die amid that last step, repeating the job completes it. Each table takes one
-writer at a time.
+after all its tasks have succeeded, so lost executors and failed jobs leave no rows behind. The
+application can still die amid that last step. So the files of an append carry its id, and ``read``
+leaves them out until the append is recorded as finished. Each table takes one writer at a time.
 """
 
 import dataclasses
@@ -11,6 +11,7 @@ import secrets
 from collections.abc import Collection, Iterable
 from datetime import date
 from typing import Self
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -18,12 +19,11 @@ from pyspark.sql.types import StructType
 
 from coinstrata.schemas import TEXT, schema_differences
 from coinstrata.sources import files
+from coinstrata.sources.journal import AppendLog, WriteAhead
 
 Dates = Collection[date | None]
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_READY = "_READY"
-_APPLIED = "_APPLIED"
 
 # Dates are hashed into at least this many buckets, which Spark then packs into even tasks.
 _MIN_DATE_BUCKETS = 256
@@ -38,17 +38,27 @@ def _dates_named(partitions: Iterable[str]) -> set[date | None]:
     return {None if text == _NULL_PARTITION else date.fromisoformat(text) for text in partitions}
 
 
+def _written_by(write_ids: Iterable[str]) -> Column:
+    return F.col("_metadata.file_name").rlike(f"^part-({'|'.join(write_ids)})-")
+
+
 @dataclasses.dataclass(frozen=True)
 class Table:
     """Where a table lies and how it is laid out.
 
     Attributes:
         partition_by: The date column that names the subfolders, if any.
+        subpartition_by: A column that divides each date's folder further.
         cluster_by: The sort order inside files, by which Parquet statistics skip most pages.
+        unique_per_date: Whether ``cluster_by`` tells a date's rows apart. The files of one write
+            then hold separate ranges of it, so that a search skips whole files.
         not_null: Columns in which a null fails the whole write.
         repeats_text: Whether texts recur within a file, so that a dictionary of them pays off.
         row_per_date: Whether a date holds a single row, so that opening files is all the work.
         regroups: Whether a write first shuffles its rows by date; see ``keeping_layout``.
+        announces_dates: Whether ``appends`` lists the dates that each append has added to.
+        rows_per_file: The most rows that a file may hold; 0 for no limit.
+        write_id: The id that the names of new files carry.
         catalog_name: The name under which the table is declared and kept current in the catalog.
     """
 
@@ -56,18 +66,28 @@ class Table:
     path: str
     schema: StructType
     partition_by: str | None = None
+    subpartition_by: str | None = None
     cluster_by: tuple[str, ...] = ()
+    unique_per_date: bool = False
     not_null: tuple[str, ...] = ()
     repeats_text: bool = True
     row_per_date: bool = False
     regroups: bool = True
+    announces_dates: bool = False
+    rows_per_file: int = 0
+    write_id: str | None = None
     catalog_name: str | None = None
 
+    @property
+    def appends(self) -> AppendLog:
+        """The records of the table's appends."""
+        return AppendLog(self.spark, f"{self.path}.appends")
+
     def open(self) -> Self:
         """Prepare for writing: create the table if absent and finish any interrupted rewrite."""
         files.make_folder(self.spark, self.path)
-        self._finish_rewrites()
-        self._update_catalog()
+        self._rewrites.recover(self._apply_rewrite)
+        self._declare(self.dates() if self.catalog_name else ())
         return self
 
     def keeping_layout(self) -> Self:
@@ -83,28 +103,68 @@ class Table:
         names = files.names_in(self.spark, self.path)
         return _dates_named(name.removeprefix(prefix) for name in names if name.startswith(prefix))
 
+    def folder_times(self) -> dict[date | None, int]:
+        """When each date's folder last gained or lost a file, on file systems that record it."""
+        times = files.modification_times(self.spark, self.path)
+        return {day: times.get(self._partition_name(day), 0) for day in self.dates()}
+
     def scan(self) -> DataFrame:
         """The whole table as a file scan, which also offers Spark's ``_metadata`` column."""
-        return self.spark.read.schema(self.schema).parquet(self.path)
+        return self._finished_rows([self.path])
 
-    def read(self, dates: Dates | None = None) -> DataFrame:
-        """The stored rows; with ``dates``, no other partition is listed or opened."""
-        if dates is None:
-            paths = [self.path] if files.exists(self.spark, self.path) else []
-        else:
-            paths = sorted(self._partition_path(day) for day in self.dates() & set(dates))
-        if not paths:
+    def read(self, dates: Dates | None = None, unfinished: bool = False) -> DataFrame:
+        """The stored rows; with ``dates``, no other partition is listed or opened.
+
+        Only the writer, to complete a stopped append, should ask for ``unfinished`` rows too.
+        """
+        if not (paths := self._paths(dates)):
             return self._no_rows()
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*paths).select(*self.schema.names)
+        rows = self._all_rows(paths) if unfinished else self._finished_rows(paths)
+        return rows.select(*self.schema.names)
+
+    def append(self, rows: DataFrame, write_id: str | None = None, also_on: Dates = ()) -> int:
+        """Add rows in new files, which readers see all at once, and return their number.
+
+        Under the ``write_id`` of a stopped append, what that has stored, ``also_on`` other dates,
+        is shown at the same moment.
+        """
+        write_id = write_id or uuid4().hex
+        self.appends.begin(write_id)
+        row_count, dates = dataclasses.replace(self, write_id=write_id)._write(rows, "append")
+        announced = {*dates, *also_on} if self.announces_dates else ()
+        self.appends.finish(write_id, [str(day or _NULL_PARTITION) for day in announced])
+        return row_count
 
-    def append(self, rows: DataFrame) -> int:
-        """Add rows in new files and return their number."""
-        return self._write(rows, "append")[0]
+    def resume_append(self, rows: DataFrame, write_id: str) -> int:
+        """Complete the append of ``rows`` under ``write_id``, however far it came before."""
+        dates = distinct_dates(rows, self.partition_by) if self.partition_by else None
+        if paths := self.open()._paths(dates):
+            in_place = self._all_rows(paths).where(_written_by([write_id]))
+            rows = rows.exceptAll(in_place.select(*rows.columns))
+        return self.append(rows, write_id, dates or ())
+
+    def appended_dates(self) -> tuple[list[str], set[date | None]]:
+        """The records of the appends that are not yet marked as processed, and their dates."""
+        records = self.appends.new()
+        return list(records), _dates_named(name for names in records.values() for name in names)
+
+    def move_dates(self, dates: Dates, target: "Table") -> None:
+        """Hand the finished files of those dates to another table on the same file system."""
+        hidden = tuple(f"part-{write_id}" for write_id in self.appends.unfinished())
+        for day in dates:
+            source, destination = self._partition_path(day), target._partition_path(day)
+            if hidden or files.exists(self.spark, destination):
+                for name in files.names_in(self.spark, source):
+                    if not name.startswith(("_", ".", *hidden)):
+                        files.move(self.spark, f"{source}/{name}", f"{destination}/{name}")
+            else:
+                files.move(self.spark, source, destination)
+        self.open()
+        target.open()
 
     def replace(self, rows: DataFrame) -> int:
         """Make ``rows`` the whole content. The old rows stay readable while those are computed."""
-        self._finish_rewrites()
+        self._rewrites.recover(self._apply_rewrite)
         if self.partition_by:
             return self.replace_dates(rows, self.dates())
         if files.names_in(self.spark, self.path):
@@ -130,36 +190,50 @@ class Table:
         return self._rewrite(rows, at_risk) if at_risk else self.replace_dates(rows)
 
     def _rewrite(self, rows: DataFrame, dates: Dates) -> int:
-        with files.staging_folder(self.spark, self._rewrites) as folder:
+        def save_copy(folder: str) -> None:
             copy = self._saved_copy(folder)
-            copy.append(rows)
+            copy._write(rows, "append")
             for day in dates:
                 files.make_folder(self.spark, copy._partition_path(day))
-            files.make_marker(self.spark, f"{folder}/{_READY}")
-            return self._apply_rewrite(folder)
+
+        return self._rewrites.run(save_copy, self._apply_rewrite)
 
     @property
-    def _rewrites(self) -> str:
-        return f"{self.path}.rewrites"
+    def _rewrites(self) -> WriteAhead:
+        return WriteAhead(self.spark, f"{self.path}.rewrites")
 
     def _saved_copy(self, folder: str) -> "Table":
         return Table(self.spark, f"{folder}/rows", self.schema, self.partition_by)
 
-    def _finish_rewrites(self) -> None:
-        for name in files.names_in(self.spark, self._rewrites):
-            folder = f"{self._rewrites}/{name}"
-            markers = files.names_in(self.spark, folder)
-            if _READY in markers and _APPLIED not in markers:
-                self._apply_rewrite(folder)
-
     def _apply_rewrite(self, folder: str) -> int:
         copy = self._saved_copy(folder)
-        row_count = self.keeping_layout().replace_dates(copy.read(), copy.dates())
-        files.make_marker(self.spark, f"{folder}/{_APPLIED}")
-        return row_count
+        target = self if self.unique_per_date else self.keeping_layout()
+        return target.replace_dates(copy.read(), copy.dates())
+
+    def _partition_name(self, day: date | None) -> str:
+        return f"{self.partition_by}={day or _NULL_PARTITION}"
 
     def _partition_path(self, day: date | None) -> str:
-        return f"{self.path}/{self.partition_by}={day or _NULL_PARTITION}"
+        return f"{self.path}/{self._partition_name(day)}"
+
+    @property
+    def _partition_columns(self) -> list[str]:
+        return [name for name in (self.partition_by, self.subpartition_by) if name]
+
+    def _paths(self, dates: Dates | None) -> list[str]:
+        if dates is None:
+            return [self.path] if files.exists(self.spark, self.path) else []
+        return sorted(self._partition_path(day) for day in self.dates() & set(dates))
+
+    def _all_rows(self, paths: list[str]) -> DataFrame:
+        return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*paths)
+
+    def _finished_rows(self, paths: list[str]) -> DataFrame:
+        """An append may begin or finish while the files are listed, so the log is read twice."""
+        hidden = self.appends.unfinished()
+        rows = self._all_rows(paths)
+        hidden += self.appends.unfinished()
+        return rows.where(~_written_by(hidden)) if hidden else rows
 
     def _no_rows(self) -> DataFrame:
         blank = self.spark.range(1).select(F.lit(None).cast(self.schema).alias("row"))
@@ -186,12 +260,14 @@ class Table:
             return rows.hint("rebalance")
         if self.row_per_date:
             return rows.repartition(self.spark.sparkContext.defaultParallelism)
+        if self.unique_per_date:
+            return rows.repartitionByRange(self.partition_by, *self.cluster_by)
         buckets = max(_MIN_DATE_BUCKETS, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
-        return rows.hint("rebalance", buckets, self.partition_by)
+        return rows.hint("rebalance", buckets, *self._partition_columns)
 
     def _sorted(self, rows: DataFrame) -> DataFrame:
         """The rows of each task in the order in which they go into files."""
-        order = [name for name in (self.partition_by, *self.cluster_by) if name]
+        order = [*self._partition_columns, *self.cluster_by]
         return rows.sortWithinPartitions(*order) if order else rows
 
     def _write(self, rows: DataFrame, mode: str) -> tuple[int, set[date | None]]:
@@ -205,7 +281,9 @@ class Table:
             F.collect_set(F.coalesce(day.cast(TEXT), F.lit(_NULL_PARTITION))).alias("partitions"),
         )
         self.save(self._sorted(arranged), mode)
-        return written.get["rows"], _dates_named(written.get["partitions"])
+        dates = _dates_named(written.get["partitions"])
+        self._declare(dates)
+        return written.get["rows"], dates
 
     def save(self, arranged: DataFrame, mode: str) -> None:
         """Write rows that the caller has already divided into tasks, one file per task and date."""
@@ -218,18 +296,29 @@ class Table:
         for field in self.schema:
             recurs = self.repeats_text and field.dataType == TEXT
             writer.option(f"parquet.enable.dictionary#{field.name}", recurs)
-        writer.parquet(self.path, partitionBy=self.partition_by)
-        self._update_catalog()
-
-    def _update_catalog(self) -> None:
+        if self.write_id:
+            writer.option("mapreduce.output.basename", f"part-{self.write_id}")
+        if self.rows_per_file:
+            writer.option("maxRecordsPerFile", self.rows_per_file)
+        writer.parquet(self.path, partitionBy=self._partition_columns)
+
+    def _declare(self, dates: Dates) -> None:
+        """Make the table and those of its dates known to the catalog, without listing others."""
         if self.catalog_name is None:
             return
-        partitioning = f"PARTITIONED BY ({self.partition_by})" if self.partition_by else ""
+        columns = ", ".join(self._partition_columns)
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({self.schema.toDDL()}) "
-            f"USING parquet {partitioning} LOCATION :path",
+            f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({self.schema.toDDL()}) USING parquet "
+            f"{f'PARTITIONED BY ({columns})' if columns else ''} LOCATION :path",
             args={"name": self.catalog_name, "path": self.path},
         )
-        if self.partition_by:
+        if self.subpartition_by:
             self.spark.catalog.recoverPartitions(self.catalog_name)
+        elif self.partition_by and dates:
+            values = [f"'{day}'" if day else "NULL" for day in dates]
+            partitions = " ".join(f"PARTITION ({self.partition_by} = {value})" for value in values)
+            self.spark.sql(
+                f"ALTER TABLE IDENTIFIER(:name) ADD IF NOT EXISTS {partitions}",
+                args={"name": self.catalog_name},
+            )
         self.spark.catalog.refreshTable(self.catalog_name)

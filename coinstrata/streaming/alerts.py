@@ -12,7 +12,7 @@ from coinstrata.session import checkpoint
 from coinstrata.sources.lake import Lake
 from coinstrata.sources.merge import replace_groups
 from coinstrata.sources.table import distinct_dates
-from coinstrata.streaming.quote_log import QuoteLog, dated_quotes
+from coinstrata.streaming.quote_log import QuoteLog, dated_quotes, distinct_hours
 from coinstrata.streaming.runner import StreamJob
 
 # A price within these multiples of the one before it raises no alert.
@@ -46,7 +46,7 @@ def start_price_alerts(
     """Keep ``lake.price_alerts`` current; a late quote can add alerts and withdraw others.
 
     A quote affects only its own hour and the next, and judging those takes the hour before as
-    well. So a batch reads three hours per coin and hour that it touches, and replaces two.
+    well. So a batch reads three hours of the log per hour that it touches, and replaces two.
     """
     job, table = StreamJob(lake, "price_alerts"), lake.price_alerts
     log = QuoteLog(job)
@@ -57,7 +57,7 @@ def start_price_alerts(
         log.record(batch, batch_id)
         touched = checkpoint(batch.select("coin_id", hour).distinct())
         needed, affected = _nearby(touched, -1, 1), _nearby(touched, 0, 1)
-        logged = log.read(distinct_dates(needed, times.partition_date("hour_start")))
+        logged = log.read(distinct_hours(needed, "hour_start"))
         quotes = lookup_join(logged.select(*QUOTE_COLUMNS, "dt", hour), needed, key, "left_semi")
         alerts = lookup_join(price_jumps(quotes), affected, key, "left_semi")
         dates = distinct_dates(affected, times.partition_date("hour_start"))

@@ -1,7 +1,7 @@
 """Storing the push feed: every message once, each coin's newest quote, and enriched quotes."""
 
+from dataclasses import dataclass, field
 from datetime import date
-from functools import lru_cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,9 +14,12 @@ from coinstrata.operators.groups import greatest_per_key
 from coinstrata.session import checkpoint, run_together
 from coinstrata.sources.lake import Lake
 from coinstrata.sources.merge import insert_absent, replace_groups
-from coinstrata.sources.table import distinct_dates
+from coinstrata.sources.table import Table, distinct_dates
 from coinstrata.streaming.runner import StreamJob
 
+# Late quotes refer to earlier weeks, so the condensed history of this many is kept.
+_CONDENSED_WEEKS = 3
+
 
 def start_message_store(
     messages: DataFrame, lake: Lake, interval: str | None = None
@@ -43,26 +46,44 @@ def start_message_store(
     )
 
 
+def _stored_quotes(table: Table, coins: DataFrame) -> DataFrame:
+    """The stored quote of each of ``coins`` that has one.
+
+    An active coin's quote is on the date of its new one or the day before. Other dates are searched
+    only if a coin is new, late or back from a silence, and then by their ids alone.
+    """
+    new_dates, dates = distinct_dates(coins, "dt"), table.dates()
+    likely = {day for day in dates if any(0 <= (new - day).days <= 1 for new in new_dates)}
+    others = dates - likely
+    missing = coins.join(table.read(likely), "coin_id", "left_anti")
+    if others and not missing.isEmpty():
+        likely |= distinct_dates(table.read(others).join(missing, "coin_id", "left_semi"), "dt")
+    return table.read(likely).join(coins, "coin_id", "left_semi")
+
+
 def start_latest_quotes(
     messages: DataFrame, lake: Lake, interval: str | None = None
 ) -> StreamingQuery:
     """Keep each coin's newest quote in ``lake.latest_quotes``; late messages never roll it back.
 
-    The state is one quote per coin. The table is partitioned by the quote's date, so coins that
-    have fallen silent lie in old partitions and are not rewritten.
+    The table is the only state. It is partitioned by the quote's date, and a batch rewrites just
+    the dates that lose or gain a quote, so coins that have fallen silent cost nothing.
     """
-    table = lake.latest_quotes
+    table, order = lake.latest_quotes, ["last_updated", "message_id"]
 
     def apply_batch(batch: DataFrame, _: int) -> None:
-        quotes = checkpoint(batch)
-        coins = quotes.select("coin_id")
-        outdated = table.open().read().join(coins, "coin_id", "left_semi")
-        replace_groups(table, coins, quotes, distinct_dates(quotes.unionByName(outdated), "dt"))
+        quotes = checkpoint(greatest_per_key(batch, ["coin_id"], order))
+        stored = _stored_quotes(table.open(), quotes.select("coin_id", "dt")).select(
+            "coin_id", F.struct(*order).alias("stored"), F.col("dt").alias("stored_on")
+        )
+        is_newer = F.isnull("stored") | (F.struct(*order) > F.col("stored"))
+        newer = checkpoint(quotes.join(stored, "coin_id", "left").where(is_newer))
+        if dates := distinct_dates(newer, F.explode(F.array_compact(F.array("dt", "stored_on")))):
+            replace_groups(table, newer.select("coin_id"), newer.select(*quotes.columns), dates)
 
     usable = feed.usable_quotes(messages).drop("published_at")
-    newest = greatest_per_key(usable, ["coin_id"], ["last_updated", "message_id"])
     return StreamJob(lake, "latest_quotes").start(
-        newest.withColumn("dt", partition_date("last_updated")), apply_batch, interval
+        usable.withColumn("dt", partition_date("last_updated")), apply_batch, interval
     )
 
 
@@ -70,34 +91,57 @@ def _monday_of_week_before(day: date) -> date:
     return date.fromordinal(max(1, day.toordinal() - day.weekday() - 7))
 
 
+@dataclass
+class _Snapshots:
+    """The snapshots that quotes can refer to, from a fixed ``history`` or else from ``silver``."""
+
+    silver: Table
+    history: DataFrame | None
+    _condensed: dict[date, tuple[int, DataFrame]] = field(default_factory=dict)
+
+    def relevant_to(self, first: date, last: date) -> DataFrame:
+        """The last week or two before those days in full, and one earlier row per coin."""
+        cutoff = _monday_of_week_before(first)
+        return self._between(cutoff, last).unionByName(self._last_before(cutoff))
+
+    def _between(self, start: date, end: date) -> DataFrame:
+        if self.history is None:
+            rows = self.silver.read([day for day in self.silver.dates() if start <= day < end])
+        else:
+            day = F.col("snapshot_date")
+            rows = self.history.where((day >= date_literal(start)) & (day < date_literal(end)))
+        return rows.select(*feed.SNAPSHOT_COLUMNS)
+
+    def _last_before(self, cutoff: date) -> DataFrame:
+        """Condensed once, and again whenever the files of those old days have changed."""
+        unfinished = self.silver.appends.unfinished()
+        older = self._between(date.min, cutoff)
+        unfinished += self.silver.appends.unfinished()
+        visible = (uri for uri in older.inputFiles() if not any(one in uri for one in unfinished))
+        version = hash(frozenset(visible))
+        if cutoff not in self._condensed or self._condensed[cutoff][0] != version:
+            last_rows = checkpoint(greatest_per_key(older, ["coin_id"], ["snapshot_date"]))
+            kept = sorted(self._condensed)[-_CONDENSED_WEEKS:]
+            self._condensed = {day: self._condensed[day] for day in kept}
+            self._condensed[cutoff] = version, last_rows
+        return self._condensed[cutoff][1]
+
+
 def start_quote_enrichment(
     messages: DataFrame, lake: Lake, interval: str | None = None, history: DataFrame | None = None
 ) -> StreamingQuery:
     """Append each quote once to ``lake.enriched_quotes``, with its change since the last snapshot.
 
-    Snapshots come from ``history`` or, by default, from the lake's Silver. A batch reads only the
-    last week or two before its quotes. All that is older is condensed to one row per coin, anew
-    each week and after a restart, so a change to those old days takes that long to show.
+    Snapshots come from ``history`` or, by default, from the lake's Silver as each batch finds it.
     """
-
-    def snapshots() -> DataFrame:
-        return (lake.silver.read() if history is None else history).select(*feed.SNAPSHOT_COLUMNS)
-
-    @lru_cache(maxsize=4)
-    def last_before(cutoff: date) -> DataFrame:
-        older = snapshots().where(F.col("snapshot_date") < date_literal(cutoff))
-        return checkpoint(greatest_per_key(older, ["coin_id"], ["snapshot_date"]))
+    snapshots = _Snapshots(lake.silver, history)
 
     def apply_batch(batch: DataFrame, _: int) -> None:
         quotes = checkpoint(feed.distinct_quotes(batch))
-        dates = distinct_dates(quotes, partition_date("last_updated"))
-        if not dates:
-            return
-        cutoff = _monday_of_week_before(min(dates))
-        is_recent = F.col("snapshot_date").between(date_literal(cutoff), date_literal(max(dates)))
-        relevant = snapshots().where(is_recent).unionByName(last_before(cutoff))
-        enriched = feed.against_daily_snapshot(quotes, relevant)
-        insert_absent(lake.enriched_quotes, enriched, MESSAGE_KEY, dates)
+        if dates := distinct_dates(quotes, partition_date("last_updated")):
+            relevant = snapshots.relevant_to(min(dates), max(dates))
+            enriched = feed.against_daily_snapshot(quotes, relevant)
+            insert_absent(lake.enriched_quotes, enriched, MESSAGE_KEY, dates)
 
     return StreamJob(lake, "quote_enrichment").start(
         messages.select(*feed.QUOTE_COLUMNS), apply_batch, interval

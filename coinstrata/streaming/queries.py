@@ -100,7 +100,7 @@ def stream_hourly_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     Hours follow the time of the quote, so a late quote corrects the candle that it belongs to.
     """
     lake = _drained(windows.start_hourly_candles, spark, data_dir, "push_quotes")
-    return lake.hourly_candles.read().drop("dt")
+    return lake.hourly_candles.read().drop("dt", "hour")
 
 
 def stream_rolling_24h_range(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,15 +1,20 @@
 """The memory of a job that must count every pushed quote exactly once."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Collection
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coinstrata.analytics.feed import MESSAGE_KEY, QUOTE_COLUMNS, usable_quotes
-from coinstrata.functions.times import partition_date
+from coinstrata.functions.times import SECONDS_PER_HOUR, partition_date
 from coinstrata.schemas import DATE, DOUBLE, LONG, TEXT, TIMESTAMP, schema_of
 from coinstrata.sources.merge import insert_absent
-from coinstrata.sources.table import Dates, distinct_dates
 from coinstrata.streaming.runner import StreamJob
 
+# Pairs of a date and one of its hours, counted from 1970.
+Hours = Collection[tuple[date, int]]
+
 _LOGGED_QUOTES = schema_of(
     message_id=LONG,
     coin_id=TEXT,
@@ -17,28 +22,48 @@ _LOGGED_QUOTES = schema_of(
     current_price=DOUBLE,
     batch_id=LONG,
     dt=DATE,
+    hour=LONG,
 )
 
 
+def hour_partition(instant: str) -> list[Column]:
+    """The columns ``dt`` and ``hour`` under which an instant is stored."""
+    hour = F.floor(F.unix_seconds(instant) / SECONDS_PER_HOUR)
+    return [partition_date(instant).alias("dt"), hour.alias("hour")]
+
+
+def distinct_hours(rows: DataFrame, instant: str) -> Hours:
+    """The hours in which a column's instants fall; the calendar bounds their number."""
+    return rows.select(*hour_partition(instant)).distinct().collect()
+
+
 def dated_quotes(messages: DataFrame) -> DataFrame:
-    """The usable messages, redeliveries included, with the date ``dt`` of their quote."""
-    quotes = usable_quotes(messages).select(*QUOTE_COLUMNS)
-    return quotes.withColumn("dt", partition_date("last_updated"))
+    """The usable messages, redeliveries included, with the ``dt`` and ``hour`` of their quote."""
+    return usable_quotes(messages).select(*QUOTE_COLUMNS, *hour_partition("last_updated"))
+
+
+def _dates_and_filter(hours: Hours) -> tuple[set[date], Column]:
+    return {day for day, _ in hours}, F.col("hour").isin([hour for _, hour in hours])
 
 
 class QuoteLog:
-    """Every quote that a job has seen, once, under its date and with the batch that brought it."""
+    """Every quote that a job has seen, once, under its hour and with the batch that brought it.
+
+    A redelivery falls in the hour of its original, so a batch reads no hour but its own.
+    """
 
     def __init__(self, job: StreamJob) -> None:
-        self._table = job.state_table("quotes", _LOGGED_QUOTES, "dt")
-
-    def record(self, batch: DataFrame, batch_id: int) -> Dates:
-        """Add the unseen quotes of a batch of ``dated_quotes``, and return the batch's dates."""
-        dates = distinct_dates(batch, "dt")
-        quotes = batch.withColumn("batch_id", F.lit(batch_id).cast(LONG))
-        insert_absent(self._table, quotes.dropDuplicates(MESSAGE_KEY), MESSAGE_KEY, dates)
-        return dates
-
-    def read(self, dates: Dates) -> DataFrame:
-        """The quotes of those dates."""
-        return self._table.read(dates)
+        self._table = job.state_table("quotes", _LOGGED_QUOTES, "dt", subpartition_by="hour")
+
+    def record(self, batch: DataFrame, batch_id: int) -> Hours:
+        """Add the unseen quotes of a batch of ``dated_quotes``, and return the batch's hours."""
+        hours = distinct_hours(batch, "last_updated")
+        distinct = batch.dropDuplicates(MESSAGE_KEY)
+        quotes = distinct.withColumn("batch_id", F.lit(batch_id).cast(LONG))
+        insert_absent(self._table, quotes, MESSAGE_KEY, *_dates_and_filter(hours))
+        return hours
+
+    def read(self, hours: Hours) -> DataFrame:
+        """The quotes of those hours."""
+        dates, in_hours = _dates_and_filter(hours)
+        return self._table.read(dates).where(in_hours)

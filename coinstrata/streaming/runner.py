@@ -1,8 +1,8 @@
 """What all streaming jobs share: their place in the lake, their trigger and their restart rule.
 
-No job sets a watermark, because no data is too late. So that Spark's state cannot grow with time, a
-job either holds one row per coin, or keeps what it must remember in date-partitioned tables and
-reads only the dates that a batch touches. After a stop Spark replays the unfinished batch, and
+No job sets a watermark, because no data is too late. Spark's state would then grow for ever, so a
+job keeps what it must remember in tables that are partitioned by time, and reads only the dates or
+hours that a batch touches. After a stop Spark replays the unfinished batch, and
 applying a batch a second time changes nothing. A job's checkpoint and its tables belong together:
 keep or discard them as one.
 """
@@ -25,9 +25,11 @@ class StreamJob:
     lake: Lake
     name: str
 
-    def state_table(self, name: str, schema: StructType, partition_by: str | None = None) -> Table:
+    def state_table(
+        self, name: str, schema: StructType, partition_by: str | None = None, **layout: str
+    ) -> Table:
         """A table for what the job remembers between batches, beside its checkpoint."""
-        return Table(self.lake.spark, self._path(name), schema, partition_by)
+        return Table(self.lake.spark, self._path(name), schema, partition_by, **layout)
 
     def start(
         self,

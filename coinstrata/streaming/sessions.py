@@ -10,10 +10,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from coinstrata.functions.times import floor_time, partition_date, seconds_between
+from coinstrata.functions.times import SECONDS_PER_HOUR, floor_time, partition_date, seconds_between
+from coinstrata.session import checkpoint
 from coinstrata.sources.lake import Lake
 from coinstrata.sources.merge import replace_groups
-from coinstrata.streaming.quote_log import QuoteLog, dated_quotes
+from coinstrata.sources.table import Table, distinct_dates
+from coinstrata.streaming.quote_log import Hours, QuoteLog, dated_quotes
 from coinstrata.streaming.runner import StreamJob
 
 MAX_SILENCE_SECONDS = 30 * 60
@@ -61,31 +63,45 @@ def _joined(spans: DataFrame, already_merged: Column) -> DataFrame:
     )
 
 
+def _within_reach(table: Table, fragments: DataFrame, hours: Hours) -> DataFrame:
+    """The stored sessions that a fragment, from one of those ``hours``, extends or lies in.
+
+    A session is stored under the date of its end, which may be any later one. But a filter on its
+    start reaches the scan, where the statistics of most such files rule them out.
+    """
+    (oldest, _), (_, newest_hour) = min(hours), max(hours)
+    dates = {day for day in table.dates() if oldest - day <= timedelta(days=1)}
+    horizon = F.timestamp_seconds(F.lit((newest_hour + 1) * SECONDS_PER_HOUR + MAX_SILENCE_SECONDS))
+    stored = table.read(dates).where(F.col("session_start") <= horizon).alias("stored")
+    silence = F.greatest(
+        seconds_between("stored.last_quote_at", "new.session_start"),
+        seconds_between("new.last_quote_at", "stored.session_start"),
+    )
+    joins = (F.col("stored.coin_id") == F.col("new.coin_id")) & (silence <= MAX_SILENCE_SECONDS)
+    return checkpoint(stored.join(fragments.alias("new"), joins, "left_semi"))
+
+
 def start_feed_sessions(
     messages: DataFrame, lake: Lake, interval: str | None = None
 ) -> StreamingQuery:
     """Keep ``lake.feed_sessions`` current, open sessions included; a late quote can join two.
 
-    Sessions are stored under the date of their last quote, so those that ended well before a
-    batch's oldest quote are not read. Each names the last batch merged into it, which keeps a
-    replayed batch from being counted twice.
+    A batch rewrites only the dates on which the sessions that it changes ended or now end. Each
+    session names the last batch merged into it, which keeps a replayed batch from counting twice.
     """
     job, table = StreamJob(lake, "feed_sessions"), lake.feed_sessions
     log = QuoteLog(job)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        quote_dates = log.record(batch, batch_id)
-        if not quote_dates:
+        hours = log.record(batch, batch_id)
+        if not hours:
             return
         from_this_batch = F.col("batch_id") == batch_id
-        fragments = _fragments(log.read(quote_dates).where(from_this_batch))
-        coins = fragments.select("coin_id").distinct()
-
-        oldest = min(quote_dates)
-        dates = {day for day in table.open().dates() if oldest - day <= timedelta(days=1)}
-        stored = table.read(dates).join(coins, "coin_id", "left_semi")
+        fragments = checkpoint(_fragments(log.read(hours).where(from_this_batch)))
+        stored = _within_reach(table.open(), fragments, hours)
         spans = fragments.unionByName(stored, allowMissingColumns=True)
-        sessions = _joined(spans, already_merged=F.isnotnull("dt") & from_this_batch)
-        replace_groups(table, coins, sessions, dates)
+        sessions = checkpoint(_joined(spans, already_merged=F.isnotnull("dt") & from_this_batch))
+        dates = distinct_dates(sessions.unionByName(stored), "dt")
+        replace_groups(table, stored.select("coin_id", "session_start"), sessions, dates)
 
     return job.start(dated_quotes(messages), apply_batch, interval)

@@ -15,7 +15,7 @@ from coinstrata.gold.performance import intraday_range_pct
 from coinstrata.session import checkpoint
 from coinstrata.sources.lake import Lake
 from coinstrata.sources.table import distinct_dates
-from coinstrata.streaming.quote_log import QuoteLog, dated_quotes
+from coinstrata.streaming.quote_log import QuoteLog, dated_quotes, hour_partition
 from coinstrata.streaming.runner import StreamJob
 
 SLIDE_SECONDS = 6 * SECONDS_PER_HOUR
@@ -41,13 +41,13 @@ def hourly_candles(quotes: DataFrame) -> DataFrame:
 def start_hourly_candles(
     messages: DataFrame, lake: Lake, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep ``lake.hourly_candles`` current, recomputing the dates that a batch touches."""
+    """Keep ``lake.hourly_candles`` current, recomputing the hours that a batch touches."""
     job = StreamJob(lake, "hourly_candles")
     log = QuoteLog(job)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         candles = hourly_candles(log.read(log.record(batch, batch_id)))
-        lake.hourly_candles.replace_dates(candles.withColumn("dt", partition_date("hour_start")))
+        lake.hourly_candles.replace_dates(candles.select("*", *hour_partition("hour_start")))
 
     return job.start(dated_quotes(messages), apply_batch, interval)
 

@@ -1,10 +1,16 @@
 """Slow and obvious versions of what the library computes, for data that fits in memory."""
 
 import math
+import re
 from collections.abc import Iterable, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql.pandas.types import to_arrow_schema
+
+from coinstrata.schemas import BRONZE_MARKETS
 
 
 def components_of(nodes: Iterable, links: Iterable[tuple]) -> dict:
@@ -66,3 +72,21 @@ def area_under_roc(scores: pd.Series, outcomes: pd.Series) -> float:
     """How often a true case scores above a false one, ties counting half."""
     leads = np.subtract.outer(scores[outcomes].to_numpy(), scores[~outcomes].to_numpy())
     return (np.sign(leads).mean() + 1) / 2
+
+
+def loaded_run_files(landing_files: str) -> list[pa.Table]:
+    """The rows of each file that is sound, and the first with its bytes and then with its name."""
+    schema, contents, loaded = to_arrow_schema(BRONZE_MARKETS), set(), {}
+    files = pq.read_table(landing_files).to_pylist()
+    for file in sorted(files, key=lambda file: (file["landed_at"], file["file_id"])):
+        name = file["path"].rpartition("/")[2]
+        try:
+            rows = pq.read_table(pa.BufferReader(file["content"] or b""))
+        except (pa.ArrowException, OSError):
+            continue
+        well_named = re.fullmatch(r"coins_markets_[0-9]{8}T[0-9]{6}Z\.parquet", name)
+        if well_named and len(rows) and set(rows.schema) == set(schema):
+            if file["content"] not in contents:
+                loaded.setdefault(name, rows.select(schema.names))
+            contents.add(file["content"])
+    return list(loaded.values())

@@ -7,6 +7,7 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,6 +55,14 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return [tuple(row.values()) for row in chosen.orderBy(*chosen.columns).toArrow().to_pylist()]
 
 
+def assert_rows(frame: DataFrame, *expected: tuple) -> None:
+    """The frame's sorted rows are these; doubles may differ by rounding."""
+    assert rows_of(frame) == [
+        tuple(pytest.approx(value) if isinstance(value, float) else value for value in row)
+        for row in expected
+    ]
+
+
 def data_files(folder: str) -> dict[str, int]:
     """The Parquet files below a table's folder, with the times they were written."""
     files = Path(folder).rglob("*.parquet")

@@ -1,13 +1,14 @@
 """The session, a fresh lake and the folders of input tables that the tests share."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from coinstrata.session import LOCAL_DISK_SETTINGS, build_session
+from coinstrata.catalog import QUERIES
+from coinstrata.session import build_session
 from coinstrata.sources.inputs import INPUT_SCHEMAS
 from coinstrata.sources.lake import Lake
 from tests.dirty_tables import dirty_tables
@@ -19,7 +20,6 @@ pytest.register_assert_rewrite("tests.comparing")
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
-        **LOCAL_DISK_SETTINGS,
         "spark.driver.memory": "6g",
         # The tests repeat the same plans many times, so their compiled code is worth keeping.
         "spark.sql.codegen.cache.maxEntries": "2000",
@@ -42,6 +42,18 @@ def lake(spark: SparkSession, tmp_path: Path) -> Lake:
     return Lake(spark, str(tmp_path / "lake"))
 
 
+@pytest.fixture
+def answer(spark: SparkSession, tmp_path: Path) -> Callable[..., DataFrame]:
+    """Runs a ready-made query on input tables that are given as lists of rows."""
+
+    def run(query: str, **tables: list[dict]) -> DataFrame:
+        for name, rows in tables.items():
+            write_file(tmp_path / f"{name}.parquet", name, rows)
+        return QUERIES[query](spark, str(tmp_path))
+
+    return run
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The middle-sized sample tables."""

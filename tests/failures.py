@@ -31,3 +31,18 @@ def stopped_at_write(number: int, ending: str = "", done: bool = False) -> Itera
 
     with patch.object(Table, "save", failing_save):
         yield
+
+
+@contextmanager
+def stopped_amid_commit(ending: str, stored: str) -> Iterator[None]:
+    """Fail writes to paths with this ``ending`` once the rows matching ``stored`` are in place."""
+    save = Table.save
+
+    def failing_save(table: Table, arranged: DataFrame, mode: str) -> None:
+        if not table.path.endswith(ending):
+            return save(table, arranged, mode)
+        save(table, arranged.where(stored), mode)
+        raise Stopped(table.path)
+
+    with patch.object(Table, "save", failing_save):
+        yield

@@ -1,7 +1,7 @@
 """Small input rows for tests. All values are made up; each builder gives a sound row by default."""
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
@@ -139,6 +139,18 @@ def history_of(spark: SparkSession, *rows: dict) -> DataFrame:
     return table_of(spark, "market_history", rows)
 
 
+def parquet_bytes(rows: Iterable[dict], change: Callable[[pa.Table], pa.Table] = pa.table) -> bytes:
+    """A run file with these Bronze rows, after an optional ``change`` to its table."""
+    sink = pa.BufferOutputStream()
+    pq.write_table(change(_arrow("bronze_markets", rows)), sink)
+    return sink.getvalue().to_pybytes()
+
+
+def landed(file_id: int, path: str, content: bytes | None, minute: int = 0) -> dict:
+    """A file that arrived that many minutes into ``day(1)``."""
+    return {"file_id": file_id, "path": path, "landed_at": at(1, 0, minute), "content": content}
+
+
 def write_file(path: Path, name: str, rows: Iterable[dict]) -> str:
     """Write the rows as one Parquet file with the schema of the input table ``name``."""
     path.parent.mkdir(parents=True, exist_ok=True)

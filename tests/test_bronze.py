@@ -1,6 +1,7 @@
 """Ingesting responses, publishing run files and keeping the Bronze folder."""
 
 import json
+import os
 from uuid import uuid4
 
 import pytest
@@ -14,8 +15,8 @@ from coinstrata.sources.lake import Lake
 from coinstrata.sources.landing import read_landed_responses
 from coinstrata.sources.table import Table
 from tests.comparing import assert_same_rows, data_files, rows_of
-from tests.failures import Stopped, stopped_at_write
-from tests.rows import at, bronze_of, coin_object, day, raw, response, table_of, upload, write_file
+from tests.failures import Stopped, stopped_amid_commit, stopped_at_write
+from tests.rows import at, bronze_of, coin_object, day, raw, response, table_of, upload
 
 RUN_FILE = "coins_markets_20250301T100000Z.parquet"
 
@@ -84,6 +85,45 @@ def test_a_load_stopped_before_its_log_repeats_no_rows(spark, lake):
     assert lake.response_log.read().count() == 3
 
 
+@pytest.mark.parametrize("stored", ["true", "coin_id = 'b'", "false"])
+def test_a_stopped_load_is_completed_whatever_the_restart_is_given(spark, lake, stored):
+    first, second, third = (
+        response(number, [coin_object(coin) for coin in coins], fetched_at=at(1))
+        for number, coins in enumerate(["a", "bca", "a"])
+    )
+    ingest_responses(responses_of(spark, first), lake)
+    with stopped_amid_commit("coins_markets", stored), pytest.raises(Stopped):
+        ingest_responses(responses_of(spark, second), lake)
+    assert lake.bronze.read().count() == 1
+
+    ingest_responses(responses_of(spark, second, third), lake)
+    for bronze in (lake.bronze.read(), spark.read.parquet(lake.bronze.path)):
+        assert rows_of(bronze, "coin_id") == [(coin,) for coin in "aaabc"]
+    assert lake.response_log.read().count() == 3
+
+
+def test_a_copied_response_adds_nothing_and_an_empty_file_is_refused(spark, lake, tmp_path):
+    def load(folder, written_at):
+        for name in ("coins_markets_20250301T100000Z.json", "latest.json", "again/latest.json"):
+            (folder / name).parent.mkdir(exist_ok=True)
+            (folder / name).write_text(json.dumps([coin_object()]))
+            os.utime(folder / name, (written_at, written_at))
+        (folder / "100% empty.json").touch()
+        return ingest_responses(read_landed_responses(spark, str(folder)), lake)
+
+    assert load(tmp_path / "one", 1e9) == IngestReport(lake.bronze.path, 2, 1, 2)
+    assert load(tmp_path / "two", 1.5e9) == IngestReport(lake.bronze.path, 0, 0, 0)
+    assert rows_of(lake.response_log.read(), "verdict", "body")[0] == ("not_json", "")
+
+
+def test_integers_are_rounded_from_all_the_digits_that_were_sent(spark, lake):
+    sent = {"2.5000000000000000001": 3, "9.007199254740993e15": 2**53 + 1, "-2.5": -2}
+    sent |= {"9.223372036854775807e18": 2**63 - 1, f"-5.4{'9' * 50}": -5, "0.45E1": 4}
+    body = json.dumps([coin_object(market_cap="?")] * len(sent)).replace('"?"', "%s") % tuple(sent)
+    ingest_responses(responses_of(spark, response(1, body)), lake)
+    assert rows_of(lake.bronze.read(), "market_cap") == [(cap,) for cap in sorted(sent.values())]
+
+
 def test_landed_json_files_are_stamped_by_their_names(spark, lake, tmp_path):
     landed = tmp_path / "landing" / "march"
     landed.mkdir(parents=True)
@@ -123,22 +163,14 @@ def test_a_file_name_is_published_once_across_calls(spark, lake):
     assert rows_of(refused, "upload_id", "status") == [(1, "missing_file"), (4, "bad_name")]
 
 
-def test_run_files_are_loaded_once_and_badly_named_ones_not_at_all(spark, lake, tmp_path):
-    rows = [raw("a"), raw("a"), raw(None), raw("b", snapshot_date="someday")]
-    for name in (f"one/{RUN_FILE}", f"copy/{RUN_FILE}", "latest.parquet"):
-        write_file(tmp_path / "landing" / name, "bronze_markets", rows)
-
-    reports = [runs.load_run_files(str(tmp_path / "landing"), lake) for _ in range(2)]
-    assert reports == [runs.RunFileReport(lake.bronze.path, 2, 1, added) for added in (4, 0)]
-    assert_same_rows(lake.bronze.read().drop("dt"), bronze_of(spark, *rows))
-
-
-def test_a_run_file_that_was_stored_in_part_is_completed(spark, lake, tmp_path):
-    rows = [raw("a"), raw("a"), raw("b")]
-    storage.store_snapshots(bronze_of(spark, rows[0]), lake.bronze)
-    write_file(tmp_path / "landing" / RUN_FILE, "bronze_markets", rows)
-    runs.load_run_files(str(tmp_path / "landing"), lake)
-    assert_same_rows(lake.bronze.read().drop("dt"), bronze_of(spark, *rows))
+def test_quarantines_keep_the_refusals_of_every_call_once(spark, lake):
+    for refused in ([1, None], [2, 2, None], []):
+        calls = [response(0, []) | {"response_id": number} for number in refused]
+        validate_responses(responses_of(spark, *calls, response(9, [coin_object()])), lake)
+        requests = [upload(0, "notes.txt") | {"upload_id": number} for number in refused]
+        runs.publish_uploads(table_of(spark, "bronze_uploads", requests), lake)
+    assert rows_of(lake.response_quarantine.read(), "response_id") == [(None,), (1,), (2,)]
+    assert rows_of(lake.upload_quarantine.read(), "upload_id") == [(None,), (1,), (2,)]
 
 
 def test_runs_in_one_second_share_a_path(spark):

@@ -90,6 +90,33 @@ def test_from_run_files_to_an_analysis_of_the_lake(spark, run, lake, tmp_path):
     assert rows_of(spark.read.parquet(output), "dominance_pct") == [(50.0,), (50.0,)]
 
 
+def test_a_query_takes_its_own_options_and_no_others(spark, dirty_dir, tmp_path):
+    def query(name: str, *options: str):
+        output = str(tmp_path / uuid4().hex)
+        status = main(["query", name, "--data", dirty_dir, "--output", output, *options])
+        return None if status else spark.read.parquet(output)
+
+    listing = query("top_coins_per_run", "--listing-size", "2")
+    assert rows_of(listing.select("position").distinct()) == [(1,), (2,)]
+    one_day = query("bronze_date_range_scan", "--first", "2025-03-01", "--last", "2025-03-01")
+    assert rows_of(one_day.select("dt").distinct()) == [(day(1),)]
+    overview = query("gold_market_overview_daily", "--btc-id", "unknown")
+    assert overview.where("btc_dominance_pct != 0").isEmpty()
+    assert query("coin_beta", "--listing-size", "2") is None
+
+
+def test_releasing_clustering_and_archiving(run, tmp_path):
+    write_file(tmp_path / "landing" / RUN_FILE, "bronze_markets", [raw("a"), raw("b"), raw("c")])
+    run("load-files", str(tmp_path / "landing"))
+    run("daily")
+    assert run("release")["performance"]["rows"] == 3
+    assert run("cluster", "--into", str(tmp_path / "sorted"), "--rows-per-file", "2")["files"] == 2
+    archive = str(tmp_path / "archive")
+    assert run("archive", "--into", archive, "--before", "today")["archived"] == ["2025-03-01"]
+    rebuilt = run("reprocess", "--into", str(tmp_path / "new"), "--archive", archive)
+    assert rebuilt["rows_added"] == 3
+
+
 def test_declared_tables_follow_the_daily_job(spark, run, file_of):
     def coins_per_day():
         return rows_of(spark.sql("SELECT num_coins FROM market.gold_market_overview_daily"))
@@ -113,6 +140,7 @@ def test_repairing_an_imported_history(run, lake, file_of):
     rerun = raw(price=9.0, extracted_at="2025-03-01T18:00:00Z")
     bronze = ["--bronze", file_of("bronze_markets", rerun, raw("b", 2))]
     assert run("correct", *bronze, "--date", "2025-03-01")["silver"]["updated"] == 1
+    assert run("correct", *bronze)["gold"]["overview"]["rows"] == 1
     report = run("backfill", *bronze, "--first", "2025-03-02", "--last", "2025-03-09")
     assert report["silver"] == {"location": lake.silver.path, "rows": 1}
     performance = rows_of(lake.performance.read(), "snapshot_date", "coin_id", "current_price")

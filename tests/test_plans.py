@@ -1,5 +1,7 @@
 """The jobs that run several layers: their order, repeatability and recovery."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from coinstrata.plans.scheduled import run_daily_job
 from coinstrata.schemas import BRONZE_MARKETS, TEXT, schema_of
 from coinstrata.sources.lake import Lake
 from tests.comparing import data_files, rows_of
-from tests.failures import Stopped, stopped_at_write
+from tests.failures import Stopped, stopped_amid_commit, stopped_at_write
 from tests.rows import (
     at,
     bronze_of,
@@ -25,6 +27,7 @@ from tests.rows import (
     response,
     stored,
     table_of,
+    write_file,
 )
 
 SNAPSHOTS = [raw(coin, on) for coin in ("bitcoin", "a", "a", None) for on in (1, 2)]
@@ -88,6 +91,38 @@ def test_catching_up_redoes_only_changed_days_until_it_succeeds(spark, lake):
     assert data_files(settled_day) == settled_files
 
 
+def test_catching_up_opens_no_old_file_and_notices_a_swapped_one(spark, lake, tmp_path):
+    store_snapshots(bronze_of(spark, raw("a", 1), raw("a", 2)), lake.bronze)
+    process_new_days(lake)
+    first, second = sorted(Path(lake.bronze.path).rglob("*.parquet"))
+    # Damaged on purpose: opening this file would fail the job.
+    first.write_bytes(b"not Parquet")
+    assert process_new_days(lake).dates == []
+
+    second.rename(tmp_path / "archived.parquet")
+    write_file(second.with_name("late.parquet"), "bronze_markets", [raw("b", 2)])
+    assert process_new_days(lake).dates == [day(2)]
+    assert rows_of(lake.silver.read([day(2)]), "coin_id") == [("a",), ("b",)]
+
+
+def test_catching_up_needs_no_folder_times(spark, lake, monkeypatch):
+    monkeypatch.setattr("coinstrata.sources.files.modification_times", lambda *_: {})
+    for coin in "ab":
+        store_snapshots(bronze_of(spark, raw(coin)), lake.bronze)
+        assert process_new_days(lake).dates == [day(1)]
+
+
+def test_files_of_a_stopped_silver_commit_stay_unseen_until_the_restart(spark, lake):
+    with stopped_amid_commit("silver/coins_markets", "coin_id = 'a'"), pytest.raises(Stopped):
+        run_daily_job(lake, bronze_of(spark, *SNAPSHOTS))
+    assert data_files(lake.silver.path)
+    assert lake.silver.read().isEmpty() and lake.silver.read([day(1)]).isEmpty()
+
+    run_daily_job(lake, bronze_of(spark, *SNAPSHOTS))
+    assert contents(lake) == after_one_run(spark, *SNAPSHOTS)
+    assert spark.read.parquet(lake.silver.path).count() == 4
+
+
 def test_responses_reach_gold_day_by_day(spark, lake):
     def run(*calls):
         return run_from_responses(table_of(spark, "api_responses", calls), lake)

@@ -11,7 +11,7 @@ from coinstrata.bronze.ingest import ingestion_totals
 from coinstrata.catalog import STREAMS
 from coinstrata.sources.inputs import read_input, stream_table
 from coinstrata.sources.lake import Lake
-from tests.comparing import assert_same_rows, rows_of, run_sql
+from tests.comparing import assert_same_rows, data_files, rows_of, run_sql
 from tests.dirty_tables import dirty_tables
 from tests.failures import stopped_at_write
 from tests.rows import at, day, history_of, message, raw, stored, write_file
@@ -139,3 +139,40 @@ def test_a_late_quote_withdraws_an_alert_of_the_next_day(lake):
     assert rows_of(lake.price_alerts.read(), "message_id", "previous_message_id") == [(2, 1)]
     feed.run(message(4, -1, 104.0))
     assert lake.price_alerts.read().isEmpty()
+
+
+@pytest.mark.parametrize(
+    "job", ["feed-sessions", "hourly-candles", "price-alerts", "latest-quotes"]
+)
+def test_a_late_quote_costs_only_the_hours_and_dates_that_it_touches(lake, job):
+    feed, table = Feed(lake, job), getattr(lake, JOBS[job][1])
+    times = [at(on, hours) for on in range(1, 31) for hours in (12, 12.5)] + [at(2, 5), at(2, 20)]
+    feed.run(
+        *[message(n, 0, n + 1.0, coin_id=f"c{t.day}", last_updated=t) for n, t in enumerate(times)]
+    )
+    before = data_files(table.path)
+    own_hour = f"hour={int(at(2, 12).timestamp()) // 3_600}"
+    for path in Path(lake.root).glob("streams/*/quotes/*/*/*.parquet"):
+        if path.parent.name != own_hour:
+            # Damaged on purpose: reading any other hour of the log would fail the batch.
+            path.write_bytes(b"not Parquet")
+
+    feed.run(message(99, coin_id="newcomer", last_updated=at(2, 12, 10)))
+    differing = before.items() ^ data_files(table.path).items()
+    changed = {path.partition("/")[0] for path, _ in differing}
+    assert changed == {f"dt={day(2)}"}
+
+
+def test_a_late_silver_row_is_used_by_the_next_batch(spark, lake):
+    lake.silver.append(history_of(spark, stored("a", -100, 1.0)))
+    feed = Feed(lake, "enriched-quotes")
+    feed.deliver(message(1))
+    query = feed.start(feed.stream(), lake, "100 milliseconds")
+    try:
+        query.processAllAvailable()
+        lake.silver.append(history_of(spark, stored("a", -50, 2.0)))
+        feed.deliver(message(2))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(lake.enriched_quotes.read(), "message_id", "snapshot_price") == [(1, 1), (2, 2)]

@@ -154,6 +154,16 @@ def test_a_large_date_is_split_over_sorted_files_and_a_small_one_is_not(spark, t
     assert ids == sorted(ids)
 
 
+def test_the_files_of_a_large_day_hold_separate_ranges_of_ids(spark, lake):
+    rows = history_of(spark, *[stored(str(hash((number,)))) for number in range(20_000)])
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "10k"}):
+        lake.silver.append(rows)
+    by_file = lake.silver.scan().groupBy("_metadata.file_path")
+    ranges = rows_of(by_file.agg(F.min("coin_id"), F.max("coin_id")).drop("file_path"))
+    ends = [end for ends in ranges for end in ends]
+    assert len(ranges) > 2 and ends == sorted(ends)
+
+
 def test_a_lake_serves_as_a_folder_of_inputs(spark, lake):
     history = history_of(spark, stored("a", 1), stored("a", 2))
     lake.silver.append(history)
