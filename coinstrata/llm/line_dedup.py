@@ -100,8 +100,10 @@ def _cut(rows: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
     lines = F.col("lines")
 
     def long_enough(copy: Column) -> Column:
-        characters = F.length(F.array_join(F.slice(lines, copy["line"] + 1, copy["length"]), ""))
-        return (copy["length"] >= min_lines) | (characters >= min_chars)
+        return (copy["length"] >= min_lines) | (F.length(joined(numbers(copy), "")) >= min_chars)
+
+    def joined(chosen: Column, separator: str) -> Column:
+        return F.array_join(F.transform(chosen, lambda number: lines[number]), separator)
 
     def numbers(copy: Column) -> Column:
         return F.sequence(copy["line"], copy["line"] + copy["length"] - 1)
@@ -119,7 +121,7 @@ def _cut(rows: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
         .select(
             "row.*",
             F.zip_with(firsts, lasts, run).alias("removed_runs"),
-            F.array_join(F.transform(kept, lambda number: lines[number]), "\n").alias("kept_text"),
+            joined(kept, "\n").alias("kept_text"),
         )
     )
 
