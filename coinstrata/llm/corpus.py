@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coinstrata.llm.text_arrays import in_slices
-from coinstrata.session import new_work_folder, shared_folder
+from coinstrata.session import new_work_folder, set_defaults, shared_folder
 from coinstrata.sources.files import staging_folder
 
 Store = Callable[[DataFrame], DataFrame]
@@ -26,9 +26,7 @@ _STORED_OPTIONS = {"compression": "zstd", "parquet.block.size": 32 << 20}
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``<folder>/<name>.parquet``, in small batches unless the session chose a size."""
-    for setting, value in _BATCH_SETTINGS.items():
-        if spark.conf.get(setting, None) is None:
-            spark.conf.set(setting, value)
+    set_defaults(spark, _BATCH_SETTINGS)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 

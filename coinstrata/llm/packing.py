@@ -1,6 +1,6 @@
 """Packing tokenised documents into training sequences, cutting only those that cannot fit.
 
-Only the histogram of lengths reaches the driver, which plans the sequences by ``linear_grouping``.
+Only the histogram of lengths is collected, and ``linear_grouping`` plans the sequences from it.
 The plan says where the n-th piece of each length goes, so the pieces are numbered and look it up.
 """
 

@@ -91,7 +91,7 @@ def fit_quality(
 ) -> Forest:
     """Learn from at most ``max_rows`` documents that have a ``label`` in ``labels``, 1 being good.
 
-    Tasks compute the statistics, and only these reach the driver. Labels with a null id, or other
+    Tasks compute the statistics, and only these are collected. Labels with a null id, or other
     than 0 and 1, are ignored; of conflicting labels 1 wins. Without labels every score is one half.
     """
     drawn = labelled.draw(labelled.usable_labels(docs, labels), max_rows)

@@ -39,8 +39,8 @@ _SURPRISE = (6.0, 14.0)
 # The share of harmless texts that is expected to be labelled toxic, and is not learned by heart.
 _FALSE_LABELS = 0.02
 
-_ROUNDS = 4
-_STEPS_PER_ROUND = 80
+_PASSES = 4
+_STEPS_PER_PASS = 80
 _TRAINING_BATCH = 64
 _SCORING_BATCH = 256
 _LEARNING_RATE = 0.02
@@ -199,8 +199,8 @@ def train(texts: pa.Array, labels: np.ndarray, seed: int = 0) -> ToxicityModel:
     rows, optimiser = model.rows_of(windows), Adam(model.weights)
     evidence = np.append(0, model.embeddings[rows, 0].sum(axis=1)[windows.words]).cumsum()
     worst = windows.worst(evidence[windows.starts + windows.lengths] - evidence[windows.starts])
-    for step, pace in enumerate(np.linspace(1, 0.1, _ROUNDS * _STEPS_PER_ROUND).tolist()):
-        if step and step % _STEPS_PER_ROUND == 0:
+    for step, pace in enumerate(np.linspace(1, 0.1, _PASSES * _STEPS_PER_PASS).tolist()):
+        if step and step % _STEPS_PER_PASS == 0:
             worst = windows.worst(model.window_logits(windows))
         batch = random.integers(len(labels), size=_TRAINING_BATCH)
         words, present = windows.grid(worst[batch])
@@ -238,7 +238,7 @@ def fit_toxicity(
     """Learn from a random sample of the documents that have a ``label`` in ``labels``, 1 = toxic.
 
     Of each class the sample holds at most ``max_rows_per_class`` whole texts, and no more than add
-    up to ``max_bytes_per_class``. A task fits it, so only the model reaches the driver. Labels with
+    up to ``max_bytes_per_class``. A task fits it, so nothing but the model is collected. Labels with
     a null id, or other than 0 and 1, are ignored; of conflicting labels 1 wins. Without labels no
     text is predicted toxic.
     """
