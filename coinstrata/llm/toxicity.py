@@ -6,13 +6,13 @@ worst window. Labels are known for whole documents only, so training alternates
 document's worst window and fitting the network to those windows.
 """
 
+import pickle
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -226,7 +226,7 @@ def training_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes
 def _trained(sample: pa.Table) -> pa.Table:
     sample = sample.sort_by("doc_id")
     model = train(contiguous(sample["text"]), sample["label"].to_numpy())
-    return pa.table({"model": [cloudpickle.dumps(model)]})
+    return pa.table({"model": [pickle.dumps(vars(model))]})
 
 
 def fit_toxicity(
@@ -244,7 +244,7 @@ def fit_toxicity(
     """
     sample = training_sample(docs, labels, max_rows_per_class, max_bytes_per_class)
     if fitted := sample.groupBy().applyInArrow(_trained, "model binary").collect():
-        return cloudpickle.loads(fitted[0].model)
+        return ToxicityModel(**pickle.loads(fitted[0].model))
     return train(pa.array([], pa.string()), np.zeros(0))
 
 
