@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coinstrata.gold.tables import GoldReport, Written, refresh_gold
-from coinstrata.quality.snapshots import refresh_quality_report
-from coinstrata.session import run_together
+from coinstrata.quality.snapshots import entity_tallies, refresh_quality_report
+from coinstrata.session import checkpoint, run_together
 from coinstrata.silver.load import LoadReport, load_new_keys
 from coinstrata.sources.lake import Lake
 from coinstrata.sources.table import Dates
@@ -69,10 +69,11 @@ def run_daily_job(
     with _recorded_attempt(lake):
         if bronze is None:
             bronze = lake.bronze.read(dates).drop("dt")
-        silver = load_new_keys(bronze, lake.silver)
+        tallies = checkpoint(entity_tallies(bronze))
+        silver = load_new_keys(bronze, lake.silver, tallies=tallies)
         quality_rows, gold = run_together(
             lake.spark,
-            lambda: refresh_quality_report(bronze, lake.quality_report, dates),
+            lambda: refresh_quality_report(bronze, lake.quality_report, dates, tallies),
             lambda: refresh_gold(lake, dates),
         )
     report = RunReport(silver, Written(lake.quality_report.path, quality_rows), gold)

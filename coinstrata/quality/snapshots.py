@@ -14,30 +14,47 @@ from coinstrata.sources.table import Dates, Table
 STALE_AFTER_SECONDS = 3600
 
 
-def snapshot_quality(bronze: DataFrame, source: Source, **faults: Column) -> DataFrame:
-    """One row per ``snapshot_date`` text, over all rows of any source, valid or not.
+def entity_tallies(bronze: DataFrame, source: Source = MARKETS, **faults: Column) -> DataFrame:
+    """One narrow row per ``snapshot_date`` text and id, over all rows of a source, valid or not.
 
-    Grouping by the text keeps each misspelled date visible as a row of its own. Every row beyond
-    one per id counts as a duplicate, so rows without an id do too. ``faults`` are further
-    conditions whose rows are counted.
+    ``faults`` are further conditions whose rows are counted.
     """
     label = source.measure_label
-    report = bronze.groupBy(F.col("snapshot_date").alias("snapshot_text")).agg(
+    return bronze.groupBy("snapshot_date", source.id_column).agg(
         F.count("*").alias("rows_loaded"),
         F.count_if(not_positive(source.measure)).alias(f"null_{label}_count"),
         *[F.count_if(condition).alias(name) for name, condition in faults.items()],
-        (F.count("*") - F.count_distinct(source.id_column)).alias("duplicates_detected"),
         F.min(source.measure).alias(f"min_{label}"),
         F.max(source.measure).alias(f"max_{label}"),
     )
+
+
+def _per_snapshot(tallies: DataFrame) -> DataFrame:
+    _, id_column, *counts, least, greatest = tallies.columns
+    report = tallies.groupBy(F.col("snapshot_date").alias("snapshot_text")).agg(
+        *[F.sum(name).alias(name) for name in counts],
+        (F.sum("rows_loaded") - F.count(id_column)).alias("duplicates_detected"),
+        F.min(least).alias(least),
+        F.max(greatest).alias(greatest),
+    )
     return report.select(
         "snapshot_text", readable_date("snapshot_text").alias("snapshot_date"), *report.columns[1:]
     )
 
 
-def market_quality(bronze: DataFrame) -> DataFrame:
-    """The quality report of the coin snapshots."""
-    return snapshot_quality(bronze, MARKETS).drop("snapshot_text")
+def snapshot_quality(bronze: DataFrame, source: Source, **faults: Column) -> DataFrame:
+    """The ``entity_tallies`` summed to one row per ``snapshot_date`` text.
+
+    Grouping by the text keeps each misspelled date visible as a row of its own. Every row beyond
+    one per id counts as a duplicate, so rows without an id do too.
+    """
+    return _per_snapshot(entity_tallies(bronze, source, **faults))
+
+
+def market_quality(bronze: DataFrame, tallies: DataFrame | None = None) -> DataFrame:
+    """The quality report of the coin snapshots, from their saved ``tallies`` if there are any."""
+    tallies = entity_tallies(bronze) if tallies is None else tallies
+    return _per_snapshot(tallies).drop("snapshot_text")
 
 
 def exchange_quality(exchanges: DataFrame) -> DataFrame:
@@ -46,9 +63,11 @@ def exchange_quality(exchanges: DataFrame) -> DataFrame:
     return snapshot_quality(exchanges, EXCHANGES, no_coins_count=no_coins)
 
 
-def refresh_quality_report(bronze: DataFrame, report: Table, dates: Dates | None = None) -> int:
+def refresh_quality_report(
+    bronze: DataFrame, report: Table, dates: Dates | None = None, tallies: DataFrame | None = None
+) -> int:
     """Replace the stored report. If ``bronze`` holds only ``dates``, the other days' rows stay."""
-    rows = market_quality(bronze)
+    rows = market_quality(bronze, tallies)
     if dates is not None:
         refreshed = is_among("snapshot_date", dates)
         rows = rows.where(refreshed).unionByName(report.open().read().where(~refreshed))

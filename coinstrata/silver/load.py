@@ -34,13 +34,26 @@ class LoadReport:
     undated_rows: int
 
 
+def _key_counts(bronze: DataFrame, source: Source, tallies: DataFrame | None = None) -> DataFrame:
+    """The id and date text of the rows that have content, each standing for so many ``rows``."""
+    if tallies is None:
+        return bronze.where(source.has_content).select(*source.key, F.lit(1).alias("rows"))
+    rows = F.col("rows_loaded") - F.col(f"null_{source.measure_label}_count")
+    staged = tallies.where(F.isnotnull(source.id_column) & (rows > 0))
+    return staged.select(*source.key, rows.alias("rows"))
+
+
+def _rows_by_date(keys: DataFrame) -> dict[date | None, int]:
+    return dict(keys.groupBy(readable_date("snapshot_date")).sum("rows").collect())
+
+
 def staged_rows_by_date(bronze: DataFrame, source: Source = MARKETS) -> dict[date | None, int]:
     """The number of staged rows on each date, and under ``None`` of those without one."""
-    return dict(staged_rows(bronze, source).groupBy("snapshot_date").count().collect())
+    return _rows_by_date(_key_counts(bronze, source))
 
 
 def _dates_to_load(
-    bronze: DataFrame, silver: Table, source: Source, row_counts: dict[date, int]
+    keys: DataFrame, silver: Table, source: Source, row_counts: dict[date, int]
 ) -> set[date]:
     """The dates of ``row_counts`` on which Silver may lack a key.
 
@@ -50,23 +63,28 @@ def _dates_to_load(
     stored = silver.dates() & set(row_counts)
     if 2 * sum(row_counts[day] for day in stored) <= sum(row_counts.values()):
         return set(row_counts)
-    keys = staged_rows(bronze.where(on_dates(stored)), source).select(*source.key).distinct()
-    absent = keys.join(silver.read(stored), source.key, "left_anti")
+    day = readable_date("snapshot_date").alias("snapshot_date")
+    typed = keys.where(on_dates(stored)).select(source.id_column, day).distinct()
+    absent = typed.join(silver.read(stored), source.key, "left_anti")
     return (set(row_counts) - stored) | distinct_dates(absent, "snapshot_date")
 
 
-def load_new_keys(bronze: DataFrame, silver: Table, source: Source = MARKETS) -> LoadReport:
+def load_new_keys(
+    bronze: DataFrame, silver: Table, source: Source = MARKETS, tallies: DataFrame | None = None
+) -> LoadReport:
     """Append the newest valid row of every key that Silver lacks, however old its date.
 
     Within a load the newest row wins, but across loads the first one does: stored rows never
-    change. Only the keys of the dates that ``bronze`` holds are read from Silver.
+    change. Only the keys of the dates that ``bronze`` holds are read from Silver. A caller that
+    has saved the ``entity_tallies`` of ``bronze`` can pass them, and Bronze is then scanned once.
     """
     silver.open()
-    row_counts = staged_rows_by_date(bronze, source)
+    keys = _key_counts(bronze, source, tallies)
+    row_counts = _rows_by_date(keys)
     undated_rows = row_counts.pop(None, 0)
     if undated_rows:
         logger.warning("%d rows with an unreadable date stay out of %s", undated_rows, silver.path)
-    dates = _dates_to_load(bronze, silver, source, row_counts)
+    dates = _dates_to_load(keys, silver, source, row_counts)
     winners = winning_rows(bronze.where(on_dates(dates)), source)
     rows_added = insert_absent(silver, winners, source.key, dates)
     return LoadReport(silver.path, rows_added, undated_rows)

@@ -6,9 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from coinstrata.bronze.ingest import ingest_responses
-from coinstrata.functions.numbers import not_positive
 from coinstrata.functions.times import readable_date
 from coinstrata.gold.overview import market_totals
+from coinstrata.quality.snapshots import entity_tallies
 from coinstrata.schemas import DATE, DOUBLE, LONG, SILVER_MARKETS, TEXT, schema_of
 from coinstrata.session import checkpoint, run_together
 from coinstrata.silver.load import load_new_keys
@@ -61,12 +61,7 @@ def _summed(tallies: DataFrame) -> DataFrame:
 
 
 def _coin_tallies(batch: DataFrame) -> DataFrame:
-    coins = batch.groupBy(F.col("snapshot_date").alias("snapshot_text"), "coin_id").agg(
-        F.count("*").alias("rows_loaded"),
-        F.count_if(not_positive("current_price")).alias("null_price_count"),
-        F.min("current_price").alias("min_price"),
-        F.max("current_price").alias("max_price"),
-    )
+    coins = entity_tallies(batch).withColumnRenamed("snapshot_date", "snapshot_text")
     return coins.withColumn("snapshot_date", readable_date("snapshot_text"))
 
 

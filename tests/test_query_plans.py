@@ -7,6 +7,7 @@ import pytest
 from coinstrata.bronze.listing import top_coins
 from coinstrata.gold.overview import market_overview
 from coinstrata.gold.tables import refresh_gold
+from coinstrata.plans.scheduled import run_daily_job
 from coinstrata.silver.load import load_new_keys
 from coinstrata.silver.rules import winning_rows
 from coinstrata.sources.inputs import read_input
@@ -69,3 +70,17 @@ def test_a_load_reads_only_silvers_keys_of_its_own_dates(spark, lake, writes):
 def test_the_performance_table_is_written_without_a_shuffle(lake, writes):
     refresh_gold(lake)
     assert shuffles(writes[lake.performance.path][0]) == 0
+
+
+def test_the_daily_job_scans_bronze_twice_even_if_it_must_compare_keys(spark, lake):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    lake.silver.append(history_of(spark, stored("a")))
+    bronze = bronze_of(spark, raw("a"), raw("b"))
+    assert run_daily_job(lake, bronze.mapInArrow(counted, bronze.schema)).silver.rows_added == 1
+    assert rows_read.value == 2 * 2
