@@ -9,7 +9,7 @@ from coinstrata.functions.times import days_between, is_among
 from coinstrata.session import checkpoint
 from coinstrata.silver.load import staged_rows_by_date
 from coinstrata.silver.rules import MARKETS, Source, on_dates, winning_rows
-from coinstrata.sources.merge import replace_groups
+from coinstrata.sources.merge import adopt_stopped_appends, replace_groups
 from coinstrata.sources.table import Table, distinct_dates
 
 INSERTED = "inserted"
@@ -23,7 +23,7 @@ def merge_corrections(bronze: DataFrame, silver: Table, source: Source = MARKETS
     Only dates with a replaced row are rewritten; new keys on other dates are appended. Returns the
     changed keys, each with its ``action``.
     """
-    silver.open()
+    adopt_stopped_appends(silver.open())
     stored = silver.read(staged_rows_by_date(bronze, source)).select(
         *source.key, F.struct("extracted_at").alias("stored")
     )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from coinstrata import schemas
 from coinstrata.sources import files
 from coinstrata.sources.lake import Lake
+from coinstrata.sources.table import Table
 
 INPUT_SCHEMAS = {
     "api_responses": schemas.API_RESPONSES,
@@ -24,17 +25,21 @@ INPUT_SCHEMAS = {
 FILES_PER_BATCH = 10_000
 
 
-def input_path(spark: SparkSession, folder: str, name: str) -> str:
-    """Where an input table lies; it may be one file or a folder of files."""
+def _lake_table(spark: SparkSession, folder: str, name: str) -> Table | None:
+    """The table that holds an input, if ``folder`` is the root of a lake that has it."""
     lake = Lake(spark, str(folder))
-    in_lake = {
+    table = {
         "bronze_markets": lake.bronze,
         "market_history": lake.silver,
         "push_quotes": lake.push_quotes,
-    }
-    if name in in_lake and files.exists(spark, in_lake[name].path):
-        return in_lake[name].path
-    return lake.path(f"{name}.parquet")
+    }.get(name)
+    return table if table and files.exists(spark, table.path) else None
+
+
+def input_path(spark: SparkSession, folder: str, name: str) -> str:
+    """Where an input table lies; it may be one file or a folder of files."""
+    table = _lake_table(spark, folder, name)
+    return table.path if table else Lake(spark, str(folder)).path(f"{name}.parquet")
 
 
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -58,6 +63,8 @@ def stream_table(
 
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A whole input table from a folder of them."""
+    if table := _lake_table(spark, folder, name):
+        return table.read().select(*INPUT_SCHEMAS[name].names)
     return read_table(spark, input_path(spark, folder, name), name)
 
 

@@ -45,12 +45,11 @@ def read_landed_responses(spark: SparkSession, folder: str) -> DataFrame:
     same response, while a file that was caught half written gets another chance.
     """
     landed = read_landed_files(spark, folder, "*.json")
-    distinct = landed.groupBy(base_name("path").alias("name"), "content")
-    stated = instant_in_name("name", "json")
-    return distinct.agg(F.min("landed_at").alias("landed_at")).select(
-        F.xxhash64("name", "content").alias("response_id"),
-        F.coalesce(stated, "landed_at").alias("fetched_at"),
+    name, body = base_name("path"), F.col("content").cast("string")
+    stated = F.min(instant_in_name(name, "json"))
+    return landed.groupBy(F.xxhash64(name, "content").alias("response_id")).agg(
+        F.coalesce(stated, F.min("landed_at")).alias("fetched_at"),
         F.lit(200).alias("http_status"),
-        F.col("content").cast("string").alias("body"),
+        F.first(body).alias("body"),
         stated.isNull().alias(TIME_IS_GUESSED),
     )

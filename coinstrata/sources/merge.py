@@ -17,9 +17,17 @@ from coinstrata.sources.journal import WriteAhead
 from coinstrata.sources.table import Dates, Table, distinct_dates
 
 
+def adopt_stopped_appends(table: Table) -> None:
+    """Show what stopped appends have stored. In a keyed table such rows are right, just too few."""
+    for write_id in table.appends.unfinished():
+        table.appends.finish(write_id, ())
+
+
 def _append_rest(table: Table, absent: DataFrame) -> int:
     """Append, under the id of a stopped append if there is one, and so show its rows as well."""
-    return table.append(absent, *table.appends.unfinished()[:1])
+    row_count = table.append(absent, *table.appends.unfinished()[:1])
+    adopt_stopped_appends(table)
+    return row_count
 
 
 def insert_absent(

@@ -13,6 +13,9 @@ from coinstrata.plans.end_to_end import run_from_responses
 from coinstrata.plans.exchanges import run_exchange_job
 from coinstrata.plans.scheduled import run_daily_job
 from coinstrata.schemas import BRONZE_MARKETS, TEXT, schema_of
+from coinstrata.silver.corrections import merge_corrections
+from coinstrata.silver.load import load_new_keys
+from coinstrata.sources.inputs import read_input
 from coinstrata.sources.lake import Lake
 from tests.comparing import data_files, rows_of
 from tests.failures import Stopped, stopped_amid_commit, stopped_at_write
@@ -117,12 +120,22 @@ def test_files_of_a_stopped_silver_commit_stay_unseen_until_the_restart(spark, l
         run_daily_job(lake, bronze_of(spark, *SNAPSHOTS))
     assert data_files(lake.silver.path)
     assert lake.silver.read().isEmpty() and lake.silver.read([day(1)]).isEmpty()
+    assert read_input(spark, lake.root, "market_history").isEmpty()
 
     run_daily_job(lake, bronze_of(spark, *SNAPSHOTS))
     assert contents(lake) == after_one_run(spark, *SNAPSHOTS)
     assert spark.read.parquet(lake.silver.path).count() == 4
 
 
+def test_a_correction_between_a_stopped_load_and_its_restart_repeats_no_key(spark, lake):
+    bronze = bronze_of(spark, *SNAPSHOTS)
+    with stopped_amid_commit("silver/coins_markets", "coin_id = 'a'"), pytest.raises(Stopped):
+        load_new_keys(bronze, lake.silver)
+    merge_corrections(bronze, lake.silver)
+    assert load_new_keys(bronze, lake.silver).rows_added == 0
+    assert lake.silver.read().count() == 4
+
+
 def test_responses_reach_gold_day_by_day(spark, lake):
     def run(*calls):
         return run_from_responses(table_of(spark, "api_responses", calls), lake)
