@@ -49,14 +49,14 @@ class WriteAhead:
 
 @dataclass(frozen=True)
 class AppendLog:
-    """A record of each append to a table, which moves from unfinished to new to processed."""
+    """A small file for each append to a table, which moves from unfinished to new to processed."""
 
     spark: SparkSession
     path: str
 
     def begin(self, write_id: str) -> None:
         """Note that the files named after ``write_id`` are not to be read yet."""
-        files.make_folder(self.spark, f"{self.path}/unfinished/{write_id}")
+        files.make_marker(self.spark, f"{self.path}/unfinished/{write_id}")
 
     def unfinished(self) -> list[str]:
         """The ids of the appends that are running or were stopped."""
@@ -65,14 +65,15 @@ class AppendLog:
     def finish(self, write_id: str, partitions: Iterable[str]) -> None:
         """Show all files of the append, and announce its ``partitions``, in one step."""
         record = f"{self.path}/unfinished/{write_id}"
-        for partition in partitions:
-            files.make_marker(self.spark, f"{record}/{partition}")
+        if listed := "\n".join(partitions):
+            files.write_text(self.spark, record, listed)
         files.move(self.spark, record, f"{self.path}/new/{uuid4().hex}")
 
     def new(self) -> dict[str, list[str]]:
         """The records of the finished appends that are not processed, with their partitions."""
-        records = files.names_in(self.spark, f"{self.path}/new")
-        return {name: files.names_in(self.spark, f"{self.path}/new/{name}") for name in records}
+        folder = f"{self.path}/new"
+        records = files.names_in(self.spark, folder)
+        return {name: files.read_text(self.spark, f"{folder}/{name}").split() for name in records}
 
     def mark_processed(self, records: Iterable[str]) -> None:
         """Take these records out of the new ones."""
