@@ -13,8 +13,8 @@ TURBULENCE_DAYS = 3
 TREND_DAYS = 7
 STEADYING_DAYS = 2
 
-# Stressed days are this many times as turbulent as the quietest cluster.
-STRESS_RATIO = 1.3
+# On stressed days, changes or intraday ranges spread this many times as wide as on the quietest.
+STRESS_RATIO = 1.4
 
 
 def daily_conditions(history: DataFrame) -> DataFrame:
@@ -48,12 +48,15 @@ def _regime_names(days: DataFrame) -> dict[int, str]:
 
     In a trend, a week moves the whole market further than a day spreads its coins apart.
     """
-    measures = ("turbulence_pct", "trend_size", "dispersion_pct")
-    typical = [F.zeroifnull(F.median(name)).alias(name) for name in measures]
+    spreads = ("dispersion_pct", "median_range_pct")
+    typical = [F.zeroifnull(F.median(name)).alias(name) for name in (*spreads, "trend_size")]
     clusters = days.groupBy("cluster").agg(*typical).collect()
 
+    def is_wide(cluster: Row, spread: str) -> bool:
+        return cluster[spread] > STRESS_RATIO * min(each[spread] for each in clusters)
+
     def name(cluster: Row) -> str:
-        if cluster.turbulence_pct > STRESS_RATIO * min(each.turbulence_pct for each in clusters):
+        if any(is_wide(cluster, spread) for spread in spreads):
             return STRESSED
         return TRENDING if cluster.trend_size > cluster.dispersion_pct else CALM
 
