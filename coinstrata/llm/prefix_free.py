@@ -76,8 +76,13 @@ class Parsing:
         return cls(phrases.dictionary.take(order), parse, starts)
 
     def sort_suffixes(self, positions: np.ndarray) -> np.ndarray:
-        """The order that sorts ``positions`` by the suffixes of the text that begin there."""
-        letters, offsets = flat_bytes(self.dictionary)
+        """The order that sorts ``positions`` by the suffixes of the text that begin there.
+
+        Of the dictionary, only the phrases in which a position lies need their suffixes ranked.
+        """
+        phrase = np.searchsorted(self.phrase_starts, positions, "right") - 1
+        needed = np.bincount(self.parse[phrase], minlength=len(self.dictionary)) > 0
+        letters, offsets = flat_bytes(self.dictionary.filter(needed))
         ends = np.repeat(offsets[1:], np.diff(offsets))
         # A key holds seven bytes, and in its last byte how many of them lie inside the phrase.
         inside = np.minimum(ends - np.arange(len(letters)), 7).astype(np.uint64)
@@ -86,7 +91,7 @@ class Parsing:
         dictionary_ranks = suffix_ranks(keys, ends, 7)
         parse_ranks = suffix_ranks(self.parse, np.full(len(self.parse), len(self.parse)), 1)
 
-        phrase = np.searchsorted(self.phrase_starts, positions, "right") - 1
-        in_dictionary = offsets[self.parse[phrase]] + positions - self.phrase_starts[phrase]
+        entry = np.cumsum(needed)[self.parse[phrase]] - 1
+        in_dictionary = offsets[entry] + positions - self.phrase_starts[phrase]
         onward = np.append(parse_ranks + 1, 0)[phrase + 1]
         return np.argsort(dictionary_ranks[in_dictionary] << 32 | onward)

@@ -26,14 +26,14 @@ from pyspark.sql import functions as F
 from coinstrata.llm.corpus import Store, row_key, stored, text_or_empty, working_tables
 from coinstrata.llm.prefix_free import WINDOW, Parsing, rolling_hashes
 from coinstrata.llm.text_arrays import flat_bytes, hash_spans, places_in, run_starts
-from coinstrata.operators.joins import broadcast_if_small
+from coinstrata.operators.joins import broadcast_if_small, lookup_join
 
 MIN_BYTES = 200
 STRETCHES_PER_SHARD = 2_048
 
 ADDED_COLUMNS = ("removed_spans", "kept_bytes", "kept_text")
 
-# Periodic text has an anchor at every byte, so text is anchored in blocks of this size.
+# Text is anchored in blocks of this size, which bounds the memory for a text of any length.
 _BLOCK_BYTES = 1 << 17
 _DENSER_BY = 8
 
@@ -57,31 +57,47 @@ def _anchor_starts(data: np.ndarray, gap: int) -> np.ndarray:
     return np.flatnonzero((least == hashes[:-gap]) | (least == hashes[gap:]))
 
 
+def _stretches_in(block: np.ndarray, edges: np.ndarray, min_bytes: int, gap: int) -> dict:
+    """The stretches of a block in which text ``row`` lies between two ``edges``.
+
+    Those that came before in the block are settled here: consecutive ones become a single span
+    without fingerprints. So even periodic text, with an anchor at every byte, gives few rows.
+    """
+    anchors = _anchor_starts(block, gap)
+    row = np.searchsorted(edges, anchors, "right") - 1
+    starts = np.maximum(np.append(0, anchors + 1)[:-1], edges[row])
+    ends = np.minimum(anchors + min_bytes, np.minimum(edges[row + 1], len(block)))
+    whole = ends - starts >= min_bytes
+    anchors, row, starts, ends = anchors[whole], row[whole], starts[whole], ends[whole]
+
+    contents = hash_spans(block, starts, ends).view(np.int64)
+    distinct = np.unique_all(contents)
+    original = np.isin(np.arange(len(contents)), distinct.indices)
+    first = np.flatnonzero(original | run_starts(original, row))
+    anchors, settled = anchors[first], ~original[first]
+    anchor_hashes = hash_spans(block, anchors, anchors + min_bytes - gap + 1).view(np.int64)
+    return {
+        "anchor": pa.array(anchor_hashes, mask=settled),
+        "content": pa.array(contents[first], mask=settled),
+        "row": row[first],
+        "start": starts[first] - edges[row[first]],
+        "length": (np.maximum.reduceat(ends, first) - starts[first]).astype(np.int32),
+        "copied": distinct.counts[distinct.inverse_indices[first]] > 1,
+    }
+
+
 def _cut_stretches(
     batches: Iterator[pa.RecordBatch], min_bytes: int, gap: int
 ) -> Iterator[pa.RecordBatch]:
-    """The stretches of rows of ``key``, ``start`` and ``bytes``, with their two fingerprints."""
+    """The stretches of rows of ``key``, ``start`` and ``bytes``."""
     for batch in batches:
         data, offsets = flat_bytes(batch["bytes"])
         for base in range(0, len(data) - min_bytes + 1, _BLOCK_BYTES):
             block = data[base : base + _BLOCK_BYTES + min_bytes - 1]
-            edges = offsets - base
-            anchors = _anchor_starts(block, gap)
-            row = np.searchsorted(edges, anchors, "right") - 1
-            starts = np.maximum(np.append(0, anchors + 1)[:-1], edges[row])
-            ends = np.minimum(anchors + min_bytes, np.minimum(edges[row + 1], len(block)))
-            whole = ends - starts >= min_bytes
-            anchors, row, starts, ends = anchors[whole], row[whole], starts[whole], ends[whole]
-            anchor_ends = anchors + min_bytes - gap + 1
-            yield pa.record_batch(
-                {
-                    "anchor": hash_spans(block, anchors, anchor_ends).view(np.int64),
-                    "content": hash_spans(block, starts, ends).view(np.int64),
-                    "key": batch["key"].take(row),
-                    "start": (batch["start"].to_numpy()[row] + starts - edges[row]).astype("i4"),
-                    "length": (ends - starts).astype("i4"),
-                }
-            )
+            found = _stretches_in(block, offsets - base, min_bytes, gap)
+            row = found.pop("row")
+            start = (batch["start"].to_numpy()[row] + found["start"]).astype(np.int32)
+            yield pa.record_batch(found | {"start": start, "key": batch["key"].take(row)})
 
 
 def _sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,14 +106,16 @@ def _sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     An anchor at either end of a batch may go on in the next, so it is compared in any case.
     """
     for batch in batches:
-        anchors, contents = batch["anchor"].to_numpy(), batch["content"].to_numpy()
+        anchors, contents = (batch[name].fill_null(0).to_numpy() for name in ("anchor", "content"))
         first_copy = run_starts(anchors, contents)
         anchor, content = np.cumsum(run_starts(anchors)) - 1, np.cumsum(first_copy) - 1
         varied = np.bincount(anchor, first_copy) > 1
         varied[[0, -1]] = True
-        copied, to_compare = (np.bincount(content) > 1)[content], first_copy & varied[anchor]
-        flagged = batch.drop_columns("content").append_column("copied", pa.array(copied))
-        yield flagged.append_column("to_compare", pa.array(to_compare)).filter(copied | to_compare)
+        copied = (np.bincount(content) > 1)[content] | np.array(batch["copied"])
+        to_compare = first_copy & varied[anchor] & np.array(batch["anchor"].is_valid())
+        spans = {name: batch[name] for name in ("anchor", "start", "length")}
+        flagged = spans | {"copied": copied, "key": batch["key"], "to_compare": to_compare}
+        yield pa.record_batch(flagged).filter(copied | to_compare)
 
 
 def _repeats_in_shard(shard: pa.Table, min_bytes: int) -> pa.Table:
@@ -124,25 +142,40 @@ def _repeats_in_shard(shard: pa.Table, min_bytes: int) -> pa.Table:
     )
 
 
+def _fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        data, offsets = flat_bytes(batch["bytes"])
+        row, wanted = batch["wanted"].value_parent_indices().to_numpy(), batch["wanted"].flatten()
+        anchor, start, length = wanted.flatten()
+        spans = zip((offsets[row] + start.to_numpy()).tolist(), length.to_pylist())
+        cut = pa.array([data[at : at + size].tobytes() for at, size in spans], pa.binary())
+        yield pa.record_batch(
+            {"anchor": anchor, "start": start, "key": batch["key"].take(row), "bytes": cut}
+        )
+
+
 def _with_bytes(stretches: DataFrame, texts: DataFrame) -> DataFrame:
-    """Fetch the bytes of stretches, meeting each text once."""
+    """Fetch the bytes of stretches. Spark's ``substring`` would copy the whole text for each."""
     wanted = stretches.groupBy("key").agg(
         F.collect_set(F.struct("anchor", "start", "length")).alias("wanted")
     )
-    exploded = texts.join(wanted, "key").select("key", "bytes", F.inline("wanted"))
-    cut = F.substring("bytes", F.col("start") + 1, F.col("length"))
-    return exploded.select("anchor", "key", "start", cut.alias("bytes"))
+    schema = f"anchor long, start int, {texts.schema.toDDL()}"
+    fetched = lookup_join(texts, wanted, ["key"], "inner").mapInArrow(_fetch, schema)
+    # Repeated rows share a key and would crowd a shard. Two of them show all that more would.
+    copies = F.explode(F.sequence(F.lit(1), F.least("count", F.lit(2))))
+    return fetched.groupBy(fetched.columns).count().withColumn("count", copies).drop("count")
 
 
 def _sifted_stretches(pending: DataFrame, min_bytes: int, gap: int) -> DataFrame:
     """Sorting by range, unlike grouping, spreads the stretches of a hot anchor over many tasks."""
-    span = f"key {pending.schema['key'].dataType.simpleString()}, start int, length int"
+    key_type = pending.schema["key"].dataType.simpleString()
+    span = f"start int, length int, copied boolean, key {key_type}"
     cut = partial(_cut_stretches, min_bytes=min_bytes, gap=gap)
     return (
         pending.mapInArrow(cut, f"anchor long, content long, {span}")
         .repartitionByRange("anchor", "content", F.xxhash64("key", "start"))
         .sortWithinPartitions("anchor", "content")
-        .mapInArrow(_sift, f"anchor long, {span}, copied boolean, to_compare boolean")
+        .mapInArrow(_sift, f"anchor long, {span}, to_compare boolean")
     )
 
 
@@ -178,30 +211,38 @@ def _repeated_spans(
         gap = max(gap // _DENSER_BY, 1)
 
 
-def _without(text: bytes, spans: list[dict]) -> dict:
-    removed, kept, position = [], [], 0
-    for start, end in sorted((span["start"], span["start"] + span["length"]) for span in spans):
-        if start > position or not removed:
-            kept.append(text[position:start])
-            removed.append({"start": start})
-        position = max(position, end)
-        removed[-1]["length"] = position - removed[-1]["start"]
-    kept.append(text[position:])
-    whole_characters = "".join(part.decode(errors="ignore") for part in kept)
-    return dict(zip(ADDED_COLUMNS, [removed, b"".join(kept), whole_characters]))
+def _maximal_runs(offsets: np.ndarray, span_lists: pa.Array) -> pa.Array:
+    """Each text's spans, which may overlap and come in any order, merged and ascending."""
+    row, spans = span_lists.value_parent_indices().to_numpy(), span_lists.flatten()
+    # The texts are laid end to end, a byte apart so that no run goes on into the next text.
+    bases = offsets + np.arange(len(offsets))
+    starts = bases[row] + spans.field("start").to_numpy()
+    starts, ends = np.sort(starts), np.sort(starts + spans.field("length").to_numpy())
+    first = np.flatnonzero(starts > np.append(-1, ends)[:-1])
+    starts, ends = starts[first], np.maximum.reduceat(ends, first)
+    columns = np.array([starts - bases[row[first]], ends - starts], np.int32)
+    runs = pa.StructArray.from_arrays(list(columns), ["start", "length"])
+    return pa.ListArray.from_arrays(np.searchsorted(starts, bases), runs)
+
+
+def _kept_parts(text: bytes, runs: list[dict]) -> list[bytes]:
+    resumed = [0, *(run["start"] + run["length"] for run in runs)]
+    broken_off = [*(run["start"] for run in runs), len(text)]
+    return [text[start:end] for start, end in zip(resumed, broken_off)]
 
 
 def _cut_out(text: Column, spans: Column) -> Column:
-    """A struct of the added columns, given overlapping spans in any order."""
-    span_list = pa.list_(pa.struct({"start": pa.int32(), "length": pa.int32()}))
-    result = pa.struct(zip(ADDED_COLUMNS, [span_list, pa.binary(), pa.string()]))
+    """A struct of the added columns."""
 
     @F.arrow_udf(
         "removed_spans array<struct<start: int, length: int>>, kept_bytes binary, kept_text string"
     )
     def cut_out(texts: pa.Array, span_lists: pa.Array) -> pa.Array:
-        rows = zip(texts.to_pylist(), span_lists.to_pylist())
-        return pa.array([_without(text, spans or []) for text, spans in rows], result)
+        runs = _maximal_runs(flat_bytes(texts)[1], span_lists)
+        kept = list(map(_kept_parts, texts.to_pylist(), runs.to_pylist()))
+        valid = ["".join(part.decode(errors="ignore") for part in parts) for parts in kept]
+        columns = [runs, pa.array(map(b"".join, kept), pa.binary()), pa.array(valid, pa.string())]
+        return pa.StructArray.from_arrays(columns, ADDED_COLUMNS)
 
     return cut_out(text, spans)
 

@@ -11,9 +11,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from coinstrata.llm import queries
+from coinstrata.llm import queries, substring_dedup
 from coinstrata.llm.prefix_free import Parsing
 from coinstrata.llm.substring_dedup import remove_repeats
+from tests.comparing import settings as session_settings
 from tests.llm.samples import ODD_TEXTS, documents, prose, with_clashes
 
 
@@ -76,6 +77,21 @@ def test_edited_copies_and_a_hot_passage(spark, size, shard_size):
     assert_like_brute_force(spark, list(enumerate(texts)), size, shard_size=shard_size)
 
 
+def test_repeated_rows_are_found_across_batches_and_do_not_crowd_a_shard(spark, monkeypatch):
+    compare = substring_dedup._repeats_in_shard
+
+    def bounded(shard, min_bytes):
+        if len(shard) > 50:
+            raise MemoryError
+        return compare(shard, min_bytes)
+
+    monkeypatch.setattr(substring_dedup, "_repeats_in_shard", bounded)
+    generator = random.Random(4)
+    rows = [(None, prose(generator, 50))] * 100 + [(1, prose(generator, 50))] * 2
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 1}):
+        assert_like_brute_force(spark, [*rows, (2, prose(generator, 50))])
+
+
 def test_a_cut_inside_a_character_leaves_valid_text(spark):
     shared = prose(random.Random(3), 50)
     result = assert_like_brute_force(spark, [(1, f"a{shared}é!"), (2, f"b{shared}è?")])
