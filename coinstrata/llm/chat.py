@@ -8,16 +8,17 @@ therefore stay exactly as they were written. The grammar is::
     turn         := opener(role) content closer(role) | other[0] content other[1] content other[2]
 
 Content holds no marker. A marker inside a text is written with its first character as a numeric
-character reference, so ``</s>`` becomes ``&#60;/s>``.
+entity, so ``</s>`` becomes ``&#60;/s>``.
 """
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from coinstrata.functions.columns import evaluate_once, own_step
 from coinstrata.llm.corpus import text_or_empty
 
 TURNS_PER_PART = 1_024
@@ -25,11 +26,14 @@ TURNS_PER_PART = 1_024
 _ESCAPE = "&"
 
 
-def _any_of(strings: Iterable[str]) -> str:
-    return "|".join(rf"\Q{string}\E" for string in strings)
+def _any_of(strings: Collection[str]) -> str:
+    """A pattern for the strings that rules out most places by testing a single character."""
+    firsts = "".join(dict.fromkeys(string[0] for string in strings))
+    rests = "|".join(rf"(?<=\Q{string[0]}\E)\Q{string[1:]}\E" for string in strings)
+    return rf"[\Q{firsts}\E](?:{rests})"
 
 
-def _reference(character: str) -> str:
+def _entity(character: str) -> str:
     return f"{_ESCAPE}#{ord(character)};"
 
 
@@ -37,11 +41,6 @@ def _replaced(text: Column, pairs: Iterable[tuple[str, str]]) -> Column:
     return reduce(lambda so_far, pair: F.replace(so_far, *map(F.lit, pair)), pairs, text)
 
 
-def _with(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` evaluated once however often the body uses it."""
-    return F.transform(F.array(value), body)[0]
-
-
 def _turn(role: Column, text: Column) -> Column:
     return F.struct(role.alias("role"), text.alias("text"))
 
@@ -73,13 +72,13 @@ class ChatTemplate:
 
     def escapes(self) -> list[list[tuple[str, str]]]:
         """Ever more thorough lists of replacements: none, markers, and the escape sign as well."""
-        markers = [(marker, _reference(marker[0]) + marker[1:]) for marker in self.markers]
-        return [[], markers, [(_ESCAPE, _reference(_ESCAPE)), *markers]]
+        markers = [(marker, _entity(marker[0]) + marker[1:]) for marker in self.markers]
+        return [[], markers, [(_ESCAPE, _entity(_ESCAPE)), *markers]]
 
     def unescape(self, content: Column) -> Column:
         """The text that ``content`` stands for."""
         escaped = [*sorted({marker[0] for marker in self.markers}), _ESCAPE]
-        return _replaced(content, [(_reference(character), character) for character in escaped])
+        return _replaced(content, [(_entity(character), character) for character in escaped])
 
     def render(self, role: Column, text: Column, escapes: list[tuple[str, str]]) -> Column:
         """One turn as text, with the replacements ``escapes`` made in its content."""
@@ -103,7 +102,7 @@ class ChatTemplate:
             F.regexp_extract_all(stretch, F.lit(any_marker), 0).alias("markers"),
             F.transform(F.split(stretch, any_marker), self.unescape).alias("contents"),
         )
-        return _with(tokens, self._match_rules)
+        return evaluate_once(tokens, self._match_rules)
 
     def _match_rules(self, tokens: Column) -> Column:
         markers, contents = tokens["markers"], tokens["contents"]
@@ -122,7 +121,8 @@ class ChatTemplate:
         def if_identical(rendered: Column) -> Column:
             return F.when(self.parse(rendered) == F.array(_turn(role, text)), rendered)
 
-        attempts = [_with(self.render(role, text, pairs), if_identical) for pairs in self.escapes()]
+        renderings = [self.render(role, text, pairs) for pairs in self.escapes()]
+        attempts = [evaluate_once(rendered, if_identical) for rendered in renderings]
         return F.coalesce(*attempts, F.raise_error("the template cannot hold a turn reversibly"))
 
     def masked_text(self, formatted: Column, loss_spans: Column) -> Column:
@@ -158,7 +158,8 @@ def format_conversations(
     # Shuffled first, so that a text does not travel both plain and rendered.
     order = ["conv_id", "part", "turn", "role", "text"]
     ordered = clean.repartition("conv_id", "part").sortWithinPartitions(*order)
-    rendered = ordered.withColumn("rendered", template.render_verified(*map(F.col, order[3:])))
+    verified = template.render_verified(F.col("role"), F.col("text"))
+    rendered = ordered.withColumn("rendered", own_step(verified))
 
     opener, closer = template.roles[template.trained_role]
     size = F.length("rendered")
