@@ -1,18 +1,20 @@
 """Deleting later copies of repeated runs of lines, by a suffix array, in DataFrame functions only.
 
-Each line that occurs twice gets an id, and the corpus becomes one sequence of ids, broken by unique
-lines and by the ends of documents. Prefix doubling sorts its suffixes. Neighbours that share a
-prefix form nested longest-common-prefix (LCP) intervals, each holding all copies of one run. In an
-interval, every suffix but the earliest is a later copy.
-
-Suffixes are sorted just deep enough to decide a deletion. A longer run is a chain of overlapping
-runs of that depth, and is joined up again when the lines are cut.
+Each line that occurs twice gets an id, and the corpus becomes sequences of ids, broken by unique
+lines and by the ends of documents. ``prefix_doubling`` sorts all their suffixes. Neighbours that
+share a prefix form nested longest-common-prefix (LCP) intervals. An interval holds all copies of
+one run, and its least LCP is how far they all go on alike. If the run is long enough, all but its
+earliest copy go. Copies that overlap or touch are cut out as one maximal run.
 """
 
-from pyspark.sql import Column, DataFrame
+from operator import add
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from coinstrata.functions.columns import evaluate_once
 from coinstrata.llm.corpus import Store, row_key, stored, text_or_empty, working_tables
+from coinstrata.llm.prefix_doubling import SuffixArray, numbered_in_order
 from coinstrata.operators.joins import lookup_join
 from coinstrata.operators.ordering import with_previous
 
@@ -22,107 +24,102 @@ MIN_CHARS = 40
 ADDED_COLUMNS = ("removed_runs", "kept_text")
 
 
-def _placed_lines(docs: DataFrame) -> DataFrame:
+def _lines_needed(sizes: Column, line: Column, min_lines: int, min_chars: int) -> Column:
+    """How many lines a run from ``line`` on must have to be long enough, given their ``sizes``."""
+
+    def too_short(count: Column) -> Column:
+        return F.aggregate(F.slice(sizes, line + 1, count), F.lit(0), add) < min_chars
+
+    needed = F.size(F.filter(F.lit(list(range(min_lines))), too_short))
+    return F.when(F.get(sizes, line) >= min_chars, 1).otherwise(needed)
+
+
+def _placed_lines(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
     """The ``digest`` of each line, and its ``place``: ascending, and consecutive in a document."""
-    digests = F.transform(F.split(text_or_empty(), "\n"), lambda line: F.unhex(F.md5(line)))
+    lines = F.split(text_or_empty(), "\n")
+    digests = F.transform(lines, lambda line: F.unhex(F.md5(line)))
     closed = F.array_append(digests, F.lit(None).cast("binary"))
+
+    def described(digest: Column, line: Column) -> Column:
+        needed = _lines_needed(F.col("sizes"), line, min_lines, min_chars)
+        return F.struct(line.alias("line"), digest.alias("digest"), needed.alias("needed"))
+
     return (
-        docs.select(row_key().alias("key"), closed.alias("digests"))
+        docs.select(row_key(), closed, F.transform(lines, F.length))
+        .toDF("key", "digests", "sizes")
         .dropDuplicates(["key"])
         .repartitionByRange("key")
         .sortWithinPartitions("key")
-        .select("key", F.posexplode("digests").alias("line", "digest"))
+        .select("key", F.inline(F.transform("digests", described)))
         .withColumn("place", F.monotonically_increasing_id())
     )
 
 
-def _ranked(rows: DataFrame, distinct: DataFrame, store: Store) -> DataFrame:
-    """Each row's ``place`` and ``reach``, with a ``rank`` that orders it like ``distinct``."""
-    by = distinct.columns
-    ordered = distinct.repartitionByRange(*by).sortWithinPartitions(*by)
-    ranks = store(ordered.withColumn("rank", F.monotonically_increasing_id()))
-    return store(lookup_join(rows, ranks, by, "inner").select("place", "rank", "reach"))
+def _line_ids(lines: DataFrame, store: Store) -> DataFrame:
+    """The ``place`` and id, as ``symbol``, of each line that occurs more than once."""
+    repeated = lines.dropna(subset="digest").groupBy("digest").count().where("count > 1")
+    ids = numbered_in_order(repeated.select("digest"), ["digest"], "symbol", store)
+    return store(lookup_join(lines, ids, ["digest"], "inner").select("place", "symbol"))
+
 
+def _later_in_intervals(distinct: DataFrame, min_lines: int) -> DataFrame:
+    """The ``place`` of each suffix that is not its interval's earliest, and the run's ``length``.
 
-def _prefix_doubling(lines: DataFrame, depth: int, store: Store) -> list[DataFrame]:
-    """Level ``k`` ranks suffixes by their first ``2**k`` lines, of which they have ``reach``."""
-    repeated = lines.dropna(subset="digest").groupBy("digest").count().where("count > 1")
-    levels = [_ranked(lines.withColumn("reach", F.lit(1)), repeated.select("digest"), store)]
-    while (width := 2 ** (len(levels) - 1)) < depth:
-        head, tail = levels[-1].alias("head"), levels[-1].alias("tail")
-        follows = F.expr(f"tail.place = head.place + {width} AND head.reach = {width}")
-        halves = head.join(tail, follows, "left").select(
-            "head.place",
-            F.col("head.rank").alias("first"),
-            F.coalesce("tail.rank", F.lit(-1)).alias("second"),
-            (F.col("head.reach") + F.zeroifnull("tail.reach")).alias("reach"),
-        )
-        levels.append(_ranked(halves, halves.select("first", "second").distinct(), store))
-    return levels
-
-
-def _lcp_array(levels: list[DataFrame]) -> DataFrame:
-    """The earliest of each set of equal suffixes, with its ``lcp`` with the one ranked before."""
-    suffixes = levels[-1].groupBy("rank", "reach").agg(F.min("place").alias("place"))
-    suffixes = suffixes.withColumns({"corpus": F.lit(0), "lcp": F.lit(0)})
-    suffixes = with_previous(suffixes, "corpus", ["rank"], F.col("place"), "neighbour")
-    for level in reversed(levels[:-1]):
-        own, other = (level.toDF(*[f"{side}_{name}" for name in level.columns]) for side in "ab")
-        agreeing = F.when(F.col("a_rank") == F.col("b_rank"), F.col("a_reach")).otherwise(0)
-        suffixes = (
-            suffixes.join(own, F.expr("a_place = place + lcp"), "left")
-            .join(other, F.expr("b_place = neighbour + lcp"), "left")
-            .withColumn("lcp", F.col("lcp") + agreeing)
-            .select(*suffixes.columns)
-        )
-    return suffixes
-
-
-def _later_copies(levels: list[DataFrame], store: Store) -> DataFrame:
-    """For each ``place``, the ``length`` of the longest run from it that also begins earlier."""
-    depths = F.explode(F.sequence(F.lit(1), "reach"))
-    nested = store(_lcp_array(levels)).select("rank", "place", "lcp", depths.alias("depth"))
-    opening = F.when(F.col("lcp") < F.col("depth"), F.col("rank"))
-    opened = with_previous(nested, "depth", ["rank"], opening, "opened")
-    intervals = opened.groupBy("depth", F.coalesce(opening, "opened"))
-    earliest = intervals.agg(F.min("place").alias("place"))
-    original = earliest.groupBy("place").agg(F.min("depth").alias("from_depth"))
-    length = F.coalesce(F.col("from_depth") - 1, "reach").alias("length")
-    return levels[-1].join(original, "place", "left").select("place", length).where("length > 0")
-
-
-def _shifted(numbers: str, by: int) -> Column:
-    return F.transform(numbers, lambda number: number + by)
-
-
-def _cut(rows: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
-    """Delete from each ``row`` those of its ``copies`` that are long enough."""
-    lines = F.col("lines")
-
-    def long_enough(copy: Column) -> Column:
-        return (copy["length"] >= min_lines) | (F.length(joined(numbers(copy), "")) >= min_chars)
-
-    def joined(chosen: Column, separator: str) -> Column:
-        return F.array_join(F.transform(chosen, lambda number: lines[number]), separator)
-
-    def numbers(copy: Column) -> Column:
-        return F.sequence(copy["line"], copy["line"] + copy["length"] - 1)
-
-    def run(first: Column, last: Column) -> Column:
-        return F.struct(first.alias("start"), (last - first + 1).alias("length"))
-
-    copies = F.filter(F.coalesce("copies", F.array()), long_enough)
-    deleted = F.sort_array(F.flatten(F.transform(copies, numbers)))
-    firsts, lasts = (F.array_except("deleted", _shifted("deleted", by)) for by in (1, -1))
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "deleted")
+    An interval nested in one of ``min_lines`` adds nothing: its run is a chain of such runs.
+    """
+    depths = F.explode(F.sequence("needed", F.least("reach", F.lit(min_lines))))
+    nested = distinct.select("ranks", "place", "lcp", depths.alias("depth"))
+    opens = F.col("lcp") < F.col("depth")
+    opening = F.when(opens, F.col("place"))
+    opened = with_previous(nested, "depth", ["ranks"], opening, "opened")
+    members = opened.withColumn("interval", F.struct("depth", F.coalesce(opening, "opened")))
+    intervals = members.groupBy("interval").agg(
+        F.min(F.when(~opens, F.col("lcp"))).alias("length"), F.min("place").alias("earliest")
+    )
+    copies = lookup_join(members, intervals.dropna(subset="length"), ["interval"], "inner")
+    return copies.where("place > earliest").select("place", "length")
+
+
+def _later_copies(lines: DataFrame, min_lines: int, store: Store) -> DataFrame:
+    """The lines at which a later copy begins that is long enough, with its ``length``."""
+    array = SuffixArray.of(_line_ids(lines, store), store)
+    distinct = array.lcp_array().join(lines.select("place", "needed"), "place")
+    distinct = store(distinct.where("reach >= needed"))
+    originals = distinct.where("copies > 1").select("ranks", F.col("place").alias("earliest"))
+    equal = lookup_join(array.suffixes(), originals, ["ranks"], "inner").where("place > earliest")
+    later = _later_in_intervals(distinct, min_lines)
+    return later.union(equal.select("place", "reach")).join(lines, "place")
+
+
+def _maximal_runs(copies: DataFrame) -> DataFrame:
+    """For each ``key``, its copies (``line``, ``length``) joined up into ``removed_runs``."""
+    in_text = Window.partitionBy("key").orderBy("line")
+    end = F.col("line") + F.col("length")
+    covered = F.max(end).over(in_text.rowsBetween(Window.unboundedPreceding, -1))
+    run = F.struct(F.min("line").alias("start"), (F.max(end) - F.min("line")).alias("length"))
     return (
-        rows.withColumn("lines", F.split(F.coalesce("row.text", F.lit("")), "\n"))
-        .withColumn("deleted", deleted)
-        .select(
-            "row.*",
-            F.zip_with(firsts, lasts, run).alias("removed_runs"),
-            joined(kept, "\n").alias("kept_text"),
-        )
+        copies.withColumn("after_gap", F.col("line") > covered)
+        .withColumn("gaps", F.count_if("after_gap").over(in_text))
+        .groupBy("key", "gaps")
+        .agg(run.alias("run"))
+        .groupBy("key")
+        .agg(F.sort_array(F.collect_list("run")).alias("removed_runs"))
+    )
+
+
+def _cut(rows: DataFrame) -> DataFrame:
+    """Delete from each ``row`` its ``removed_runs``, which are null if it has none."""
+    runs, text = F.col("removed_runs"), F.coalesce("row.text", F.lit(""))
+
+    def without_runs(lines: Column) -> Column:
+        starts = F.array_prepend(F.transform(runs, lambda run: run["start"] + run["length"]), 0)
+        ends = F.array_append(runs["start"], F.size(lines))
+        parts = F.zip_with(starts, ends, lambda start, end: F.slice(lines, start + 1, end - start))
+        return F.array_join(F.flatten(parts), "\n")
+
+    kept = F.when(runs.isNull(), text).otherwise(evaluate_once(F.split(text, "\n"), without_runs))
+    return rows.select(
+        "row.*", F.coalesce(runs, F.array()).alias("removed_runs"), kept.alias("kept_text")
     )
 
 
@@ -142,9 +139,7 @@ def remove_repeated_lines(
     An empty table gives an empty result.
     """
     with working_tables(docs.sparkSession) as store:
-        lines = store(_placed_lines(docs))
-        later = _later_copies(_prefix_doubling(lines, min_lines, store), store)
-        by_text = later.join(lines, "place").groupBy("key")
-        copies = stored(by_text.agg(F.collect_list(F.struct("line", "length")).alias("copies")))
+        lines = store(_placed_lines(docs, min_lines, min_chars))
+        runs = stored(_maximal_runs(_later_copies(lines, min_lines, store)))
     keyed = docs.drop(*ADDED_COLUMNS).select(row_key().alias("key"), F.struct("*").alias("row"))
-    return _cut(keyed.join(copies, "key", "left"), min_lines, min_chars)
+    return _cut(keyed.join(runs, "key", "left"))

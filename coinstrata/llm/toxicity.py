@@ -238,9 +238,9 @@ def fit_toxicity(
     """Learn from a random sample of the documents that have a ``label`` in ``labels``, 1 = toxic.
 
     Of each class the sample holds at most ``max_rows_per_class`` whole texts, and no more than add
-    up to ``max_bytes_per_class``. A task fits it, so nothing but the model is collected. Labels with
-    a null id, or other than 0 and 1, are ignored; of conflicting labels 1 wins. Without labels no
-    text is predicted toxic.
+    up to ``max_bytes_per_class``. A task fits it, so nothing but the model is collected. Labels
+    with a null id, or other than 0 and 1, are ignored; of conflicting labels 1 wins. Without labels
+    no text is predicted toxic.
     """
     sample = training_sample(docs, labels, max_rows_per_class, max_bytes_per_class)
     if fitted := sample.groupBy().applyInArrow(_trained, "model binary").collect():

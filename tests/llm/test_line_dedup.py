@@ -61,6 +61,13 @@ def test_odd_repeated_and_very_long_rows(spark):
     assert "Python" not in plan_of(result)
 
 
+def test_periodic_and_nested_runs(spark):
+    verse = [f"line {number}" for number in range(20)]
+    rows = [(1, "\n" * 30), (2, "a\nb\n" * 12), (3, "\n".join(verse[8:14]))]
+    rows += [(4, "\n".join(verse)), (5, "\n".join([*verse[3:], "end", *verse[:5]]))]
+    assert outcome(remove_repeated_lines(documents(spark, rows))) == list(brute_force(rows))
+
+
 def test_an_empty_table_gives_an_empty_result(spark):
     assert remove_repeated_lines(documents(spark, [])).collect() == []
 
