@@ -1,14 +1,49 @@
-"""Moving old days out of live Bronze, so that daily jobs stay small and no raw row is lost."""
+"""Moving old days out of live Bronze, so that daily jobs stay small and no raw row is lost.
+
+A lake keeps a record of its archives. A job that rebuilds a day reads them too, or it would take a
+late file for all that there is of an archived day.
+"""
 
 from datetime import date
+from functools import reduce
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coinstrata.functions.times import date_literal
 from coinstrata.silver.rules import MARKETS
+from coinstrata.sources import files
 from coinstrata.sources.lake import Lake
-from coinstrata.sources.table import Dates, distinct_dates
+from coinstrata.sources.table import Dates, Table, distinct_dates
+
+_RECORDS = "_archives"
+
+
+def _archive_roots(lake: Lake) -> set[str]:
+    """The lake's archives. A record that a stop left empty came before any file was moved."""
+    folder = lake.path(_RECORDS)
+    names = files.names_in(lake.spark, folder)
+    return {files.read_text(lake.spark, f"{folder}/{name}") for name in names} - {""}
+
+
+def _record_archive(lake: Lake, archive: Lake) -> None:
+    root = files.full_uri(lake.spark, archive.root)
+    if root == files.full_uri(lake.spark, lake.root):
+        raise ValueError(f"{lake.root} cannot be its own archive")
+    archive.bronze.open()
+    if root not in _archive_roots(lake):
+        files.write_text(lake.spark, lake.path(f"{_RECORDS}/{uuid4().hex}"), root)
+
+
+def raw_tables(lake: Lake) -> list[Table]:
+    """Live Bronze, followed by the Bronze of each archive that has got days from it."""
+    return [lake.bronze, *(Lake(lake.spark, root).bronze for root in sorted(_archive_roots(lake)))]
+
+
+def all_raw_rows(lake: Lake, dates: Dates | None = None) -> DataFrame:
+    """Live and archived rows together; with ``dates``, no other day is listed or opened."""
+    return reduce(DataFrame.union, [table.read(dates) for table in raw_tables(lake)])
 
 
 def pending_keys(bronze: DataFrame, silver: DataFrame) -> DataFrame:
@@ -25,19 +60,15 @@ def archive_old_days(lake: Lake, archive: Lake, cutoff: date) -> dict[str, list[
     """
     old = {day for day in lake.bronze.dates() if day and day < cutoff}
     held = distinct_dates(pending_keys(lake.bronze.read(old), lake.silver.read(old)), "dt")
+    _record_archive(lake, archive)
     lake.bronze.move_dates(old - held, archive.bronze)
     return {"archived": sorted(old - held), "held": sorted(held)}
 
 
-def all_raw_rows(lake: Lake, archive: Lake, dates: Dates | None = None) -> DataFrame:
-    """Live and archived rows together, as reprocessing needs them."""
-    return lake.bronze.read(dates).union(archive.bronze.read(dates))
-
-
 def archive_status(lake: Lake, archive: Lake, cutoff: date) -> DataFrame:
     """Per ``dt``: its ``status``, its ``pending_keys``, and its rows in each of the two places."""
     counted = {
-        "pending_keys": pending_keys(all_raw_rows(lake, archive), lake.silver.read()),
+        "pending_keys": pending_keys(all_raw_rows(lake), lake.silver.read()),
         "live_rows": lake.bronze.read(),
         "archived_rows": archive.bronze.read(),
     }

@@ -8,7 +8,7 @@ from argparse import Namespace
 from pyspark.sql import DataFrame, SparkSession
 
 from coinstrata.bronze import file_loads, runs, storage
-from coinstrata.bronze.archive import all_raw_rows, archive_old_days
+from coinstrata.bronze.archive import all_raw_rows, archive_old_days, raw_tables
 from coinstrata.bronze.ingest import IngestReport, ingest_responses
 from coinstrata.catalog import QUERIES, QUERY_OPTIONS, STREAMS
 from coinstrata.functions.times import days_between
@@ -51,10 +51,10 @@ def _bronze(spark: SparkSession, args: Namespace, dates: Dates | None = None) ->
     if args.bronze:
         rows = read_table(spark, args.bronze, "bronze_markets")
         return rows if dates is None else rows.where(on_dates(dates))
-    bronze = _lake(spark, args).bronze
-    if not bronze.dates():
-        raise ValueError(f"{bronze.path} holds no snapshots")
-    return bronze.read(dates).drop("dt")
+    lake = _lake(spark, args)
+    if not any(table.dates() for table in raw_tables(lake)):
+        raise ValueError(f"{lake.bronze.path} holds no snapshots")
+    return all_raw_rows(lake, dates).drop("dt")
 
 
 def _counts(rows: DataFrame, column: str) -> dict[str, int]:
@@ -151,12 +151,8 @@ def correct(spark: SparkSession, args: Namespace) -> object:
 
 
 def reprocess(spark: SparkSession, args: Namespace) -> object:
-    """Build a new Silver, in another lake, from all of Bronze."""
-    if args.archive:
-        bronze = all_raw_rows(_lake(spark, args), Lake(spark, args.archive)).drop("dt")
-    else:
-        bronze = _bronze(spark, args)
-    return load.reprocess_history(bronze, Lake(spark, args.into).silver)
+    """Build a new Silver, in another lake, from all of Bronze, archived days included."""
+    return load.reprocess_history(_bronze(spark, args), Lake(spark, args.into).silver)
 
 
 def archive(spark: SparkSession, args: Namespace) -> object:

@@ -9,6 +9,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coinstrata.bronze.archive import all_raw_rows
 from coinstrata.gold.tables import GoldReport, Written, refresh_gold
 from coinstrata.quality.snapshots import entity_tallies, refresh_quality_report
 from coinstrata.session import checkpoint, run_together
@@ -61,14 +62,14 @@ def run_daily_job(
     Every step is safe to repeat, so the way to recover from any stop is to run the job again.
 
     Args:
-        bronze: The raw snapshots, if they are not in the lake's own Bronze. With ``dates``, all
-            rows of those days and no others.
+        bronze: The raw snapshots, if they are not in the lake's own Bronze and its archives. With
+            ``dates``, all rows of those days and no others.
         dates: The days to process; by default the whole history. Days are independent of each
             other, so naming those that got new files gives the same tables at their cost alone.
     """
     with _recorded_attempt(lake):
         if bronze is None:
-            bronze = lake.bronze.read(dates).drop("dt")
+            bronze = all_raw_rows(lake, dates).drop("dt")
         tallies = checkpoint(entity_tallies(bronze))
         silver = load_new_keys(bronze, lake.silver, tallies=tallies)
         quality_rows, gold = run_together(

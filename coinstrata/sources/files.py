@@ -13,6 +13,12 @@ def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The one spelling of a path that names its file system and does not depend on the session."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     file_system, location = _locate(spark, path)

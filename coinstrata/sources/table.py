@@ -149,12 +149,17 @@ class Table:
         return list(records), _dates_named(name for names in records.values() for name in names)
 
     def move_dates(self, dates: Dates, target: "Table") -> None:
-        """Hand the finished files of those dates to another table on the same file system."""
+        """Hand the finished files of those dates to another table on the same file system.
+
+        A date moves in one step, unless the target already has it or unfinished files must stay.
+        """
         hidden = tuple(f"part-{write_id}" for write_id in self.appends.unfinished())
         for day in dates:
             source, destination = self._partition_path(day), target._partition_path(day)
-            if hidden or files.exists(self.spark, destination):
-                for name in files.names_in(self.spark, source):
+            names = files.names_in(self.spark, source)
+            some_stay = any(name.startswith(hidden) for name in names)
+            if some_stay or files.exists(self.spark, destination):
+                for name in names:
                     if not name.startswith(("_", ".", *hidden)):
                         files.move(self.spark, f"{source}/{name}", f"{destination}/{name}")
             else:

@@ -113,10 +113,27 @@ def test_releasing_clustering_and_archiving(run, tmp_path):
     assert run("cluster", "--into", str(tmp_path / "sorted"), "--rows-per-file", "2")["files"] == 2
     archive = str(tmp_path / "archive")
     assert run("archive", "--into", archive, "--before", "today")["archived"] == ["2025-03-01"]
-    rebuilt = run("reprocess", "--into", str(tmp_path / "new"), "--archive", archive)
+    rebuilt = run("reprocess", "--into", str(tmp_path / "new"))
     assert rebuilt["rows_added"] == 3
 
 
+def test_a_late_file_for_an_archived_day_adds_to_that_day(run, lake, tmp_path):
+    landing = tmp_path / "landing"
+    write_file(landing / RUN_FILE, "bronze_markets", [raw("a"), raw("b")])
+    run("load-files", str(landing))
+    run("catch-up")
+    for spelling in ("archive", "./archive/"):
+        run("archive", "--into", f"{tmp_path}/{spelling}", "--before", "today")
+
+    write_file(landing / RUN_FILE.replace("T10", "T11"), "bronze_markets", [raw("late")])
+    run("load-files", str(landing))
+    run("backfill", "--first", "2025-03-01", "--last", "2025-03-01")
+    assert rows_of(lake.silver.read().select("coin_id")) == [("a",), ("b",), ("late",)]
+    for job in ("catch-up", "daily"):
+        run(job)
+        assert rows_of(lake.quality_report.read().select("rows_loaded")) == [(3,)]
+
+
 def test_declared_tables_follow_the_daily_job(spark, run, file_of):
     def coins_per_day():
         return rows_of(spark.sql("SELECT num_coins FROM market.gold_market_overview_daily"))

@@ -126,4 +126,17 @@ def test_only_old_days_that_silver_holds_are_archived(spark, lake):
         (day(2), "held", 1, 2, 0),
         (day(3), "live", 1, 1, 0),
     ]
-    assert all_raw_rows(lake, archive).count() == 8
+    assert all_raw_rows(lake).count() == 8
+    with pytest.raises(ValueError, match="its own archive"):
+        archive_old_days(lake, Lake(spark, f"{lake.root}/."), day(3))
+
+
+def test_a_day_is_archived_in_one_step_beside_a_stopped_append_to_another(spark, lake):
+    store_snapshots(bronze_of(spark, raw("a", 1), raw("a", 2)), lake.bronze)
+    lake.silver.append(history_of(spark, stored("a", 1), stored("a", 2)))
+    with stopped_amid_commit(lake.bronze.path, "true"), pytest.raises(Stopped):
+        store_snapshots(bronze_of(spark, raw("b", 2)), lake.bronze)
+
+    assert archive_old_days(lake, Lake.scratch(spark), day(3))["archived"] == [day(1), day(2)]
+    assert lake.bronze.dates() == {day(2)}
+    assert rows_of(all_raw_rows(lake).select("coin_id", "dt")) == [("a", day(1)), ("a", day(2))]
