@@ -35,7 +35,9 @@ _EMBEDDING_SIZE = 6
 _UNITS = 12
 _FREQUENT_FEATURES = 4_096
 # Between these log-likelihood ratios of its counts against chance, a feature becomes telling.
-_SURPRISE = (6.0, 14.0)
+_SURPRISE = (9.0, 20.0)
+# A text votes for a feature once per different word with it, but too few times to decide alone.
+_VOTES_PER_TEXT = 3
 # The share of harmless texts that is expected to be labelled toxic, and is not learned by heart.
 _FALSE_LABELS = 0.02
 
@@ -138,23 +140,27 @@ class ToxicityModel:
 def _feature_evidence(windows: _Windows, labels: np.ndarray) -> pd.Series:
     """The frequent and the telling features, with how much the latter raise the odds of toxicity.
 
-    Whether a feature is telling is judged by texts. Its odds are those of a single word with it.
+    Whether a feature is telling is judged by the votes of texts, so a stem that a few toxic texts
+    each use in several forms is found. Its odds are those of a single word with it.
     """
     distinct = len(windows.features)
     running = np.arange(len(labels)).repeat(windows.word_counts) * distinct + windows.words
     text, word = np.divmod(pd.unique(running), distinct)
 
-    def by_class(texts: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
-        toxic, clean = (np.bincount(features, labels[texts] == label) for label in (1, 0))
-        return toxic, clean, (toxic.sum() + 1) / (len(features) + 2)
+    def by_class(
+        texts: np.ndarray, features: np.ndarray, votes: np.ndarray | int = 1
+    ) -> tuple[np.ndarray, np.ndarray, float]:
+        toxic, clean = (np.bincount(features, votes * (labels[texts] == n)) for n in (1, 0))
+        return toxic, clean, (toxic.sum() + 1) / (toxic.sum() + clean.sum() + 2)
 
     tables = []
     for hashes in windows.features.T:
         codes, features = pd.factorize(hashes)
         toxic, clean, usual = by_class(text, codes[word])
         lift = np.log((toxic / usual + 2) / (clean / (1 - usual) + 2))
-        once_per_text = pd.unique(text * distinct + codes[word])
-        toxic, clean, usual = by_class(*np.divmod(once_per_text, distinct))
+        in_text, forms = np.unique_counts(text * distinct + codes[word])
+        votes = np.minimum(forms, _VOTES_PER_TEXT)
+        toxic, clean, usual = by_class(*np.divmod(in_text, distinct), votes)
         share = (toxic + 0.1 * usual) / (toxic + clean + 0.1)
         surprise = toxic * np.log(share / usual) + clean * np.log((1 - share) / (1 - usual))
         evidence = np.maximum(lift, 0) * np.interp(surprise, _SURPRISE, (0, 1))

@@ -48,6 +48,19 @@ def test_an_unseen_inflection_is_caught_anywhere_in_a_long_text():
     assert scores[0] < 0.5 and scores[1] == scores[2] == 0 and scores[3:].min() > 0.5
 
 
+def test_a_rare_stem_is_learned_from_three_texts_that_each_inflect_it():
+    generator = random.Random(4)
+    texts = [rude(generator, 100) if n % 10 == 0 else prose(generator, 100) for n in range(300)]
+    # A second insult, made up for the test.
+    for endings in ("abc", "def", "ghi"):
+        texts.append(" ".join(f"{prose(generator, 30)} quovlix{ending}" for ending in endings))
+    model = toxicity.train(pa.array(texts), np.append(np.arange(300) % 10 == 0, [1, 1, 1]))
+
+    clean = prose(generator, 200)
+    scores = model.scores(pa.array([clean, f"{clean} quovlixo quovlixu"]))
+    assert scores[0] < 0.5 < scores[1]
+
+
 def test_the_toxicity_sample_keeps_its_bounds(spark):
     docs = documents(spark, [(n, "x" * (100 if n % 2 else 10)) for n in range(100)])
     labels = labels_of(spark, [(n, n % 2) for n in range(200)])
