@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from coinstrata.bronze.archive import all_raw_rows
 from coinstrata.bronze.responses import ACCEPTED, LISTING_RECORD, bronze_rows, judge_responses
 from coinstrata.functions.times import utc_date
 from coinstrata.operators.joins import broadcast_if_small
@@ -89,7 +90,7 @@ def ingestion_totals(lake: Lake) -> DataFrame:
         )
     )
     stored = (
-        lake.bronze.read()
+        all_raw_rows(lake)
         .groupBy("dt")
         .agg(
             F.count("*").alias("bronze_rows"),
