@@ -6,7 +6,7 @@ those made of plain letters are merged all at once in numpy. Everything else goe
 
 import json
 from array import array
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pandas as pd
@@ -40,6 +40,14 @@ def _byte_symbols() -> list[str]:
     return [c if c.isprintable() and c != " " else next(spare) for c in map(chr, range(256))]
 
 
+def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
+    return tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def _packed_ids(tokenizer: Tokenizer, word: str) -> bytes:
+    return bytes(array("i", _ids(tokenizer, word)))
+
+
 class _Merger:
     """Applies a merge table to many words at once, the best pair of each word in every step."""
 
@@ -84,7 +92,8 @@ class TextTokenizer:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._packed_ids = lru_cache(CACHED_WORDS)(lambda word: bytes(array("i", self._ids(word))))
+        # The cache must not refer to self: that cycle would outlive the task in a reused worker.
+        self._packed_ids = lru_cache(CACHED_WORDS)(partial(_packed_ids, self._tokenizer))
         self._added = [token["content"].encode() for token in settings["added_tokens"]]
         by_words = (
             (settings["normalizer"] or {}).get("normalizers") == _NORMALIZERS
@@ -101,10 +110,8 @@ class TextTokenizer:
             return self._by_words(data, offsets)
         if self._merge and (half := len(texts) // 2):
             return pa.concat_arrays([self(texts[:half]), self(texts[half:])])
-        return pa.array(map(self._ids, texts.to_pylist()), pa.list_(pa.int32()))
-
-    def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
+        ids = [_ids(self._tokenizer, text) for text in texts.to_pylist()]
+        return pa.array(ids, pa.list_(pa.int32()))
 
     def _by_words(self, data: np.ndarray, offsets: np.ndarray) -> pa.Array:
         """Words end at white space, and where an ASCII sign or digit follows a plain letter."""

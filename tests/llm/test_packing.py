@@ -1,6 +1,7 @@
 """Packed sequences hold exactly the library's token ids, in nearly the least possible number."""
 
 import random
+import weakref
 import zlib
 from collections import Counter, defaultdict
 from pathlib import Path
@@ -109,3 +110,8 @@ def test_the_query_wastes_almost_no_room(spark, sample_dir):
     assert sorted(row[:5] for row in found) == sorted((*p[:4], zlib.crc32(p[4])) for p in expected)
     lengths = sequence_lengths(found)
     assert max(lengths) <= 4_096 and len(lengths) <= sum(lengths) / 4_096 + 2
+
+
+def test_a_tokenizer_is_freed_as_soon_as_its_task_drops_it():
+    dropped = weakref.ref(TextTokenizer(Path(PATH).read_text(encoding="utf-8")))
+    assert dropped() is None
