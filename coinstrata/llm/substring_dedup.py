@@ -23,6 +23,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coinstrata.functions.columns import own_step
 from coinstrata.llm.corpus import Store, row_key, stored, text_or_empty, working_tables
 from coinstrata.llm.prefix_free import WINDOW, Parsing, rolling_hashes
 from coinstrata.llm.text_arrays import flat_bytes, hash_spans, places_in, run_starts
@@ -36,6 +37,7 @@ ADDED_COLUMNS = ("removed_spans", "kept_bytes", "kept_text")
 # Text is anchored in blocks of this size, which bounds the memory for a text of any length.
 _BLOCK_BYTES = 1 << 17
 _DENSER_BY = 8
+_WINDOWS_AT_ONCE = 4_096
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -118,6 +120,15 @@ def _sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(flagged).filter(copied | to_compare)
 
 
+def _equals_next(data: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+    """Whether each window equals the next. Windows overlap, so only a few are copied at a time."""
+    windows, equal = sliding_window_view(data, size), []
+    for first in range(0, len(starts), _WINDOWS_AT_ONCE):
+        some = windows[starts[first : first + _WINDOWS_AT_ONCE + 1]]
+        equal.append((some[1:] == some[:-1]).all(axis=1))
+    return np.concatenate(equal)
+
+
 def _repeats_in_shard(shard: pa.Table, min_bytes: int) -> pa.Table:
     """The runs of windows of a shard's stretches that equal a neighbour in suffix order."""
     data, offsets = flat_bytes(shard["bytes"])
@@ -125,8 +136,7 @@ def _repeats_in_shard(shard: pa.Table, min_bytes: int) -> pa.Table:
     row, place = np.repeat(np.arange(len(counts)), counts), places_in(counts)
     positions = offsets[row] + place
     order = Parsing.of(data).sort_suffixes(positions)
-    windows = sliding_window_view(data, min_bytes)[positions[order]].view(f"S{min_bytes}").ravel()
-    same = np.flatnonzero(windows[1:] == windows[:-1])
+    same = np.flatnonzero(_equals_next(data, positions[order], min_bytes))
     repeated = np.zeros(len(order), bool)
     repeated[order[same]] = repeated[order[same + 1]] = True
 
@@ -270,5 +280,6 @@ def remove_repeats(
 
     keyed = docs.drop(*ADDED_COLUMNS).select(row_key().alias("key"), F.struct("*").alias("row"))
     text = F.coalesce("row.text", F.lit("")).cast("binary")
-    cut = keyed.join(spans, "key", "left").withColumn("cut", _cut_out(text, F.col("spans")))
-    return cut.select("row.*", "cut.*")
+    # A later filter would otherwise cut every text again, in a second Python worker per task.
+    cut = own_step(_cut_out(text, F.col("spans")))
+    return keyed.join(spans, "key", "left").withColumn("cut", cut).select("row.*", "cut.*")

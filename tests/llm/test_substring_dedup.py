@@ -15,7 +15,7 @@ from coinstrata.llm import queries, substring_dedup
 from coinstrata.llm.prefix_free import Parsing
 from coinstrata.llm.substring_dedup import remove_repeats
 from tests.comparing import settings as session_settings
-from tests.llm.samples import ODD_TEXTS, documents, prose, with_clashes
+from tests.llm.samples import ODD_TEXTS, documents, plan_of, prose, with_clashes
 
 
 def brute_force(rows, size=200):
@@ -112,3 +112,8 @@ def test_the_query_digests_what_brute_force_keeps(spark, sample_dir):
         for doc_id, size, runs, kept in brute_force(zip(table["doc_id"], table["text"]))
     ]
     assert sorted(queries.repeated_passages(spark, sample_dir).collect()) == sorted(expected)
+
+
+def test_a_filter_on_the_result_does_not_cut_the_texts_twice(spark):
+    result = remove_repeats(documents(spark, [(1, "text")])).where("kept_text != ''")
+    assert plan_of(result).count("ArrowEvalPython") == 1
