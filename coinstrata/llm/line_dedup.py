@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from coinstrata.functions.columns import evaluate_once
 from coinstrata.llm.corpus import Store, row_key, stored, text_or_empty, working_tables
 from coinstrata.llm.prefix_doubling import SuffixArray, numbered_in_order
-from coinstrata.operators.joins import lookup_join
+from coinstrata.operators.joins import broadcast_if_small, lookup_join
 from coinstrata.operators.ordering import with_previous
 
 MIN_LINES = 4
@@ -141,5 +141,6 @@ def remove_repeated_lines(
     with working_tables(docs.sparkSession) as store:
         lines = store(_placed_lines(docs, min_lines, min_chars))
         runs = stored(_maximal_runs(_later_copies(lines, min_lines, store)))
+    runs = broadcast_if_small(runs, runs.select(F.explode("removed_runs")).count())
     keyed = docs.drop(*ADDED_COLUMNS).select(row_key().alias("key"), F.struct("*").alias("row"))
     return _cut(keyed.join(runs, "key", "left"))
