@@ -3,8 +3,8 @@
 Each line that occurs twice gets an id, and the corpus becomes sequences of ids, broken by unique
 lines and by the ends of documents. ``prefix_doubling`` sorts all their suffixes. Neighbours that
 share a prefix form nested longest-common-prefix (LCP) intervals. An interval holds all copies of
-one run, and its least LCP is how far they all go on alike. If the run is long enough, all but its
-earliest copy go. Copies that overlap or touch are cut out as one maximal run.
+one run, and its least LCP is how far they all go on alike. All but the earliest copy go, unless the
+run is mere layout. Copies that overlap or touch are cut out as one maximal run.
 """
 
 from operator import add
@@ -18,14 +18,17 @@ from coinstrata.llm.prefix_doubling import SuffixArray, numbered_in_order
 from coinstrata.operators.joins import broadcast_if_small, lookup_join
 from coinstrata.operators.ordering import with_previous
 
+# A run of nothing but white space and punctuation is layout, and stays, below both of these sizes.
 MIN_LINES = 4
 MIN_CHARS = 40
 
 ADDED_COLUMNS = ("removed_runs", "kept_text")
 
+_CONTENT = r"[^\p{IsWhite_Space}\p{P}\p{Punct}]"
+
 
 def _lines_needed(sizes: Column, line: Column, min_lines: int, min_chars: int) -> Column:
-    """How many lines a run from ``line`` on must have to be long enough, given their ``sizes``."""
+    """How many lines from ``line`` on make a run more than layout, given their ``sizes``."""
 
     def too_short(count: Column) -> Column:
         return F.aggregate(F.slice(sizes, line + 1, count), F.lit(0), add) < min_chars
@@ -40,12 +43,16 @@ def _placed_lines(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
     digests = F.transform(lines, lambda line: F.unhex(F.md5(line)))
     closed = F.array_append(digests, F.lit(None).cast("binary"))
 
+    def size(line: Column) -> Column:
+        """A line with content is enough by itself, however short it is."""
+        return F.when(line.rlike(_CONTENT), min_chars).otherwise(F.length(line))
+
     def described(digest: Column, line: Column) -> Column:
         needed = _lines_needed(F.col("sizes"), line, min_lines, min_chars)
         return F.struct(line.alias("line"), digest.alias("digest"), needed.alias("needed"))
 
     return (
-        docs.select(row_key(), closed, F.transform(lines, F.length))
+        docs.select(row_key(), closed, F.transform(lines, size))
         .toDF("key", "digests", "sizes")
         .dropDuplicates(["key"])
         .repartitionByRange("key")
@@ -81,7 +88,7 @@ def _later_in_intervals(distinct: DataFrame, min_lines: int) -> DataFrame:
 
 
 def _later_copies(lines: DataFrame, min_lines: int, store: Store) -> DataFrame:
-    """The lines at which a later copy begins that is long enough, with its ``length``."""
+    """The lines at which a later copy begins that is more than layout, with its ``length``."""
     array = SuffixArray.of(_line_ids(lines, store), store)
     distinct = array.lcp_array().join(lines.select("place", "needed"), "place")
     distinct = store(distinct.where("reach >= needed"))
@@ -126,10 +133,11 @@ def _cut(rows: DataFrame) -> DataFrame:
 def remove_repeated_lines(
     docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int = MIN_CHARS
 ) -> DataFrame:
-    """Delete each run of lines that began earlier too and has ``min_lines`` or ``min_chars``.
+    """Delete each run of lines that began earlier too, down to a single line of one letter.
 
-    So a long boilerplate line goes, while a blank line or a lone bracket goes only inside a longer
-    run. Lines end at newlines and are compared exactly; earlier means by ``doc_id``, then by line.
+    Only layout is spared: a run of nothing but white space and punctuation that has neither
+    ``min_lines`` nor ``min_chars``. So a blank line or a lone bracket goes only in a longer run.
+    Lines end at newlines and are compared exactly; earlier means by ``doc_id``, then by line.
     Runs may overlap their earlier copy, but never cross texts. Adds ``kept_text`` and the maximal
     ``removed_runs``, each with its ``start`` (a line, from 0) and ``length``.
 

@@ -1,6 +1,8 @@
 """Later copies of repeated line runs are deleted exactly as a search over all runs says."""
 
 import random
+import string
+import unicodedata
 from itertools import groupby
 
 import pyarrow.parquet as pq
@@ -11,6 +13,13 @@ from coinstrata.llm.line_dedup import MIN_CHARS, MIN_LINES, remove_repeated_line
 from tests.llm.samples import documents, plan_of, with_clashes
 
 
+def is_layout(text):
+    return all(
+        char.isspace() or char in string.punctuation or unicodedata.category(char)[0] == "P"
+        for char in text
+    )
+
+
 def brute_force(rows, min_lines=MIN_LINES, min_chars=MIN_CHARS):
     """The id, removed runs and kept text of each row, from a trie of every run seen so far."""
     seen = {}
@@ -20,8 +29,9 @@ def brute_force(rows, min_lines=MIN_LINES, min_chars=MIN_CHARS):
         for start in range(len(lines)):
             node = seen
             for end, line in enumerate(lines[start:], start + 1):
-                long = end - start >= min_lines or len("".join(lines[start:end])) >= min_chars
-                if line in node and long:
+                run = "".join(lines[start:end])
+                long = end - start >= min_lines or len(run) >= min_chars
+                if line in node and (long or not is_layout(run)):
                     gone[start:end] = [True] * (end - start)
                 node = node.setdefault(line, {})
         runs = [list(run) for flag, run in groupby(range(len(lines)), gone.__getitem__) if flag]
@@ -33,17 +43,29 @@ def outcome(result):
     return sorted(result.select("doc_id", "removed_runs", "kept_text").collect())
 
 
+@pytest.mark.parametrize("lines", [["", "a", "bb", "ccc"], ["", "}", " —", "===", "a"]])
 @pytest.mark.parametrize(("min_lines", "min_chars"), [(1, 99), (4, 7), (7, 11)])
-def test_random_texts_of_few_different_lines(spark, min_lines, min_chars):
+def test_random_texts_of_few_different_lines(spark, min_lines, min_chars, lines):
     generator = random.Random(min_lines)
     rows = [
-        (doc_id, "\n".join(generator.choices(["", "a", "bb", "ccc", f"u{doc_id}"], k=doc_id % 25)))
+        (doc_id, "\n".join(generator.choices([*lines, f"u{doc_id}"], k=doc_id % 25)))
         for doc_id in generator.sample(range(1_000), 250)
     ]
     result = remove_repeated_lines(documents(spark, rows), min_lines, min_chars)
     assert outcome(result) == list(brute_force(rows, min_lines, min_chars))
 
 
+def test_a_short_footer_is_kept_once_and_layout_stays(spark):
+    # A footer of 20 characters, made up for the test.
+    footer = "All rights reserved."
+    bodies = [f"first {n}\n\nsecond {n}\n}}\nthird {n}" for n in range(50)]
+    rows = [(n, f"字\n{body}\n--\n{footer}") for n, body in enumerate(bodies)]
+    assert outcome(remove_repeated_lines(documents(spark, rows))) == [
+        (0, [], rows[0][1]),
+        *[(n, [(0, 1), (6, 2)], bodies[n]) for n in range(1, 50)],
+    ]
+
+
 def test_odd_repeated_and_very_long_rows(spark):
     footer, long_text = "é" * MIN_CHARS, "\n".join(map(str, range(30_000)))
     rows = [(None, footer), (1, f"}}\nown\n{footer}"), (2, "}\n"), (3, None), (4, "")]
