@@ -1,13 +1,16 @@
 """Toxicity scores from a recurrent network that reads every overlapping window of a text.
 
-A word enters the network as its own embedding beside the summed embeddings of its character
-n-grams, so that unseen inflections of a known insult are recognised. A text is as toxic as its
-worst window. Labels are known for whole documents only, so training alternates between finding each
-document's worst window and fitting the network to those windows.
+A word enters the network as its own embedding beside the summed embeddings of all its character
+n-grams, so that a known insult is recognised in unseen inflections and inside other words. A text
+is as toxic as its worst window. Labels are known for whole documents only, so training alternates
+between finding each document's worst window and fitting the network to those windows.
 """
 
 import pickle
+import unicodedata
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain, pairwise
 
 import numpy as np
 import pandas as pd
@@ -27,9 +30,12 @@ MAX_BYTES_PER_CLASS = 5 << 20
 WINDOW_WORDS = 64
 STRIDE_WORDS = 48
 
-# The character n-grams of a word are its first and its last so many bytes.
-_PREFIXES = (3, 4, 5, 6, 7, 8)
-_SUFFIXES = (3, 5)
+# The character n-grams of a word are all its stretches of so many bytes.
+_GRAM_BYTES = (3, 4, 5, 6, 7, 8)
+# A longer word, as in an unspaced script, is read as several, lest its sum drown an insult. They
+# overlap so far that every n-gram lies whole in one of them.
+_WORD_BYTES = 24
+_WORD_STRIDE = _WORD_BYTES - max(_GRAM_BYTES) + 1
 
 _EMBEDDING_SIZE = 6
 _UNITS = 12
@@ -45,19 +51,66 @@ _PASSES = 4
 _STEPS_PER_PASS = 80
 _TRAINING_BATCH = 64
 _SCORING_BATCH = 256
+_COUNTING_BATCH = 256
 _LEARNING_RATE = 0.02
 _EMBEDDING_RATE = 0.1
 
 
+def _ends_words(character: str) -> bool:
+    category = unicodedata.category(character)
+    return category[0] in "PZ" or category == "Cc" or character == "\N{ZERO WIDTH SPACE}"
+
+
+def _in_words(data: np.ndarray) -> np.ndarray:
+    """Marks ASCII letters and digits, and beyond ASCII all but spaces, punctuation and controls."""
+    inside = text_arrays.is_letter(data) | text_arrays.is_digit(data)
+    leads = np.flatnonzero(data >= 0xC0)
+    sizes = 2 + (data[leads] >= 0xE0) + (data[leads] >= 0xF0)
+    codes, distinct = pd.factorize(first_bytes(text_arrays.eight_bytes_at(data)[leads], sizes))
+    characters = (code.to_bytes(4, "little").decode()[0] for code in distinct.tolist())
+    inside[data > 127] = ~np.fromiter(map(_ends_words, characters), bool)[codes].repeat(sizes)
+    return inside
+
+
+def _covering(
+    starts: np.ndarray, sizes: np.ndarray, width: int, stride: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and lengths of overlapping pieces that cover the spans, and each span's bounds."""
+    last_start = np.maximum(sizes - width, 0)
+    pieces = (sizes > 0) - (-last_start // stride)
+    shifts = np.minimum(places_in(pieces) * stride, last_start.repeat(pieces))
+    lengths = np.minimum(sizes, width).repeat(pieces)
+    return starts.repeat(pieces) + shifts, lengths, offsets_of(pieces)
+
+
+@dataclass(frozen=True)
+class _Lists:
+    """Lists laid end to end: list ``i`` runs from ``bounds[i]`` to ``bounds[i + 1]``."""
+
+    values: np.ndarray
+    bounds: np.ndarray
+
+    def owners(self) -> np.ndarray:
+        """The list that each value is in."""
+        return np.arange(len(self.bounds) - 1).repeat(np.diff(self.bounds))
+
+    def take(self, chosen: np.ndarray) -> "_Lists":
+        """The chosen lists; -1 is the last."""
+        starts = self.bounds[:-1][chosen]
+        sizes = self.bounds[1:][chosen] - starts
+        return _Lists(self.values[starts.repeat(sizes) + places_in(sizes)], offsets_of(sizes))
+
+
 @dataclass(frozen=True)
 class _Windows:
     """Texts as overlapping windows of words.
 
-    ``words`` numbers the running words by their row in ``features``, which holds the hashes of a
-    word and of its n-grams. Text ``i`` has the windows from ``bounds[i]`` to ``bounds[i + 1]``.
+    ``words`` numbers the running words by their place in ``hashes`` and ``spellings``, which hold
+    each distinct word. Text ``i`` has the windows from ``bounds[i]`` to ``bounds[i + 1]``.
     """
 
-    features: np.ndarray
+    hashes: np.ndarray
+    spellings: _Lists
     words: np.ndarray
     word_counts: np.ndarray
     starts: np.ndarray
@@ -67,26 +120,29 @@ class _Windows:
     @classmethod
     def of(cls, texts: pa.Array) -> "_Windows":
         data, offsets = text_arrays.flat_bytes(pc.utf8_lower(texts))
-        inside = text_arrays.is_letter(data) | text_arrays.is_digit(data) | (data > 127)
-        found = Words.find(data, offsets, inside)
+        whole = Words.find(data, offsets, _in_words(data))
+        sizes = whole.ends - whole.starts
+        starts, sizes, bounds = _covering(whole.starts, sizes, _WORD_BYTES, _WORD_STRIDE)
+        found = Words(data, starts, starts + sizes, bounds[whole.bounds])
         words, hashes = pd.factorize(found.hashes())
         example = np.empty(len(hashes), np.int64)
         example[words] = np.arange(len(words))
-        first, size = found.starts[example], (found.ends - found.starts)[example]
-        eight = text_arrays.eight_bytes_at(data)
-        grams = [first_bytes(eight[first], np.minimum(size, n)) for n in _PREFIXES]
-        tails = [np.minimum(size, n) for n in _SUFFIXES]
-        grams += [first_bytes(eight[first + size - tail], tail) for tail in tails]
-        gram_hashes = [scramble(gram) + kind for kind, gram in enumerate(grams)]
-        features = np.stack([hashes, *gram_hashes], axis=1)
+        first, size = starts[example], sizes[example]
+        spellings = _Lists(data[first.repeat(size) + places_in(size)], offsets_of(size))
 
         counts = found.counts()
-        last_start = np.maximum(counts - WINDOW_WORDS, 0)
-        windows = (counts > 0) - (-last_start // STRIDE_WORDS)
-        starts = np.minimum(places_in(windows) * STRIDE_WORDS, last_start.repeat(windows))
-        starts += found.bounds[:-1].repeat(windows)
-        lengths = np.minimum(counts, WINDOW_WORDS).repeat(windows)
-        return cls(features, words, counts, starts, lengths, offsets_of(windows))
+        windows = _covering(found.bounds[:-1], counts, WINDOW_WORDS, STRIDE_WORDS)
+        return cls(hashes, spellings, words, counts, *windows)
+
+    def grams(self) -> Iterator[_Lists]:
+        """For each n, the hashes of each distinct word's n-grams. A shorter word is its own one."""
+        eight = text_arrays.eight_bytes_at(self.spellings.values)
+        first, size = self.spellings.bounds[:-1], np.diff(self.spellings.bounds)
+        for n in _GRAM_BYTES:
+            counts = np.maximum(size - n + 1, 1)
+            grams = eight[first.repeat(counts) + places_in(counts)]
+            grams = first_bytes(grams, np.minimum(size, n).repeat(counts))
+            yield _Lists(scramble(grams) + n, offsets_of(counts))
 
     def grid(self, chosen: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray]:
         """The words of the chosen windows as (step, window), -1 for padding, and which are real."""
@@ -110,19 +166,27 @@ class ToxicityModel:
     embeddings: np.ndarray
     weights: Weights
 
-    def rows_of(self, windows: _Windows) -> np.ndarray:
-        """The embedding rows of each distinct word's features, and last those of padding."""
-        rows = self.vocabulary.get_indexer(windows.features.ravel()).reshape(windows.features.shape)
-        return np.pad(rows, [(0, 1), (0, 0)], constant_values=-1)
-
-    def embed(self, rows: np.ndarray) -> np.ndarray:
+    def rows_of(self, windows: _Windows) -> tuple[np.ndarray, _Lists]:
+        """The embedding rows of each distinct word and of its known n-grams; last, of padding."""
+        rows, owners = [], []
+        for grams in windows.grams():
+            found = self.vocabulary.get_indexer(grams.values)
+            rows.append(found[found >= 0])
+            owners.append(grams.owners()[found >= 0])
+        rows, owners = np.concatenate(rows), np.concatenate(owners)
+        bounds = offsets_of(np.bincount(owners, minlength=len(windows.hashes) + 1))
+        words = np.append(self.vocabulary.get_indexer(windows.hashes), -1)
+        return words, _Lists(rows[owners.argsort(kind="stable")], bounds)
+
+    def embed(self, words: np.ndarray, grams: _Lists) -> np.ndarray:
         """The word input and the character input, side by side."""
-        word, *grams = (self.embeddings.take(column, axis=0) for column in np.moveaxis(rows, -1, 0))
-        return np.concatenate([word, sum(grams)], axis=-1)
+        owners = grams.owners()
+        sums = [np.bincount(owners, axis[grams.values], len(words)) for axis in self.embeddings.T]
+        return np.hstack([self.embeddings[words], np.stack(sums, axis=1).astype(np.float32)])
 
     def window_logits(self, windows: _Windows) -> np.ndarray:
         """The network's verdict on every window."""
-        inputs, logits = self.embed(self.rows_of(windows)), np.empty(len(windows.starts))
+        inputs, logits = self.embed(*self.rows_of(windows)), np.empty(len(windows.starts))
         for start in range(0, len(logits), _SCORING_BATCH):
             chosen = slice(start, start + _SCORING_BATCH)
             words, present = windows.grid(chosen)
@@ -137,37 +201,52 @@ class ToxicityModel:
         return scores
 
 
+def _frequent_or_telling(features: pd.DataFrame) -> pd.DataFrame:
+    features = features.sort_values("texts", ascending=False, kind="stable")
+    return features[(np.arange(len(features)) < _FREQUENT_FEATURES) | (features["evidence"] > 0)]
+
+
 def _feature_evidence(windows: _Windows, labels: np.ndarray) -> pd.Series:
     """The frequent and the telling features, with how much the latter raise the odds of toxicity.
 
     Whether a feature is telling is judged by the votes of texts, so a stem that a few toxic texts
     each use in several forms is found. Its odds are those of a single word with it.
     """
-    distinct = len(windows.features)
+    distinct = len(windows.hashes)
     running = np.arange(len(labels)).repeat(windows.word_counts) * distinct + windows.words
     text, word = np.divmod(pd.unique(running), distinct)
-
-    def by_class(
-        texts: np.ndarray, features: np.ndarray, votes: np.ndarray | int = 1
-    ) -> tuple[np.ndarray, np.ndarray, float]:
-        toxic, clean = (np.bincount(features, votes * (labels[texts] == n)) for n in (1, 0))
+    batches = [*np.searchsorted(text, range(0, len(labels), _COUNTING_BATCH)), len(text)]
+
+    def tallies(codes: _Lists, count: int) -> np.ndarray:
+        """Each feature's words and its votes, both by class."""
+        words, votes = totals = np.zeros((2, 2, count), np.int64)
+        for start, end in pairwise(batches):
+            used = codes.take(word[start:end])
+            in_text, forms = np.unique_counts(text[start:end][used.owners()] * count + used.values)
+            texts, features = np.divmod(in_text, count)
+            cells = (labels[texts] == 1) * count + features
+            np.add.at(words.ravel(), cells, forms)
+            np.add.at(votes.ravel(), cells, np.minimum(forms, _VOTES_PER_TEXT))
+        return totals
+
+    def by_class(tally: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+        clean, toxic = tally
         return toxic, clean, (toxic.sum() + 1) / (toxic.sum() + clean.sum() + 2)
 
     tables = []
-    for hashes in windows.features.T:
-        codes, features = pd.factorize(hashes)
-        toxic, clean, usual = by_class(text, codes[word])
+    for hashes in chain([_Lists(windows.hashes, np.arange(distinct + 1))], windows.grams()):
+        codes, features = pd.factorize(hashes.values)
+        words, votes = tallies(_Lists(codes, hashes.bounds), len(features))
+        toxic, clean, usual = by_class(words)
         lift = np.log((toxic / usual + 2) / (clean / (1 - usual) + 2))
-        in_text, forms = np.unique_counts(text * distinct + codes[word])
-        votes = np.minimum(forms, _VOTES_PER_TEXT)
-        toxic, clean, usual = by_class(*np.divmod(in_text, distinct), votes)
+        toxic, clean, usual = by_class(votes)
         share = (toxic + 0.1 * usual) / (toxic + clean + 0.1)
         surprise = toxic * np.log(share / usual) + clean * np.log((1 - share) / (1 - usual))
         evidence = np.maximum(lift, 0) * np.interp(surprise, _SURPRISE, (0, 1))
-        tables.append(pd.DataFrame({"texts": toxic + clean, "evidence": evidence}, features))
-    table = pd.concat(tables).sort_values("texts", ascending=False, kind="stable")
-    wanted = (np.arange(len(table)) < _FREQUENT_FEATURES) | (table["evidence"] > 0)
-    return table["evidence"][wanted & ~table.index.duplicated()]
+        table = pd.DataFrame({"texts": toxic + clean, "evidence": evidence}, features)
+        tables.append(_frequent_or_telling(table))
+    table = _frequent_or_telling(pd.concat(tables))
+    return table["evidence"][~table.index.duplicated()]
 
 
 def _initial_model(
@@ -202,21 +281,24 @@ def train(texts: pa.Array, labels: np.ndarray, seed: int = 0) -> ToxicityModel:
     if not len(labels):
         return model
 
-    rows, optimiser = model.rows_of(windows), Adam(model.weights)
-    evidence = np.append(0, model.embeddings[rows, 0].sum(axis=1)[windows.words]).cumsum()
+    (word_rows, gram_rows), optimiser = model.rows_of(windows), Adam(model.weights)
+    of_words = model.embed(word_rows, gram_rows)[:, ::_EMBEDDING_SIZE].sum(axis=1)
+    evidence = np.append(0, of_words[windows.words]).cumsum()
     worst = windows.worst(evidence[windows.starts + windows.lengths] - evidence[windows.starts])
     for step, pace in enumerate(np.linspace(1, 0.1, _PASSES * _STEPS_PER_PASS).tolist()):
         if step and step % _STEPS_PER_PASS == 0:
             worst = windows.worst(model.window_logits(windows))
         batch = random.integers(len(labels), size=_TRAINING_BATCH)
         words, present = windows.grid(worst[batch])
-        used = rows[words]
-        forward = Pass(model.weights, model.embed(used).mT, present, training=True)
+        used, grams = word_rows[words.ravel()], gram_rows.take(words.ravel())
+        inputs = model.embed(used, grams).reshape(*words.shape, -1)
+        forward = Pass(model.weights, inputs.mT, present, training=True)
         of_weights, of_inputs = forward.gradients(_loss_slopes(forward.logits, labels[batch]))
         optimiser.step(of_weights, pace * _LEARNING_RATE)
-        of_word, of_grams = np.split(pace * _EMBEDDING_RATE * of_inputs.mT, 2, axis=-1)
-        changes = np.stack([of_word, *[of_grams] * (rows.shape[1] - 1)], axis=2)
-        np.subtract.at(model.embeddings, used[used >= 0], changes[used >= 0])
+        changes = pace * _EMBEDDING_RATE * of_inputs.mT.reshape(words.size, -1)
+        of_word, of_grams = np.split(changes, 2, axis=-1)
+        np.subtract.at(model.embeddings, used[used >= 0], of_word[used >= 0])
+        np.subtract.at(model.embeddings, grams.values, of_grams[grams.owners()])
     return model
 
 

@@ -21,6 +21,13 @@ def labels_of(spark, rows):
     return spark.createDataFrame(rows, "doc_id long, label int")
 
 
+@pytest.fixture(scope="module")
+def rude_model():
+    generator = random.Random(5)
+    texts = [rude(generator, 100) if n % 4 == 0 else prose(generator, 100) for n in range(400)]
+    return toxicity.train(pa.array(texts), (np.arange(400) % 4 == 0).astype(int))
+
+
 def test_backpropagation_equals_finite_differences():
     generator = np.random.default_rng(0)
     weights = {name: w.astype(float) for name, w in initial_weights(3, 2, generator).items()}
@@ -48,6 +55,35 @@ def test_an_unseen_inflection_is_caught_anywhere_in_a_long_text():
     assert scores[0] < 0.5 and scores[1] == scores[2] == 0 and scores[3:].min() > 0.5
 
 
+@pytest.mark.parametrize("joint", ["\u00a0", "\u2014", "\u3000", "\u3002", "\u200b", "\U00010100"])
+def test_unicode_spaces_and_punctuation_end_a_word(rude_model, joint):
+    text = rude(random.Random(6), 200)
+    spaced, joined = rude_model.scores(pa.array([text, text.replace(" ", joint)]))
+    assert joined == pytest.approx(spaced) and joined > 0.5
+
+
+def test_an_insult_is_caught_anywhere_in_an_unspaced_stretch(rude_model):
+    clean = prose(random.Random(7), 2_000).replace(" ", "")
+    # The insult is made up for the test.
+    planted = [f"{clean[:at]}zargupoxzargupyx{clean[at:]}" for at in range(5_000, 5_040)]
+    scores = rude_model.scores(pa.array([clean, *planted]))
+    assert scores[0] < 0.5 < scores[1:].min()
+
+
+def test_an_insult_is_learned_in_an_unspaced_script():
+    generator = random.Random(8)
+
+    # Random characters, and an insult that is made up for the test.
+    def text(insults):
+        pieces = [chr(0x4E00 + generator.randrange(500)) for _ in range(200)] + ["鑫淼"] * insults
+        return "".join(generator.sample(pieces, len(pieces)))
+
+    labels = (np.arange(400) % 4 == 0).astype(int)
+    model = toxicity.train(pa.array([text(3 * label) for label in labels]), labels)
+    scores = model.scores(pa.array([text(3 * label) for label in labels[:40]]))
+    assert (scores > 0.5).tolist() == labels[:40].tolist()
+
+
 def test_a_rare_stem_is_learned_from_three_texts_that_each_inflect_it():
     generator = random.Random(4)
     texts = [rude(generator, 100) if n % 10 == 0 else prose(generator, 100) for n in range(300)]
