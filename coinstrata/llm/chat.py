@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from coinstrata.functions.columns import evaluate_once, own_step
 from coinstrata.llm.corpus import text_or_empty
+from coinstrata.operators.ordering import rank_within_group
 
 TURNS_PER_PART = 1_024
 
@@ -134,6 +135,24 @@ class ChatTemplate:
         return F.array_join(F.transform(loss_spans, under), "")
 
 
+def _in_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """Add ``part``, which counts off each conversation's ordered rows by ``turns_per_part``.
+
+    Only conversations with more rows than that are sorted across range partitions, and a narrow
+    row for each of them is broadcast.
+    """
+    # Unlike a bare id, a struct joins even if the id is null.
+    keyed = turns.withColumn("conversation", F.struct("conv_id"))
+    sizes = keyed.groupBy("conversation").count()
+    long = F.broadcast(sizes.where(F.col("count") > turns_per_part))
+    whole = keyed.join(long, "conversation", "left_anti").select(*turns.columns, F.lit(0))
+    # Repeated rows differ only in where they come from, which lets a range end among them.
+    spread = keyed.withColumn("split", F.spark_partition_id()).join(long, "conversation", "semi")
+    ranked = rank_within_group(spread, "conversation", ["turn", "role", "text", "split"])
+    part = F.floor((F.col("position") - 1) / turns_per_part)
+    return ranked.select(*turns.columns, part.alias("part")).union(whole)
+
+
 def format_conversations(
     turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = TURNS_PER_PART
 ) -> DataFrame:
@@ -141,8 +160,9 @@ def format_conversations(
 
     Returns ``conv_id``, ``part``, the ``formatted`` text, and ``loss_spans``: where each text of
     the trained role has its ``start`` (from 0) and ``length``, in code points. A conversation is
-    one row, part 0, unless its turn numbers pass ``turns_per_part``. It then goes on in further
-    parts, whose texts add up to the whole, so no task has to hold an endless conversation.
+    one row, part 0, unless it has more than ``turns_per_part`` rows, whatever their turn numbers.
+    It then goes on in further parts of that many, whose texts add up to the whole, so no task has
+    to hold an endless conversation.
 
     A null text or role is empty, and texts of any length stay whole. Rows without a ``conv_id``
     form one conversation. A null turn comes first; rows of one turn are ordered by role and text,
@@ -150,14 +170,14 @@ def format_conversations(
     """
     clean = turns.select(
         "conv_id",
-        F.floor(F.greatest("turn", F.lit(0)) / turns_per_part).alias("part"),
         "turn",
         F.coalesce("role", F.lit("")).alias("role"),
         text_or_empty().alias("text"),
     )
+    parts = _in_parts(clean, turns_per_part)
     # Shuffled first, so that a text does not travel both plain and rendered.
     order = ["conv_id", "part", "turn", "role", "text"]
-    ordered = clean.repartition("conv_id", "part").sortWithinPartitions(*order)
+    ordered = parts.repartition("conv_id", "part").sortWithinPartitions(*order)
     verified = template.render_verified(F.col("role"), F.col("text"))
     rendered = ordered.withColumn("rendered", own_step(verified))
 

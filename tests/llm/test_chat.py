@@ -76,5 +76,21 @@ def test_parts_add_up_to_the_whole_conversation(spark):
     assert audit_conversations(formatted).collect() == [(1, 10, digests[0], 10, digests[1], 145)]
 
 
+def test_parts_are_bounded_whatever_the_turn_numbers(spark):
+    texts = [f"t{n:02}" for n in range(10)]
+    turns = {None: [0, 1] * 5, 1: [None] * 10, 2: range(-10, 0), 3: range(0, 10_000, 1_000)}
+    groups = {conv_id: list(zip(numbers, texts)) for conv_id, numbers in turns.items()}
+    groups |= {4: [(0, "same")] * 41, 5: [(0, "a"), (9, "b"), (99, "c"), (999, "d")]}
+    rows = [(conv_id, n, "user", text) for conv_id, group in groups.items() for n, text in group]
+    random.Random(2).shuffle(rows)
+    formatted = format_conversations(conversations(spark, rows), turns_per_part=4)
+
+    assert {(row.conv_id, row.part): row.formatted for row in formatted.collect()} == {
+        (conv_id, at // 4): "".join(f"[INST]{t}[/INST]" for _, t in sorted(group)[at : at + 4])
+        for conv_id, group in groups.items()
+        for at in range(0, len(group), 4)
+    }
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert audit_conversations(format_conversations(conversations(spark, []))).count() == 0
