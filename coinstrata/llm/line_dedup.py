@@ -66,7 +66,7 @@ def _line_ids(lines: DataFrame, store: Store) -> DataFrame:
     """The ``place`` and id, as ``symbol``, of each line that occurs more than once."""
     repeated = lines.dropna(subset="digest").groupBy("digest").count().where("count > 1")
     ids = numbered_in_order(repeated.select("digest"), ["digest"], "symbol", store)
-    return store(lookup_join(lines, ids, ["digest"], "inner").select("place", "symbol"))
+    return lookup_join(lines, ids, ["digest"], "inner").select("place", "symbol")
 
 
 def _later_in_intervals(distinct: DataFrame, min_lines: int) -> DataFrame:

@@ -12,7 +12,7 @@ so settled suffixes never have to be numbered again.
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coinstrata.llm.corpus import Store
@@ -26,97 +26,128 @@ def numbered_in_order(rows: DataFrame, order: list[str], name: str, store: Store
     return store(ordered.withColumn(name, F.monotonically_increasing_id()))
 
 
-def _doubled(
-    level: DataFrame, settled_tails: DataFrame, width: int, store: Store
-) -> tuple[DataFrame, DataFrame]:
-    """The level of twice the ``width``, and the settled suffixes that it used as second halves.
+def _with_tails(level: DataFrame, width: int) -> DataFrame:
+    """Give each suffix of a level its ``tail``, the suffix ``width`` places on, if there is one.
 
-    Only those can be a second half again, so no step reads all settled suffixes.
+    A tail that has left the levels is handed on by the suffix half-way, as its ``settled_tail``.
+    So no step reads all settled suffixes.
     """
-    head, tail = level.where("tied").alias("head"), level.union(settled_tails).alias("tail")
-    halves = head.join(tail, F.expr(f"tail.place = head.place + {width}"), "left").select(
-        "head.place",
-        "head.ranks",
-        F.element_at("head.ranks", -1).alias("first"),
-        F.coalesce("tail.ranks", F.array()).alias("second"),
-        (width + F.zeroifnull("tail.reach")).alias("reach"),
-        (~F.col("tail.tied")).alias("second_settled"),
+    suffix, own = F.struct("ranks", "reach", "tied"), F.col("own")
+
+    def offer(offered: Column, back: int, is_own: bool = False) -> Column:
+        place = (F.col("place") - back).alias("place")
+        return F.struct(place, offered.alias("suffix"), F.lit(is_own).alias("own"))
+
+    offers = offer(suffix, 0, True), offer(suffix, width), offer(F.col("settled_tail"), width // 2)
+    return (
+        level.select(F.inline(F.array(*offers)))
+        .dropna(subset="suffix")
+        .groupBy("place")
+        .agg(
+            F.first(F.when(own, F.col("suffix")), ignorenulls=True).alias("head"),
+            F.first(F.when(~own, F.col("suffix")), ignorenulls=True).alias("tail"),
+        )
+        .dropna(subset="head")
+        .select("place", "head.*", F.when(F.col("head.tied"), F.col("tail")).alias("tail"))
+    )
+
+
+def _doubled(level: DataFrame, width: int, store: Store) -> DataFrame:
+    """The tied suffixes of a level, ranked by twice the ``width``, with their ``settled_tail``."""
+    halves = level.where("tied").withColumns(
+        {
+            "first": F.element_at("ranks", -1),
+            "second": F.coalesce("tail.ranks", F.array()),
+            "reach": width + F.zeroifnull("tail.reach"),
+        }
     )
     pair = ["first", "second"]
     pairs = numbered_in_order(halves.groupBy(*pair).count(), pair, "rank", store)
-    ranked = store(
-        lookup_join(halves, pairs, pair, "inner").select(
-            "place",
-            F.array_append("ranks", F.col("rank")).alias("ranks"),
-            "reach",
-            ((F.col("count") > 1) & (F.col("reach") == 2 * width)).alias("tied"),
-            F.when(F.col("second_settled"), F.col("second")).alias("settled_tail"),
-        )
+    return lookup_join(halves, pairs, pair, "inner").select(
+        "place",
+        F.array_append("ranks", F.col("rank")).alias("ranks"),
+        "reach",
+        ((F.col("count") > 1) & (F.col("reach") == 2 * width)).alias("tied"),
+        F.when(~F.col("tail.tied"), F.col("tail")).alias("settled_tail"),
     )
-    used = ranked.dropna(subset="settled_tail").select(
-        F.col("place") + width, "settled_tail", F.col("reach") - width, F.lit(False)
-    )
-    return ranked.select(*level.columns), used.toDF(*level.columns)
 
 
-def _extended(pairs: DataFrame, level: DataFrame) -> DataFrame:
-    """Add the level's width to the ``lcp`` of the pairs that go on alike for so many symbols."""
-    names = level.where("tied").select("place", F.element_at("ranks", -1), "reach")
-    own, other = (names.toDF(f"{side}_place", f"{side}_rank", f"{side}_reach") for side in "ab")
-    agreeing = F.when(F.col("a_rank") == F.col("b_rank"), F.col("a_reach")).otherwise(0)
-    return (
-        pairs.join(own, F.expr("a_place = place + lcp"), "left")
-        .join(other, F.expr("b_place = neighbour + lcp"), "left")
-        .withColumn("lcp", F.col("lcp") + agreeing)
-        .select(*pairs.columns)
+def _extended(pairs: DataFrame, symbols: DataFrame) -> DataFrame:
+    """Make exact the ``lcp`` of a ``place`` and its ``neighbour``, given its highest binary digit.
+
+    Pairs that are equally far apart, and start within that many places of each other, lie in one
+    stretch of agreement and share the search for its end. For neighbours in a suffix array of n
+    symbols that takes O(n log n) comparisons at worst (Kärkkäinen, Manzini and Puglisi, 2009).
+    """
+    stretch = ["shift", "lcp", "part"]
+    inexact = pairs.where("lcp > 1").selectExpr(
+        "*", "neighbour - place AS shift", "place div lcp AS part"
     )
+    possible_ends = F.expr("sequence(max(place) + lcp, min(place) + 2 * lcp - 1)")
+    ends = (
+        inexact.groupBy(*stretch)
+        .agg(possible_ends.alias("ends"))
+        .select(*stretch, F.explode("ends").alias("end"))
+        .join(symbols.toDF("end", "own"), "end", "left")
+        .withColumn("other_end", F.col("end") + F.col("shift"))
+        .join(symbols.toDF("other_end", "other"), "other_end", "left")
+        .where("(own = other) IS NOT TRUE")
+        .groupBy(*stretch)
+        .agg(F.min("end").alias("end"))
+    )
+    measured = inexact.join(ends, stretch).withColumn("lcp", F.expr("int(end - place)"))
+    return measured.select(*pairs.columns).union(pairs.where("lcp <= 1"))
 
 
 @dataclass(frozen=True)
 class SuffixArray:
-    """The levels of a finished doubling: ``place``, ``ranks``, ``reach`` and ``tied``.
+    """The levels of a finished doubling: ``place``, ``ranks``, ``reach``, ``tied`` and ``tail``.
 
-    ``reach`` is how many symbols were read. For equal suffixes, that is their whole length.
+    ``reach`` is how many symbols were read. For equal suffixes, that is their whole length. The
+    ``settled`` suffixes of all levels are one table, so later plans do not grow with the levels.
     """
 
     levels: list[DataFrame]
+    settled: DataFrame
     store: Store
 
     @classmethod
     def of(cls, symbols: DataFrame, store: Store) -> "SuffixArray":
         """Sort all suffixes, in as many steps as the longest repeat has binary digits."""
-        first = symbols.selectExpr("place", "array(symbol) AS ranks", "1 AS reach", "true AS tied")
-        levels, settled_tails = [first], first.limit(0)
+        first = symbols.selectExpr(
+            "place", "array(symbol) AS ranks", "1 AS reach", "true AS tied", "null AS settled_tail"
+        )
+        levels = [store(_with_tails(first, 1))]
         while not levels[-1].where("tied").isEmpty():
             width = 2 ** (len(levels) - 1)
-            level, settled_tails = _doubled(levels[-1], settled_tails, width, store)
-            levels.append(level)
-        return cls(levels, store)
+            levels.append(store(_with_tails(_doubled(levels[-1], width, store), 2 * width)))
+        settled = reduce(DataFrame.union, levels).where("NOT tied").drop("tied", "tail")
+        return cls(levels, store(settled), store)
 
     def suffixes(self) -> DataFrame:
         """Every ``place``, with the ``ranks`` that order it and its ``reach``."""
-        return reduce(DataFrame.union, self.levels).where("NOT tied").drop("tied")
+        return self.settled
 
     def lcp_array(self) -> DataFrame:
         """One row per set of equal suffixes: ``ranks``, ``reach``, ``copies``, earliest ``place``.
 
         ``lcp`` is the length of the longest prefix in common with the set before. The ranks give
-        its highest binary digit, and each lower level one more.
+        its highest binary digit, and the symbols the rest.
         """
-        distinct = self.suffixes().groupBy(F.lit(0).alias("corpus"), "ranks", "reach")
-        distinct = distinct.agg(F.count("*").alias("copies"), F.min("place").alias("place"))
-        suffix = F.struct("place", "ranks")
+        distinct = self.settled.groupBy(F.lit(0).alias("corpus"), "ranks", "reach").agg(
+            F.count("*").alias("copies"),
+            F.min("place").alias("place"),
+            F.max("place").alias("latest"),
+        )
+        suffix = F.struct("latest", "ranks")
         adjacent = with_previous(distinct, "corpus", ["ranks"], suffix, "before")
         alike = "size(filter(zip_with(ranks, before.ranks, (a, b) -> a = b), same -> same))"
         pairs = self.store(
             adjacent.select(
-                *distinct.drop("corpus").columns,
-                F.col("before.place").alias("neighbour"),
+                *distinct.drop("corpus", "latest").columns,
+                F.col("before.latest").alias("neighbour"),
                 F.expr(f"if({alike} > 0, shiftleft(1, {alike} - 1), 0)").alias("lcp"),
             )
         )
-        measured = pairs.limit(0)
-        for digit in reversed(range(len(self.levels) - 2)):
-            entering = pairs.where(F.col("lcp") == 2 << digit)
-            measured = _extended(measured.union(entering), self.levels[digit])
-        return measured.union(pairs.where("lcp < 2")).drop("neighbour")
+        symbols = self.levels[0].select("place", F.col("ranks")[0])
+        return _extended(pairs, symbols).drop("neighbour")

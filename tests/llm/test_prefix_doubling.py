@@ -5,6 +5,7 @@ from os.path import commonprefix
 
 from coinstrata.llm.corpus import stored
 from coinstrata.llm.prefix_doubling import SuffixArray
+from tests.llm.samples import plan_of
 
 
 def test_suffixes_are_sorted_and_compared_to_their_full_depth(spark):
@@ -32,3 +33,26 @@ def test_suffixes_are_sorted_and_compared_to_their_full_depth(spark):
 
     sizes = [level.count() for level in array.levels]
     assert len(sizes) == 7 and sizes[-1] < sizes[0] / 4
+
+
+def test_long_repeats_are_measured_exactly_by_a_plan_of_fixed_size(spark):
+    generator = random.Random(1)
+    shared, fibonacci = generator.choices(range(2), k=150), [[1], [0]]
+    while len(fibonacci[-1]) < 100:
+        fibonacci.append(fibonacci[-1] + fibonacci[-2])
+    edited = [[*shared[:cut], 2, *shared[cut + 1 :]] for cut in (0, 31, 32, 64, 127, 149)]
+    sequences = [shared, *edited, *fibonacci, shared[:129], shared, [3] * 70, [3] * 70, edited[2]]
+    # A single free place parts the sequences, so a comparison can run on into the next one.
+    suffix_at = [tuple(one[start:]) for one in sequences for start in range(len(one) + 1)]
+    rows = [(place, suffix[0]) for place, suffix in enumerate(suffix_at) if suffix]
+    array = SuffixArray.of(spark.createDataFrame(rows, "place long, symbol long"), stored)
+    distinct = array.lcp_array()
+
+    plan = plan_of(distinct)
+    assert len(array.levels) == 9
+    assert plan.count("Join") <= 3 and plan.count("Scan") <= 5
+
+    suffixes = sorted(set(suffix_at))
+    assert [(suffix_at[row.place], row.lcp) for row in distinct.orderBy("ranks").collect()] == [
+        (pair[1], len(commonprefix(pair))) for pair in zip(suffixes, suffixes[1:])
+    ]
