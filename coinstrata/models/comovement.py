@@ -22,6 +22,9 @@ NEIGHBOURS = 5
 SEARCH_RECALL = 0.97
 SEARCH_SLACK = 0.02
 
+# Profiles are built this many numbers (1 MB) at a time, because that takes several copies of them.
+_STEP_VALUES = 125_000
+
 
 def change_profiles(history: DataFrame) -> DataFrame:
     """Each coin's 24-hour changes as a unit ``vector`` over all dates, 0 where it reports none.
@@ -38,9 +41,11 @@ def change_profiles(history: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("day_count"), F.collect_list(report).alias("reports"))
         .where((F.col("day_count") >= MIN_REPORTED_DAYS) & F.exists("reports.pct", _is_move))
     )
+    step = max(1, _STEP_VALUES // max(1, len(dates)))
 
     def densify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        parts = (whole.slice(top, step) for whole in batches for top in range(0, len(whole), step))
+        for batch in parts:
             days, filled = to_padded(batch["day"])
             vectors = np.zeros((len(batch), len(dates)))
             cells = np.nonzero(filled)[0], np.searchsorted(dates, days[filled])

@@ -21,9 +21,12 @@ from coinstrata.functions.arrays import from_matrix, to_matrix
 from coinstrata.operators.groups import top_per_group
 from coinstrata.operators.joins import broadcast_if_small
 from coinstrata.operators.kmeans import fit_centres
-from coinstrata.operators.similarity import BLOCK_VALUES, SLAB_VALUES
+from coinstrata.operators.similarity import BLOCK_VALUES
 from coinstrata.session import checkpoint
 
+# The numbers in one slab of products.
+SLAB_VALUES = 4_000_000
+
 # Shuffling a vector to a cell costs about as much as comparing it with this many residents.
 CELL_ROWS = 1_024
 FAN_OUT = 64

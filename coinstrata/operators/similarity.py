@@ -11,6 +11,7 @@ Inputs have the columns ``id`` (text, unique) and ``vector`` (doubles, one lengt
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
@@ -20,20 +21,23 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coinstrata.functions.arrays import from_matrix, merge_roots, to_matrix
+from coinstrata.functions.arrays import contiguous, from_matrix, merge_roots, to_matrix
 from coinstrata.operators.joins import lookup_join
 from coinstrata.operators.ordering import rank_within_group
 from coinstrata.session import checkpoint
 
-# The numbers in one block of vectors (16 MB), and in one slab of their products.
+# The numbers in one block of vectors (16 MB).
 BLOCK_VALUES = 2_000_000
-SLAB_VALUES = 4_000_000
 MIN_BLOCKS = 4
 
+# A block travels, and is compared, in strips of this many vectors. Two have 1 MB of products.
+STRIP_ROWS = 512
+
 # The leading coordinates leave the remainder this share of the threshold to contribute.
 REMAINDER_SHARE = 1 / 3
 
-_PAIRS_PER_STEP = 8_192
+_STRIPS = "block int, strip long, low double, high double, ids array<string>, vectors binary"
+_PAIRS_PER_STEP = 4 * STRIP_ROWS
 # More than the rounding errors of an angle, or of a bound in single precision.
 _SLACK = 1e-4
 
@@ -63,6 +67,18 @@ def principal_axes(vectors: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return axes.T[::-1], strengths[::-1] / strengths.sum()
 
 
+@dataclass(frozen=True)
+class _Strip:
+    """Vectors with angles from ``low`` to ``high``, numbered in their tile from ``first`` on."""
+
+    block: int
+    first: int
+    low: float
+    high: float
+    vectors: np.ndarray
+    outline: np.ndarray
+
+
 @dataclass(frozen=True)
 class _TileSearch:
     """Finds the links between two blocks, or inside one, and reduces them to a spanning forest."""
@@ -76,41 +92,65 @@ class _TileSearch:
         """By how much the angles of two similar vectors to any axis can differ."""
         return math.acos(self.threshold) + _SLACK
 
-    def _candidates(self, tile: pa.Table, vectors: np.ndarray) -> Iterator[np.ndarray]:
-        """The pairs of rows that neither bound rules out, in steps of bounded size."""
-        leading = vectors @ self.leading_axes.T
-        remainder = np.sqrt(np.maximum(1 - (leading**2).sum(axis=1, keepdims=True), 0))
-        outline = np.hstack([leading, remainder]).astype(np.float32)
-        angles, blocks = tile["angle"].to_numpy(), tile["block"].to_numpy()
-        rows, first_column = (blocks == blocks[0]).sum(), (blocks != blocks[-1]).sum()
-        height = max(1, SLAB_VALUES // len(tile))
-        for top in range(0, rows, height):
-            bottom, left = min(top + height, rows), max(top, first_column)
-            right = np.searchsorted(angles, angles[bottom - 1] + self.reach, "right")
-            bounds = outline[top:bottom] @ outline[left:right].T
-            found = np.flatnonzero(bounds >= self.threshold - _SLACK)
-            for start in range(0, len(found), _PAIRS_PER_STEP):
-                row, column = np.divmod(found[start : start + _PAIRS_PER_STEP], right - left)
-                pairs = np.stack([top + row, left + column])
-                yield pairs[:, pairs[0] < pairs[1]]
+    def _strips(self, tile: pa.Table, order: list[int]) -> Iterator[_Strip]:
+        """The tile's strips, whose vectors stay in the buffers that they came in."""
+        first = 0
+        for row in order:
+            block, low, high = (tile[name][row].as_py() for name in ("block", "low", "high"))
+            values = np.frombuffer(tile["vectors"][row].as_buffer())
+            vectors = values.reshape(len(tile["ids"][row]), -1)
+            leading = vectors @ self.leading_axes.T
+            remainder = np.sqrt(np.maximum(1 - (leading**2).sum(axis=1, keepdims=True), 0))
+            outline = np.hstack([leading, remainder]).astype(np.float32)
+            yield _Strip(block, first, low, high, vectors, outline)
+            first += len(vectors)
+
+    def _candidates(self, one: _Strip, other: _Strip) -> Iterator[np.ndarray]:
+        """The pairs of the tile's vectors that neither bound rules out, in bounded steps."""
+        if other.low > one.high + self.reach:
+            return
+        found = np.flatnonzero(one.outline @ other.outline.T >= self.threshold - _SLACK)
+        for start in range(0, len(found), _PAIRS_PER_STEP):
+            row, column = np.divmod(found[start : start + _PAIRS_PER_STEP], len(other.vectors))
+            pairs = np.stack([one.first + row, other.first + column])
+            yield pairs[:, pairs[0] < pairs[1]]
 
     def links(self, tile: pa.Table) -> pa.Table:
         """Pairs that are connected already are skipped, so a tight crowd costs few cosines too."""
-        tile = tile.sort_by([("block", "ascending"), ("angle", "ascending")])
-        vectors = to_matrix(tile["vector"])
-        own = roots = np.arange(len(tile))
-        for pairs in self._candidates(tile, vectors):
-            pairs = pairs[:, roots[pairs[0]] != roots[pairs[1]]]
-            if self.cosines:
-                self.cosines.add(pairs.shape[1])
-            similar = np.vecdot(*vectors[pairs]) >= self.threshold - 1e-12
-            roots = merge_roots(roots, *pairs[:, similar])
+        order = np.lexsort([tile["strip"].to_numpy(), tile["block"].to_numpy()]).tolist()
+        strips, ids = list(self._strips(tile, order)), contiguous(tile["ids"].take(order)).flatten()
+        own = roots = np.arange(len(ids))
+        for one, other in combinations_with_replacement(strips, 2):
+            if (one.block, other.block) != (strips[0].block, strips[-1].block):
+                continue
+            for pairs in self._candidates(one, other):
+                left, right = pairs[:, roots[pairs[0]] != roots[pairs[1]]]
+                if self.cosines:
+                    self.cosines.add(len(left))
+                found = np.vecdot(one.vectors[left - one.first], other.vectors[right - other.first])
+                if (similar := found >= self.threshold - 1e-12).any():
+                    roots = merge_roots(roots, left[similar], right[similar])
         linked = np.flatnonzero(roots != own)
-        return pa.table({"id": tile["id"].take(linked), "other": tile["id"].take(roots[linked])})
+        return pa.table({"id": ids.take(linked), "other": ids.take(roots[linked])})
+
+
+def _packed(strip: pa.Table) -> pa.Table:
+    """The rows of a strip as one row, with the bytes of their matrix as ``vectors``."""
+    strip = strip.sort_by("position")
+    return pa.table(
+        {
+            "block": strip["block"][:1],
+            "strip": strip["strip"][:1],
+            "low": strip["angle"][:1],
+            "high": strip["angle"][-1:],
+            "ids": [strip["id"].to_pylist()],
+            "vectors": [to_matrix(strip["vector"]).tobytes()],
+        }
+    )
 
 
 def _in_blocks(vectors: DataFrame, axis: np.ndarray, block_rows: int) -> DataFrame:
-    """Add each vector's ``angle`` to the axis, and its ``block`` in the order of those angles."""
+    """One row for each ``strip`` of each ``block``, both in the order of the angles to the axis."""
 
     @F.arrow_udf("double")
     def angle(lists: pa.Array) -> pa.Array:
@@ -119,13 +159,18 @@ def _in_blocks(vectors: DataFrame, axis: np.ndarray, block_rows: int) -> DataFra
     angled = vectors.select("id", "vector", angle("vector").alias("angle"), F.lit(0).alias("all"))
     blocks = F.greatest(F.ceil(F.col("row_count") / block_rows), F.lit(MIN_BLOCKS))
     block = F.floor((F.col("position") - 1) / F.ceil(F.col("row_count") / blocks))
-    ranked = rank_within_group(angled, "all", ["angle", "id"])
-    return ranked.select("id", "vector", "angle", block.cast("int").alias("block"))
+    strip = F.floor((F.col("position") - 1) / STRIP_ROWS)
+    return (
+        rank_within_group(angled, "all", ["angle", "id"])
+        .withColumns({"block": block.cast("int"), "strip": strip})
+        .groupBy("block", "strip")
+        .applyInArrow(_packed, _STRIPS)
+    )
 
 
 def _in_tiles(blocked: DataFrame, reach: float) -> DataFrame:
     """Each row once for every ``tile``, a pair of blocks whose angles come within ``reach``."""
-    spans = blocked.groupBy("block").agg(F.min("angle"), F.max("angle"))
+    spans = blocked.groupBy("block").agg(F.min("low"), F.max("high"))
     _, lows, highs = np.array(sorted(spans.collect())).T
     first = F.get(F.lit(np.searchsorted(highs + reach, lows)), "block")
     last = F.get(F.lit(np.searchsorted(lows, highs + reach, "right") - 1), "block")

@@ -90,6 +90,26 @@ def test_comovement_clusters_equal_those_of_all_pairs(history):
     )
 
 
+def test_profiles_are_built_a_megabyte_at_a_time(spark, monkeypatch):
+    coins, days, as_lists = 8_000, 100, comovement.from_matrix
+    oversized = spark.sparkContext.accumulator(0)
+
+    def measured(matrix):
+        oversized.add(int(matrix.nbytes > 1e6))
+        return as_lists(matrix)
+
+    monkeypatch.setattr(comovement, "from_matrix", measured)
+    changes = spark.range(coins * days).selectExpr(
+        f"lpad(string(id div {days}), 4, '0') AS coin_id",
+        f"date_from_unix_date(int(id % {days})) AS snapshot_date",
+        "double(id % 101) AS price_change_pct_24h",
+    )
+    profiles = comovement.change_profiles(changes).toArrow().sort_by("id")
+    expected = brute_force.unit_rows(pd.DataFrame(np.arange(coins * days).reshape(-1, days) % 101))
+    np.testing.assert_allclose(np.stack(profiles["vector"].to_numpy()), expected)
+    assert oversized.value == 0
+
+
 def test_similar_coins_are_nearly_the_most_similar(history):
     profiles = brute_force.unit_profiles(history.toPandas())
     matches = comovement.similar_coins(history).toDF("id", "position", "other", "similarity")

@@ -1,6 +1,7 @@
 """The general operators: their results against brute force, and how they spread a hot group."""
 
 import statistics
+import tracemalloc
 from itertools import accumulate, groupby
 from random import Random
 
@@ -213,6 +214,31 @@ def test_a_large_market_needs_cosines_for_under_a_thousandth_of_its_pairs(spark)
     assert 500 <= cosines.value < count**2 / 2 / 1_000
 
 
+def test_similarity_links_cross_strips_and_blocks(spark, vectors, monkeypatch):
+    monkeypatch.setattr(similarity, "STRIP_ROWS", 73)
+    links = similarity.similarity_links(frame_of(spark, vectors), 0.95, 1_800).collect()
+    assert brute_force.components_of(vectors.index, links) == brute_force.clusters_of(vectors, 0.95)
+
+
+def test_searching_a_tile_takes_less_memory_than_the_tile(spark, monkeypatch):
+    points = np.random.default_rng(8).normal(size=(40_000, 120))
+    units = from_matrix(points / np.linalg.norm(points, axis=1, keepdims=True))
+    ids = np.arange(len(points)).astype(str)
+    frame = spark.createDataFrame(pa.table({"id": ids, "vector": units}))
+    search, frugal_tiles = similarity._TileSearch.links, spark.sparkContext.accumulator(0)
+
+    def measured(self, tile):
+        tracemalloc.start()
+        links = search(self, tile)
+        frugal_tiles.add(int(tracemalloc.get_traced_memory()[1] < tile.nbytes))
+        tracemalloc.stop()
+        return links
+
+    monkeypatch.setattr(similarity._TileSearch, "links", measured)
+    assert similarity.similarity_links(frame, 0.85).collect() == []
+    assert frugal_tiles.value == similarity.MIN_BLOCKS * (similarity.MIN_BLOCKS + 1) / 2
+
+
 @pytest.mark.parametrize("max_fan_out", [64, 6])
 def test_nearest_neighbours_are_nearly_the_true_ones(spark, vectors, max_fan_out):
     frame = frame_of(spark, vectors)
